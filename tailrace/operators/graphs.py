@@ -1,0 +1,141 @@
+"""Connected components and PageRank on edge tables with integer node ids."""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+from itertools import cycle
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from tailrace.operators.groups import with_group_totals
+from tailrace.session import materialize
+
+# The code that runs in tasks travels with them, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+EDGES_PER_CONTRACTION = 4_000_000
+EDGES_PER_LANE = 100_000
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label the nodes of ``(source, target)`` edges: ``node, component, component_size``.
+
+    Direction is ignored, a loop makes a node known without linking it, and a component is named
+    after its least node.
+
+    This alternates the two star steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014), which need few passes even on long chains. Before each step every task
+    contracts whatever links it happens to hold, which saves most of those passes.
+    """
+    links = edges.selectExpr("bigint(source) AS node", "bigint(target) AS parent")
+    for star_step in cycle((_large_star, _small_star)):
+        spread = links.hint("rebalance", "node")
+        links = materialize(spread.mapInArrow(_contract_batches, "node bigint, parent bigint"))
+        if _is_forest_of_stars(links):
+            break
+        links = star_step(links)
+    members = links.distinct().toDF("node", "component")
+    sized = with_group_totals(members, ["component"], ["node"], sums={"component_size": F.lit(1)})
+    return sized.select("node", "component", "component_size")
+
+
+def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Contract a task's links in portions of bounded size."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= EDGES_PER_CONTRACTION:
+            yield _contract(held)
+            held, rows = [], 0
+    if rows:
+        yield _contract(held)
+
+
+def _contract(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Replace links by one from each of their nodes to the least node that they connect it to."""
+    ends = [column.to_numpy() for column in pa.Table.from_batches(batches).columns]
+    nodes, numbered = np.unique(np.concatenate(ends), return_inverse=True)
+    left, right = numbered.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while left.size:
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+        apart = root[left] != root[right]
+        left, right = root[left[apart]], root[right[apart]]
+    return pa.record_batch([nodes, nodes[root]], names=["node", "parent"])
+
+
+def _is_forest_of_stars(links: DataFrame) -> bool:
+    """Tell whether every node has one parent, and every parent is its own."""
+    claims = links.selectExpr("explode(array(node, parent)) AS node", "parent")
+    disputed = claims.groupBy("node").agg(F.expr("min(parent) != max(parent) AS disputed"))
+    return disputed.where("disputed").isEmpty()
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Move each link from its parent to the least of that parent and the parent's own parents."""
+    seen_from_both_ends = links.selectExpr(
+        "node", "parent", "posexplode(array(parent, node)) AS (side, centre)"
+    )
+    stars = with_group_totals(
+        seen_from_both_ends, ["centre"], ["node", "parent"], minima={"least": "parent"}
+    )
+    return stars.where("side = 0").selectExpr("node", "least AS parent")
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node, and all its other parents, to its least parent."""
+    stars = with_group_totals(links.distinct(), ["node"], ["parent"], minima={"least": "parent"})
+    return stars.selectExpr("IF(parent = least, node, parent) AS node", "least AS parent")
+
+
+def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """Rank the nodes of ``(source, target, weight)`` edges by weighted PageRank.
+
+    Returns ``node, score, weight_in, weight_out``. Scores start at 1/N, and those of nodes that
+    send nothing are spread over all nodes, so they always sum to 1.
+
+    The edges of a node with very many receivers are dealt into lanes, and its score is copied to
+    each lane, so that no join key has more than about ``EDGES_PER_LANE`` edges.
+    """
+    sums = {"total": "weight", "receivers": F.lit(1)}
+    shares = materialize(
+        with_group_totals(edges, ["source"], ["target"], sums=sums)
+        .withColumn("lanes", F.ceil(F.col("receivers") / EDGES_PER_LANE))
+        .selectExpr("*", "weight / total AS share", "pmod(xxhash64(target), lanes) AS lane")
+    )
+    ends = shares.selectExpr(
+        """inline(array(
+            struct(source AS node, 0 AS weight_in, weight AS weight_out, lanes),
+            struct(target AS node, weight AS weight_in, 0 AS weight_out, 1 AS lanes)
+        ))"""
+    )
+    counted = Observation()
+    degrees = [F.sum(name).alias(name) for name in ("weight_in", "weight_out")]
+    nodes = ends.groupBy("node").agg(*degrees, F.max("lanes").alias("lanes"))
+    nodes = materialize(nodes.observe(counted, F.count("*").alias("nodes")))
+    size = max(counted.get["nodes"], 1)
+
+    unranked = nodes.withColumn("received", F.lit(0.0))
+    scores = nodes.withColumn("score", F.lit(1 / size))
+    own = [F.max(name).alias(name) for name in ("weight_in", "weight_out", "lanes")]
+    for _ in range(iterations):
+        senders = scores.selectExpr("node AS source", "score", "explode(sequence(0, lanes - 1)) AS lane")
+        sent = shares.join(senders, ["source", "lane"]).selectExpr("target AS node", "score * share AS received")
+        gathered = sent.unionByName(unranked, allowMissingColumns=True).groupBy("node")
+        passed_on = Observation()
+        received = materialize(
+            gathered.agg(F.sum("received").alias("received"), *own)
+            .observe(passed_on, F.sum("received").alias("total"))
+        )
+        # Whatever did not travel along an edge is shared evenly.
+        even_share = (1 - damping * (passed_on.get["total"] or 0)) / size
+        scores = received.withColumn("score", even_share + damping * F.col("received"))
+    return scores.select("node", "score", "weight_in", "weight_out")

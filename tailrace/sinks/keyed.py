@@ -1,0 +1,104 @@
+"""Tables with one current row per key, kept up to date by merging batches of changes."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tailrace.functions.text import quote_name
+from tailrace.sinks.commits import Commit
+from tailrace.sinks.warehouse import Warehouse
+
+MAX_PENDING_COMMITS = 32
+
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+class KeyedTable:
+    """Upserts, deletes and running totals on plain Parquet. The table is created if absent.
+
+    Rows of one key combine like this: the ``totals`` columns add up, and the other columns come
+    from the row that is last in ``order``. Neither depends on the order of arrival, so late
+    changes need no watermark. SQL sees a view of the combined rows for which ``visible`` holds;
+    a deleted key stays stored, invisibly, so that an older change cannot bring it back.
+
+    A merge costs in proportion to its batch, not to the table: its changes are stored beside the
+    merged rows and combined on reading. The table is rewritten only when such pending changes
+    have grown to half its size, or have become too many.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        columns: str,
+        key: Sequence[str],
+        order: Sequence[str] = (),
+        totals: Sequence[str] = (),
+        visible: str = "true",
+    ):
+        self.storage = warehouse.table(f"{name}_storage")
+        self.schema = self.storage.evolve(T.StructType.fromDDL(columns))
+        self._key, self._visible = _quoted(key), visible
+
+        carried = [column for column in self.schema.names if column not in (*key, *totals)]
+        self._aggregates = [f"sum({total}) AS {total}" for total in _quoted(totals)]
+        if carried:
+            values, position = ", ".join(_quoted(carried)), ", ".join(_quoted(order))
+            self._aggregates.append(f"max_by(struct({values}), struct({position})) AS _latest")
+        self._outputs = [
+            ("_latest." if column in carried else "") + quote_name(column)
+            for column in self.schema.names
+        ]
+        nonzero = " OR ".join(f"{total} != 0" for total in _quoted(totals))
+        self._worth_storing = "true" if carried else nonzero
+
+        self.storage.register()
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.sql_name(name)} AS {self._view()}")
+
+    def merge(self, changes: DataFrame, commit: Commit) -> None:
+        """Merge changes in one atomic step. A repeated commit changes nothing."""
+        if self.storage.has(commit):
+            return
+        changes = changes.to(self.schema)
+        if self._needs_rewrite():
+            self.storage.rewrite(lambda stored: self._to_store(stored.union(changes)), commit)
+        else:
+            self.storage.append(self._to_store(changes), commit)
+
+    def read(self, narrow: Narrowing | None = None) -> DataFrame:
+        """Return the current, visible rows. See ``state`` for ``narrow``."""
+        return self.state(narrow).where(self._visible)
+
+    def state(self, narrow: Narrowing | None = None) -> DataFrame:
+        """Return the current row of each key, deleted ones included.
+
+        ``narrow`` selects keys before their rows are combined; it must look at key columns only.
+        """
+        stored = self.storage.read()
+        return self.combine(narrow(stored) if narrow else stored)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Reduce rows to one per key by this table's rules."""
+        combined = rows.groupBy(*self._key).agg(*map(F.expr, self._aggregates))
+        return combined.selectExpr(*self._outputs)
+
+    def _to_store(self, rows: DataFrame) -> DataFrame:
+        # Sorted files let Parquet statistics skip most data when a batch asks for a range of keys.
+        return self.combine(rows).where(self._worth_storing).sortWithinPartitions(*self._key)
+
+    def _needs_rewrite(self) -> bool:
+        merged, *pending = sorted(self.storage.commit_sizes().values(), reverse=True) or [0]
+        return len(pending) >= MAX_PENDING_COMMITS or 2 * sum(pending) > merged
+
+    def _view(self) -> str:
+        key, aggregates, outputs = map(", ".join, (self._key, self._aggregates, self._outputs))
+        grouped = f"SELECT {key}, {aggregates} FROM {self.storage.sql_name} GROUP BY {key}"
+        return f"SELECT * FROM (SELECT {outputs} FROM ({grouped})) WHERE {self._visible}"
+
+
+def _quoted(names: Sequence[str]) -> list[str]:
+    return [quote_name(name) for name in names]
