@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from tailrace.functions.text import quote_name, quote_text
 from tailrace.functions.times import compact_date, from_epoch_millis
 from tailrace.operators.envelopes import to_silver_rows, unwrap, with_after_image, with_readable_image
 from tailrace.operators.groups import latest_per_key
-from tailrace.sources.tables import read_table
+from tailrace.sources.tables import PERMIT_COLUMNS, read_table
 
 
 def _read_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,8 +164,10 @@ _AS_ISO_TEXT = """
          ELSE {0}::TEXT END
 """
 
+_LOWER_CASE_FIELDS = re.sub(r"(\w+) \w+", r"after.\1 AS \1", PERMIT_COLUMNS.lower())
+
 AFTER_IMAGES_SQL = f"""
-SELECT log_offset, record_key, 'silver.tb_cb_lpco' AS __iceberg_table, after.*
+SELECT log_offset, record_key, 'silver.tb_cb_lpco' AS __iceberg_table, {_LOWER_CASE_FIELDS}
 FROM ({_ENVELOPES}) WHERE after IS NOT NULL
 """
 
