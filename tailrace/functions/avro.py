@@ -21,6 +21,7 @@ from tailrace.avro.reader import read_batch
 from tailrace.avro.schema import AvroField, AvroType, parse_schema, spark_type
 from tailrace.avro.views import LEAF_TYPE, LeafChoice, as_json, as_leaves, prune
 from tailrace.avro.writer import write_batch
+from tailrace.functions.frames import frame_header
 
 # The code that runs in tasks travels with them, so executors don't need this package installed.
 for module in (arrays, reader, schema, views, writer, sys.modules[__name__]):
@@ -128,14 +129,14 @@ def _as_record(node: AvroType) -> AvroType:
     return AvroType("record", fields=(AvroField("_", node),))
 
 
-def to_avro(record: Column | str, schema_text: str) -> Column:
-    """Encode a struct as an Avro body. Fields match by name, ignoring case."""
-    node = parse_schema(schema_text)
+def to_framed_avro(record: Column | str, schema_id: int, schema_json: str) -> Column:
+    """Encode a struct as a frame and an Avro body. Fields match by name, ignoring case."""
+    node = parse_schema(schema_json)
 
     def encode_avro(records: pa.Array) -> pa.Array:
         return write_batch(records, node)
 
-    return F.arrow_udf(encode_avro, T.BinaryType())(record)
+    return F.concat(F.lit(frame_header(schema_id)), F.arrow_udf(encode_avro, "binary")(record))
 
 
 def describe_envelope(schema_json: Column | str) -> Column:

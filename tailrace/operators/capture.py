@@ -11,8 +11,7 @@ from pyspark.sql import types as T
 
 from tailrace import __version__
 from tailrace.avro.schema import AvroType, spark_type
-from tailrace.functions.avro import to_avro
-from tailrace.functions.frames import frame_header
+from tailrace.functions.avro import to_framed_avro
 from tailrace.functions.json_text import KEEP_NULLS
 from tailrace.functions.naming import rerouted_topic
 from tailrace.functions.text import matches_wholly, quote_name
@@ -162,7 +161,7 @@ def to_messages(
         value = F.to_json(envelope, KEEP_NULLS).cast("binary")
     else:
         check_image(envelopes.schema["after"].dataType, schema.parsed)
-        value = F.concat(F.lit(frame_header(schema.schema_id)), to_avro(envelope, schema.schema_json))
+        value = to_framed_avro(envelope, schema.schema_id, schema.schema_json)
     members = [F.coalesce(F.col("after")[name], F.col("before")[name]).alias(name) for name in table.key]
     keyed = envelopes.select(
         F.lit(table.topic).alias("topic"),

@@ -101,6 +101,19 @@ def unify(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, (normalize(rows, feed) for feed, rows in feeds.items()))
 
 
+def with_report_names(events: DataFrame) -> DataFrame:
+    """Give events the snake-case column names that reports use."""
+    return events.selectExpr(
+        "sourceSystem AS source_system",
+        "log_offset",
+        "eventType AS event_type",
+        "eventTime AS event_time",
+        "key AS event_key",
+        "payload",
+        "record_key",
+    )
+
+
 def common_event_by_topic(feeds: tuple[Feed, ...], record: Column) -> Column:
     """Build the event of a decoded Avro record, whose fields are the columns in camel case."""
 

@@ -22,6 +22,11 @@ class SchemaConflict(ValueError):
     """Rows cannot be stored in a table without loss or ambiguity."""
 
 
+def as_struct(schema: T.StructType | str) -> T.StructType:
+    """Accept a schema as a type or as DDL."""
+    return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def lower_case_names(names: Iterable[str]) -> list[str]:
     """Lower-case column names, refusing those that would then collide."""
     lowered = [name.lower() for name in names]
@@ -62,7 +67,7 @@ def _merge(old: T.DataType, new: T.DataType, path: str) -> T.DataType:
 
 def conform(rows: DataFrame, schema: T.StructType | str) -> DataFrame:
     """Give rows exactly the columns of a schema: by name, widened, and null where missing."""
-    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = as_struct(schema)
     present = {name.lower() for name in rows.columns}
     missing = [field for field in schema if field.name.lower() not in present]
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in missing]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tailrace.functions.times import from_epoch_millis, utc_date
+from tailrace.operators.envelopes import to_silver_rows
 from tailrace.operators.groups import first_per_key, latest_per_key
 from tailrace.operators.timeline import Timeline, next_row, previous_row, running_sum
 from tailrace.sinks.warehouse import Warehouse
@@ -81,6 +82,11 @@ def snapshots(changes: DataFrame, days: Sequence[date]) -> DataFrame:
     )
 
 
+def to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the accounts' silver rows in batch: the routing field, then each after image."""
+    return to_silver_rows(read_table(spark, data_dir, "account_changes"), "silver.accounts")
+
+
 def accounts_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the table of account versions. Repeats and empty updates make no version."""
     table = Warehouse.for_new_run(spark).table("gold.account_versions")
@@ -156,6 +162,10 @@ def source_transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+SILVER_ACCOUNTS_SQL = """
+SELECT 'silver.accounts' AS __iceberg_table, after.* FROM account_changes WHERE after IS NOT NULL
+"""
+
 ACCOUNT_VERSIONS_SQL = """
 WITH effective AS (
     SELECT * FROM account_changes

@@ -12,13 +12,14 @@ from pyspark.sql import types as T
 from tailrace.deployment import QUARANTINE_NAMESPACE
 from tailrace.functions.text import quote_name, quote_text
 from tailrace.functions.times import MICROS_PER_MINUTE, utc_month
-from tailrace.operators.events import FEEDS, unify
+from tailrace.operators.events import FEEDS
 from tailrace.operators.timeline import Timeline, greatest_before
+from tailrace.plans.events import read_feed_events
 from tailrace.session import run_concurrently
 from tailrace.sinks.commits import Commit
 from tailrace.sinks.warehouse import Warehouse
 from tailrace.sources.tables import read_table
-from tailrace.streaming.unify import UNIFIED_EVENTS_SQL
+from tailrace.streaming.unify import EVENT_KEYS_SQL
 
 # What the whole text of a coded column must look like.
 TEXT_FORMATS = {"tin": "[0-9]{10}", "currency": "[A-Z]{3}", "pair": "[A-Z]{3}/[A-Z]{3}"}
@@ -122,7 +123,7 @@ def feed_late_arrivals(
 
 def unified_events_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count events and business keys per agency and month, with ``ALL`` rows for the totals."""
-    events = unify({feed: read_table(spark, data_dir, feed.name) for feed in FEEDS})
+    events = read_feed_events(spark, data_dir)
     per_key = events.groupBy("sourceSystem", "key", utc_month("eventTime").alias("month")).agg(
         F.count("*").alias("events"), F.min("eventTime").alias("first"), F.max("eventTime").alias("last")
     )
@@ -193,12 +194,11 @@ GROUP BY ALL
 
 EVENTS_ROLLUP_SQL = f"""
 SELECT coalesce(agency, 'ALL') AS source_system, coalesce(month, 'ALL') AS event_month,
-       count(*) AS events, count(DISTINCT (event_type, event_key)) AS business_keys,
+       count(*) AS events, count(DISTINCT (agency, event_key)) AS business_keys,
        min(event_time) AS first_event, max(event_time) AS last_event
 FROM (
-    SELECT source_system AS agency, strftime(event_time, '%Y-%m') AS month, event_type, event_key,
-           event_time
-    FROM ({UNIFIED_EVENTS_SQL})
+    SELECT source_system AS agency, strftime(event_time, '%Y-%m') AS month, event_key, event_time
+    FROM ({EVENT_KEYS_SQL})
 )
 GROUP BY ROLLUP (agency, month)
 """

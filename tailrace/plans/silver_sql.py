@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tailrace.deployment import PERMIT_SILVER_PREFIX, ROUTE_FIELD
 from tailrace.functions.text import quote_name
 from tailrace.operators.routing import TopicRouting
+from tailrace.operators.schemas import as_struct
 from tailrace.sinks.warehouse import Warehouse
 from tailrace.sources.logs import FileLog, Subscription
 from tailrace.sources.registry import SchemaRegistry
 from tailrace.streaming.deployed import (
     AUDIT_COLUMNS,
     PERMIT_FLOW,
+    PERMIT_HISTORY_COLUMNS,
     PERMIT_HISTORY_TABLES,
     land_change_topics,
 )
@@ -101,15 +103,21 @@ def silver_catalog_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_tables(land_change_topics(spark, data_dir, PERMIT_FLOW))
 
 
+def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the permits' topic, then read ten rows of its history table through SQL."""
+    warehouse = land_change_topics(spark, data_dir, replace(PERMIT_FLOW, topics="raw-TB_CB_LPCO"))
+    warehouse.table("silver.tb_cb_lpco").evolve(PERMIT_HISTORY_COLUMNS)
+    return sample_table(warehouse, "silver.tb_cb_lpco")
+
+
 def silver_adhoc_sql(spark: SparkSession, data_dir: str, statement: str = _MONTHLY_EDITS) -> DataFrame:
     """Load the permit topics and run a Spark SQL statement over the eight silver tables.
 
     By default the statement counts row versions, editors and soft deletes per table and month.
     """
     warehouse = land_change_topics(spark, data_dir, PERMIT_FLOW)
-    shared_columns = T.StructType.fromDDL(f"{ROUTE_FIELD} string, {AUDIT_COLUMNS}")
     for name in PERMIT_HISTORY_TABLES:
-        warehouse.table(name).evolve(shared_columns)
+        warehouse.table(name).evolve(f"{ROUTE_FIELD} string, {AUDIT_COLUMNS}")
     return warehouse.sql(statement)
 
 
@@ -127,9 +135,9 @@ def permit_goods_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     for table, columns in needed.items():
         declared = f"{position}, lpco_no string, lpco_sn bigint, del_yn string, {columns}"
-        warehouse.table(f"silver.{table}").evolve(T.StructType.fromDDL(declared))
+        warehouse.table(f"silver.{table}").evolve(declared)
     tables = {PERMIT_SILVER_PREFIX + table: f"silver.{table.lower()}" for table in needed}
-    registry, keep = SchemaRegistry.stored(spark, data_dir), T.StructType.fromDDL(position).names
+    registry, keep = SchemaRegistry.stored(spark, data_dir), as_struct(position).names
     sink = TableSink(registry, warehouse, TopicRouting(tables), keep=keep)
     checkpoint = warehouse.checkpoint("table_sink")
     messages = FileLog.stored(spark, data_dir).stream(Subscription(tuple(tables)), checkpoint)

@@ -74,6 +74,14 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def broadcast_if_small(rows: DataFrame, limit: int = 500_000) -> DataFrame:
+    """Prepare narrow rows for a join: broadcast if there are at most ``limit``, else shuffled."""
+    head = rows.limit(limit + 1).toArrow()
+    if head.num_rows > limit:
+        return rows
+    return rows.sparkSession.createDataFrame(head, rows.schema).hint("broadcast")
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that small ones don't idle the cluster.
 

@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tailrace.functions.text import quote_name
 from tailrace.sinks.commits import Commit
@@ -41,7 +40,7 @@ class KeyedTable:
         visible: str = "true",
     ):
         self.storage = warehouse.table(f"{name}_storage")
-        self.schema = self.storage.evolve(T.StructType.fromDDL(columns))
+        self.schema = self.storage.evolve(columns)
         self._key, self._visible = _quoted(key), visible
 
         carried = [column for column in self.schema.names if column not in (*key, *totals)]
@@ -56,8 +55,7 @@ class KeyedTable:
         nonzero = " OR ".join(f"{total} != 0" for total in _quoted(totals))
         self._worth_storing = "true" if carried else nonzero
 
-        self.storage.register()
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.sql_name(name)} AS {self._view()}")
+        warehouse.define_view(name, self.storage.name, self._view())
 
     def merge(self, changes: DataFrame, commit: Commit) -> None:
         """Merge changes in one atomic step. A repeated commit changes nothing."""
@@ -96,7 +94,7 @@ class KeyedTable:
 
     def _view(self) -> str:
         key, aggregates, outputs = map(", ".join, (self._key, self._aggregates, self._outputs))
-        grouped = f"SELECT {key}, {aggregates} FROM {self.storage.sql_name} GROUP BY {key}"
+        grouped = f"SELECT {key}, {aggregates} FROM stored GROUP BY {key}"
         return f"SELECT * FROM (SELECT {outputs} FROM ({grouped})) WHERE {self._visible}"
 
 

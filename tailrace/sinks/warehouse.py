@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tailrace.files import StoragePath, Versions
 from tailrace.functions.text import quote_name, quote_text
-from tailrace.operators.schemas import conform, merge_schemas
+from tailrace.operators.schemas import as_struct, conform, merge_schemas
 from tailrace.session import new_run_folder
 from tailrace.sinks.commits import Commit, commit_rows
 from tailrace.sources.tables import read_files
@@ -76,11 +76,23 @@ class Warehouse:
         location = quote_text(str(self.root / f"namespaces/{namespace}"))
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.sql_name(namespace)} LOCATION {location}")
 
+    def define_view(self, name: str, table: str, query: str) -> None:
+        """Register a view, and store it for later sessions. ``query`` reads the table as ``stored``."""
+        definition = {"name": name, "table": table, "query": query}
+        versions = Versions(self.root / f"views/view-{name}")
+        if versions.latest() != definition:
+            versions.add(definition)
+        self.table(table).register()
+        source = f"WITH stored AS (SELECT * FROM {self.sql_name(table)})"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS {source} {query}")
+
     def sql(self, statement: str, namespace: str = "silver") -> DataFrame:
         """Run Spark SQL over the current content of the tables, with a default namespace."""
         self.create_namespace(namespace)
         for name in self.table_names():
             self.table(name).register()
+        for folder in (self.root / "views").names():
+            self.define_view(**Versions(self.root / "views" / folder).latest())
         catalog = self.spark.catalog
         previous = catalog.currentDatabase()
         catalog.setCurrentDatabase(self.sql_name(namespace))
@@ -149,10 +161,10 @@ class Table:
             rows = self._spark.range(0).select()
         return rows if schema is None else conform(rows, schema)
 
-    def evolve(self, schema: T.StructType) -> T.StructType:
+    def evolve(self, schema: T.StructType | str) -> T.StructType:
         """Create the table, or add and widen its columns, so that it can hold such rows."""
         stored = self.schema
-        merged = merge_schemas([stored or T.StructType(), schema])
+        merged = merge_schemas([stored or T.StructType(), as_struct(schema)])
         if merged != stored:
             version = self._versions.latest() or {"data": "data-0", "absorbed": {}}
             (self._folder / version["data"]).make_folder()

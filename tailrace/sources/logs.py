@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tailrace.files import StoragePath, Versions
 from tailrace.functions.text import matches_wholly
 from tailrace.operators.schemas import conform
-from tailrace.session import new_run_folder
+from tailrace.session import broadcast_if_small, new_run_folder
 from tailrace.sinks.commits import Commit, commit_rows
 from tailrace.sources.tables import LOG_SCHEMA, read_files, stream_files, table_path
 
@@ -175,4 +175,5 @@ def _in_origin_order(messages: DataFrame) -> DataFrame:
     earlier_lanes = Window.partitionBy(*lane[:2]).orderBy(*lane[2:])
     last_number = F.sum(F.expr("high - low + 1")).over(earlier_lanes) - 1
     shifts = spans.select(*lane, (last_number - F.col("high")).alias("shift"))
-    return laned.join(shifts, lane).withColumn("sequence", F.expr("origin.log_offset + shift"))
+    shifted = laned.join(broadcast_if_small(shifts), lane)
+    return shifted.withColumn("sequence", F.expr("origin.log_offset + shift"))

@@ -67,6 +67,7 @@ BANK_FLOW = SilverSettings(
 )
 
 PERMIT_HISTORY_TABLES = tuple(f"silver.{table.lower()}" for table in PERMIT_TABLES)
+PERMIT_HISTORY_COLUMNS = f"{ROUTE_FIELD} string, {PERMIT_COLUMNS.lower()}"
 PERMIT_SILVER_TOPICS = Subscription(pattern=PERMIT_SILVER_TOPICS_PATTERN)
 
 # The audit columns that every permit table has.
@@ -108,7 +109,7 @@ def approval_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_to_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the eight permit change topics in history tables, and return the permits' history."""
     permits = land_change_topics(spark, data_dir, PERMIT_FLOW).table("silver.tb_cb_lpco")
-    return permits.read(f"{ROUTE_FIELD} string, {PERMIT_COLUMNS.lower()}")
+    return permits.read(PERMIT_HISTORY_COLUMNS)
 
 
 def bank_source_task_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tailrace.functions.times import utc_date
@@ -72,7 +71,7 @@ class RedeliveryFilter:
 
     def __init__(self, warehouse: Warehouse, namespace: str = "bronze"):
         self.messages = warehouse.table(f"{namespace}.distinct_messages")
-        self.messages.evolve(T.StructType.fromDDL(f"{LOG_SCHEMA}, log_date date, digest binary"))
+        self.messages.evolve(f"{LOG_SCHEMA}, log_date date, digest binary")
 
     def start(self, log: DataFrame, checkpoint: str, interval: str = "60 seconds") -> StreamingQuery:
         digest = "unhex(sha2(nvl(hex(record_key), '-') || ':' || nvl(sha2(record_value, 256), '-'), 256))"

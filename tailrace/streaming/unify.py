@@ -11,11 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tailrace.avro.schema import spark_type
 from tailrace.deployment import UNIFIED_TOPIC
 from tailrace.files import StoragePath
-from tailrace.functions.avro import to_avro, typed
-from tailrace.functions.frames import frame_header
+from tailrace.functions.avro import to_framed_avro, typed
 from tailrace.functions.times import from_epoch_millis
 from tailrace.operators.decoding import decode_as, decode_by_probing
-from tailrace.operators.events import FEEDS, Feed, common_event_by_topic, unify
+from tailrace.operators.events import FEEDS, Feed, common_event_by_topic, unify, with_report_names
 from tailrace.operators.schemas import merge_schemas
 from tailrace.session import run_concurrently
 from tailrace.sinks.commits import Commit, commit_rows
@@ -81,7 +80,8 @@ def start_unify_topics(
     warehouse's quarantine.
     """
     output_schema = registry.latest(f"{output_topic}-value")
-    event = to_avro(common_event_by_topic(feeds, F.col("record")), output_schema.schema_json)
+    event = common_event_by_topic(feeds, F.col("record"))
+    value = to_framed_avro(event, output_schema.schema_id, output_schema.schema_json)
 
     def handle(batch: DataFrame, commit: Commit) -> None:
         registry.refresh()
@@ -93,7 +93,7 @@ def start_unify_topics(
                 "log_partition",
                 "log_time",
                 "record_key",
-                F.concat(F.lit(frame_header(output_schema.schema_id)), event).alias("record_value"),
+                value.alias("record_value"),
                 F.struct(*POSITION).alias("origin"),
             )
             actions = [lambda: target.publish(messages, commit)]
@@ -131,15 +131,7 @@ def unify_feeds_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.for_new_run(spark)
     inputs, folder = {feed: table_path(data_dir, feed.name) for feed in FEEDS}, str(warehouse.root)
     start_unify(spark, inputs, folder, warehouse.checkpoint("unify"), DRAIN).awaitTermination()
-    return read_events(spark, folder).selectExpr(
-        "sourceSystem AS source_system",
-        "log_offset",
-        "eventType AS event_type",
-        "eventTime AS event_time",
-        "key AS event_key",
-        "payload",
-        "record_key",
-    )
+    return with_report_names(read_events(spark, folder))
 
 
 def unify_feeds_from_wire(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,34 +168,18 @@ def unified_latest_per_key_stream(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-UNIFIED_EVENTS_SQL = """
-SELECT 'MoR' AS source_system, log_offset, 'tax_payment' AS event_type, paid_at AS event_time,
-       payment_id AS event_key,
-       json_object('tin', tin, 'amount', amount, 'currency', currency) AS payload, record_key
+EVENT_KEYS_SQL = """
+SELECT 'MoR' AS source_system, log_offset, payment_id AS event_key, paid_at AS event_time, record_key
 FROM tax_payments
-UNION ALL
-SELECT 'ECC', log_offset, 'trade_permit', issued_at, permit_id,
-       json_object('company', company_name, 'commodity', commodity, 'valueUsd', value_usd),
-       record_key
-FROM trade_permits
-UNION ALL
-SELECT 'MoTRI', log_offset, 'transport_permit', valid_until, permit_no,
-       json_object('plate', vehicle_plate, 'route', route), record_key
-FROM transport_permits
-UNION ALL
-SELECT 'NBE', log_offset, 'fx_rate', as_of, pair,
-       IF(isfinite(rate), json_object('rate', rate), json_object('rate', to_json(rate)::TEXT || '')),
-       record_key
-FROM fx_rates
-UNION ALL
-SELECT 'MoE', log_offset, 'education_stat', reported_at, school_id,
-       json_object('region', region, 'students', students, 'teachers', teachers), record_key
-FROM education_stats
+UNION ALL SELECT 'ECC', log_offset, permit_id, issued_at, record_key FROM trade_permits
+UNION ALL SELECT 'MoTRI', log_offset, permit_no, valid_until, record_key FROM transport_permits
+UNION ALL SELECT 'NBE', log_offset, pair, as_of, record_key FROM fx_rates
+UNION ALL SELECT 'MoE', log_offset, school_id, reported_at, record_key FROM education_stats
 """
 
 LATEST_EVENTS_SQL = f"""
 SELECT source_system, event_key, log_offset, event_time, record_key,
        count(*) OVER (PARTITION BY source_system, event_key) AS versions
-FROM ({UNIFIED_EVENTS_SQL})
+FROM ({EVENT_KEYS_SQL})
 QUALIFY log_offset = max(log_offset) OVER (PARTITION BY source_system, event_key)
 """
