@@ -8,7 +8,9 @@ import numpy as np
 import pyarrow as pa
 
 
-def scatter(pieces: Sequence[tuple[np.ndarray, pa.Array]], size: int, kind: pa.DataType) -> pa.Array:
+def scatter(
+    pieces: Sequence[tuple[np.ndarray, pa.Array]], size: int, kind: pa.DataType
+) -> pa.Array:
     """Assemble one array from ``(row numbers, values)`` pieces. Rows in no piece are null."""
     if not pieces:
         return pa.nulls(size, kind)

@@ -1,4 +1,4 @@
-"""The command line: ``python -m tailrace <job>``, or ``spark-submit tailrace/__main__.py <job>``."""
+"""The command line: ``python -m tailrace <job>``."""
 
 from __future__ import annotations
 
@@ -33,14 +33,21 @@ from tailrace.streaming.archive import ArchiveSettings, start_archive
 from tailrace.streaming.customers import CurrentCustomers
 from tailrace.streaming.deployed import BANK_TASK, PERMIT_FLOW, PERMIT_HISTORY_TABLES, PERMIT_TASK
 from tailrace.streaming.runner import DRAIN
-from tailrace.streaming.silver import SilverSettings, preview, start_silver_topics, start_typed_tables
+from tailrace.streaming.silver import (
+    SilverSettings,
+    preview,
+    start_silver_topics,
+    start_typed_tables,
+)
 from tailrace.streaming.table_sink import TableSink
 from tailrace.streaming.unify import start_unify_topics
 
 Options = argparse.Namespace
 
 _KAFKA_SCHEME = "kafka://"
-_NAMING = ("topic_prefix", "strip_prefix", "name_style", "namespace", "record_namespace", "schema_group")
+_NAMING = (
+    "topic_prefix", "strip_prefix", "name_style", "namespace", "record_namespace", "schema_group"
+)
 
 
 def _starting_point(text: str) -> str | datetime:
@@ -84,7 +91,9 @@ _OPTIONS = {
     "name": dict(required=True, help="such as plans.permits:permits_in_force"),
     "data_dir": dict(required=True, help="folder of the stored input tables"),
     "folder": dict(required=True, help="new folder to write to"),
-    "output": dict(help="new folder for the whole result as Parquet; else its first rows are shown"),
+    "output": dict(
+        help="new folder for the whole result as Parquet; else its first rows are shown"
+    ),
     **{name: dict(default=getattr(PERMIT_FLOW, name)) for name in _NAMING},
 }
 
@@ -128,7 +137,9 @@ def _deliver(result, options: Options) -> None:
 
 def _approved_settings(source: MessageLog, options: Options) -> SilverSettings | None:
     """Return the silver flow's settings if they are approved, and else show their preview."""
-    tasks, naming = (PERMIT_TASK, BANK_TASK, *options.task), {n: getattr(options, n) for n in _NAMING}
+    tasks, naming = (
+        (PERMIT_TASK, BANK_TASK, *options.task), {n: getattr(options, n) for n in _NAMING}
+    )
     settings = SilverSettings(options.topics, tasks, options.approved, options.start, **naming)
     if settings.approved:
         return settings
@@ -141,10 +152,14 @@ def _snapshot(spark: SparkSession, options: Options) -> None:
     """Publish every row of a table to its topic, server.schema.table, as a snapshot envelope."""
     table = SourceTable(*options.topic.split(".", 2), key=options.key)
     if options.source.startswith("jdbc:"):
-        rows = read_database_table(spark, options.source, f"{table.schema}.{table.table}", table.key[0])
+        rows = read_database_table(
+            spark, options.source, f"{table.schema}.{table.table}", table.key[0]
+        )
     else:
         rows = spark.read.parquet(options.source)
-    publish_snapshot(rows, table, _open_log(spark, options.target_log, True), _registry(spark, options))
+    publish_snapshot(
+        rows, table, _open_log(spark, options.target_log, True), _registry(spark, options)
+    )
 
 
 @_job("silver-topics", *_SILVER, "target_log")
@@ -152,7 +167,9 @@ def _silver_topics(spark: SparkSession, options: Options) -> None:
     """Stream change topics to silver topics of flat after images."""
     source, warehouse = _open_log(spark, options.log), Warehouse(spark, options.warehouse)
     if settings := _approved_settings(source, options):
-        ends = source, _registry(spark, options), _open_log(spark, options.target_log, True), warehouse
+        ends = (
+            source, _registry(spark, options), _open_log(spark, options.target_log, True), warehouse
+        )
         start_silver_topics(*ends, settings, **_progress(warehouse, options)).awaitTermination()
 
 
@@ -170,7 +187,9 @@ def _table_sink(spark: SparkSession, options: Options) -> None:
     """Stream silver topics to the tables that their records name."""
     warehouse = Warehouse(spark, options.warehouse)
     routing = DynamicRouting() if options.dynamic else StaticRouting.by_name(options.tables)
-    topics = Subscription(pattern=options.pattern or PERMIT_SILVER_TOPICS_PATTERN, start=options.start)
+    topics = Subscription(
+        pattern=options.pattern or PERMIT_SILVER_TOPICS_PATTERN, start=options.start
+    )
     progress = _progress(warehouse, options)
     messages = _open_log(spark, options.log).stream(topics, progress["checkpoint"])
     sink = TableSink(_registry(spark, options), warehouse, routing)
@@ -205,7 +224,9 @@ def _cleanse_customers(spark: SparkSession, options: Options) -> None:
 def _load_customers(spark: SparkSession, options: Options) -> None:
     """Merge bronze JSON files that are not yet loaded into gold.customers."""
     warehouse = Warehouse(spark, options.warehouse)
-    CurrentCustomers(warehouse).start(options.bronze, **_progress(warehouse, options)).awaitTermination()
+    CurrentCustomers(warehouse).start(
+        options.bronze, **_progress(warehouse, options)
+    ).awaitTermination()
 
 
 @_job("curate", "warehouse", "registry", "table", "target_table")
@@ -263,4 +284,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parse_options(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
-    options.run(SparkSession.getActiveSession() or build_session(f"tailrace {options.job}"), options)
+    options.run(
+        SparkSession.getActiveSession() or build_session(f"tailrace {options.job}"), options
+    )

@@ -19,13 +19,12 @@ BANK_TABLES = ("accounts", "banks", "branches", "customers", "transactions")
 RAW_PREFIX = "raw-"
 BANK_PREFIX = "pg1.nbe_mock."
 PERMIT_SILVER_PREFIX = "silver.oracle_esw."
+CHANGE_PREFIXES = (RAW_PREFIX, "pg1.")
 SCHEMA_CHANGE_TOPIC = "oracle_esw"
 UNIFIED_TOPIC = "gov.aggregates.enriched"
 
 # Topic patterns. A pattern must match the whole name.
-RAW_TOPICS_PATTERN = r"(?s)raw-.*"
-CHANGE_TOPICS_PATTERN = r"(?s)(raw-|pg1\.).*"
-SILVER_TOPICS_PATTERN = r"(?s)silver\..*"
+SILVER_TOPICS_PATTERN = r"silver\.(?s:.*)"
 PERMIT_SILVER_TOPICS_PATTERN = r"silver\.oracle_esw\..+"
 ARCHIVED_TOPICS_PATTERN = r"silver\.(accounts|banks|branches|customers|transactions|oracle_esw\..*)"
 

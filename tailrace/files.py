@@ -5,13 +5,15 @@ from __future__ import annotations
 import copy
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
 class StoragePath:
-    """A file or folder on whichever file system its URI names. Nothing here deletes."""
+    """A file or folder on whichever file system its URI names."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -51,9 +53,19 @@ class StoragePath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def staging_area(self) -> StoragePath:
-        """Name an unused place below this folder that readers of the folder don't see."""
-        return self / f"_staging/{uuid.uuid4().hex}"
+    @contextmanager
+    def staging_area(self) -> Iterator[StoragePath]:
+        """Yield an unused place below this folder that readers of the folder don't see.
+
+        The folder made here for that purpose is removed afterwards, with whatever was not moved
+        out of it. Nothing else in this package deletes files.
+        """
+        own_folder = self / f"_staging-{uuid.uuid4().hex}"
+        own_folder.make_folder()
+        try:
+            yield own_folder / "data"
+        finally:
+            self._fs.delete(own_folder._path, True)
 
     def move_to(self, target: StoragePath) -> None:
         """Rename in one step. The target must not exist."""

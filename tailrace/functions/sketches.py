@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # 2^14 registers give a standard error of 0.8%.
 _LOG_REGISTERS = 14
 
+_TASK_GROUPS = 1_024
+
 
 def distinct_sketch(value: Column | str) -> Column:
     """Aggregate non-null values into a mergeable HyperLogLog sketch.
@@ -15,3 +17,8 @@ def distinct_sketch(value: Column | str) -> Column:
     Values are hashed first because the sketch would ignore empty text and empty bytes.
     """
     return F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), _LOG_REGISTERS)
+
+
+def task_group() -> Column:
+    """A key to aggregate by first, so that no one task has to merge every task's sketch."""
+    return F.pmod(F.spark_partition_id(), F.lit(_TASK_GROUPS)).alias("task_group")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -13,6 +14,15 @@ def matches_wholly(text: Column | str, pattern: str) -> Column:
     return F.regexp_like(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
+def literal_prefix(pattern: str) -> str:
+    """Return text that every whole match of a pattern starts with; empty when in doubt."""
+    outline = re.sub(r"\\[^Q]", "_", pattern)
+    outside_groups = re.sub(r"\([^()]*\)", "", outline)
+    if "|" in outside_groups or ("|" in outline and re.search(r"[\[\\]", outline)):
+        return ""
+    return re.match(r"(?:(?:[\w-]|\\[.-])(?![*?{]))*", pattern)[0].replace("\\", "")
+
+
 def tidy_name(text: Column | str) -> Column:
     """Lower-case a name, remove its outer spaces and make each run of spaces one."""
     return F.lower(F.regexp_replace(F.trim(text), " {2,}", " "))

@@ -142,7 +142,9 @@ def check_image(image: T.StructType, schema: AvroType) -> None:
         if kind is None and "default" not in member.attributes:
             problems.append(f"{member.name} is missing")
         elif kind not in (None, expected) and (kind, expected) != (T.IntegerType(), T.LongType()):
-            problems.append(f"{member.name} is {kind.simpleString()}, not {expected.simpleString()}")
+            problems.append(
+                f"{member.name} is {kind.simpleString()}, not {expected.simpleString()}"
+            )
     problems += [f"{name} is not in the schema" for name in given]
     if problems:
         raise SchemaConflict(f"the table does not fit {schema.name}: {'; '.join(problems)}")
@@ -162,7 +164,9 @@ def to_messages(
     else:
         check_image(envelopes.schema["after"].dataType, schema.parsed)
         value = to_framed_avro(envelope, schema.schema_id, schema.schema_json)
-    members = [F.coalesce(F.col("after")[name], F.col("before")[name]).alias(name) for name in table.key]
+    members = [
+        F.coalesce(F.col("after")[name], F.col("before")[name]).alias(name) for name in table.key
+    ]
     keyed = envelopes.select(
         F.lit(table.topic).alias("topic"),
         F.timestamp_millis("ts_ms").alias("log_time"),
@@ -198,4 +202,6 @@ def filter_and_route(envelopes: DataFrame, rules: CaptureRules) -> DataFrame:
             included |= matches_wholly(qualified, pattern)
         envelopes = envelopes.where(included)
     topic = F.col("topic")
-    return envelopes.withColumn("routed_topic", rerouted_topic(topic, *rules.route) if rules.route else topic)
+    return envelopes.withColumn(
+        "routed_topic", rerouted_topic(topic, *rules.route) if rules.route else topic
+    )

@@ -1,4 +1,4 @@
-"""Connected components and PageRank on edge tables with integer node ids."""
+"""Connected components of an edge table with integer node ids."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from itertools import cycle
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.operators.groups import with_group_totals
@@ -19,7 +19,6 @@ from tailrace.session import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EDGES_PER_CONTRACTION = 4_000_000
-EDGES_PER_LANE = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -94,48 +93,3 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its other parents, to its least parent."""
     stars = with_group_totals(links.distinct(), ["node"], ["parent"], minima={"least": "parent"})
     return stars.selectExpr("IF(parent = least, node, parent) AS node", "least AS parent")
-
-
-def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Rank the nodes of ``(source, target, weight)`` edges by weighted PageRank.
-
-    Returns ``node, score, weight_in, weight_out``. Scores start at 1/N, and those of nodes that
-    send nothing are spread over all nodes, so they always sum to 1.
-
-    The edges of a node with very many receivers are dealt into lanes, and its score is copied to
-    each lane, so that no join key has more than about ``EDGES_PER_LANE`` edges.
-    """
-    sums = {"total": "weight", "receivers": F.lit(1)}
-    shares = materialize(
-        with_group_totals(edges, ["source"], ["target"], sums=sums)
-        .withColumn("lanes", F.ceil(F.col("receivers") / EDGES_PER_LANE))
-        .selectExpr("*", "weight / total AS share", "pmod(xxhash64(target), lanes) AS lane")
-    )
-    ends = shares.selectExpr(
-        """inline(array(
-            struct(source AS node, 0 AS weight_in, weight AS weight_out, lanes),
-            struct(target AS node, weight AS weight_in, 0 AS weight_out, 1 AS lanes)
-        ))"""
-    )
-    counted = Observation()
-    degrees = [F.sum(name).alias(name) for name in ("weight_in", "weight_out")]
-    nodes = ends.groupBy("node").agg(*degrees, F.max("lanes").alias("lanes"))
-    nodes = materialize(nodes.observe(counted, F.count("*").alias("nodes")))
-    size = max(counted.get["nodes"], 1)
-
-    unranked = nodes.withColumn("received", F.lit(0.0))
-    scores = nodes.withColumn("score", F.lit(1 / size))
-    own = [F.max(name).alias(name) for name in ("weight_in", "weight_out", "lanes")]
-    for _ in range(iterations):
-        senders = scores.selectExpr("node AS source", "score", "explode(sequence(0, lanes - 1)) AS lane")
-        sent = shares.join(senders, ["source", "lane"]).selectExpr("target AS node", "score * share AS received")
-        gathered = sent.unionByName(unranked, allowMissingColumns=True).groupBy("node")
-        passed_on = Observation()
-        received = materialize(
-            gathered.agg(F.sum("received").alias("received"), *own)
-            .observe(passed_on, F.sum("received").alias("total"))
-        )
-        # Whatever did not travel along an edge is shared evenly.
-        even_share = (1 - damping * (passed_on.get["total"] or 0)) / size
-        scores = received.withColumn("score", even_share + damping * F.col("received"))
-    return scores.select("node", "score", "weight_in", "weight_out")

@@ -18,8 +18,10 @@ class TouchedDays:
     ranges: tuple[tuple[int, int], ...] | None
 
     @classmethod
-    def of(cls, batch: DataFrame, date: Column | str, before: int = 0, after: int = 0) -> TouchedDays:
-        """Cover the batch's dates, widened by some days, leaving out the longest gaps between them."""
+    def of(
+        cls, batch: DataFrame, date: Column | str, before: int = 0, after: int = 0
+    ) -> TouchedDays:
+        """Cover the batch's dates, widened by some days, but not the longest gaps between them."""
         found = batch.select(F.unix_date(date)).dropna().distinct().limit(MAX_DAYS + 1).collect()
         if len(found) > MAX_DAYS:
             return cls(None)

@@ -10,7 +10,12 @@ from pyspark.sql import types as T
 
 from tailrace.avro.schema import spark_type
 from tailrace.functions.avro import Shape, from_avro, typed
-from tailrace.functions.frames import FRAME_LENGTH, KNOWN_HEADER_LENGTHS, frame_kind, frame_schema_id
+from tailrace.functions.frames import (
+    FRAME_LENGTH,
+    KNOWN_HEADER_LENGTHS,
+    frame_kind,
+    frame_schema_id,
+)
 from tailrace.functions.text import lookup
 from tailrace.sources.logs import LOG_COLUMNS
 from tailrace.sources.registry import RegisteredSchema, SchemaRegistry
@@ -21,7 +26,7 @@ REASONS = {
     "bad_magic": "the value's first byte is not zero",
     "unknown_schema": "the frame's schema id is not registered",
     "bad_body": "the body is not exactly one Avro record of the frame's schema",
-    "unknown_framing": "no known header length leaves exactly one Avro record of the topic's schema",
+    "unknown_framing": "no known header length leaves exactly one record of the topic's schema",
     "refused_route": "the record names no table that it may be written to",
 }
 
@@ -62,7 +67,9 @@ def decode_as(
 ) -> DataFrame:
     """Like ``decode``, with ``record`` shaped like one registered schema, or some of its fields."""
     record = spark_type(schema.parsed)
-    return decode(log, registry, typed(T.StructType([record[name] for name in fields or record.names])))
+    return decode(
+        log, registry, typed(T.StructType([record[name] for name in fields or record.names]))
+    )
 
 
 def decode_by_probing(
@@ -83,7 +90,9 @@ def decode_by_probing(
         *log.columns,
         "decoded.header_length",
         "decoded.record",
-        F.expr("IF(record_value IS NOT NULL AND decoded IS NULL, 'unknown_framing', NULL) AS reason"),
+        F.expr(
+            "IF(record_value IS NOT NULL AND decoded IS NULL, 'unknown_framing', NULL) AS reason"
+        ),
     )
 
 

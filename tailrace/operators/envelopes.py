@@ -59,7 +59,9 @@ def to_silver_rows(envelopes: DataFrame, table: str, keep: Sequence[str] = ()) -
     """
     changes = with_after_image(envelopes)
     is_record = dict(changes.dtypes).get("after", "").startswith("struct")
-    flat = changes.select(*keep, F.lit(table).alias(ROUTE_FIELD), *(["after.*"] if is_record else []))
+    flat = changes.select(
+        *keep, F.lit(table).alias(ROUTE_FIELD), *(["after.*"] if is_record else [])
+    )
     return flat.toDF(*keep, *lower_case_names(flat.columns[len(keep) :]))
 
 

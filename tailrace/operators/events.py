@@ -42,7 +42,9 @@ FEEDS = (
         event_type="trade_permit",
         time_column="issued_at",
         key_column="permit_id",
-        payload=(("company", "company_name"), ("commodity", "commodity"), ("valueUsd", "value_usd")),
+        payload=(
+            ("company", "company_name"), ("commodity", "commodity"), ("valueUsd", "value_usd")
+        ),
     ),
     # A transport permit's event time is its expiry, so event times can lie far in the future.
     Feed(
@@ -97,7 +99,7 @@ def normalize(records: DataFrame, feed: Feed) -> DataFrame:
 
 
 def unify(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Merge batch or streaming feeds into one frame of events. Repeats stay; nothing is shuffled."""
+    """Merge batch or streaming feeds into one frame of events, with no shuffle. Repeats stay."""
     return reduce(DataFrame.unionByName, (normalize(rows, feed) for feed, rows in feeds.items()))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,9 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, key, order, F.min_by)
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable
+) -> DataFrame:
     carried = [name for name in rows.columns if name not in key]
     picked = pick(F.struct(*carried), F.struct(*order)).alias("_picked")
     return rows.groupBy(*key).agg(picked).select(*key, "_picked.*")
@@ -53,3 +56,26 @@ def with_group_totals(
         .withColumns({name: fold(name).over(group) for name, fold, _ in measures})
     )
     return salted.join(totals, [*key, "_salt"]).drop("_salt")
+
+
+def cube_with_members(
+    rows: DataFrame, dimensions: Sequence[str], member: str, measures: Sequence[str]
+) -> DataFrame:
+    """Sum measures and count distinct ``members`` for every subset of non-null dimensions.
+
+    ``cube`` with a distinct count would shuffle each member once per subset. Here a member's
+    totals, one row per combination that it has, are brought together first and expanded there.
+    """
+    sums = [F.sum(name).alias(name) for name in measures]
+    subsets = product(*((name, f"NULL AS {name}") for name in dimensions))
+    cells = ", ".join(f"struct({', '.join(subset)})" for subset in subsets)
+    return (
+        rows.groupBy(member, *dimensions)
+        .agg(*sums)
+        .repartition(shuffle_partitions(rows.sparkSession), member)
+        .selectExpr(member, *measures, f"inline(array({cells}))")
+        .groupBy(member, *dimensions)
+        .agg(*sums)
+        .groupBy(*dimensions)
+        .agg(F.count("*").alias("members"), *sums)
+    )

@@ -79,7 +79,9 @@ def to_silver_messages(
     images: DataFrame, layouts: Mapping[tuple[str, int, bool], SilverLayout]
 ) -> DataFrame:
     """Frame the images whose ``(topic, schema_id, wrapped)`` has a layout. Keys are unchanged."""
-    by_name = {f"{topic} {id} {wrapped:d}": layout for (topic, id, wrapped), layout in layouts.items()}
+    by_name = {
+        f"{topic} {id} {wrapped:d}": layout for (topic, id, wrapped), layout in layouts.items()
+    }
     name = F.expr("concat_ws(' ', topic, string(schema_id), string(int(wrapped)))")
     prefix = lookup(name, {key: layout.prefix for key, layout in by_name.items()})
     return images.select(

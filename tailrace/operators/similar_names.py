@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tailrace.session import shuffle_partitions
+
 MAX_DISTANCE = 2
 
 # A name of n characters has about n^2 / 2 shortened forms, so longer names go by thirds instead.
@@ -39,7 +41,9 @@ def similar_names(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def _spread_out(names: DataFrame) -> DataFrame:
-    return names.toDF("name").distinct().selectExpr("name", "length(name) AS size")
+    """Fix the number of tasks, since each name is about to become hundreds of rows."""
+    spread = names.toDF("name").distinct().repartition(shuffle_partitions(names.sparkSession))
+    return spread.selectExpr("name", "length(name) AS size")
 
 
 def _shortened(names: DataFrame) -> DataFrame:

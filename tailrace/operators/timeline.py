@@ -15,15 +15,15 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tailrace.functions.text import quote_text
 from tailrace.session import shuffle_partitions
 
 SLICE = "_slice"
 
-MAX_SLICES = 8_192
+MAX_CUTS = 16_384
 SLICES_PER_PARTITION = 4
-ROWS_PER_SLICE = 2_000_000
+ROWS_PER_SLICE = 50_000
 SAMPLES_PER_SLICE = 16
 
 
@@ -104,66 +104,68 @@ class Timeline:
 
     def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]):
         self._key, self._order = list(key), list(order)
-        self._key_hash = f"xxhash64({', '.join(self._key)})"
-        positions = rows.selectExpr(f"{self._key_hash} AS key_hash", *self._order)
-        self._position_type = positions.schema
+        self._key_hash = f"xxhash64({', '.join(key)})"
+        self._position = [f"{self._key_hash} AS key_hash", *order]
+        positions = rows.selectExpr(*self._position)
+        self._cuts_type = f"array<{positions.schema.simpleString()}>"
         self._cuts = _sample_cuts(positions)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add a column for each named scan. Scanning the result again needs no new shuffle."""
         if SLICE not in rows.columns:
-            rows = rows.withColumn(SLICE, self._slice_number())
-        in_slice = Window.partitionBy(*self._key, SLICE).orderBy(*self._order)
+            rows = self._sliced(rows)
+        in_slice = Window.partitionBy(SLICE, *self._key).orderBy(*self._order)
         scanned = rows.withColumns({name: scan.within(in_slice) for name, scan in scans.items()})
         if not self._cuts:
             return scanned
 
-        position = F.struct(*self._order)
+        hot_keys = ", ".join(sorted({f"{cut['key_hash']}L" for cut in self._cuts}))
+        position, slice_key = F.struct(*self._order), F.struct(SLICE, *self._key)
         slices = Window.partitionBy(*self._key).orderBy(SLICE)
-        slice_key = F.struct(*self._key, SLICE)
         inherited = [scan.inherit(F.col(name), slices).alias(name) for name, scan in scans.items()]
         inheritance = (
-            rows.where(self._is_hot())
-            .groupBy(*self._key, SLICE)
+            rows.where(f"{self._key_hash} IN ({hot_keys})")
+            .groupBy(SLICE, *self._key)
             .agg(*(scan.summarize(position).alias(name) for name, scan in scans.items()))
             .select(slice_key.alias("_heir"), F.struct(*inherited).alias("_inherited"))
         )
         combined = {
-            name: scan.combine(F.col(name), F.col("_inherited")[name]) for name, scan in scans.items()
+            name: scan.combine(F.col(name), F.col(f"_inherited.{name}"))
+            for name, scan in scans.items()
         }
-        # One row per slice of a hot key, so at most 2 * MAX_SLICES rows are broadcast.
+        # One row per slice of a hot key, so at most 2 * MAX_CUTS rows are broadcast.
         return (
             scanned.join(F.broadcast(inheritance), slice_key == F.col("_heir"), "left")
             .withColumns(combined)
             .drop("_heir", "_inherited")
         )
 
-    def _is_hot(self) -> Column:
-        hashes = sorted({cut["key_hash"] for cut in self._cuts})
-        return F.expr(f"{self._key_hash} IN ({', '.join(f'{value}L' for value in hashes)})")
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Number the slices: the key's hash in the high bits, and the cuts passed in the low ones.
 
-    def _slice_number(self) -> Column:
-        """Count the cuts at or before a hot key's row, by binary search. Other rows get -1."""
-        if not self._cuts:
-            return F.lit(-1)
-        cuts = F.from_json(F.lit(json.dumps(self._cuts)), T.ArrayType(self._position_type))
-        position = F.struct(F.expr(self._key_hash).alias("key_hash"), *self._order)
-        steps = F.lit([1 << bit for bit in reversed(range(len(self._cuts).bit_length()))])
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-        return F.when(self._is_hot(), F.aggregate(steps, F.lit(0), advance)).otherwise(-1)
+        The cuts are counted by binary search, with one projection per level of the search tree so
+        that it stays in generated code.
+        """
+        levels = len(self._cuts).bit_length()
+        position = f"struct({', '.join(self._position)}) AS _position"
+        searched = rows.selectExpr("*", position, "0 AS _passed")
+        for height in reversed(range(levels)):
+            level = json.dumps(self._cuts[2**height - 1 :: 2 ** (height + 1)])
+            cut = f"get(from_json({quote_text(level)}, '{self._cuts_type}'), _passed)"
+            passed = F.expr(f"2 * _passed + IF({cut} <= _position, 1, 0)")
+            searched = searched.withColumn("_passed", passed)
+        number = F.expr(f"shiftleft({self._key_hash}, {levels}) + _passed")
+        return searched.withColumn(SLICE, number).drop("_position", "_passed")
 
 
 def _sample_cuts(positions: DataFrame) -> list[dict]:
     """Cut each key after every ``SAMPLES_PER_SLICE`` of its rows in a sample of bounded size."""
     total = positions.count()
     slices = SLICES_PER_PARTITION * shuffle_partitions(positions.sparkSession)
-    wanted = SAMPLES_PER_SLICE * min(max(slices, total // ROWS_PER_SLICE), MAX_SLICES)
+    wanted = SAMPLES_PER_SLICE * min(max(slices, total // ROWS_PER_SLICE), MAX_CUTS)
     sample = positions.sample(min(1.0, wanted / max(total, 1)), seed=0).collect()
     sample.sort(key=lambda row: [(value is not None, value) for value in row])
     cuts = []
     for _, rows in groupby(sample, lambda row: row.key_hash):
         cuts += list(rows)[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
-    return [row.asDict() for row in dict.fromkeys(cuts)][:MAX_SLICES]
+    return [row.asDict() for row in dict.fromkeys(cuts[:: len(cuts) // MAX_CUTS + 1])]

@@ -17,16 +17,21 @@ from tailrace.operators.envelopes import to_silver_rows
 from tailrace.operators.groups import first_per_key, latest_per_key
 from tailrace.operators.timeline import Timeline, next_row, previous_row, running_sum
 from tailrace.sinks.warehouse import Warehouse
-from tailrace.sources.tables import read_table
+from tailrace.sources.tables import read_changes, read_table
 
 CHANGE_ORDER = ("lsn", "log_offset")
 
 FIRST_HALF_OF_2025 = tuple(date(2025, month + 1, 1) - timedelta(days=1) for month in range(1, 7))
 
 
-def read_account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the change log, with ``lsn`` and the commit time ``changed_at`` as plain columns."""
+def read_account_changes(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """Read the change log, with ``lsn`` and the commit time ``changed_at`` as plain columns.
+
+    If fields are named, the images have only those.
+    """
     added = {"lsn": F.col("source.lsn"), "changed_at": from_epoch_millis("source.ts_ms")}
+    if fields:
+        return read_changes(spark, data_dir, "account_changes", fields).withColumns(added)
     return read_table(spark, data_dir, "account_changes").withColumns(added)
 
 
@@ -62,7 +67,9 @@ def version_history(changes: DataFrame) -> DataFrame:
 
 def snapshots(changes: DataFrame, days: Sequence[date]) -> DataFrame:
     """Rebuild the accounts as they stood at the end of each of a few UTC days, in one shuffle."""
-    state = F.expr("IF(after IS NULL, NULL, struct(after.currency, after.status, after.balance, changed_at))")
+    state = F.expr(
+        "IF(after IS NULL, NULL, struct(after.currency, after.status, after.balance, changed_at))"
+    )
     dated = changes.select(
         "account_id",
         state.alias("state"),
@@ -98,7 +105,8 @@ def accounts_month_end_balances(
     spark: SparkSession, data_dir: str, month_ends: Sequence[date] = FIRST_HALF_OF_2025
 ) -> DataFrame:
     """Write and return one snapshot of the accounts per month end."""
-    rows = snapshots(read_account_changes(spark, data_dir), month_ends)
+    changes = read_account_changes(spark, data_dir, "currency", "status", "balance")
+    rows = snapshots(changes, month_ends)
     table = Warehouse.for_new_run(spark).table("gold.month_end_accounts")
     table.replace(rows.withColumnRenamed("snapshot_date", "month_end"), folder_per="month_end")
     return table.read()
@@ -110,7 +118,9 @@ def accounts_daily_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     Changes are reduced to closing images first, so an account's window has one row per day.
     """
     changes = read_account_changes(spark, data_dir).where("changed_at IS NOT NULL")
-    dated = changes.select("account_id", utc_date("changed_at").alias("change_date"), *CHANGE_ORDER, "after")
+    dated = changes.select(
+        "account_id", utc_date("changed_at").alias("change_date"), *CHANGE_ORDER, "after"
+    )
     closing = latest_per_key(dated, ["account_id", "change_date"], CHANGE_ORDER)
     opening = F.lag("after").over(Window.partitionBy("account_id").orderBy("change_date"))
     changed = closing.withColumn("opening", opening).where("opening IS DISTINCT FROM after")

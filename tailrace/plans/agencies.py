@@ -29,17 +29,25 @@ def _corrected(records: DataFrame, business_id: str) -> DataFrame:
 def counted_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the last version of each tax payment, if its amount is real, with a tidy currency."""
     payments = _corrected(read_table(spark, data_dir, "tax_payments"), "payment_id")
-    return payments.where(finite_and_positive("amount")).withColumn("currency", tidy_code("currency"))
+    return payments.where(finite_and_positive("amount")).withColumn(
+        "currency", tidy_code("currency")
+    )
 
 
 def tax_revenue_converted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total tax per day and currency, converting each payment at the rate in force when paid."""
-    payments = counted_payments(spark, data_dir).select("log_offset", "paid_at", "currency", "amount")
+    payments = counted_payments(spark, data_dir).select(
+        "log_offset", "paid_at", "currency", "amount"
+    )
     payments = materialize(payments)
     is_local = F.col("currency") == LOCAL_CURRENCY
-    foreign = payments.where(~is_local).withColumn("pair", F.concat("currency", F.lit(f"/{LOCAL_CURRENCY}")))
+    foreign = payments.where(~is_local).withColumn(
+        "pair", F.concat("currency", F.lit(f"/{LOCAL_CURRENCY}"))
+    )
     quotes = usable_quotes(read_table(spark, data_dir, "fx_rates"))
-    converted = with_quote_in_force(foreign, "paid_at", quotes).select(*payments.columns, "quote.rate")
+    converted = with_quote_in_force(foreign, "paid_at", quotes).select(
+        *payments.columns, "quote.rate"
+    )
     rated = converted.union(payments.where(is_local).withColumn("rate", F.lit(1.0)))
     return rated.groupBy(utc_date("paid_at").alias("paid_date"), "currency").agg(
         F.expr("count(*) AS payments"),
@@ -65,7 +73,9 @@ def trade_top_companies(spark: SparkSession, data_dir: str, places: int = 3) ->
     companies = materialize(companies)
     # Spark keeps each task's best few per market before it shuffles for this window.
     ranking = Window.partitionBy(*market).orderBy(F.round("total_usd", 2).desc(), "company")
-    leaders = companies.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
+    leaders = companies.withColumn("place", F.row_number().over(ranking)).where(
+        F.col("place") <= places
+    )
     markets = companies.groupBy(*market).agg(F.sum("total_usd").alias("market_usd"))
     return leaders.join(markets, market).selectExpr(
         *market, "place", "company", "permits", "total_usd", "total_usd / market_usd AS share"
@@ -104,7 +114,9 @@ def education_region_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = read_table(spark, data_dir, "education_stats").drop("log_time", "record_key")
     usable = reports.where("students >= 0 AND teachers >= 0")
     latest = latest_per_key(usable, ["school_id"], ["reported_at", "log_offset"])
-    schools = materialize(latest.select(tidy_name("region").alias("region"), "students", "teachers"))
+    schools = materialize(
+        latest.select(tidy_name("region").alias("region"), "students", "teachers")
+    )
     regions = schools.groupBy("region").agg(
         F.expr("count(*) AS schools"),
         F.expr("sum(students) AS students"),
@@ -188,7 +200,8 @@ WITH permits AS (
 )
 SELECT plate, permit_no, route, valid_until,
        CASE WHEN valid_until < '2025-07-01 00:00:00+00' THEN 'expired'
-            WHEN valid_until < '2025-07-31 00:00:00+00' THEN 'expiring' ELSE 'valid' END AS standing,
+            WHEN valid_until < '2025-07-31 00:00:00+00' THEN 'expiring'
+            ELSE 'valid' END AS standing,
        count(*) OVER vehicle AS permits,
        count(*) FILTER (standing != 'expired') OVER vehicle AS valid_permits
 FROM permits WHERE plate != ''
@@ -199,7 +212,8 @@ QUALIFY row_number() OVER (vehicle ORDER BY valid_until DESC, log_offset DESC) =
 REGION_RATIOS_SQL = """
 WITH latest AS (
     SELECT * FROM education_stats WHERE students >= 0 AND teachers >= 0
-    QUALIFY row_number() OVER (PARTITION BY school_id ORDER BY reported_at DESC, log_offset DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY school_id ORDER BY reported_at DESC, log_offset DESC) = 1
 )
 SELECT lower(regexp_replace(trim(region, ' '), ' +', ' ', 'g')) AS region, count(*) AS schools,
        sum(students)::BIGINT AS students, sum(teachers)::BIGINT AS teachers,

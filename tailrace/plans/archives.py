@@ -7,13 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailrace.deployment import ROUTE_FIELD
+from tailrace.deployment import QUARANTINE_NAMESPACE, ROUTE_FIELD
 from tailrace.functions.records import with_real_times
 from tailrace.operators.groups import first_per_key
 from tailrace.operators.routing import StaticRouting
 from tailrace.session import logger
 from tailrace.sinks.commits import Commit
-from tailrace.sinks.landing import QUARANTINE_TABLE
 from tailrace.sinks.warehouse import Table, Warehouse
 from tailrace.sources.logs import POSITION, FileLog
 from tailrace.sources.registry import SchemaRegistry
@@ -43,7 +42,9 @@ def compact_archive(table: Table) -> CompactionReport:
     Equal messages at different offsets all stay. If the rewrite fails, the table is unchanged.
     """
     before = table.read()
-    table.rewrite(lambda rows: first_per_key(rows, ARCHIVE_POSITION, ["ingested_at"]), Commit.once())
+    table.rewrite(
+        lambda rows: first_per_key(rows, ARCHIVE_POSITION, ["ingested_at"]), Commit.once()
+    )
     after = table.read()
     files = len(before.inputFiles()), len(after.inputFiles())
     report = CompactionReport(*files, before.count(), after.count())
@@ -60,9 +61,9 @@ def curate_archive(
 ) -> None:
     """Decode an archive table into a typed table that keeps each row's place in the log.
 
-    Unreadable payloads go to the quarantine. A run reads only archive files that no earlier run
-    has read, and skips positions that are already stored, so neither running again nor a later
-    backfill or compaction of the archive adds a row twice.
+    Unreadable payloads go to the target's own quarantine table. A run reads only archive files
+    that no earlier run has read, and skips positions that are already stored, so neither running
+    again nor a backfill or compaction of the archive adds a row twice.
     """
     renamed = dict(zip((*POSITION, "log_time"), ARCHIVE_SCHEMA.names))
     sink = TableSink(
@@ -70,13 +71,15 @@ def curate_archive(
         warehouse,
         StaticRouting({target: "(?s).*"}),
         keep=list(renamed),
+        quarantine_table=f"{QUARANTINE_NAMESPACE}.{target.replace('.', '_')}",
         transform=lambda rows: transform(rows.withColumnsRenamed(renamed).drop(ROUTE_FIELD)),
     )
 
     def handle(messages: DataFrame, commit: Commit) -> None:
         curated = warehouse.table(target).read(ARCHIVE_SCHEMA[: len(POSITION)]).toDF(*POSITION)
-        quarantined = warehouse.table(QUARANTINE_TABLE).read(LOG_SCHEMA).select(*POSITION)
-        sink.write(messages.join(curated.union(quarantined), list(POSITION), "left_anti"), commit)
+        quarantined = warehouse.table(sink.quarantine_table).read(LOG_SCHEMA).select(*POSITION)
+        once = messages.dropDuplicates(list(POSITION))
+        sink.write(once.join(curated.union(quarantined), list(POSITION), "left_anti"), commit)
 
     stored = stream_files(warehouse.spark, warehouse.table(archive).location, ARCHIVE_SCHEMA)
     checkpoint = warehouse.checkpoint(f"curate-{archive}-{target}")
@@ -87,7 +90,9 @@ def archive_curate_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the silver accounts topic undecoded, then curate it; return the typed table."""
     warehouse, log = Warehouse.for_new_run(spark), FileLog.stored(spark, data_dir)
     settings = ArchiveSettings(r"silver\.accounts", expected_tables=("accounts",))
-    start_archive(log, warehouse, settings, warehouse.checkpoint("archive"), DRAIN).awaitTermination()
+    start_archive(
+        log, warehouse, settings, warehouse.checkpoint("archive"), DRAIN
+    ).awaitTermination()
     registry = SchemaRegistry.stored(spark, data_dir)
     curate_archive(warehouse, "silver.accounts", "curated.accounts", registry)
     columns = ACCOUNT_COLUMNS.replace("opened_date int", "opened_date date")

@@ -1,4 +1,4 @@
-"""Jobs on bronze JSON files: cleanse customers, account for rejects and discover the files' shape."""
+"""Jobs on bronze JSON files: cleanse customers, account for rejects and discover their shape."""
 
 from __future__ import annotations
 
@@ -23,8 +23,12 @@ def append_cleansed_customers(
 
     The rows are counted as they are written, so the files are read once.
     """
-    customers, written = cleanse_customers(read_lines(warehouse.spark, bronze_folder)), Observation()
-    warehouse.table(table).append(customers.observe(written, F.count("*").alias("rows")), Commit.once())
+    customers, written = (
+        cleanse_customers(read_lines(warehouse.spark, bronze_folder)), Observation()
+    )
+    target = warehouse.table(table)
+    target.evolve(customers.schema, fixed=True)
+    target.append(customers.observe(written, F.count("*").alias("rows")), Commit.once())
     logger.info("wrote %d rows to %s", written.get["rows"], table)
     return written.get["rows"]
 
@@ -76,9 +80,11 @@ def bronze_json_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_json_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine each bronze line that the customer cleanse drops, and return it with the reason."""
+    """Quarantine the bronze lines that the customer cleanse drops; return them with reasons."""
     table = Warehouse.for_new_run(spark).table(f"{QUARANTINE_NAMESPACE}.customer_lines")
-    table.append(rejected_lines(read_table(spark, data_dir, "bronze_customer_lines")), Commit.once())
+    table.append(
+        rejected_lines(read_table(spark, data_dir, "bronze_customer_lines")), Commit.once()
+    )
     return table.read().select("file_path", "line_no", "reason", "line_text")
 
 

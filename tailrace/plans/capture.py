@@ -106,8 +106,10 @@ def capture_initial_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capture_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish what changed between successive customer extracts, and return the topic, flattened."""
-    log, copies = FileLog.for_new_run(spark), _as_copies(read_table(spark, data_dir, "customer_extracts"))
+    """Publish what changed between successive customer extracts; return the topic, flattened."""
+    log, copies = (
+        FileLog.for_new_run(spark), _as_copies(read_table(spark, data_dir, "customer_extracts"))
+    )
     publish_changes(copies, _times_taken(copies), CUSTOMERS, log)
 
     texts = ("customer_no", "full_name", "customer_type", "tin", "city")
@@ -136,7 +138,7 @@ def capture_snapshot_json_files(spark: SparkSession, data_dir: str) -> DataFrame
     txns = read_table(spark, data_dir, "bank_txns")
     envelopes = snapshot_envelopes(txns, TRANSACTIONS, decimals_as_text=True)
     write_dated_json(envelopes, utc_date(F.timestamp_micros("after.txn_date")), folder)
-    day = F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+/[^/]+)/[^/]+\z", 1)
+    day = F.substring_index(F.substring_index("_metadata.file_path", "/", -4), "/", 3)
     fields = [f"after.{name}" for name in txns.columns if name != "txn_id"]
     lines = read_json(spark, folder, envelopes.schema)
     return lines.select("after.txn_id", day.alias("folder"), "op", *fields)
@@ -144,7 +146,7 @@ def capture_snapshot_json_files(spark: SparkSession, data_dir: str) -> DataFrame
 
 def capture_filter_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the change messages that the include lists keep, and the topics they are routed to."""
-    messages = FileLog.stored(spark, data_dir).read(Subscription(pattern=r"(?s)(oracle_esw|pg1)\..*"))
+    messages = FileLog.stored(spark, data_dir).read(Subscription(prefixes=("oracle_esw.", "pg1.")))
     registry = SchemaRegistry.stored(spark, data_dir)
     envelopes = decode_envelopes(messages, registry, "source struct<schema string, table string>")
     return filter_and_route(envelopes, CAPTURE_RULES).selectExpr(
@@ -179,7 +181,9 @@ def source_to_table_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
             publish_changes(copies, compared, CUSTOMERS, raw, registry)
         job = start_silver_topics(raw, registry, silver, warehouse, settings, to_silver, DRAIN)
         job.awaitTermination()
-        sink.start(silver.stream(Subscription((name,)), to_table), to_table, DRAIN).awaitTermination()
+        sink.start(
+            silver.stream(Subscription((name,)), to_table), to_table, DRAIN
+        ).awaitTermination()
 
     image = snapshot_envelopes(extracts.drop("extract_date"), CUSTOMERS)
     warehouse.table(name).evolve(image.select(F.lit(name).alias(ROUTE_FIELD), "after.*").schema)

@@ -50,7 +50,9 @@ def _problem(field: T.StructField) -> str | None:
 def with_problems(records: DataFrame) -> DataFrame:
     """Add ``problems``, which lists each column of the record that breaks a rule."""
     checks = ", ".join(filter(None, map(_problem, records.schema)))
-    return records.withColumn("problems", F.expr(f"filter(array({checks}), c -> c.problem IS NOT NULL)"))
+    return records.withColumn(
+        "problems", F.expr(f"filter(array({checks}), c -> c.problem IS NOT NULL)")
+    )
 
 
 def validate_feed(records: DataFrame, name: str, warehouse: Warehouse, commit: Commit) -> None:
@@ -59,16 +61,15 @@ def validate_feed(records: DataFrame, name: str, warehouse: Warehouse, commit: C
     One write splits the records, so each is read once and lands in exactly one of the tables.
     """
     checked = with_problems(records)
-    staged = warehouse.root.staging_area()
-    checked.withColumn("sound", F.size("problems") == 0).write.partitionBy("sound").parquet(str(staged))
-    for folder, namespace, schema in (
-        (staged / "sound=true", "clean", records.schema),
-        (staged / "sound=false", QUARANTINE_NAMESPACE, checked.schema),
-    ):
-        table = warehouse.table(f"{namespace}.{name}")
-        table.evolve(schema)
-        if folder.exists():
-            table.append_files(folder, schema, commit)
+    marked = checked.withColumn("sound", F.size("problems") == 0)
+    with warehouse.root.staging_area() as staged:
+        marked.write.partitionBy("sound").parquet(str(staged))
+        for folder, namespace, schema in (
+            (staged / "sound=true", "clean", records.schema),
+            (staged / "sound=false", QUARANTINE_NAMESPACE, checked.schema),
+        ):
+            folder.make_folder()
+            warehouse.table(f"{namespace}.{name}").append_files(folder, schema, commit)
 
 
 def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,9 @@ def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, commit = Warehouse.for_new_run(spark), Commit.once()
     feeds = {feed.name: read_table(spark, data_dir, feed.name) for feed in FEEDS}
     run_concurrently(
-        spark, [partial(validate_feed, rows, name, warehouse, commit) for name, rows in feeds.items()]
+        spark, [
+            partial(validate_feed, rows, name, warehouse, commit) for name, rows in feeds.items()
+        ]
     )
     tables = [f"{QUARANTINE_NAMESPACE}.{name}" for name in feeds]
     return warehouse.read_together(tables, f"log_offset bigint, {_PROBLEMS}").selectExpr(
@@ -118,14 +121,18 @@ def feed_late_arrivals(
         )
     )
     per_allowance = feeds.selectExpr("*", "explode(late) AS (allowance_minutes, late_records)")
-    return per_allowance.select("feed", "allowance_minutes", "records", "late_records", "max_lateness_ms")
+    return per_allowance.select(
+        "feed", "allowance_minutes", "records", "late_records", "max_lateness_ms"
+    )
 
 
 def unified_events_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count events and business keys per agency and month, with ``ALL`` rows for the totals."""
     events = read_feed_events(spark, data_dir)
     per_key = events.groupBy("sourceSystem", "key", utc_month("eventTime").alias("month")).agg(
-        F.count("*").alias("events"), F.min("eventTime").alias("first"), F.max("eventTime").alias("last")
+        F.count("*").alias("events"), F.min(
+            "eventTime"
+        ).alias("first"), F.max("eventTime").alias("last")
     )
     totals = per_key.withColumn("agency", F.col("sourceSystem")).rollup("agency", "month").agg(
         F.sum("events").alias("events"),
@@ -146,7 +153,8 @@ WITH cells AS (
                AS column_name, unnest([payment_id, tin, currency, amount::TEXT]) AS cell
     FROM tax_payments
     UNION ALL
-    SELECT 'trade_permits', log_offset, unnest(['permit_id', 'company_name', 'commodity', 'value_usd']),
+    SELECT 'trade_permits', log_offset,
+           unnest(['permit_id', 'company_name', 'commodity', 'value_usd']),
            unnest([permit_id, company_name, commodity, value_usd::TEXT])
     FROM trade_permits
     UNION ALL

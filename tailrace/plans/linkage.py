@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrace.functions.text import tidy_name
-from tailrace.operators.graphs import connected_components, page_rank
+from tailrace.operators.components import connected_components
 from tailrace.operators.groups import with_group_totals
+from tailrace.operators.page_rank import page_rank
 from tailrace.operators.similar_names import similar_names
 from tailrace.sources.tables import read_latest_extract, read_table
 
@@ -24,9 +25,13 @@ def transfer_edges(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("txn_type = 'TRANSFER' AND status = 'POSTED'")
         .selectExpr("counterparty AS number", "account_id AS source", "NULL AS holder")
     )
-    holders = read_table(spark, data_dir, "account_changes").selectExpr("after.account_no", "NULL", "account_id")
+    holders = read_table(spark, data_dir, "account_changes").selectExpr(
+        "after.account_no", "NULL", "account_id"
+    )
     mentions = transfers.union(holders).groupBy("number", "source", "holder").count()
-    resolved = with_group_totals(mentions, ["number"], ["source", "holder"], minima={"target": "holder"})
+    resolved = with_group_totals(
+        mentions, ["number"], ["source", "holder"], minima={"target": "holder"}
+    )
     return resolved.where("source != target").selectExpr("source", "target", "count AS weight")
 
 
@@ -47,7 +52,9 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each customer is linked only to the least customer with the same trait, not to all of them.
     """
-    tin, name, city = (F.nullif(tidy_name(each), F.lit("")) for each in ("tin", "full_name", "city"))
+    tin, name, city = (
+        F.nullif(tidy_name(each), F.lit("")) for each in ("tin", "full_name", "city")
+    )
     traits = F.array(
         F.when(tin.isNotNull(), F.array(tin)),
         F.when(name.isNotNull() & city.isNotNull(), F.array(name, city)),
@@ -56,15 +63,21 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     described = customers.select("source", F.explode(traits).alias("trait"))
     links = with_group_totals(described, ["trait"], ["source"], minima={"target": "source"})
     loops = customers.select("source", "source")
-    identities = connected_components(links.where("source != target").select("source", "target").union(loops))
+    identities = connected_components(
+        links.where("source != target").select("source", "target").union(loops)
+    )
     return identities.toDF("customer_id", "identity_id", "identity_size")
 
 
 def company_customer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair company names on trade permits with all corporate customers within two edits."""
-    companies = read_table(spark, data_dir, "trade_permits").select(tidy_name("company_name").alias("name"))
+    companies = read_table(spark, data_dir, "trade_permits").select(
+        tidy_name("company_name").alias("name")
+    )
     corporate = read_latest_extract(spark, data_dir).where("customer_type = 'CORPORATE'")
-    customers = corporate.select("customer_id", tidy_name("full_name").alias("name")).where("name != ''")
+    customers = corporate.select(
+        "customer_id", tidy_name("full_name").alias("name")
+    ).where("name != ''")
     pairs = similar_names(companies.where("name != ''"), customers.select("name"))
     return pairs.join(customers, F.expr("right_name = name")).selectExpr(
         "left_name AS company", "customer_id", "name AS customer_name", "distance"

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tailrace.deployment import CHANGE_TOPICS_PATTERN
-from tailrace.functions.sketches import distinct_sketch
+from tailrace.deployment import CHANGE_PREFIXES
+from tailrace.functions.sketches import distinct_sketch, task_group
 from tailrace.functions.times import from_epoch_millis, utc_date, utc_month
 from tailrace.operators.envelopes import decode_envelopes, unwrap
 from tailrace.operators.timeline import Timeline, previous_row
@@ -52,7 +52,7 @@ def log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_conservation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain, per change topic and day, why there are fewer silver rows than messages."""
-    messages = FileLog.stored(spark, data_dir).read(Subscription(pattern=CHANGE_TOPICS_PATTERN))
+    messages = FileLog.stored(spark, data_dir).read(Subscription(prefixes=CHANGE_PREFIXES))
     envelopes = decode_envelopes(messages, SchemaRegistry.stored(spark, data_dir), "after struct<>")
     return envelopes.groupBy("topic", utc_date("log_time").alias("log_date")).agg(
         F.expr("count(*) AS messages"),
@@ -87,7 +87,9 @@ def partition_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("sum(copies) AS messages"),
         F.expr("sum(bytes) AS value_bytes"),
         F.expr("sum(IF(record_key IS NULL, copies, 0)) AS null_keys"),
-        F.expr("min(struct(-copies AS rank, record_key)) FILTER (WHERE record_key IS NOT NULL) AS top"),
+        F.expr(
+            "min(struct(-copies AS rank, record_key)) FILTER (WHERE record_key IS NOT NULL) AS top"
+        ),
     )
     return per_partition.selectExpr(
         *PARTITION,
@@ -129,7 +131,9 @@ def distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     months = keyed.groupBy("topic", utc_month("log_time").alias("month")).agg(
         F.count("*").alias("messages"), distinct_sketch("record_key").alias("sketch")
     )
-    periods = months.selectExpr("*", "explode(array(date_format(month, 'yyyy-MM'), 'all')) AS period")
+    periods = months.selectExpr(
+        "*", "explode(array(date_format(month, 'yyyy-MM'), 'all')) AS period"
+    )
     return periods.groupBy("topic", "period").agg(
         F.sum("messages").alias("keyed_messages"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_keys"),
@@ -137,12 +141,18 @@ def distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the keys that dominate the log, in one pass with a frequent-items sketch of fixed size."""
+    """Find the keys that dominate the log, in one pass with a frequent-items sketch."""
     keyed = read_table(spark, data_dir, "topic_log").where("record_key IS NOT NULL")
-    most_possible = int(2 / HOT_KEY_SHARE)
-    sketched = keyed.selectExpr(
-        f"approx_top_k(hex(record_key), {most_possible}, {HOT_KEYS_TRACKED}) AS top",
-        "count(*) AS keyed_messages",
+    parts = keyed.groupBy(task_group()).agg(
+        F.expr(f"approx_top_k_accumulate(hex(record_key), {HOT_KEYS_TRACKED}) AS sketch"),
+        F.count("*").alias("messages"),
+    )
+    merged, most_possible = (
+        f"approx_top_k_combine(sketch, {HOT_KEYS_TRACKED})", int(2 / HOT_KEY_SHARE)
+    )
+    sketched = parts.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate({merged}, {most_possible}) AS top"),
+        F.sum("messages").alias("keyed_messages"),
     )
     frequent = sketched.selectExpr("inline(top) AS (key_hex, approx_messages)", "keyed_messages")
     return frequent.where(F.col("approx_messages") >= HOT_KEY_SHARE * F.col("keyed_messages"))
@@ -198,7 +208,8 @@ WITH partitions AS (
 ), top_keys AS (
     SELECT topic, log_partition, hex(record_key) AS top_key_hex, count(*) AS copies
     FROM topic_log WHERE record_key IS NOT NULL GROUP BY 1, 2, 3
-    QUALIFY row_number() OVER (PARTITION BY topic, log_partition ORDER BY copies DESC, top_key_hex) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY topic, log_partition ORDER BY copies DESC, top_key_hex) = 1
 )
 SELECT partitions.*, messages / avg(messages) OVER (PARTITION BY topic) AS load_ratio,
        top_key_hex, coalesce(copies, 0) AS top_key_messages
@@ -209,7 +220,8 @@ VOLUME_ANOMALIES_SQL = """
 WITH counts AS (
     SELECT topic, log_time::DATE AS log_date, count(*) AS messages FROM topic_log GROUP BY ALL
 ), calendar AS (
-    SELECT topic, unnest(generate_series(min(log_date), max(log_date), INTERVAL 1 DAY))::DATE AS log_date
+    SELECT topic,
+           unnest(generate_series(min(log_date), max(log_date), INTERVAL 1 DAY))::DATE AS log_date
     FROM counts GROUP BY topic
 ), days AS (
     SELECT topic, log_date, coalesce(messages, 0) AS messages

@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrace.functions.text import tidy_code
-from tailrace.functions.times import MICROS_PER_DAY
+from tailrace.functions.times import MICROS_PER_DAY, period_number
 from tailrace.session import logger, materialize, new_run_folder
 from tailrace.sources.tables import read_table
 
-FAILURE_FEATURES = ("txn_type", "channel", "currency", "size", "not_positive", "day_sin", "day_cos", "night")
+FAILURE_FEATURES = (
+    "txn_type", "channel", "currency", "size", "not_positive", "day_sin", "day_cos", "night"
+)
 SEGMENT_FEATURES = ("log_txns", "log_amount", "transfer_share")
 
 
@@ -31,32 +31,45 @@ class ModelQuality:
     transactions: int
     failure_share: float | None
     mean_probability: float | None
-    area_under_roc: float
+    area_under_roc: float | None
 
 
 def failure_features(txns: DataFrame) -> DataFrame:
-    """Describe transactions by what is known before their outcome, and add the label ``failed``."""
-    time_of_day = F.pmod(F.unix_micros("txn_date"), F.lit(MICROS_PER_DAY)) / MICROS_PER_DAY
-    return txns.select(
+    """Describe transactions by what is known before their outcome, and add the label ``failed``.
+
+    Amounts are taken to a quarter of a natural logarithm and times to the hour, so that the number
+    of distinct descriptions doesn't grow with the number of transactions.
+    """
+    hour = F.pmod(period_number("txn_date", MICROS_PER_DAY // 24), F.lit(24))
+    return txns.withColumn("hour", hour).select(
         "txn_id",
         F.expr("double(status = 'FAILED') AS failed"),
         *(tidy_code(name).alias(name) for name in ("txn_type", "channel", "currency")),
-        F.expr("log1p(abs(amount_etb)) AS size"),
+        F.expr("floor(4 * log1p(abs(amount_etb))) / 4 AS size"),
         F.expr("double(amount_etb <= 0) AS not_positive"),
-        F.sin(math.tau * time_of_day).alias("day_sin"),
-        F.cos(math.tau * time_of_day).alias("day_cos"),
-        (time_of_day < 4 / 24).cast("double").alias("night"),
+        F.expr("sin(pi() * hour / 12) AS day_sin"),
+        F.expr("cos(pi() * hour / 12) AS day_cos"),
+        F.expr("double(hour < 4) AS night"),
     )
 
 
 def train_failure_model(txns: DataFrame, model_path: str) -> None:
     """Fit a logistic regression of failure and save it to a new path.
 
-    Codes are hashed, so the model's size is fixed and a code first seen later needs no care.
+    All transactions count, but they are read only once: those with equal features become one
+    weighted row, and the optimizer iterates over these. Codes are hashed, so the model's size is
+    fixed and a code first seen later needs no care.
     """
-    hasher = FeatureHasher(inputCols=list(FAILURE_FEATURES), outputCol="features", numFeatures=1 << 14)
-    regression = LogisticRegression(labelCol="failed", family="binomial", regParam=1e-3, tol=1e-4)
-    Pipeline(stages=[hasher, regression]).fit(failure_features(txns)).save(model_path)
+    weighted = materialize(failure_features(txns).groupBy("failed", *FAILURE_FEATURES).count())
+    if weighted.isEmpty():
+        raise ValueError("there are no transactions to learn from")
+    hasher = FeatureHasher(
+        inputCols=list(FAILURE_FEATURES), outputCol="features", numFeatures=1 << 14
+    )
+    regression = LogisticRegression(
+        labelCol="failed", weightCol="count", family="binomial", regParam=1e-3, tol=1e-4
+    )
+    Pipeline(stages=[hasher, regression]).fit(weighted).save(model_path)
 
 
 def score_failures(txns: DataFrame, model_path: str) -> DataFrame:
@@ -67,11 +80,22 @@ def score_failures(txns: DataFrame, model_path: str) -> DataFrame:
 
 
 def measure_quality(scores: DataFrame) -> ModelQuality:
-    """Compare the result of ``score_failures`` with the true outcomes."""
-    # Rounding leaves the evaluator a bounded number of distinct scores to sort.
-    outcomes = scores.selectExpr("double(failed) AS label", "round(failure_probability, 5) AS score")
-    totals = outcomes.selectExpr("count(*)", "avg(label)", "avg(score)").first()
-    return ModelQuality(*totals, BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(outcomes))
+    """Compare the result of ``score_failures`` with the true outcomes, in 10,001 bins at most."""
+    bins = scores.groupBy(F.expr("floor(failure_probability * 10000)")).agg(
+        F.count_if("failed"), F.count_if(~scores.failed), F.sum("failure_probability")
+    )
+    failures = successes = probabilities = ordered_pairs = 0
+    for _, failed, succeeded, probability in sorted(bins.collect()):
+        ordered_pairs += failed * (successes + succeeded / 2)
+        failures, successes = failures + failed, successes + succeeded
+        probabilities += probability
+    total, pairs = failures + successes, failures * successes
+    return ModelQuality(
+        transactions=total,
+        failure_share=failures / total if total else None,
+        mean_probability=probabilities / total if total else None,
+        area_under_roc=ordered_pairs / pairs if pairs else None,
+    )
 
 
 def txn_failure_model(
@@ -107,6 +131,8 @@ def train_segments(behaviour: DataFrame, model_path: str, segments: int = 5) ->
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the accounts into five segments of similar behaviour."""
     behaviour = materialize(account_behaviour(read_table(spark, data_dir, "bank_txns")))
+    if behaviour.isEmpty():
+        return behaviour.withColumn("segment", F.lit(0))
     model_path = new_run_folder(spark)
     train_segments(behaviour, model_path)
     segmented = PipelineModel.load(model_path).transform(behaviour)

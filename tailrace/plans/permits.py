@@ -11,41 +11,41 @@ from pyspark.sql import functions as F
 from tailrace.functions.sketches import distinct_sketch
 from tailrace.functions.text import quote_name, quote_text
 from tailrace.functions.times import compact_date, from_epoch_millis
-from tailrace.operators.envelopes import to_silver_rows, unwrap, with_after_image, with_readable_image
+from tailrace.operators.envelopes import (
+    to_silver_rows,
+    unwrap,
+    with_after_image,
+    with_readable_image,
+)
 from tailrace.operators.groups import latest_per_key
-from tailrace.sources.tables import PERMIT_COLUMNS, read_table
-
-
-def _read_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unwrap(read_table(spark, data_dir, "permit_changes"))
+from tailrace.sources.tables import PERMIT_COLUMNS, read_changes, read_table
 
 
-def current_permits(envelopes: DataFrame, *fields: str) -> DataFrame:
+def current_permits(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     """Return the key and the given fields of each permit that is neither deleted nor marked so."""
-    image = ", ".join(f"after.{name}" for name in (*fields, "DEL_YN"))
-    changes = envelopes.where("before IS NOT NULL OR after IS NOT NULL").selectExpr(
-        "record_key", "source.ts_ms", "log_offset", f"IF(after IS NULL, NULL, struct({image})) AS permit"
-    )
-    latest = latest_per_key(changes, ["record_key"], ["ts_ms", "log_offset"])
-    present = latest.where("permit IS NOT NULL AND permit.DEL_YN IS DISTINCT FROM 'Y'")
-    return present.select("record_key", "permit.*")
+    envelopes = unwrap(read_changes(spark, data_dir, "permit_changes", (*fields, "DEL_YN")))
+    changes = envelopes.where("before IS NOT NULL OR after IS NOT NULL")
+    needed = changes.select("record_key", "source.ts_ms", "log_offset", "after")
+    latest = latest_per_key(needed, ["record_key"], ["ts_ms", "log_offset"])
+    present = latest.where("after IS NOT NULL AND after.DEL_YN IS DISTINCT FROM 'Y'")
+    return present.select("record_key", "after.*")
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Profile every column, as text, in one pass: nulls, blanks, longest and distinct values."""
-
-    def profile(name: str):
-        text = f"string({quote_name(name)})"
-        return F.struct(
-            F.lit(name.lower()).alias("column_name"),
-            F.expr("count(*) AS total_rows"),
-            F.expr(f"count_if({text} IS NULL) AS null_rows"),
-            F.expr(f"count_if(trim({text}) = '') AS blank_rows"),
-            F.expr(f"max(length({text})) AS max_length"),
-            F.hll_sketch_estimate(distinct_sketch(quote_name(name))).alias("approx_distinct"),
-        )
-
-    return rows.agg(F.array(*map(profile, rows.columns)).alias("columns")).select(F.inline("columns"))
+    texts = ", ".join(f"string({quote_name(name)})" for name in rows.columns)
+    cells = rows.selectExpr(f"posexplode(array({texts})) AS (number, text)")
+    profiles = cells.groupBy("number").agg(
+        F.expr("count(*) AS total_rows"),
+        F.expr("count_if(text IS NULL) AS null_rows"),
+        F.expr("count_if(trim(text) = '') AS blank_rows"),
+        F.expr("max(length(text)) AS max_length"),
+        F.hll_sketch_estimate(distinct_sketch("text")).alias("approx_distinct"),
+    )
+    names = ", ".join(quote_text(name.lower()) for name in rows.columns)
+    columns = rows.sparkSession.sql(f"SELECT posexplode(array({names})) AS (number, column_name)")
+    counts = ["total_rows", "null_rows", "blank_rows", "approx_distinct"]
+    return columns.join(profiles, "number", "left").drop("number").fillna(0, counts)
 
 
 def changed_fields(envelopes: DataFrame) -> DataFrame:
@@ -54,7 +54,8 @@ def changed_fields(envelopes: DataFrame) -> DataFrame:
     def difference(name: str) -> str:
         old, new = f"before.{quote_name(name)}", f"after.{quote_name(name)}"
         values = f"string({old}) AS old_value, string({new}) AS new_value"
-        return f"IF({old} <=> {new}, NULL, struct({quote_text(name.lower())} AS column_name, {values}))"
+        entry = f"struct({quote_text(name.lower())} AS column_name, {values})"
+        return f"IF({old} <=> {new}, NULL, {entry})"
 
     differences = ", ".join(map(difference, envelopes.schema["after"].dataType.names))
     updates = envelopes.where("before IS NOT NULL AND after IS NOT NULL")
@@ -69,9 +70,11 @@ def unwrap_after_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def before_images_readable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each permit looked like before each change, with its audit times as ISO text."""
-    envelope = F.struct("before", "after", "source", "op", "ts_ms")
-    rows = _read_envelopes(spark, data_dir).withColumn("envelope", envelope)
-    shown = "lpco_no", "lpco_sn", "del_yn", "use_yn", "last_modfr_id", "frst_rgsr_dttm", "last_mod_dttm"
+    shown = [
+        "lpco_no", "lpco_sn", "del_yn", "use_yn", "last_modfr_id", "frst_rgsr_dttm", "last_mod_dttm"
+    ]
+    envelopes = unwrap(read_changes(spark, data_dir, "permit_changes", shown))
+    rows = envelopes.withColumn("envelope", F.struct("before", "after", "source", "op", "ts_ms"))
     return with_readable_image(rows, "envelope", "before").selectExpr(
         "log_offset", "op", "image IS NOT NULL AS has_image", *(f"image.{name}" for name in shown)
     )
@@ -85,7 +88,7 @@ def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def permit_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List which field each permit update changed, from what to what, by whom and when."""
-    audit = changed_fields(_read_envelopes(spark, data_dir)).select(
+    audit = changed_fields(unwrap(read_table(spark, data_dir, "permit_changes"))).select(
         "log_offset",
         "column_name",
         "record_key",
@@ -97,14 +100,18 @@ def permit_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.distinct()
 
 
-def permits_in_force(spark: SparkSession, data_dir: str, day: date = date(2025, 6, 30)) -> DataFrame:
+def permits_in_force(
+    spark: SparkSession, data_dir: str, day: date = date(2025, 6, 30)
+) -> DataFrame:
     """List the permits that are in use, issued and not expired on a day.
 
     A permit whose issue date, or given expiry date, is not a real date is not in force.
     """
     fields = "LPCO_NO", "LPCO_SN", "ISAGC_CD", "LPCO_CD", "LPCO_ISSU_DT", "LPCO_EXDT", "USE_YN"
-    permits = current_permits(_read_envelopes(spark, data_dir), *fields)
-    issued_on, days_left = compact_date("LPCO_ISSU_DT"), F.datediff(compact_date("LPCO_EXDT"), F.lit(day))
+    permits = current_permits(spark, data_dir, *fields)
+    issued_on, days_left = (
+        compact_date("LPCO_ISSU_DT"), F.datediff(compact_date("LPCO_EXDT"), F.lit(day))
+    )
     in_force = (issued_on <= day) & (F.isnull("LPCO_EXDT") | (days_left >= 0))
     return permits.where("USE_YN IS DISTINCT FROM 'N'").where(in_force).select(
         "record_key",
@@ -122,11 +129,15 @@ def permit_release_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The exact percentile keeps one counter per distinct number of days, not one entry per permit.
     """
-    fields = "ISAGC_CD", "CDRELS_RQST_YN", "CDRELS_APRVL_YN", "CDRELS_RQST_DT", "CDRELS_PERM_ISSU_DT"
+    fields = (
+        "ISAGC_CD", "CDRELS_RQST_YN", "CDRELS_APRVL_YN", "CDRELS_RQST_DT", "CDRELS_PERM_ISSU_DT"
+    )
     days = F.datediff(compact_date("CDRELS_PERM_ISSU_DT"), compact_date("CDRELS_RQST_DT"))
     releases = (
-        current_permits(_read_envelopes(spark, data_dir), *fields)
-        .withColumns({"answer": F.expr("IF(CDRELS_RQST_YN = 'Y', CDRELS_APRVL_YN, NULL)"), "days": days})
+        current_permits(spark, data_dir, *fields)
+        .withColumns(
+            {"answer": F.expr("IF(CDRELS_RQST_YN = 'Y', CDRELS_APRVL_YN, NULL)"), "days": days}
+        )
         .withColumn("wait", F.expr("IF(answer = 'Y' AND days >= 0, days, NULL)"))
     )
     return releases.groupBy(F.col("ISAGC_CD").alias("agency")).agg(

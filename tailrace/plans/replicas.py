@@ -38,7 +38,9 @@ def replay_topic(
     if committed_before_ms is not None:
         envelopes = envelopes.where(F.col("source.ts_ms") < committed_before_ms)
     order = ("lsn", "log_partition", "log_offset")
-    changes = envelopes.selectExpr(f"nvl(after.{key}, before.{key}) AS id", "after", "source.lsn", *order[1:])
+    changes = envelopes.selectExpr(
+        f"nvl(after.{key}, before.{key}) AS id", "after", "source.lsn", *order[1:]
+    )
     latest = latest_per_key(changes.where("id IS NOT NULL"), ["id"], order)
     return latest.where("after IS NOT NULL").select("after.*")
 
@@ -64,14 +66,18 @@ def reconcile(source: DataFrame, replica: DataFrame, key: str) -> DataFrame:
         .withColumn("differing", differing)
         .withColumn("problem", problem)
         .where("problem IS NOT NULL")
-        .selectExpr(key, "problem", "IF(problem = 'different', differing, NULL) AS differing_columns")
+        .selectExpr(
+            key, "problem", "IF(problem = 'different', differing, NULL) AS differing_columns"
+        )
     )
 
 
 def customers_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the newest customer extract with the change topic, replayed up to that extract."""
     extracts = read_table(spark, data_dir, "customer_extracts")
-    newest, epoch_day = extracts.selectExpr("max(extract_date)", "unix_date(max(extract_date))").first()
+    newest, epoch_day = extracts.selectExpr(
+        "max(extract_date)", "unix_date(max(extract_date))"
+    ).first()
     customers = extracts.where(extracts.extract_date == newest).drop("extract_date")
     source = customers.select(row_image(customers.schema).alias("image")).select("image.*")
     replica = replay_topic(
@@ -95,14 +101,28 @@ def deposits_by_bank_and_branch(spark: SparkSession, data_dir: str) -> DataFrame
     def present(table: str, columns: str) -> DataFrame:
         return replay_topic(log, registry, BANK_PREFIX + table, columns.split()[0], columns)
 
-    accounts = present("accounts", "account_id bigint, branch_id int, currency string, balance decimal(38,2)")
+    accounts = present(
+        "accounts", "account_id bigint, branch_id int, currency string, balance decimal(38,2)"
+    )
     totals = accounts.groupBy("branch_id", "currency").agg(
         F.count("*").alias("accounts"), F.sum("balance").alias("total_balance")
     )
     return (
-        totals.join(present("branches", "branch_id int, branch_name string, bank_id int"), "branch_id", "left")
+        totals.join(
+            present("branches", "branch_id int, branch_name string, bank_id int"),
+            "branch_id",
+            "left",
+        )
         .join(present("banks", "bank_id int, bank_name string"), "bank_id", "left")
-        .select("branch_id", "currency", "branch_name", "bank_id", "bank_name", "accounts", "total_balance")
+        .select(
+            "branch_id",
+            "currency",
+            "branch_name",
+            "bank_id",
+            "bank_name",
+            "accounts",
+            "total_balance",
+        )
     )
 
 
@@ -111,7 +131,9 @@ def permit_orphan_children(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One pass decodes parents and children alike and reduces them to a row per permit and topic.
     """
-    messages = FileLog.stored(spark, data_dir).read(Subscription((PERMIT_TOPIC, *PERMIT_CHILD_TOPICS)))
+    messages = FileLog.stored(spark, data_dir).read(
+        Subscription((PERMIT_TOPIC, *PERMIT_CHILD_TOPICS))
+    )
     permit = "struct<lpco_no string, lpco_sn bigint>"
     registry = SchemaRegistry.stored(spark, data_dir)
     is_parent = f"topic = '{PERMIT_TOPIC}'"
@@ -127,7 +149,9 @@ def permit_orphan_children(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     parent_deleted = F.max(F.when(F.expr(is_parent), F.col("deleted")))
     return (
-        mentions.withColumn("deleted", parent_deleted.over(Window.partitionBy("lpco_no", "lpco_sn")))
+        mentions.withColumn(
+            "deleted", parent_deleted.over(Window.partitionBy("lpco_no", "lpco_sn"))
+        )
         .where(f"NOT {is_parent} AND deleted IS NOT FALSE")
         .withColumn("problem", F.expr("IF(deleted, 'deleted', 'never_seen')"))
         .select("topic", "lpco_no", "lpco_sn", "problem", "child_rows")

@@ -28,16 +28,20 @@ _SCHEMA_CHANGE_FIELDS = """
         id string,
         table struct<
             primaryKeyColumnNames array<string>,
-            columns array<struct<name string, typeName string, length int, scale int, optional boolean>>
+            columns array<struct<
+                name string, typeName string, length int, scale int, optional boolean
+            >>
         >
     >>
 """
 
 
 def schemas_in_use(messages: DataFrame, registry: DataFrame) -> DataFrame:
-    """Describe the registered schemas that some message's frame names; see ``describe_envelope``."""
+    """Describe the registered schemas that the messages' frames name; see ``describe_envelope``."""
     used = messages.select(frame_schema_id("record_value").alias("schema_id")).distinct()
-    described = registry.join(used, "schema_id").withColumn("described", describe_envelope("schema_json"))
+    described = registry.join(used, "schema_id").withColumn(
+        "described", describe_envelope("schema_json")
+    )
     return described.select("schema_id", "artifact_id", "described.*")
 
 
@@ -54,7 +58,9 @@ def column_proposal(spark: SparkSession, data_dir: str) -> DataFrame:
         logger.warning("schema %d of %s is in use but has no row record", *schema)
 
     table = F.substring_index("namespace", ".", -1)
-    columns = F.posexplode(F.array_prepend("columns.name", ROUTE_FIELD)).alias("index", "column_name")
+    columns = F.posexplode(F.array_prepend("columns.name", ROUTE_FIELD)).alias(
+        "index", "column_name"
+    )
     return in_use.where("row_at_top").select("*", columns).select(
         "schema_id",
         F.expr("index + 1 AS ordinal"),
@@ -67,7 +73,7 @@ def column_proposal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_version_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the columns that each raw permit schema adds, drops or retypes, and its messages so far."""
+    """List the columns that each raw permit schema adds, drops or retypes, and its messages."""
     registry = read_registry(spark, table_path(data_dir, "schema_registry"))
     types = F.map_from_entries(describe_envelope("schema_json")["columns"])
     versions = Window.partitionBy("artifact_id").orderBy("artifact_version")
@@ -106,7 +112,10 @@ def schema_change_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = FileLog.stored(spark, data_dir).read(Subscription((SCHEMA_CHANGE_TOPIC,)))
     events = decode(messages, SchemaRegistry.stored(spark, data_dir), typed(_SCHEMA_CHANGE_FIELDS))
     changes = events.selectExpr(
-        "log_partition", "log_offset", "record.ts_ms", "posexplode(record.tableChanges) AS (i, change)"
+        "log_partition",
+        "log_offset",
+        "record.ts_ms",
+        "posexplode(record.tableChanges) AS (i, change)",
     )
     columns = changes.selectExpr("*", "posexplode_outer(change.table.columns) AS (j, column)")
     return columns.withColumn("changed_at", from_epoch_millis("ts_ms")).selectExpr(
@@ -127,7 +136,7 @@ def schema_change_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_name_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each topic's name under every naming rule, and how many topics share its archive table."""
+    """Show each topic's name under every naming rule, and how many share its archive table."""
     topic = F.col("topic")
     source_table = source_table_name(topic, RAW_PREFIX)
     names = {
@@ -137,7 +146,12 @@ def topic_name_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
         "target_table": target_table_name(source_table),
         "archive_table": archive_table_name(topic),
     }
-    topics = FileLog.stored(spark, data_dir).read().groupBy("topic").agg(F.count("*").alias("messages"))
+    topics = (
+        FileLog.stored(spark, data_dir)
+        .read()
+        .groupBy("topic")
+        .agg(F.count("*").alias("messages"))
+    )
     sharing = F.count("*").over(Window.partitionBy("archive_table"))
     return topics.withColumns(names).withColumn("topics_sharing", sharing)
 

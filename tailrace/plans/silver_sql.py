@@ -110,7 +110,9 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_table(warehouse, "silver.tb_cb_lpco")
 
 
-def silver_adhoc_sql(spark: SparkSession, data_dir: str, statement: str = _MONTHLY_EDITS) -> DataFrame:
+def silver_adhoc_sql(
+    spark: SparkSession, data_dir: str, statement: str = _MONTHLY_EDITS
+) -> DataFrame:
     """Load the permit topics and run a Spark SQL statement over the eight silver tables.
 
     By default the statement counts row versions, editors and soft deletes per table and month.

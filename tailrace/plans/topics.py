@@ -52,7 +52,9 @@ def topic_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_pattern_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every message of the topics whose whole name matches the silver pattern, undecoded."""
-    return _in_hex(FileLog.stored(spark, data_dir).read(Subscription(pattern=SILVER_TOPICS_PATTERN)))
+    return _in_hex(
+        FileLog.stored(spark, data_dir).read(Subscription(pattern=SILVER_TOPICS_PATTERN))
+    )
 
 
 def topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,9 +103,13 @@ def avro_probe_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def avro_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each stored tax payment as the framed message that its topic would carry."""
     schema = SchemaRegistry.stored(spark, data_dir).latest("mor.tax.payments-value")
-    record = F.expr("struct(payment_id AS paymentId, tin, amount, currency, unix_millis(paid_at) AS paidAt)")
+    record = F.expr(
+        "struct(payment_id AS paymentId, tin, amount, currency, unix_millis(paid_at) AS paidAt)"
+    )
     value = to_framed_avro(record, schema.schema_id, schema.schema_json)
-    return read_table(spark, data_dir, "tax_payments").select("log_offset", F.hex(value).alias("value_hex"))
+    return read_table(spark, data_dir, "tax_payments").select(
+        "log_offset", F.hex(value).alias("value_hex")
+    )
 
 
 def coerce_nested(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +126,10 @@ def topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     target = FileLog.for_new_run(spark)
     reroute(FileLog.stored(spark, data_dir), target, *CAPTURE_RULES.route)
     return target.read_published().selectExpr(
-        "origin.*", "topic AS routed_topic", "hex(record_key) AS key_hex", "hex(record_value) AS value_hex"
+        "origin.*",
+        "topic AS routed_topic",
+        "hex(record_key) AS key_hex",
+        "hex(record_value) AS value_hex",
     )
 
 

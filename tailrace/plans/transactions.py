@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tailrace.functions.text import tidy_code
 from tailrace.functions.times import MICROS_PER_DAY, utc_month
 from tailrace.operators.asof import asof_join
-from tailrace.operators.groups import latest_per_key
+from tailrace.operators.groups import cube_with_members, latest_per_key
 from tailrace.operators.timeline import Timeline, running_sum
 from tailrace.plans.accounts import CHANGE_ORDER, read_account_changes
 from tailrace.plans.agencies import COUNTED_PAYMENTS_SQL, LOCAL_CURRENCY, counted_payments
@@ -19,10 +19,10 @@ from tailrace.sources.tables import read_latest_extract, read_table
 def txn_account_state_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each transaction its account's state at that moment: present, deleted or unknown."""
     txns = read_table(spark, data_dir, "bank_txns").select("txn_id", "account_id", "txn_date")
-    changes = read_account_changes(spark, data_dir).withColumn("deleted", F.isnull("after"))
+    changes = read_account_changes(spark, data_dir, "status", "branch_id", "balance")
     joined = asof_join(
         txns,
-        changes,
+        changes.withColumn("deleted", F.isnull("after")),
         key=["account_id"],
         event_time=F.unix_millis("txn_date"),
         event_id="txn_id",
@@ -69,27 +69,25 @@ def txn_rolling_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def txn_volume_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return volume and failures for every combination of month, type and channel.
-
-    Transactions are totalled per account first, so only those totals are copied eightfold.
-    """
-    dimensions = {
-        "txn_month": utc_month("txn_date"),
-        "txn_type": tidy_code("txn_type"),
-        "channel": tidy_code("channel"),
-    }
-    txns = read_table(spark, data_dir, "bank_txns").withColumns(dimensions)
-    per_account = txns.groupBy(*dimensions, "account_id").agg(
-        F.expr("count(*) AS txns"),
-        F.expr("count_if(status = 'FAILED') AS failed"),
-        F.expr("sum(IF(status = 'POSTED', amount_etb, 0)) AS posted_etb"),
+    """Write and return volume and failures for every combination of month, type and channel."""
+    txns = read_table(spark, data_dir, "bank_txns").select(
+        "account_id",
+        utc_month("txn_date").alias("txn_month"),
+        tidy_code("txn_type").alias("txn_type"),
+        tidy_code("channel").alias("channel"),
+        F.expr("1 AS txns"),
+        F.expr("int(status = 'FAILED') AS failed"),
+        F.expr("IF(status = 'POSTED', amount_etb, 0) AS posted_etb"),
     )
-    labelled = per_account.withColumn("txn_month", F.date_format("txn_month", "yyyy-MM"))
-    cube = labelled.cube(*dimensions).agg(
-        F.expr("sum(txns) AS txns"),
-        F.expr("count(DISTINCT account_id) AS accounts"),
-        F.expr("sum(failed) AS failed"),
-        F.expr("sum(posted_etb) AS posted_etb"),
+    dimensions, measures = ["txn_month", "txn_type", "channel"], ["txns", "failed", "posted_etb"]
+    cube = cube_with_members(txns, dimensions, "account_id", measures).selectExpr(
+        "date_format(txn_month, 'yyyy-MM') AS txn_month",
+        "txn_type",
+        "channel",
+        "txns",
+        "members AS accounts",
+        "failed",
+        "posted_etb",
     )
     warehouse = Warehouse.for_new_run(spark)
     warehouse.table("gold.txn_volume").replace(cube)
@@ -103,16 +101,24 @@ def taxpayer_bank_inflows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def totals_by(rows: DataFrame, key) -> DataFrame:
-        return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in ("deposits", "deposit_etb")))
+        return rows.groupBy(key).agg(
+            *(F.sum(name).alias(name) for name in ("deposits", "deposit_etb"))
+        )
 
-    txns = read_table(spark, data_dir, "bank_txns").where("txn_type = 'DEPOSIT' AND status = 'POSTED'")
-    images = read_account_changes(spark, data_dir).where("after IS NOT NULL")
+    txns = read_table(spark, data_dir, "bank_txns").where(
+        "txn_type = 'DEPOSIT' AND status = 'POSTED'"
+    )
+    images = read_account_changes(spark, data_dir, "customer_id").where("after IS NOT NULL")
     holders = latest_per_key(
-        images.select("account_id", "after.customer_id", *CHANGE_ORDER), ["account_id"], CHANGE_ORDER
+        images.select(
+            "account_id", "after.customer_id", *CHANGE_ORDER
+        ), ["account_id"], CHANGE_ORDER
     )
     tin = F.trim("tin").alias("tin")
     deposits = txns.selectExpr("account_id", "1 AS deposits", "amount_etb AS deposit_etb")
-    per_holder = totals_by(totals_by(deposits, "account_id").join(holders, "account_id"), "customer_id")
+    per_holder = totals_by(
+        totals_by(deposits, "account_id").join(holders, "account_id"), "customer_id"
+    )
     inflows = totals_by(per_holder.join(read_latest_extract(spark, data_dir), "customer_id"), tin)
     taxes = (
         counted_payments(spark, data_dir)

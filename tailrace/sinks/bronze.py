@@ -16,10 +16,10 @@ def write_dated_json(rows: DataFrame, day: Column, folder: str) -> None:
     Rows are rebalanced by day: a quiet day gets one file, and a busy one is split over tasks.
     """
     root = StoragePath(rows.sparkSession, folder)
-    staged = root.staging_area()
     by_day = rows.withColumn("day", day).hint("rebalance", "day")
-    by_day.write.partitionBy("day").options(**KEEP_NULLS).json(str(staged))
-    move_to_dated_folders(staged, staged.names(), root)
+    with root.staging_area() as staged:
+        by_day.write.partitionBy("day").options(**KEEP_NULLS).json(str(staged))
+        move_to_dated_folders(staged, staged.names(), root)
 
 
 def move_to_dated_folders(staged: StoragePath, days: Iterable[str], root: StoragePath) -> None:

@@ -40,6 +40,6 @@ class Commit:
 def commit_rows(rows: DataFrame, folder: StoragePath, commit: Commit) -> None:
     """Add rows to a folder of Parquet commits, unless this commit is already in it."""
     if not (folder / commit.name).exists():
-        staged = folder.staging_area()
-        rows.write.parquet(str(staged))
-        staged.move_to(folder / commit.name)
+        with folder.staging_area() as staged:
+            rows.write.parquet(str(staged))
+            staged.move_to(folder / commit.name)

@@ -24,7 +24,9 @@ def table_schema(schemas: Iterable[RegisteredSchema]) -> T.StructType:
     """Return the lower-case columns that hold records of all these schemas, older columns first."""
     ordered = sorted(schemas, key=lambda entry: (entry.artifact_version, entry.schema_id))
     merged = merge_schemas(spark_type(entry.parsed) for entry in ordered)
-    return T.StructType([T.StructField(f.name.lower(), f.dataType, True, f.metadata) for f in merged])
+    return T.StructType(
+        [T.StructField(f.name.lower(), f.dataType, True, f.metadata) for f in merged]
+    )
 
 
 def land_records(
@@ -44,6 +46,8 @@ def land_records(
     table.append(rows.transform(transform) if transform else rows, commit)
 
 
-def quarantine(decoded: DataFrame, warehouse: Warehouse, commit: Commit) -> None:
+def quarantine(
+    decoded: DataFrame, warehouse: Warehouse, commit: Commit, table: str = QUARANTINE_TABLE
+) -> None:
     """Append the messages that have a ``reason`` to the quarantine table, keys and bytes intact."""
-    warehouse.table(QUARANTINE_TABLE).append(rejected_messages(decoded), commit)
+    warehouse.table(table).append(rejected_messages(decoded), commit)

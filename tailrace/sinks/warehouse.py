@@ -8,6 +8,7 @@ those, so a new session finds the tables again whether or not it has a metastore
 from __future__ import annotations
 
 import re
+import threading
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 
 from tailrace.files import StoragePath, Versions
 from tailrace.functions.text import quote_name, quote_text
-from tailrace.operators.schemas import as_struct, conform, merge_schemas
+from tailrace.operators.schemas import SchemaConflict, as_struct, conform, merge_schemas
 from tailrace.session import new_run_folder
 from tailrace.sinks.commits import Commit, commit_rows
 from tailrace.sources.tables import read_files
@@ -65,8 +66,8 @@ class Warehouse:
         """
         folders = [table.location for table in map(self.table, names) if table.exists()]
         rows = self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
-        table_name = F.regexp_extract("_metadata.file_path", r".*/tables/table-([^/]+)/", 1)
-        return rows.select(table_name.alias("table_name"), "*")
+        from_name_on = F.substring_index("_metadata.file_path", "/tables/table-", -1)
+        return rows.select(F.substring_index(from_name_on, "/", 1).alias("table_name"), "*")
 
     def sql_name(self, name: str) -> str:
         """Return the quoted catalog name of a namespace or a table."""
@@ -74,10 +75,12 @@ class Warehouse:
 
     def create_namespace(self, namespace: str) -> None:
         location = quote_text(str(self.root / f"namespaces/{namespace}"))
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.sql_name(namespace)} LOCATION {location}")
+        self.spark.sql(
+            f"CREATE SCHEMA IF NOT EXISTS {self.sql_name(namespace)} LOCATION {location}"
+        )
 
     def define_view(self, name: str, table: str, query: str) -> None:
-        """Register a view, and store it for later sessions. ``query`` reads the table as ``stored``."""
+        """Register a view and keep it for later sessions. The query calls the table ``stored``."""
         definition = {"name": name, "table": table, "query": query}
         versions = Versions(self.root / f"views/view-{name}")
         if versions.latest() != definition:
@@ -113,6 +116,7 @@ class Table:
         self._folder = warehouse.root / f"tables/table-{name}"
         self._versions = Versions(self._folder / "versions")
         self._registered = None
+        self._lock = threading.RLock()
 
     @property
     def schema(self) -> T.StructType | None:
@@ -161,15 +165,26 @@ class Table:
             rows = self._spark.range(0).select()
         return rows if schema is None else conform(rows, schema)
 
-    def evolve(self, schema: T.StructType | str) -> T.StructType:
-        """Create the table, or add and widen its columns, so that it can hold such rows."""
-        stored = self.schema
-        merged = merge_schemas([stored or T.StructType(), as_struct(schema)])
-        if merged != stored:
-            version = self._versions.latest() or {"data": "data-0", "absorbed": {}}
-            (self._folder / version["data"]).make_folder()
-            self._versions.add({**version, "schema": merged.jsonValue()})
-            self.register()
+    def evolve(self, schema: T.StructType | str, fixed: bool = False) -> T.StructType:
+        """Create the table, or add and widen its columns, so that it can hold such rows.
+
+        A ``fixed`` table has exactly these columns for good. That keeps a job from mixing its rows
+        into another job's table of the same name.
+        """
+        wanted = merge_schemas([as_struct(schema)])
+        with self._lock:
+            version = self._versions.latest() or {"data": "data-0", "absorbed": {}, "fixed": fixed}
+            stored = T.StructType.fromJson(version["schema"]) if "schema" in version else None
+            if stored and (fixed or version["fixed"]) and stored.names != wanted.names:
+                raise SchemaConflict(f"{self.name} has the columns {', '.join(stored.names)}")
+            merged = merge_schemas([stored or wanted, wanted])
+            if merged != stored:
+                (self._folder / version["data"]).make_folder()
+                try:
+                    self._versions.add({**version, "schema": merged.jsonValue()})
+                except FileExistsError:
+                    return self.evolve(schema, fixed)
+                self.register()
         return merged
 
     def append(self, rows: DataFrame, commit: Commit) -> None:
@@ -209,29 +224,28 @@ class Table:
         writer = rows.write
         if folder_per:
             writer = rows.withColumn("folder", F.col(folder_per)).write.partitionBy("folder")
-        staged = self._folder.staging_area()
-        writer.parquet(str(staged / commit.name))
-        if old.names() != commits:
-            raise RuntimeError(f"{self.name} was appended to during its rewrite; run it again")
+        data = f"data-{uuid.uuid4().hex}"
+        with self._folder.staging_area() as staged:
+            writer.parquet(str(staged / commit.name))
+            if old.names() != commits:
+                raise RuntimeError(f"{self.name} was appended to during its rewrite; run it again")
+            staged.move_to(self._folder / data)
         version = self._versions.latest()
         absorbed = dict(version["absorbed"])
         for earlier in map(Commit.from_name, commits):
             absorbed[earlier.writer] = max(earlier.number, absorbed.get(earlier.writer, -1))
-        data = f"data-{uuid.uuid4().hex}"
-        staged.move_to(self._folder / data)
         self._versions.add({**version, "data": data, "absorbed": absorbed})
         self.register()
 
     def register(self) -> None:
         """Bring the catalog's entry, an external table, up to date with what is stored."""
-        version = self._versions.latest()
-        if version is None:
-            return
-        if version != self._registered:
-            self._define()
-            self._registered = version
-        else:
-            self._spark.catalog.refreshTable(self.sql_name)
+        with self._lock:
+            version = self._versions.latest()
+            if version != self._registered:
+                self._define()
+                self._registered = version
+            elif version is not None:
+                self._spark.catalog.refreshTable(self.sql_name)
 
     def _data(self) -> StoragePath:
         return self._folder / self._versions.latest()["data"]
@@ -248,7 +262,7 @@ class Table:
                     spark.sql(f"ALTER TABLE {self.sql_name} ADD COLUMNS ({added.toDDL()})")
                 spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {quote_text(location)}")
                 return
-            # Spark cannot retype a Parquet table's column. Dropping an external table keeps its files.
+            # Spark cannot retype a Parquet column. Dropping an external table keeps its files.
             spark.sql(f"DROP TABLE {self.sql_name}")
         self._warehouse.create_namespace(self.name.partition(".")[0])
         spark.catalog.createTable(

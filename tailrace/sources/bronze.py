@@ -9,28 +9,37 @@ from pyspark.sql import types as T
 from tailrace.files import StoragePath
 from tailrace.sources.tables import batch_bytes
 
-_FOUR_LEVELS = "*/*/*/*"
+_LEVELS = 4
 
 
-def _files(spark: SparkSession, folder: str) -> str:
-    """Return the glob of the zone's files. Spark refuses a glob that matches nothing."""
-    return f"{folder}/{_FOUR_LEVELS}" if StoragePath(spark, folder).names() else folder
+def _four_levels_down(files: DataFrame, folder: str) -> DataFrame:
+    """Skip, unread, files at other depths. Listing the folder once is cheaper than a glob."""
+    above = str(StoragePath(files.sparkSession, folder)).count("/")
+    path = "replace(_metadata.file_path, ':///', ':/')"
+    slashes = f"octet_length({path}) - octet_length(replace({path}, '/'))"
+    return files.where(f"{slashes} = {above + _LEVELS}")
 
 
-def read_json(spark: SparkSession, folder: str, schema: T.StructType | str | None = None) -> DataFrame:
+def read_json(
+    spark: SparkSession, folder: str, schema: T.StructType | str | None = None
+) -> DataFrame:
     """Read the files as records. Without a schema, Spark makes an extra pass to infer one."""
-    return spark.read.json(_files(spark, folder), schema)
+    if schema is None:
+        return spark.read.json(folder + "/*" * _LEVELS)
+    return _four_levels_down(spark.read.json(folder, schema, recursiveFileLookup=True), folder)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read the files as ``line_text``, so that a malformed line can be told apart and kept."""
-    return spark.read.text(_files(spark, folder)).toDF("line_text")
+    files = spark.read.text(folder, recursiveFileLookup=True)
+    return _four_levels_down(files, folder).toDF("line_text")
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the lines of files not read before. Pass each batch to ``with_line_order``."""
     reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark))
-    return reader.text(f"{folder}/{_FOUR_LEVELS}").selectExpr(
+    files = _four_levels_down(reader.text(folder, recursiveFileLookup=True), folder)
+    return files.selectExpr(
         "value AS line_text", "_metadata.file_path", "_metadata.file_block_start"
     )
 
@@ -38,4 +47,6 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 def with_line_order(batch: DataFrame) -> DataFrame:
     """Add ``line_no``, a value that sorts a file's lines even when several tasks read the file."""
     in_block = F.monotonically_increasing_id().alias("in_block")
-    return batch.select("file_path", F.struct("file_block_start", in_block).alias("line_no"), "line_text")
+    return batch.select(
+        "file_path", F.struct("file_block_start", in_block).alias("line_no"), "line_text"
+    )

@@ -29,5 +29,7 @@ def read_database_table(
     lowest, highest = load(query=bounds).first()
     if lowest is None:
         return load(dbtable=table)
-    ranges = {"lowerBound": int(lowest), "upperBound": int(highest) + 1, "numPartitions": connections}
+    ranges = {
+        "lowerBound": int(lowest), "upperBound": int(highest) + 1, "numPartitions": connections
+    }
     return load(dbtable=table, partitionColumn=split_column, **ranges)

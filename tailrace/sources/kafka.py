@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -56,9 +57,10 @@ class KafkaLog:
         records.write.format("kafka").options(**self._options).mode("append").save()
 
     def _read_options(self, subscription: Subscription) -> dict:
-        if subscription.pattern:
-            topics = {"subscribePattern": subscription.pattern}
-        else:
+        if subscription.topics:
             topics = {"subscribe": ",".join(subscription.topics)}
+        else:
+            by_prefix = "|".join(re.escape(prefix) + ".*" for prefix in subscription.prefixes)
+            topics = {"subscribePattern": subscription.pattern or by_prefix}
         # Without a limit, one task would read all that a busy partition has.
         return {"maxRecordsPerPartition": BATCH_MESSAGES_PER_CORE, **topics, **self._options}

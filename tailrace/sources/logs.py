@@ -10,13 +10,15 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
+from operator import or_
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tailrace.files import StoragePath, Versions
-from tailrace.functions.text import matches_wholly
+from tailrace.functions.text import literal_prefix, matches_wholly
 from tailrace.operators.schemas import conform
 from tailrace.session import broadcast_if_small, new_run_folder
 from tailrace.sinks.commits import Commit, commit_rows
@@ -25,7 +27,9 @@ from tailrace.sources.tables import LOG_SCHEMA, read_files, stream_files, table_
 POSITION = ("topic", "log_partition", "log_offset")
 LOG_COLUMNS = (*POSITION, "log_time", "record_key", "record_value")
 
-_PUBLISHED_SCHEMA = f"{LOG_SCHEMA}, origin struct<topic string, log_partition int, log_offset bigint>"
+_PUBLISHED_SCHEMA = f"""
+    {LOG_SCHEMA}, origin struct<topic string, log_partition int, log_offset bigint>
+"""
 
 
 def topic_list(topics: str | Iterable[str]) -> tuple[str, ...]:
@@ -39,26 +43,33 @@ def topic_list(topics: str | Iterable[str]) -> tuple[str, ...]:
 
 @dataclass(frozen=True)
 class Subscription:
-    """The topics to read, by name or by a pattern of the whole name, and where to begin.
+    """The topics to read, by name, by prefix or by a pattern of the whole name, and where to begin.
 
     ``start`` is ``earliest``, ``latest``, or the instant at which the log's end is taken. It
     counts only the first time a checkpoint is used.
     """
 
     topics: tuple[str, ...] = ()
+    prefixes: tuple[str, ...] = ()
     pattern: str | None = None
     start: str | datetime = "earliest"
 
     def __post_init__(self):
-        if bool(self.topics) == bool(self.pattern):
-            raise ValueError("subscribe either to a list of topics or to a pattern")
+        if sum(map(bool, (self.topics, self.prefixes, self.pattern))) != 1:
+            raise ValueError("subscribe either to topics, to prefixes or to a pattern")
         if not isinstance(self.start, datetime) and self.start not in ("earliest", "latest"):
             raise ValueError(f"start must be earliest, latest or an instant, not {self.start!r}")
 
     def condition(self) -> Column:
+        """Select the topics with a filter that Parquet can use to skip the others' data."""
+        topic = F.col("topic")
         if self.pattern:
-            return matches_wholly("topic", self.pattern)
-        return F.col("topic").isin(*self.topics)
+            return (
+                topic.startswith(literal_prefix(self.pattern)) & matches_wholly(topic, self.pattern)
+            )
+        if self.prefixes:
+            return reduce(or_, map(topic.startswith, self.prefixes))
+        return topic.isin(*self.topics)
 
 
 class MessageLog(Protocol):
@@ -132,10 +143,12 @@ class FileLog:
             commit_rows(ends.agg(F.max("log_offset").alias("end_offset")), saved, Commit("start"))
         if not saved.names():
             return None
-        return read_files(self.spark, str(saved), "topic string, log_partition int, end_offset bigint")
+        return read_files(
+            self.spark, str(saved), "topic string, log_partition int, end_offset bigint"
+        )
 
     def publish(self, messages: DataFrame, commit: Commit) -> None:
-        """Append messages under new offsets, above all earlier ones. A repeated commit does nothing.
+        """Append messages under offsets above all earlier ones. A repeated commit does nothing.
 
         Offsets have gaps, because counting a partition's messages through would funnel them into
         one task. Messages with an ``origin`` keep the order of their origins; others keep their
@@ -149,12 +162,15 @@ class FileLog:
         else:
             sequenced = messages.withColumn("sequence", F.monotonically_increasing_id())
         numbered = sequenced.withColumn("log_offset", first + F.col("sequence"))
-        written, staged = Observation(), self._folder.staging_area()
-        observed = conform(numbered, _PUBLISHED_SCHEMA).observe(written, F.max("log_offset").alias("last"))
-        observed.write.parquet(str(staged))
-        if written.get["last"] is not None:
-            self._next_offset.add(written.get["last"] + 1)
-        staged.move_to(self._folder / commit.name)
+        written = Observation()
+        rows = conform(numbered, _PUBLISHED_SCHEMA).observe(
+            written, F.max("log_offset").alias("last")
+        )
+        with self._folder.staging_area() as staged:
+            rows.write.parquet(str(staged))
+            if written.get["last"] is not None:
+                self._next_offset.add(written.get["last"] + 1)
+            staged.move_to(self._folder / commit.name)
 
     def _first_free_offset(self) -> int:
         saved = self._next_offset.latest()

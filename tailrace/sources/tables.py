@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -98,6 +100,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_files(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
+def read_changes(spark: SparkSession, data_dir: str, name: str, fields: Sequence[str]) -> DataFrame:
+    """Read a table of envelopes with only some fields of their images.
+
+    Catalyst reads a whole struct as soon as a query asks whether it is null, so it cannot do this.
+    """
+    wanted = {field.lower() for field in fields}
+
+    def narrowed(field: T.StructField) -> T.StructField:
+        kind = field.dataType
+        if field.name in ("before", "after"):
+            kind = T.StructType([member for member in kind if member.name.lower() in wanted])
+        elif field.name == "payload":
+            kind = T.StructType(list(map(narrowed, kind)))
+        return T.StructField(field.name, kind)
+
+    schema = T.StructType(list(map(narrowed, T.StructType.fromDDL(SCHEMAS[name]))))
+    return read_files(spark, table_path(data_dir, name), schema)
+
+
 def read_latest_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the newest copy of the bank's customer table, and none of the older ones."""
     extracts = read_table(spark, data_dir, "customer_extracts")

@@ -34,12 +34,14 @@ class CurrentAccounts:
             visible="NOT deleted",
         )
 
-    def start(self, changes: DataFrame, checkpoint: str, interval: str = "60 seconds") -> StreamingQuery:
+    def start(
+        self, changes: DataFrame, checkpoint: str, interval: str = "60 seconds"
+    ) -> StreamingQuery:
         return start_batches(_as_rows(changes), self.accounts.merge, checkpoint, interval)
 
 
 class BalanceTotals:
-    """Keeps accounts and balances per branch, currency and status in ``<namespace>.balance_totals``.
+    """Keeps ``<namespace>.balance_totals``: accounts and balances by branch, currency and status.
 
     A change's before image is not trusted, because earlier changes may have been lost. What an
     account contributed is retracted from the image that this job stored for it.
@@ -67,7 +69,9 @@ class BalanceTotals:
             visible="accounts > 0",
         )
 
-    def start(self, changes: DataFrame, checkpoint: str, interval: str = "60 seconds") -> StreamingQuery:
+    def start(
+        self, changes: DataFrame, checkpoint: str, interval: str = "60 seconds"
+    ) -> StreamingQuery:
         rows = _as_rows(changes).select(*self.counted.schema.names)
         return start_batches(rows, self._update, checkpoint, interval)
 
@@ -88,7 +92,9 @@ class BalanceTotals:
 def _as_rows(changes: DataFrame) -> DataFrame:
     """Flatten envelopes to the after image's fields, their position and a ``deleted`` flag."""
     images = changes.withColumn("image", F.col("after").dropFields("account_id"))
-    flat = images.selectExpr("account_id", "image.*", "source.lsn", "log_offset", "after IS NULL AS deleted")
+    flat = images.selectExpr(
+        "account_id", "image.*", "source.lsn", "log_offset", "after IS NULL AS deleted"
+    )
     return flat.withColumn("opened_date", from_epoch_days("opened_date"))
 
 

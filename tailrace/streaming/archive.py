@@ -14,7 +14,7 @@ from tailrace.deployment import ARCHIVED_TOPICS_PATTERN, BANK_TABLES, SILVER_TOP
 from tailrace.functions.naming import archive_table_name
 from tailrace.session import collect_bounded
 from tailrace.sinks.commits import Commit
-from tailrace.sinks.warehouse import Warehouse
+from tailrace.sinks.warehouse import Table, Warehouse
 from tailrace.sources.logs import FileLog, MessageLog, Subscription
 from tailrace.streaming.runner import DRAIN, BatchReport, Reporter, log_report, start_batches
 
@@ -46,7 +46,9 @@ class ArchiveSettings:
 def to_archive_rows(log: DataFrame, ingested_at: Column | None = None) -> DataFrame:
     """Give messages the archive's columns. Tombstones are dropped; empty values are kept."""
     now = F.current_timestamp() if ingested_at is None else ingested_at
-    columns = ["topic", "log_partition", "log_offset", "log_time", now, "record_key", "record_value"]
+    columns = [
+        "topic", "log_partition", "log_offset", "log_time", now, "record_key", "record_value"
+    ]
     return log.where("record_value IS NOT NULL").select(*columns).toDF(*ARCHIVE_SCHEMA.names)
 
 
@@ -76,20 +78,28 @@ def start_archive(
     and each table then takes its own folder. To backfill, start again with a new checkpoint.
     """
     warehouse.create_namespace(settings.namespace)
+
+    def archive_table(name: str) -> Table:
+        table = warehouse.table(f"{settings.namespace}.{name}")
+        table.evolve(ARCHIVE_SCHEMA, fixed=True)
+        return table
+
     for name in settings.expected_tables:
-        warehouse.table(f"{settings.namespace}.{name}").evolve(ARCHIVE_SCHEMA)
+        archive_table(name)
     # A topic that ends at its first dot has an empty name, which no table can have.
-    table_name = F.coalesce(F.nullif(archive_table_name(F.col("kafka_topic")), F.lit("")), F.lit("_"))
+    table_name = F.coalesce(
+        F.nullif(archive_table_name(F.col("kafka_topic")), F.lit("")), F.lit("_")
+    )
 
     def handle(batch: DataFrame, commit: Commit) -> None:
-        staged = warehouse.root.staging_area()
         rows = to_archive_rows(batch).withColumn("table", table_name)
-        rows.write.partitionBy("table").parquet(str(staged))
-        topics = batch.sparkSession.read.schema("kafka_topic string").parquet(str(staged))
-        counts = collect_bounded(topics.groupBy("kafka_topic").count(), MAX_TOPICS, "topics")
-        for folder in staged.names():
-            table = warehouse.table(f"{settings.namespace}.{folder.removeprefix('table=')}")
-            table.append_files(staged / folder, ARCHIVE_SCHEMA, commit)
+        with warehouse.root.staging_area() as staged:
+            rows.write.partitionBy("table").parquet(str(staged))
+            topics = batch.sparkSession.read.schema("kafka_topic string").parquet(str(staged))
+            counts = collect_bounded(topics.groupBy("kafka_topic").count(), MAX_TOPICS, "topics")
+            for folder in staged.names():
+                table = archive_table(folder.removeprefix("table="))
+                table.append_files(staged / folder, ARCHIVE_SCHEMA, commit)
         report(BatchReport(commit.number, dict(sorted(counts))))
 
     stream = source.stream(Subscription(pattern=settings.pattern, start=settings.start), checkpoint)
@@ -111,7 +121,9 @@ def archive_topics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the silver topics of both source databases, and return every stored row."""
     warehouse, log = Warehouse.for_new_run(spark), FileLog.stored(spark, data_dir)
     settings = ArchiveSettings(ARCHIVED_TOPICS_PATTERN)
-    start_archive(log, warehouse, settings, warehouse.checkpoint("archive"), DRAIN).awaitTermination()
+    start_archive(
+        log, warehouse, settings, warehouse.checkpoint("archive"), DRAIN
+    ).awaitTermination()
     return read_archive(warehouse).selectExpr(
         *ARCHIVE_POSITION,
         "table_name",
@@ -130,7 +142,9 @@ def archive_from_latest(
     """
     warehouse, log = Warehouse.for_new_run(spark), FileLog.stored(spark, data_dir)
     settings = ArchiveSettings(start=started_at)
-    start_archive(log, warehouse, settings, warehouse.checkpoint("archive"), DRAIN).awaitTermination()
+    start_archive(
+        log, warehouse, settings, warehouse.checkpoint("archive"), DRAIN
+    ).awaitTermination()
     return read_archive(warehouse).selectExpr(
         *ARCHIVE_POSITION, "kafka_timestamp", "length(payload) AS payload_bytes"
     )

@@ -170,7 +170,9 @@ def dynamic_table_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     quarantined = warehouse.table(QUARANTINE_TABLE).read(f"{LOG_SCHEMA}, reason string")
     refused = (
-        decode(quarantined.where("reason = 'refused_route'"), registry, typed(f"{ROUTE_FIELD} string"))
+        decode(
+            quarantined.where("reason = 'refused_route'"), registry, typed(f"{ROUTE_FIELD} string")
+        )
         .groupBy(F.expr(f"nvl(record.{ROUTE_FIELD}, '') AS route"))
         .agg(F.count("*").alias("records"))
         .selectExpr("route", "NULL AS table_name", "records", "0L AS table_rows")
@@ -219,7 +221,9 @@ def silver_dual_landing(spark: SparkSession, data_dir: str) -> DataFrame:
         "raw_messages": ("input_topic", raw.select("topic")),
         "silver_messages": ("silver_topic", silver.read().select("topic")),
         "typed_rows": ("typed_table", typed_rows.select("table_name")),
-        "archive_rows": ("archive_table", read_archive(warehouse).selectExpr("'silver.' || table_name")),
+        "archive_rows": (
+            "archive_table", read_archive(warehouse).selectExpr("'silver.' || table_name")
+        ),
     }
     archive_table = F.concat(F.lit("silver."), archive_table_name(F.col("silver_topic")))
     report = routes(spark, PERMIT_FLOW).withColumns(

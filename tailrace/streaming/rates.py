@@ -43,7 +43,9 @@ class DailyBars:
             order=["quotes", "offset_sum"],
         )
 
-    def start(self, rates: DataFrame, checkpoint: str, interval: str = "60 seconds") -> StreamingQuery:
+    def start(
+        self, rates: DataFrame, checkpoint: str, interval: str = "60 seconds"
+    ) -> StreamingQuery:
         return start_batches(usable_quotes(rates), self._update, checkpoint, interval)
 
     def _update(self, new_quotes: DataFrame, commit: Commit) -> None:
@@ -105,7 +107,9 @@ class PermitValuation:
         # A stored permit needs only the new quotes: the merge keeps its own if that is fresher.
         quotes = self.quotes.read(lambda stored: stored.where(needed)).unionByName(new_quotes)
 
-        quoted = with_quote_in_force(permits.withColumn("pair", F.lit(DOLLAR_PAIR)), "issued_at", quotes)
+        quoted = with_quote_in_force(
+            permits.withColumn("pair", F.lit(DOLLAR_PAIR)), "issued_at", quotes
+        )
         fresh = F.unix_micros("issued_at") - F.unix_micros("quote.as_of") <= MICROS_PER_DAY
         valued = quoted.withColumn("quote", F.when(fresh, F.col("quote"))).selectExpr(
             *self._PERMIT_COLUMNS,

@@ -36,15 +36,21 @@ class ActivitySessions:
             visible="txns > 0",
         )
 
-    def start(self, txns: DataFrame, checkpoint: str, interval: str = "60 seconds") -> StreamingQuery:
+    def start(
+        self, txns: DataFrame, checkpoint: str, interval: str = "60 seconds"
+    ) -> StreamingQuery:
         needed = txns.select("account_id", "txn_date", "amount_etb")
         return start_batches(needed, self._update, checkpoint, interval)
 
     def _update(self, txns: DataFrame, commit: Commit) -> None:
         reach = self._gap // MICROS_PER_DAY + 1
-        near = TouchedDays.of(txns, utc_date("txn_date"), reach, reach).overlap("start_date", "end_date")
+        near = TouchedDays.of(txns, utc_date("txn_date"), reach, reach).overlap(
+            "start_date", "end_date"
+        )
         accounts = txns.select("account_id").distinct()
-        old = self.sessions.read(lambda rows: rows.where(near).join(accounts, "account_id", "left_semi"))
+        old = self.sessions.read(
+            lambda rows: rows.where(near).join(accounts, "account_id", "left_semi")
+        )
         spans = self._spans(txns)
         new = self._joined(spans.union(old.select(*spans.columns)))
         retracted = old.withColumns({"txns": -F.col("txns"), "total_etb": -F.col("total_etb")})
@@ -79,7 +85,9 @@ class ActivitySessions:
                 F.sum("txns").alias("txns"),
                 F.sum("total_etb").alias("total_etb"),
             )
-            .withColumns({"start_date": utc_date("session_start"), "end_date": utc_date("session_end")})
+            .withColumns(
+                {"start_date": utc_date("session_start"), "end_date": utc_date("session_end")}
+            )
             .drop("session")
         )
 
@@ -88,7 +96,9 @@ def txn_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the transactions in batches by id, and return each account's bursts of activity."""
     warehouse = Warehouse.for_new_run(spark)
     job = ActivitySessions(warehouse)
-    txns = read_table(spark, data_dir, "bank_txns").select("txn_id", "account_id", "txn_date", "amount_etb")
+    txns = read_table(spark, data_dir, "bank_txns").select(
+        "txn_id", "account_id", "txn_date", "amount_etb"
+    )
     for stream in replay_in_order(txns, "txn_id"):
         job.start(stream, warehouse.checkpoint("sessions"), DRAIN).awaitTermination()
     return job.sessions.read().drop("start_date", "end_date")

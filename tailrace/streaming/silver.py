@@ -68,7 +68,9 @@ class SilverSettings:
         """Return the one task that handles a topic."""
         handlers = [task for task in self.tasks if topic in task.tables]
         if len(handlers) != 1:
-            raise ValueError(f"topic {topic} needs exactly one source task, but has {len(handlers)}")
+            raise ValueError(
+                f"topic {topic} needs exactly one source task, but has {len(handlers)}"
+            )
         return handlers[0]
 
 
@@ -78,7 +80,9 @@ def routes(spark: SparkSession, settings: SilverSettings) -> DataFrame:
     declared = {name: table for task in settings.tasks for name, table in task.tables.items()}
     table = F.coalesce(lookup(topic, declared), source_table_name(topic, settings.strip_prefix))
     naming = settings.topic_prefix, settings.strip_prefix, settings.name_style
-    topics = spark.sql("SELECT 1").select(F.explode(F.lit(list(settings.topics))).alias("input_topic"))
+    topics = spark.sql("SELECT 1").select(
+        F.explode(F.lit(list(settings.topics))).alias("input_topic")
+    )
     return topics.select(
         topic,
         table.alias("source_table"),
@@ -92,7 +96,9 @@ def preview(source: MessageLog, settings: SilverSettings) -> DataFrame:
     waiting = (
         source.read(Subscription(settings.topics))
         .groupBy(F.col("topic").alias("input_topic"))
-        .agg(F.count("*").alias("messages"), F.expr("count_if(record_value IS NULL) AS null_values"))
+        .agg(
+            F.count("*").alias("messages"), F.expr("count_if(record_value IS NULL) AS null_values")
+        )
     )
     planned = routes(source.spark, settings).drop("source_table")
     return planned.join(waiting, "input_topic", "left").fillna(0)
@@ -163,7 +169,9 @@ def _start(
     planned = {route.input_topic: route for route in routes(source.spark, settings).collect()}
     if not settings.approved:
         for topic, route in planned.items():
-            logger.warning("not approved: %s -> %s -> %s", topic, route.silver_topic, route.target_table)
+            logger.warning(
+                "not approved: %s -> %s -> %s", topic, route.silver_topic, route.target_table
+            )
         return None
     for topic in settings.topics:
         settings.task_of(topic)

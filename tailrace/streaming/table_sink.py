@@ -1,4 +1,4 @@
-"""The typed table sink: silver topics in, each record appended to the table that it is routed to."""
+"""The typed table sink: silver topics in, each record appended to the table it is routed to."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ from tailrace.operators.decoding import decode
 from tailrace.operators.routing import Routing
 from tailrace.session import collect_bounded, run_concurrently
 from tailrace.sinks.commits import Commit
-from tailrace.sinks.landing import land_records, quarantine
+from tailrace.sinks.landing import QUARANTINE_TABLE, land_records, quarantine
 from tailrace.sinks.warehouse import Warehouse
 from tailrace.sources.registry import RegisteredSchema, SchemaRegistry
 from tailrace.streaming.runner import BatchReport, Reporter, cached, log_report, start_batches
@@ -42,6 +42,7 @@ class TableSink:
     route_field: str = ROUTE_FIELD
     keep: Sequence[str] = ()
     transform: Callable[[DataFrame], DataFrame] | None = None
+    quarantine_table: str = QUARANTINE_TABLE
     report: Reporter = log_report
 
     def start(
@@ -67,7 +68,9 @@ class TableSink:
                 for table, _ in written.most_common()
             ]
             if rejected:
-                actions.append(partial(quarantine, routed, self.warehouse, commit))
+                actions.append(
+                    partial(quarantine, routed, self.warehouse, commit, self.quarantine_table)
+                )
             run_concurrently(messages.sparkSession, actions)
         self.report(BatchReport(commit.number, written, rejected))
 

@@ -17,7 +17,7 @@ from tailrace.streaming.runner import DRAIN, start_batches
 
 
 class Throughput:
-    """Keeps messages, tombstones and bytes per topic and sliding window in ``<namespace>.throughput``.
+    """Keeps ``<namespace>.throughput``: messages, tombstones and bytes by topic and sliding window.
 
     Batches add to the stored counts, so a message counts in its own windows however late it is.
     """
@@ -43,13 +43,16 @@ class Throughput:
             totals=self._MEASURES,
         )
 
-    def start(self, log: DataFrame, checkpoint: str, interval: str = "60 seconds") -> StreamingQuery:
+    def start(
+        self, log: DataFrame, checkpoint: str, interval: str = "60 seconds"
+    ) -> StreamingQuery:
         sizes = log.select("topic", "log_time", F.length("record_value").alias("size"))
         return start_batches(sizes, self._update, checkpoint, interval)
 
     def _update(self, sizes: DataFrame, commit: Commit) -> None:
         # Count per slide first, so that only the counts are copied into overlapping windows.
-        slides = sizes.groupBy("topic", F.window("log_time", self._slide)["start"].alias("slide")).agg(
+        slide = F.window("log_time", self._slide)["start"].alias("slide")
+        slides = sizes.groupBy("topic", slide).agg(
             F.count("*").alias("messages"),
             F.count_if(F.isnull("size")).alias("tombstones"),
             F.zeroifnull(F.sum("size")).alias("value_bytes"),
@@ -73,8 +76,11 @@ class RedeliveryFilter:
         self.messages = warehouse.table(f"{namespace}.distinct_messages")
         self.messages.evolve(f"{LOG_SCHEMA}, log_date date, digest binary")
 
-    def start(self, log: DataFrame, checkpoint: str, interval: str = "60 seconds") -> StreamingQuery:
-        digest = "unhex(sha2(nvl(hex(record_key), '-') || ':' || nvl(sha2(record_value, 256), '-'), 256))"
+    def start(
+        self, log: DataFrame, checkpoint: str, interval: str = "60 seconds"
+    ) -> StreamingQuery:
+        content = "nvl(hex(record_key), '-') || ':' || nvl(sha2(record_value, 256), '-')"
+        digest = f"unhex(sha2({content}, 256))"
         identified = log.withColumns({"log_date": utc_date("log_time"), "digest": F.expr(digest)})
         return start_batches(identified, self._update, checkpoint, interval)
 
@@ -89,7 +95,7 @@ class RedeliveryFilter:
 
 
 def topic_throughput_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log, and return each topic's traffic in hourly windows that slide by 15 minutes."""
+    """Stream the log; return each topic's traffic in hourly windows that slide by 15 minutes."""
     warehouse = Warehouse.for_new_run(spark)
     job = Throughput(warehouse)
     log = stream_table(spark, data_dir, "topic_log")

@@ -121,7 +121,9 @@ class LatestEvents:
             totals=["versions"],
         )
 
-    def start(self, events: DataFrame, checkpoint: str, interval: str = "60 seconds") -> StreamingQuery:
+    def start(
+        self, events: DataFrame, checkpoint: str, interval: str = "60 seconds"
+    ) -> StreamingQuery:
         counted = events.withColumn("versions", F.lit(1))
         return start_batches(counted, self.events.merge, checkpoint, interval)
 
@@ -169,7 +171,8 @@ def unified_latest_per_key_stream(spark: SparkSession, data_dir: str) -> DataFra
 
 
 EVENT_KEYS_SQL = """
-SELECT 'MoR' AS source_system, log_offset, payment_id AS event_key, paid_at AS event_time, record_key
+SELECT 'MoR' AS source_system, log_offset, payment_id AS event_key, paid_at AS event_time,
+       record_key
 FROM tax_payments
 UNION ALL SELECT 'ECC', log_offset, permit_id, issued_at, record_key FROM trade_permits
 UNION ALL SELECT 'MoTRI', log_offset, permit_no, valid_until, record_key FROM transport_permits

@@ -31,7 +31,9 @@ NUDGES = [timedelta(microseconds=nudge) for nudge in (0, 0, 0, 1, -1, 1000, -100
 
 TEXTS = ["", "  ", "A", "a", " A ", "a  b", "Y", "N", 'say "hi"\\', "line\nbreak\t", "né ሀ 📦"]
 NAMES = ["Zorva Mills PLC", "zorva  mills plc ", "Zorva Mils PLC", "Zorv Mils PC", "Kél 📦", "K", ""]
-NAMES += ["Long " * 12 + "name", "Long " * 12 + "nme!", "Lng " + "Long " * 11 + "n", "Long " * 12 + "n"]
+NAMES += [
+    "Long " * 12 + "name", "Long " * 12 + "nme!", "Lng " + "Long " * 11 + "n", "Long " * 12 + "n"
+]
 TINS = ["0000000001", " 0000000001", "0000000002", "0000000003\n", "12345", "", "  "]
 CURRENCIES = ["ETB", "ETB", " etb", "USD", "usd ", "EUR", "XXX", ""]
 AMOUNTS = [0.0, -1.5, 0.25, 10.0, 10.0, 1e7, 123456.78, float("nan"), float("inf"), float("-inf")]
@@ -39,10 +41,16 @@ DAYS = ["20250101", "20250630", "20250701", "20250105", "20250230", "2025-01-01"
 EPOCH_MICROS = [0, -1, 1741487400000000, 1735787045250000, 253402300799999999, 253402300800000000]
 EPOCH_MICROS += [-62135596800000000, -62135596800000001, 2**63 - 1]
 UNSCALED = [0, 1, -1, 5, 128, -12345, 2**63, -(2**63), 10**38 - 1, -(10**38), 7**70, -(256**9)]
-ROUTES = ["silver.tb_cb_lpco", "silver.tb_cb_lpco_cmnt", "silver.tb_cb_lpco_mpng", "silver.tb_cb_lpco\n"]
+ROUTES = [
+    "silver.tb_cb_lpco", "silver.tb_cb_lpco_cmnt", "silver.tb_cb_lpco_mpng", "silver.tb_cb_lpco\n"
+]
 ROUTES += ["SILVER.TB_CB_LPCO", " silver.x", "_gold._x", "a.b.c", "../x", "x.`y`; DROP", ""]
-KEYS = [b'{"account_id":1}'] * 8 + [None, None, b"", b"plain", b"\xff" * 70, b"\xed\xa0\x80", b" 42 "]
-KEYS += [b"NaN", b'{"a":1} x', b'{"a":01}', b"null", b'"q\\"\\ud800"', b'[1.50, {"b" : "\xc3\xa9"}]']
+KEYS = (
+    [b'{"account_id":1}'] * 8 + [None, None, b"", b"plain", b"\xff" * 70, b"\xed\xa0\x80", b" 42 "]
+)
+KEYS += [
+    b"NaN", b'{"a":1} x', b'{"a":01}', b"null", b'"q\\"\\ud800"', b'[1.50, {"b" : "\xc3\xa9"}]'
+]
 KEYS += [b'{"scale":2,"value":"z8c="}', b'{"k":[{"value":"BQ\\u003d=","scale":-2}]}', b"[text]"]
 KEYS += [b'{"scale":0,"value":"AQ"}', b'{"scale":1.0,"value":"AQ=="}', b'{"scale":3,"value":""}']
 
@@ -100,13 +108,17 @@ class AwkwardTables:
             case "string" if name == "schema":
                 return self.pick(["ESW", "nbe_mock", "esw"])
             case "string" if name == "table":
-                return self.pick(["TB_CB_LPCO", "banks"]) + self.pick(["", "", "X", "_CMDT", "_CMDT\n"])
+                return self.pick(["TB_CB_LPCO", "banks"]) + self.pick(
+                    ["", "", "X", "_CMDT", "_CMDT\n"]
+                )
             case "string":
                 return self.pick(TEXTS[2:5] if name.lower() == "lpco_no" else TEXTS)
             case "bytes" if tag == "decimal":
                 return signed_bytes(self.pick([0, 1, -129, 10 ** node["precision"] - 1]))
             case "bytes":
-                return self.pick([b"", signed_bytes(self.pick(UNSCALED)), signed_bytes(self.pick(UNSCALED))])
+                return self.pick(
+                    [b"", signed_bytes(self.pick(UNSCALED)), signed_bytes(self.pick(UNSCALED))]
+                )
             case "int" if name == "scale":
                 return self.pick([0, 0, 2, -2, 11, 12, 40])
             case "int" if tag and name != "opened_date":
@@ -143,7 +155,9 @@ class AwkwardTables:
     def topic_log(self):
         messages = []
         for entry in self.registry:
-            node, topic = plain_avro.load(entry["schema_json"]), entry["artifact_id"][: -len("-value")]
+            node, topic = (
+                plain_avro.load(entry["schema_json"]), entry["artifact_id"][: -len("-value")]
+            )
             look_alike = topic.replace("raw-", self.pick(["oracle_esw.ESW.", "raw-raw-", "RAW-"]))
             for _ in range(0 if "CNCL" in topic else 24):
                 value = plain_avro.frame(int(entry["content_id"]), b"")
@@ -165,15 +179,29 @@ class AwkwardTables:
 
     def bronze_customer_lines(self):
         def image():
-            person = {"id": self.pick([self.id(), str(self.id()), None]), "name": self.maybe(self.pick(TEXTS))}
-            extra = self.pick([{"email": " X@mail.example"}, {"address": {"a.b": [1], "ok": True}}, {}])
+            person = {
+                "id": self.pick([self.id(), str(self.id()), None]),
+                "name": self.maybe(self.pick(TEXTS)),
+            }
+            extra = self.pick(
+                [{"email": " X@mail.example"}, {"address": {"a.b": [1], "ok": True}}, {}]
+            )
             return self.pick([person | extra] * 5 + [None, None, {}, {"ID": 1}, "text", [person]])
 
         def line():
             members = {"before": image(), "after": image(), "ts_ms": self.maybe(self.millis())}
             envelope = {name: value for name, value in members.items() if self.maybe(True, 0.9)}
             text = json.dumps(envelope, ensure_ascii=self.pick([True, False]))
-            odd = ["", " \t", text[:-1], text + "x", text + text, f"[{text}]", "7", f'{{"payload":{text}}}']
+            odd = [
+                "",
+                " \t",
+                text[:-1],
+                text + "x",
+                text + text,
+                f"[{text}]",
+                "7",
+                f'{{"payload":{text}}}',
+            ]
             return self.pick([text, text, f" {text} ", self.pick([*odd, f"{text},1", f"{text}]"])])
 
         files = ["2025/01/01/a.json", "2025/01/01/b.json", "2025/01/02/a.json", "2025/03/01/z.json"]
@@ -185,14 +213,24 @@ class AwkwardTables:
 
     def tax_payments(self):
         pick = self.pick
-        return self._feed(lambda: (f"P{self.id(150)}", pick(TINS), pick(AMOUNTS), pick(CURRENCIES), self.instant()))
+        return self._feed(
+            lambda: (
+                f"P{self.id(150)}", pick(TINS), pick(AMOUNTS), pick(CURRENCIES), self.instant()
+            )
+        )
 
     def trade_permits(self):
         pick = self.pick
-        return self._feed(lambda: (f"T{self.id(150)}", pick(NAMES), pick(TEXTS[:5]), pick(AMOUNTS), self.instant()))
+        return self._feed(
+            lambda: (
+                f"T{self.id(150)}", pick(NAMES), pick(TEXTS[:5]), pick(AMOUNTS), self.instant()
+            )
+        )
 
     def transport_permits(self):
-        return self._feed(lambda: (f"M{self.id(30)}", self.pick(TEXTS + NAMES), self.pick(TEXTS), self.instant()))
+        return self._feed(
+            lambda: (f"M{self.id(30)}", self.pick(TEXTS + NAMES), self.pick(TEXTS), self.instant())
+        )
 
     def fx_rates(self):
         pairs = ["USD/ETB", " usd/etb ", "EUR/ETB", "ETB/ETB", "USDETB"]
@@ -201,13 +239,22 @@ class AwkwardTables:
     def education_stats(self):
         counts = [-1, 0, 1, 2, 3, 40, 2**31 - 1]
         pick = self.pick
-        return self._feed(lambda: (f"S{self.id(60)}", pick(TEXTS), pick(counts), pick(counts), self.instant()))
+        return self._feed(
+            lambda: (f"S{self.id(60)}", pick(TEXTS), pick(counts), pick(counts), self.instant())
+        )
 
     def account_changes(self):
         def image(account):
-            plain = {"account_id": account, "account_no": f"N{account % 11}", "customer_id": account // 2}
-            changing = {"currency": self.maybe(self.pick(CURRENCIES[:4])), "balance": self.maybe(self.money())}
-            changing |= {"branch_id": self.maybe(1), "status": self.maybe("OPEN"), "opened_date": 20_000}
+            plain = {
+                "account_id": account, "account_no": f"N{account % 11}", "customer_id": account // 2
+            }
+            changing = {
+                "currency": self.maybe(self.pick(CURRENCIES[:4])),
+                "balance": self.maybe(self.money()),
+            }
+            changing |= {
+                "branch_id": self.maybe(1), "status": self.maybe("OPEN"), "opened_date": 20_000
+            }
             return self.pick([None, {}, plain, plain, plain | changing, plain | changing])
 
         rows = []
@@ -215,7 +262,9 @@ class AwkwardTables:
             account, lsn = self.id(40), self.maybe(self.pick([5, self.random.randrange(2**60)]))
             source = {"lsn": lsn, "ts_ms": self.maybe(self.millis()), "txId": self.maybe(self.id())}
             images = image(account), image(account)
-            rows.append((account, offset, *images, source, self.pick("rcuuudU"), self.maybe(self.millis())))
+            rows.append(
+                (account, offset, *images, source, self.pick("rcuuudU"), self.maybe(self.millis()))
+            )
         return rows + self.random.choices(rows, k=60)
 
     def permit_changes(self):
@@ -231,14 +280,24 @@ class AwkwardTables:
 
         def image():
             filled = {field.name: self.maybe(value(field)) for field in image_type}
-            return self.pick([None, {}] + [filled | {"DEL_YN": self.pick(["Y", "N", "N", None])}] * 6)
+            return self.pick(
+                [None, {}] + [filled | {"DEL_YN": self.pick(["Y", "N", "N", None])}] * 6
+            )
 
         def envelope():
-            times = {"source": self.maybe({"ts_ms": self.maybe(self.millis())}), "ts_ms": self.millis()}
-            return {"before": image(), "after": image(), "op": self.maybe(self.pick("rcud"))} | times
+            times = {
+                "source": self.maybe({"ts_ms": self.maybe(self.millis())}), "ts_ms": self.millis()
+            }
+            return (
+                {"before": image(), "after": image(), "op": self.maybe(self.pick("rcud"))} | times
+            )
 
         rows = [
-            {"log_offset": offset, "record_key": f"K{self.id(150)}", "payload": self.maybe(envelope(), 0.3)}
+            {
+                "log_offset": offset,
+                "record_key": f"K{self.id(150)}",
+                "payload": self.maybe(envelope(), 0.3),
+            }
             | envelope()
             for offset in range(300)
         ]

@@ -35,7 +35,9 @@ def canonical_json(value) -> str:
 def assert_same_rows(actual, expected, json_columns=()) -> None:
     """Compare floats to nine digits, and the named columns as parsed JSON in member order."""
     json_at = {actual.columns.index(name) for name in json_columns}
-    actual, expected = (rows if isinstance(rows, list) else rows_of(rows) for rows in (actual, expected))
+    actual, expected = (
+        rows if isinstance(rows, list) else rows_of(rows) for rows in (actual, expected)
+    )
     actual = [
         tuple(canonical_json(json.loads(v)) if i in json_at and v else v for i, v in enumerate(row))
         for row in actual

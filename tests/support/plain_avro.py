@@ -1,4 +1,4 @@
-"""Avro one value at a time, straight from the specification and sharing no code with the library."""
+"""Avro one value at a time, from the specification, sharing no code with the library."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ def expand(schema, named=None):
     for child in {"items", "values"} & set(node):
         node[child] = expand(node[child], named)
     if "name" in node:
-        named[node["name"]] = node
+        named[node["name"].rpartition(".")[2]] = node
     return node
 
 
@@ -74,7 +74,9 @@ def encode(node, value):
         case "array":
             items = [encode(node["items"], item) for item in value]
         case "map":
-            items = [encode({"type": "string"}, k) + encode(node["values"], value[k]) for k in value]
+            items = [
+                encode({"type": "string"}, k) + encode(node["values"], value[k]) for k in value
+            ]
     return (varint(len(items)) + b"".join(items) if items else b"") + b"\0"
 
 
@@ -155,5 +157,7 @@ def _read(node, source):
             return _read_items(source, lambda: _read(node["items"], source))
         case "map":
             key = {"type": "string"}
-            entries = _read_items(source, lambda: (_read(key, source), _read(node["values"], source)))
+            entries = _read_items(
+                source, lambda: (_read(key, source), _read(node["values"], source))
+            )
             return dict(entries)

@@ -40,8 +40,12 @@ def test_hot_keys_include_the_frequent_and_exclude_the_rare(spark, tables):
 
 def test_hot_keys_are_found_among_far_more_keys_than_the_sketch_holds(spark, tmp_path):
     keys = [b"hot"] * 30_000 + [b""] * 201 + [b"warm"] * 99 + [b"%d" % n for n in range(69_700)]
-    write_table(tmp_path, "topic_log", [("t", 0, n, SPLIT, key, None) for n, key in enumerate(keys)])
-    result = {key: count for key, count, _ in rows_of(log_health.hot_keys_approx(spark, str(tmp_path)))}
+    write_table(
+        tmp_path, "topic_log", [("t", 0, n, SPLIT, key, None) for n, key in enumerate(keys)]
+    )
+    result = {
+        key: count for key, count, _ in rows_of(log_health.hot_keys_approx(spark, str(tmp_path)))
+    }
     assert result == {"686F74": pytest.approx(30_000, abs=100), "": pytest.approx(201, abs=100)}
 
 
@@ -53,7 +57,9 @@ def test_lag_percentiles_hold_their_ranks(spark, tables):
             committed = (envelope["source"] or {}).get("ts_ms")
             if None not in (committed, envelope["ts_ms"]) and envelope["op"] != "r":
                 day = instant(committed * 1000).date()
-                weeks[name, day - timedelta(day.weekday())][row["log_offset"]] = envelope["ts_ms"] - committed
+                weeks[name, day - timedelta(day.weekday())][row["log_offset"]] = (
+                    envelope["ts_ms"] - committed
+                )
     result = rows_of(log_health.capture_lag_quantiles(spark, tables.folder))
     assert len(result) == len(weeks)
     for name, monday, changes, longest, *percentiles in result:
@@ -65,23 +71,31 @@ def test_lag_percentiles_hold_their_ranks(spark, tables):
 
 
 def test_column_profile_is_exact_but_for_distinct_values(spark, tables):
-    images = list(filter(None, ((row["payload"] or row)["after"] for row in tables.rows("permit_changes"))))
+    images = list(
+        filter(None, ((row["payload"] or row)["after"] for row in tables.rows("permit_changes")))
+    )
     expected = []
     for name in sorted(images[0], key=str.lower):
         texts = [str(image[name]) for image in images if image[name] is not None]
         counts = len(images), len(images) - len(texts), sum(not text.strip(" ") for text in texts)
-        expected.append((name.lower(), *counts, max(map(len, texts), default=None), about(len(set(texts)))))
+        expected.append(
+            (name.lower(), *counts, max(map(len, texts), default=None), about(len(set(texts))))
+        )
     assert sorted(rows_of(permits.silver_column_profile(spark, tables.folder))) == expected
 
 
 def test_failure_model_ranks_and_calibrates_held_out_transactions(spark, sample_tables):
-    _, failed, probability = map(np.array, zip(*rows_of(models.txn_failure_model(spark, sample_tables.folder))))
+    _, failed, probability = map(
+        np.array, zip(*rows_of(models.txn_failure_model(spark, sample_tables.folder)))
+    )
     area_under_roc = (probability[failed][:, None] > probability[~failed]).mean()
     assert area_under_roc >= 0.72
     assert probability.mean() == pytest.approx(failed.mean(), abs=0.02)
 
 
-def test_later_outcomes_and_unseen_codes_do_not_disturb_the_model(spark, awkward_tables, tmp_path_factory):
+def test_later_outcomes_and_unseen_codes_do_not_disturb_the_model(
+    spark, awkward_tables, tmp_path_factory
+):
     txns, scores = awkward_tables.rows("bank_txns"), []
     for status in ("FAILED", "POSTED"):
         folder, later = tmp_path_factory.mktemp(status), {"status": status, "channel": "UNSEEN"}
@@ -108,7 +122,9 @@ def test_segments_are_tight_clusters_of_the_stated_features(spark, tables):
     result = rows_of(models.account_segments(spark, tables.folder))
     assert_same_rows([row[:4] for row in result], expected)
 
-    features, segments = np.array([row[1:4] for row in result]), np.array([row[4] for row in result])
+    features, segments = (
+        np.array([row[1:4] for row in result]), np.array([row[4] for row in result])
+    )
     scaled = (features - features.mean(axis=0)) / features.std(axis=0)
     assert set(segments) == set(range(5))
     means = np.array([scaled[segments == segment].mean(axis=0) for segment in range(5)])

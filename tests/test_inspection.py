@@ -33,7 +33,9 @@ FEED_TOPICS = (
 
 def peeked(tables, topic, count, image):
     schema = tables.latest_schema(topic)
-    messages = sorted((m for m in tables.log if m.topic == topic), key=lambda m: (m.offset, m.partition))
+    messages = sorted(
+        (m for m in tables.log if m.topic == topic), key=lambda m: (m.offset, m.partition)
+    )
     for message in messages[:count]:
         shown = displayed(schema, probed(schema, message.value)[1])
         raw = b64(message.value) if shown is None and message.value is not None else None
@@ -48,7 +50,9 @@ def peeked(tables, topic, count, image):
 
 def test_peek_shows_the_first_five_after_images(spark, tables):
     expected = list(peeked(tables, "raw-TB_CB_LPCO_MPNG", 5, "after"))
-    assert_same_rows(inspection.topic_peek(spark, tables.folder), expected, ["key_json", "value_json"])
+    assert_same_rows(
+        inspection.topic_peek(spark, tables.folder), expected, ["key_json", "value_json"]
+    )
 
 
 @pytest.mark.parametrize(
@@ -65,7 +69,9 @@ def test_peek_shows_the_chosen_image(spark, awkward_tables, topic, image):
     folder = awkward_tables.folder
     log, registry = FileLog.stored(spark, folder), SchemaRegistry.stored(spark, folder)
     result = inspection.peek(log, registry, topic, count=100, image=image)
-    assert_same_rows(result, list(peeked(awkward_tables, topic, 100, image)), ["key_json", "value_json"])
+    assert_same_rows(
+        result, list(peeked(awkward_tables, topic, 100, image)), ["key_json", "value_json"]
+    )
 
 
 def test_peek_names_an_artifact_that_is_not_registered(spark, awkward_tables):
@@ -90,7 +96,9 @@ def test_dump_renders_every_raw_message(spark, tables):
 
 def test_dump_lines_have_readable_keys_and_explain_failures(spark, awkward_tables):
     folder = awkward_tables.folder
-    lines = inspection.to_json_lines(FileLog.stored(spark, folder).read(), SchemaRegistry.stored(spark, folder))
+    lines = inspection.to_json_lines(
+        FileLog.stored(spark, folder).read(), SchemaRegistry.stored(spark, folder)
+    )
     messages = {message.position: message for message in awkward_tables.log}
     for (line,) in lines.collect():
         shown = json.loads(line)
@@ -105,7 +113,9 @@ def test_dump_lines_have_readable_keys_and_explain_failures(spark, awkward_table
 def test_quarantine_holds_each_unreadable_message_with_its_reason(spark, tables):
     result = inspection.decode_quarantine(spark, tables.folder)
     failing = [m for m in tables.starting_with("raw-", "pg1.") if m.reason]
-    assert_same_rows(result.drop("error_text"), [(*m.position, m.time, m.reason, b64(m.value)) for m in failing])
+    assert_same_rows(
+        result.drop("error_text"), [(*m.position, m.time, m.reason, b64(m.value)) for m in failing]
+    )
     assert all(text for (text,) in result.select("error_text").collect())
 
 
@@ -116,9 +126,17 @@ def test_probing_finds_each_header_length(spark, tables):
         for message in tables.log:
             if message.topic == topic and message.value is not None:
                 header, record = probed(schema, message.value)
-                expected.append((*message.position, header, record and canonical_json(displayed(schema, record))))
+                expected.append(
+                    (
+                        *message.position,
+                        header,
+                        record and canonical_json(displayed(schema, record)),
+                    )
+                )
     assert {row[3] for row in expected} == {0, 5, 9, 10, 13, None}
-    assert_same_rows(inspection.probe_unknown_framing(spark, tables.folder), expected, ["record_json"])
+    assert_same_rows(
+        inspection.probe_unknown_framing(spark, tables.folder), expected, ["record_json"]
+    )
 
 
 def test_keys_become_readable(spark, tables):
@@ -137,7 +155,9 @@ def test_variable_decimals_are_exact_at_any_depth(spark, tables):
             for name, child in value.items() if isinstance(value, dict) else enumerate(value):
                 yield from found(child, [*path, str(name)])
 
-    expected = [(*m.position, *each) for m in tables.starting_with("raw-") for each in found(m.record, [])]
+    expected = [
+        (*m.position, *each) for m in tables.starting_with("raw-") for each in found(m.record, [])
+    ]
     assert_same_rows(inspection.variable_decimals_exact(spark, tables.folder), expected)
 
 
@@ -184,7 +204,9 @@ def test_capture_keeps_included_tables_and_reroutes_them(spark, tables):
     def included(schema, table):
         if schema == "nbe_mock":
             return table in ("accounts", "banks", "branches", "customers", "transactions")
-        return schema == "ESW" and f"{table}_".startswith("TB_CB_LPCO_") and table != "TB_CB_LPCO_CMDT"
+        return (
+            schema == "ESW" and f"{table}_".startswith("TB_CB_LPCO_") and table != "TB_CB_LPCO_CMDT"
+        )
 
     expected = []
     for message in tables.starting_with("oracle_esw.", "pg1."):
@@ -204,7 +226,9 @@ def test_schema_change_events_are_flattened(spark, tables):
             for ordinal, column in list(enumerate(table["columns"], 1)) or [(0, None)]:
                 details = [None] * 6
                 if column:
-                    details = [column[name] for name in ("name", "typeName", "length", "scale", "optional")]
+                    details = [
+                        column[name] for name in ("name", "typeName", "length", "scale", "optional")
+                    ]
                     details.append(column["name"] in (table["primaryKeyColumnNames"] or []))
                 entry = m.record["ts_ms"] * 1000, change["type"], change["id"]
                 expected.append((m.partition, m.offset, number, ordinal, *entry, *details))
@@ -220,8 +244,12 @@ def test_proposal_lists_columns_of_schemas_in_use(spark, tables, caplog):
             continue
         table = schema["namespace"].split(".")[-1]
         names = table, f"raw-{table}", f"silver.oracle_esw.{table}", f"silver.{table.lower()}"
-        columns = [field["name"].lower() for field in plain_avro.field_type(schema, "after")["fields"]]
-        expected += [(schema_id, n, *names, c) for n, c in enumerate(["__iceberg_table", *columns], 1)]
+        columns = [
+            field["name"].lower() for field in plain_avro.field_type(schema, "after")["fields"]
+        ]
+        expected += [
+            (schema_id, n, *names, c) for n, c in enumerate(["__iceberg_table", *columns], 1)
+        ]
     assert_same_rows(schema_review.column_proposal(spark, tables.folder), expected)
     assert without_row and all(f"schema {schema_id} " in caplog.text for schema_id in without_row)
 
@@ -235,7 +263,9 @@ def test_drift_compares_each_version_with_the_one_before(spark, tables):
 
     raw = [e for e in tables.rows("schema_registry") if e["artifact_id"].startswith("raw-")]
     expected = []
-    for older, newer in pairwise(sorted(raw, key=lambda e: (e["artifact_id"], e["artifact_version"]))):
+    for older, newer in pairwise(
+        sorted(raw, key=lambda e: (e["artifact_id"], e["artifact_version"]))
+    ):
         if older["artifact_id"] != newer["artifact_id"]:
             continue
         old, new = columns(older), columns(newer)

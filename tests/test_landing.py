@@ -3,8 +3,10 @@
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+import pytest
+
 from tailrace.deployment import PERMIT_TABLES
-from tailrace.plans import archives, capture, silver_sql
+from tailrace.plans import archives, capture, events, silver_sql, topics
 from tailrace.streaming import deployed, unify
 from tests.support import plain_avro
 from tests.support.compare import assert_same_rows, canonical_json, micros, rows_of
@@ -143,7 +145,9 @@ def test_curated_archive_keeps_log_positions(spark, tables):
 
 
 def test_catalog_describes_the_columns_that_gave_rows(spark, tables):
-    sql_types = {"long": "bigint", "bytes": "decimal(18,10)", "record": "struct<scale:int,value:binary>"}
+    sql_types = {
+        "long": "bigint", "bytes": "decimal(18,10)", "record": "struct<scale:int,value:binary>"
+    }
     rows, types = Counter(), defaultdict(set)
     for message in with_images(tables, *RAW_TOPICS):
         table = target_of(message).removeprefix("silver.")
@@ -203,7 +207,9 @@ def test_snapshot_round_trips_every_transaction(spark, tables):
     result = capture.capture_initial_snapshot(spark, tables.folder)
     constant = {"topic": "pg1.nbe_mock.transactions", "op": "r", "has_before": False}
     records = [
-        txn | constant | {"record_key": f'{{"txn_id":{txn["txn_id"]}}}', "txn_date": micros(txn["txn_date"])}
+        txn | constant | {
+            "record_key": f'{{"txn_id":{txn["txn_id"]}}}', "txn_date": micros(txn["txn_date"])
+        }
         for txn in tables.rows("bank_txns")
     ]
     content = result.drop("log_partition", "log_offset", "schema_id")
@@ -211,14 +217,26 @@ def test_snapshot_round_trips_every_transaction(spark, tables):
     assert len(set(rows_of(result.select("log_partition", "log_offset").dropna()))) == len(records)
 
 
-def test_every_feed_record_becomes_one_event(spark, tables):
+@pytest.mark.parametrize(
+    ("job", "feeds"),
+    [
+        (unify.unify_feeds_stream, FEEDS),
+        (events.unify_events, FEEDS),
+        (events.normalize_tax_payment, FEEDS[0:1]),
+        (events.normalize_trade_permit, FEEDS[1:2]),
+        (events.normalize_transport_permit, FEEDS[2:3]),
+        (events.normalize_fx_rate, FEEDS[3:4]),
+        (events.normalize_education_stat, FEEDS[4:5]),
+    ],
+)
+def test_every_feed_record_becomes_one_event(spark, tables, job, feeds):
     expected = []
-    for table, _, system, kind, time, key, members in FEEDS:
+    for table, _, system, kind, time, key, members in feeds:
         for row in tables.rows(table):
             record = {name[0] + name.title().replace("_", "")[1:]: row[name] for name in row}
             event = kind, micros(record[time]), record[key], payload(members, record)
             expected.append((system, row["log_offset"], *event, row["record_key"]))
-    assert_same_rows(unify.unify_feeds_stream(spark, tables.folder), expected, ["payload"])
+    assert_same_rows(job(spark, tables.folder), expected, ["payload"])
 
 
 def test_every_decodable_feed_message_becomes_one_event(spark, tables):
@@ -230,3 +248,57 @@ def test_every_decodable_feed_message_becomes_one_event(spark, tables):
                 event = in_calendar(record[time] * 1000), record[key], payload(members, record)
                 expected.append((*message.position, system, kind, *event))
     assert_same_rows(unify.unify_feeds_from_wire(spark, tables.folder), expected, ["payload"])
+
+
+def test_preview_shows_ten_stored_rows(spark, awkward_tables):
+    result = silver_sql.table_preview(spark, awkward_tables.folder)
+    images = with_images(awkward_tables, "raw-TB_CB_LPCO")
+    records = [{"__iceberg_table": target_of(m), **lowered(m.after)} for m in images]
+    shown = Counter(rows_of(result))
+    assert shown.total() == 10 and shown <= Counter(as_rows(records, result.columns))
+
+
+def test_versions_of_a_topic_decode_into_one_set_of_columns(spark, tables):
+    result = topics.avro_decode(spark, tables.folder)
+    records = [
+        dict(zip(result.columns, (*m.position, m.schema_id, m.record["op"])))
+        | lowered(m.after or m.record["before"] or {})
+        for m in tables.readable("raw-TB_CB_LPCO_CMNT")
+    ]
+    assert_same_rows(result, as_rows(records, result.columns))
+
+
+def test_probed_quotes_are_typed(spark, tables):
+    expected, schema = [], tables.latest_schema("nbe.fx.rates")
+    for message in tables.log:
+        if message.topic == "nbe.fx.rates":
+            header, quote = probed(schema, message.value)
+            values = (
+                in_calendar(quote["asOf"] * 1000), quote["pair"], quote["rate"]
+            ) if quote else [None] * 3
+            expected.append((*message.position, header, *values))
+    assert_same_rows(topics.avro_probe_decode(spark, tables.folder), expected)
+
+
+def test_payments_encode_to_the_bytes_of_the_plain_codec(spark, tables):
+    (entry,) = (
+        e for e in tables.rows("schema_registry") if e["artifact_id"] == "mor.tax.payments-value"
+    )
+    expected = []
+    for row in tables.rows("tax_payments"):
+        record = row | {"paymentId": row["payment_id"], "paidAt": micros(row["paid_at"]) // 1000}
+        body = plain_avro.encode(plain_avro.load(entry["schema_json"]), record)
+        expected.append(
+            (row["log_offset"], plain_avro.frame(int(entry["content_id"]), body).hex().upper())
+        )
+    assert_same_rows(topics.avro_encode(spark, tables.folder), expected)
+
+
+def test_both_images_are_shown_with_exact_decimals(spark, tables):
+    expected = []
+    for m in tables.readable("raw-TB_CB_LPCO_MPNG"):
+        shown = displayed(m.schema, m.record)
+        expected.append(
+            (*m.position, canonical_json({side: shown[side] for side in ("before", "after")}))
+        )
+    assert_same_rows(topics.coerce_nested(spark, tables.folder), expected, ["images_json"])

@@ -7,7 +7,8 @@ from itertools import combinations
 
 import pytest
 
-from tailrace.operators import graphs
+from tailrace.operators.components import connected_components
+from tailrace.operators.page_rank import page_rank
 from tailrace.operators.similar_names import LONG_NAME, similar_names
 from tailrace.plans import linkage
 from tests.support.compare import assert_same_rows
@@ -54,8 +55,16 @@ def transfers_of(tables):
     for change in sorted(tables.rows("account_changes"), key=lambda row: -row["account_id"]):
         if change["after"] and change["after"]["account_no"] is not None:
             holders[change["after"]["account_no"]] = change["account_id"]
-    posted = [t for t in tables.rows("bank_txns") if (t["txn_type"], t["status"]) == ("TRANSFER", "POSTED")]
-    pairs = [(t["account_id"], holders[t["counterparty"]]) for t in posted if t["counterparty"] in holders]
+    posted = [
+        t
+        for t in tables.rows("bank_txns")
+        if (t["txn_type"], t["status"]) == ("TRANSFER", "POSTED")
+    ]
+    pairs = [
+        (t["account_id"], holders[t["counterparty"]])
+        for t in posted
+        if t["counterparty"] in holders
+    ]
     return [(source, target) for source, target in pairs if source != target]
 
 
@@ -66,7 +75,9 @@ def latest_customers(tables):
 
 
 def test_transfers_connect_accounts(spark, tables):
-    assert_same_rows(linkage.transfer_components(spark, tables.folder), components(transfers_of(tables)))
+    assert_same_rows(
+        linkage.transfer_components(spark, tables.folder), components(transfers_of(tables))
+    )
 
 
 def test_transfers_rank_accounts(spark, tables):
@@ -121,12 +132,12 @@ def test_components_converge_when_no_task_sees_a_whole_component(spark):
     chain, leaves, lone = nodes[:400], nodes[400:800], nodes[800:]
     edges = [*zip(chain, chain[1:]), *((9999, leaf) for leaf in leaves), *zip(lone, lone)]
     frame = spark.createDataFrame(edges * 2, "source bigint, target bigint")
-    assert_same_rows(graphs.connected_components(frame), components(edges))
+    assert_same_rows(connected_components(frame), components(edges))
 
 
 def test_rank_is_the_same_when_a_hub_is_dealt_into_lanes(spark, monkeypatch):
-    monkeypatch.setattr(graphs, "EDGES_PER_LANE", 4)
+    monkeypatch.setattr("tailrace.operators.page_rank.EDGES_PER_LANE", 4)
     transfers = [(0, n % 30 + 1) for n in range(45)] + [(n, n // 2) for n in range(1, 12)]
     edges = [(*pair, weight) for pair, weight in Counter(transfers).items()]
     frame = spark.createDataFrame(edges, "source bigint, target bigint, weight bigint")
-    assert_same_rows(graphs.page_rank(frame, iterations=7), ranks(transfers, 7))
+    assert_same_rows(page_rank(frame, iterations=7), ranks(transfers, 7))

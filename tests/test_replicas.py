@@ -59,7 +59,9 @@ def test_every_present_account_counts_once_in_its_branch(spark, tables):
 
 def test_orphans_are_children_of_unseen_or_deleted_permits(spark, tables):
     problems = {}
-    for m in sorted(tables.readable("raw-TB_CB_LPCO"), key=lambda m: (m.time, m.partition, m.offset)):
+    for m in sorted(
+        tables.readable("raw-TB_CB_LPCO"), key=lambda m: (m.time, m.partition, m.offset)
+    ):
         if image := m.after or m.envelope["before"]:
             problems[image["LPCO_NO"], image["LPCO_SN"]] = None if m.after else "deleted"
     orphans = Counter()
