@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tailrace.files import StoragePath
-from tailrace.sources.tables import batch_bytes
+from tailrace.sources.tables import file_stream
 
 _LEVELS = 4
 
@@ -37,8 +37,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the lines of files not read before. Pass each batch to ``with_line_order``."""
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark))
-    files = _four_levels_down(reader.text(folder, recursiveFileLookup=True), folder)
+    files = _four_levels_down(file_stream(spark).text(folder), folder)
     return files.selectExpr(
         "value AS line_text", "_metadata.file_path", "_metadata.file_block_start"
     )

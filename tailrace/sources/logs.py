@@ -127,7 +127,7 @@ class FileLog:
         if ends is None:
             return messages
         return (
-            messages.join(ends, ["topic", "log_partition"], "left")
+            messages.join(broadcast_if_small(ends), ["topic", "log_partition"], "left")
             .where("end_offset IS NULL OR log_offset > end_offset")
             .select(*LOG_COLUMNS)
         )

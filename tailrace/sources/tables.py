@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 # A backlog is worked off in batches of about this much input per core, so a batch can be cached.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
@@ -138,11 +139,15 @@ def read_files(spark: SparkSession, path: str, schema: T.StructType | str) -> Da
 
 def stream_files(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Stream the Parquet files at or below a path, those that appear later included."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes(spark))
-    return reader.parquet(path, recursiveFileLookup=True)
-
-
-def batch_bytes(spark: SparkSession) -> int:
-    """Return the input bytes of one batch: ``spark.tailrace.batchBytes``, or sized by cores."""
-    default = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return int(spark.conf.get("spark.tailrace.batchBytes", str(default)))
+    return file_stream(spark).schema(schema).parquet(path)
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """Return a reader of all files below a path, in batches of ``spark.tailrace.batchBytes``."""
+    sized_by_cores = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.options(
+        recursiveFileLookup=True,
+        maxBytesPerTrigger=spark.conf.get("spark.tailrace.batchBytes", str(sized_by_cores)),
+        # By default Spark ignores a file that is a week older than the newest one it has seen.
+        maxFileAge="36500d",
+    )

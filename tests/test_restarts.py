@@ -1,5 +1,6 @@
 """Streaming jobs across stops, failures in the middle of a batch, replays and schema changes."""
 
+import os
 from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
@@ -347,6 +348,7 @@ def test_customer_loads_take_each_file_once_and_keep_line_order_across_tasks(
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     write_lines(tmp_path, "2025/01/01/late.json", '{"after":{"id":2},"ts_ms":8}', renames[0])
+    os.utime(tmp_path / "2025/01/01/late.json", (1, 1))
     for _ in range(2):
         job.start(str(tmp_path), warehouse.checkpoint("loads")).awaitTermination()
     assert rows_of(job.read()) == [("1", "v399", None, None)]
