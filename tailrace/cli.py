@@ -6,9 +6,12 @@ import argparse
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property, partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tailrace.deployment import (
     BANK_TABLES,
@@ -19,9 +22,10 @@ from tailrace.deployment import (
 from tailrace.operators.capture import SourceTable
 from tailrace.operators.envelopes import IMAGES
 from tailrace.operators.routing import DynamicRouting, StaticRouting
-from tailrace.plans.archives import compact_archive, curate_archive
 from tailrace.plans.bronze import append_cleansed_customers
 from tailrace.plans.capture import publish_snapshot
+from tailrace.plans.compaction import compact_archive, compact_table
+from tailrace.plans.curation import curate_archive
 from tailrace.plans.inspection import peek, to_json_lines
 from tailrace.session import build_session, logger
 from tailrace.sinks.warehouse import Warehouse
@@ -29,26 +33,35 @@ from tailrace.sources.jdbc import read_database_table
 from tailrace.sources.kafka import KafkaLog
 from tailrace.sources.logs import FileLog, MessageLog, Subscription, topic_list
 from tailrace.sources.registry import SchemaRegistry
-from tailrace.streaming.archive import ArchiveSettings, start_archive
+from tailrace.sources.tables import stream_table
+from tailrace.streaming.account_state import BalanceTotals, CurrentAccounts
+from tailrace.streaming.archive import ArchiveSettings, is_archive, start_archive
 from tailrace.streaming.customers import CurrentCustomers
 from tailrace.streaming.deployed import BANK_TASK, PERMIT_FLOW, PERMIT_HISTORY_TABLES, PERMIT_TASK
+from tailrace.streaming.rates import DailyBars, PermitValuation
 from tailrace.streaming.runner import DRAIN
-from tailrace.streaming.silver import (
-    SilverSettings,
-    preview,
-    start_silver_topics,
-    start_typed_tables,
-)
+from tailrace.streaming.sessions import ActivitySessions
+from tailrace.streaming.silver import SilverFlow, SilverSettings, preview
 from tailrace.streaming.table_sink import TableSink
+from tailrace.streaming.traffic import RedeliveryFilter, Throughput
 from tailrace.streaming.unify import start_unify_topics
 
-Options = argparse.Namespace
-
 _KAFKA_SCHEME = "kafka://"
 _NAMING = (
     "topic_prefix", "strip_prefix", "name_style", "namespace", "record_namespace", "schema_group"
 )
 
+# The jobs that keep a table current, each with the input tables that it follows.
+_MAINTAINED = {
+    "accounts": (CurrentAccounts, "account_changes"),
+    "balance-totals": (BalanceTotals, "account_changes"),
+    "sessions": (ActivitySessions, "bank_txns"),
+    "fx-bars": (DailyBars, "fx_rates"),
+    "valued-permits": (PermitValuation, "trade_permits", "fx_rates"),
+    "throughput": (Throughput, "topic_log"),
+    "distinct-messages": (RedeliveryFilter, "topic_log"),
+}
+
 
 def _starting_point(text: str) -> str | datetime:
     if text in ("earliest", "latest"):
@@ -77,6 +90,8 @@ _OPTIONS = {
     "tables": dict(type=_names, default=PERMIT_HISTORY_TABLES, help="tables that routes may name"),
     "dynamic": dict(action="store_true", help="let records name any table with a safe name"),
     "expected_tables": dict(type=_names, default=BANK_TABLES, help="tables to create up front"),
+    "subject": dict(required=True, choices=_MAINTAINED),
+    "added_schemas": dict(help="folder of the schemas that jobs registered: <warehouse>/schemas"),
     "output_topic": dict(default=UNIFIED_TOPIC),
     "bronze": dict(required=True, help="folder with JSON-lines files in yyyy/mm/dd"),
     "source": dict(required=True, help="Parquet path or JDBC URL of the rows"),
@@ -91,199 +106,215 @@ _OPTIONS = {
     "name": dict(required=True, help="such as plans.permits:permits_in_force"),
     "data_dir": dict(required=True, help="folder of the stored input tables"),
     "folder": dict(required=True, help="new folder to write to"),
-    "output": dict(
-        help="new folder for the whole result as Parquet; else its first rows are shown"
-    ),
+    "output": dict(help="new folder for the result as Parquet; else its first rows are shown"),
     **{name: dict(default=getattr(PERMIT_FLOW, name)) for name in _NAMING},
 }
 
-_STREAM = ("log", "warehouse", "application_id", "checkpoint", "interval")
-_SILVER = (*_STREAM, "registry", "topics", "start", "approved", "task", *_NAMING)
+_PROGRESS = ("warehouse", "application_id", "checkpoint", "interval")
+_SILVER = ("log", "registry", "topics", "start", "approved", "task", *_NAMING, *_PROGRESS)
 
-_JOBS: dict[str, tuple[Callable, Sequence[str]]] = {}
 
+@dataclass
+class Invocation:
+    """The options of one command line, and the things that they name."""
 
-def _job(name: str, *options: str) -> Callable:
-    def register(run: Callable[[SparkSession, Options], None]) -> Callable:
-        _JOBS[name] = run, options
-        return run
+    spark: SparkSession
+    options: argparse.Namespace
 
-    return register
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.options.warehouse)
 
+    @cached_property
+    def registry(self) -> SchemaRegistry:
+        if "warehouse" in self.options:
+            additions = f"{self.options.warehouse}/schemas"
+        else:
+            additions = self.options.added_schemas
+        return SchemaRegistry(self.spark, self.options.registry, additions)
 
-def _open_log(spark: SparkSession, address: str, create: bool = False) -> MessageLog:
-    if address.startswith(_KAFKA_SCHEME):
-        return KafkaLog(spark, address.removeprefix(_KAFKA_SCHEME))
-    return FileLog.create(spark, address) if create else FileLog(spark, address)
+    @property
+    def source(self) -> MessageLog:
+        return self._open(self.options.log, FileLog)
 
+    @property
+    def target(self) -> MessageLog:
+        return self._open(self.options.target_log, FileLog.create)
 
-def _registry(spark: SparkSession, options: Options) -> SchemaRegistry:
-    additions = f"{options.warehouse}/schemas" if "warehouse" in options else None
-    return SchemaRegistry(spark, options.registry, additions)
+    @property
+    def checkpoint(self) -> str:
+        application = self.options.application_id or vars(self.options).get("subject")
+        return self.options.checkpoint or self.warehouse.checkpoint(application or self.options.job)
 
+    def stream(self, start: Callable[..., StreamingQuery], *arguments) -> None:
+        """Start a streaming job with this checkpoint and interval, and wait until it ends."""
+        interval = {"interval": self.options.interval} if self.options.interval else {}
+        start(*arguments, checkpoint=self.checkpoint, **interval).awaitTermination()
 
-def _progress(warehouse: Warehouse, options: Options) -> dict[str, str]:
-    """Return a streaming job's checkpoint and, if one was asked for, its interval."""
-    checkpoint = options.checkpoint or warehouse.checkpoint(options.application_id or options.job)
-    return {"checkpoint": checkpoint} | ({"interval": options.interval} if options.interval else {})
+    def approved_flow(self) -> SilverFlow | None:
+        """Return the silver flow if it is approved. Otherwise show its preview."""
+        options = self.options
+        tasks = (PERMIT_TASK, BANK_TASK, *options.task)
+        naming = {name: getattr(options, name) for name in _NAMING}
+        settings = SilverSettings(options.topics, tasks, options.approved, options.start, **naming)
+        if settings.approved:
+            return SilverFlow(self.source, self.registry, self.warehouse, settings)
+        preview(self.source, settings).show(len(settings.topics), truncate=False)
+        return None
 
+    def deliver(self, result: DataFrame) -> None:
+        if self.options.output:
+            result.write.parquet(self.options.output)
+        else:
+            result.show(truncate=False)
 
-def _deliver(result, options: Options) -> None:
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    def _open(self, address: str, open_files: Callable[..., FileLog]) -> MessageLog:
+        if address.startswith(_KAFKA_SCHEME):
+            return KafkaLog(self.spark, address.removeprefix(_KAFKA_SCHEME))
+        return open_files(self.spark, address)
 
 
-def _approved_settings(source: MessageLog, options: Options) -> SilverSettings | None:
-    """Return the silver flow's settings if they are approved, and else show their preview."""
-    tasks, naming = (
-        (PERMIT_TASK, BANK_TASK, *options.task), {n: getattr(options, n) for n in _NAMING}
-    )
-    settings = SilverSettings(options.topics, tasks, options.approved, options.start, **naming)
-    if settings.approved:
-        return settings
-    preview(source, settings).show(len(settings.topics), truncate=False)
-    return None
+_JOBS: dict[str, tuple[Callable[[Invocation], None], Sequence[str]]] = {}
+
 
+def _job(name: str, *options: str) -> Callable:
+    def register(function: Callable[[Invocation], None]) -> Callable:
+        _JOBS[name] = function, options
+        return function
+
+    return register
 
-@_job("snapshot", "source", "topic", "key", "target_log", "registry")
-def _snapshot(spark: SparkSession, options: Options) -> None:
+
+@_job("snapshot", "source", "topic", "key", "target_log", "registry", "added_schemas")
+def _snapshot(run: Invocation) -> None:
     """Publish every row of a table to its topic, server.schema.table, as a snapshot envelope."""
-    table = SourceTable(*options.topic.split(".", 2), key=options.key)
-    if options.source.startswith("jdbc:"):
-        rows = read_database_table(
-            spark, options.source, f"{table.schema}.{table.table}", table.key[0]
-        )
+    address = run.options.source
+    table = SourceTable(*run.options.topic.split(".", 2), key=run.options.key)
+    if address.startswith("jdbc:"):
+        name = f"{table.schema}.{table.table}"
+        rows = read_database_table(run.spark, address, name, split_column=table.key[0])
     else:
-        rows = spark.read.parquet(options.source)
-    publish_snapshot(
-        rows, table, _open_log(spark, options.target_log, True), _registry(spark, options)
-    )
+        rows = run.spark.read.parquet(address)
+    publish_snapshot(rows, table, run.target, run.registry)
 
 
 @_job("silver-topics", *_SILVER, "target_log")
-def _silver_topics(spark: SparkSession, options: Options) -> None:
+def _silver_topics(run: Invocation) -> None:
     """Stream change topics to silver topics of flat after images."""
-    source, warehouse = _open_log(spark, options.log), Warehouse(spark, options.warehouse)
-    if settings := _approved_settings(source, options):
-        ends = (
-            source, _registry(spark, options), _open_log(spark, options.target_log, True), warehouse
-        )
-        start_silver_topics(*ends, settings, **_progress(warehouse, options)).awaitTermination()
+    if flow := run.approved_flow():
+        run.stream(flow.start_topics, run.target)
 
 
 @_job("typed-tables", *_SILVER)
-def _typed_tables(spark: SparkSession, options: Options) -> None:
+def _typed_tables(run: Invocation) -> None:
     """Stream change topics straight to typed history tables."""
-    source, warehouse = _open_log(spark, options.log), Warehouse(spark, options.warehouse)
-    if settings := _approved_settings(source, options):
-        ends = source, _registry(spark, options), warehouse
-        start_typed_tables(*ends, settings, **_progress(warehouse, options)).awaitTermination()
+    if flow := run.approved_flow():
+        run.stream(flow.start_tables)
 
 
-@_job("table-sink", *_STREAM, "registry", "pattern", "start", "tables", "dynamic")
-def _table_sink(spark: SparkSession, options: Options) -> None:
+@_job("table-sink", "log", "registry", "pattern", "start", "tables", "dynamic", *_PROGRESS)
+def _table_sink(run: Invocation) -> None:
     """Stream silver topics to the tables that their records name."""
-    warehouse = Warehouse(spark, options.warehouse)
+    options = run.options
     routing = DynamicRouting() if options.dynamic else StaticRouting.by_name(options.tables)
-    topics = Subscription(
-        pattern=options.pattern or PERMIT_SILVER_TOPICS_PATTERN, start=options.start
-    )
-    progress = _progress(warehouse, options)
-    messages = _open_log(spark, options.log).stream(topics, progress["checkpoint"])
-    sink = TableSink(_registry(spark, options), warehouse, routing)
-    sink.start(messages, **progress).awaitTermination()
+    pattern = options.pattern or PERMIT_SILVER_TOPICS_PATTERN
+    messages = run.source.stream(Subscription(pattern=pattern, start=options.start), run.checkpoint)
+    run.stream(TableSink(run.registry, run.warehouse, routing).start, messages)
 
 
-@_job("archive", *_STREAM, "pattern", "start", "expected_tables", "namespace")
-def _archive(spark: SparkSession, options: Options) -> None:
+@_job("archive", "log", "pattern", "start", "expected_tables", "namespace", *_PROGRESS)
+def _archive(run: Invocation) -> None:
     """Archive topics undecoded, one table per topic."""
-    source, warehouse = _open_log(spark, options.log), Warehouse(spark, options.warehouse)
+    options = run.options
     pattern = options.pattern or SILVER_TOPICS_PATTERN
     settings = ArchiveSettings(pattern, options.start, options.expected_tables, options.namespace)
-    start_archive(source, warehouse, settings, **_progress(warehouse, options)).awaitTermination()
+    run.stream(start_archive, run.source, run.warehouse, settings)
 
 
-@_job("unify", *_STREAM, "registry", "target_log", "output_topic")
-def _unify(spark: SparkSession, options: Options) -> None:
+@_job("unify", "log", "registry", "target_log", "output_topic", *_PROGRESS)
+def _unify(run: Invocation) -> None:
     """Merge the agency feeds' topics into one topic of common events."""
-    source, warehouse = _open_log(spark, options.log), Warehouse(spark, options.warehouse)
-    ends = source, _registry(spark, options), _open_log(spark, options.target_log, True), warehouse
-    progress = _progress(warehouse, options)
-    start_unify_topics(*ends, output_topic=options.output_topic, **progress).awaitTermination()
+    start = partial(start_unify_topics, output_topic=run.options.output_topic)
+    run.stream(start, run.source, run.registry, run.target, run.warehouse)
+
+
+@_job("maintain", "subject", "data_dir", *_PROGRESS)
+def _maintain(run: Invocation) -> None:
+    """Keep a table current as files are added to the input tables."""
+    job, *inputs = _MAINTAINED[run.options.subject]
+    streams = [stream_table(run.spark, run.options.data_dir, name) for name in inputs]
+    run.stream(job(run.warehouse).start, *streams)
 
 
 @_job("cleanse-customers", "bronze", "warehouse")
-def _cleanse_customers(spark: SparkSession, options: Options) -> None:
+def _cleanse_customers(run: Invocation) -> None:
     """Append the customers in bronze JSON files to silver.customers."""
-    append_cleansed_customers(options.bronze, Warehouse(spark, options.warehouse))
+    append_cleansed_customers(run.options.bronze, run.warehouse)
 
 
-@_job("load-customers", "bronze", *_STREAM[1:])
-def _load_customers(spark: SparkSession, options: Options) -> None:
+@_job("load-customers", "bronze", *_PROGRESS)
+def _load_customers(run: Invocation) -> None:
     """Merge bronze JSON files that are not yet loaded into gold.customers."""
-    warehouse = Warehouse(spark, options.warehouse)
-    CurrentCustomers(warehouse).start(
-        options.bronze, **_progress(warehouse, options)
-    ).awaitTermination()
+    run.stream(CurrentCustomers(run.warehouse).start, run.options.bronze)
 
 
 @_job("curate", "warehouse", "registry", "table", "target_table")
-def _curate(spark: SparkSession, options: Options) -> None:
+def _curate(run: Invocation) -> None:
     """Decode an archive table into a typed table."""
-    warehouse = Warehouse(spark, options.warehouse)
-    curate_archive(warehouse, options.table, options.target_table, _registry(spark, options))
+    curate_archive(run.warehouse, run.options.table, run.options.target_table, run.registry)
 
 
 @_job("compact", "warehouse", "table")
-def _compact(spark: SparkSession, options: Options) -> None:
-    """Rewrite an archive table into few files, without second copies of log positions."""
-    compact_archive(Warehouse(spark, options.warehouse).table(options.table))
+def _compact(run: Invocation) -> None:
+    """Rewrite a table into few files. An archive also loses second copies of log positions."""
+    table = run.warehouse.table(run.options.table)
+    if is_archive(table):
+        compact_archive(table)
+    else:
+        compact_table(table)
 
 
-@_job("peek", "log", "registry", "topic", "artifact", "count", "image")
-def _peek(spark: SparkSession, options: Options) -> None:
+@_job("peek", "log", "registry", "added_schemas", "topic", "artifact", "count", "image")
+def _peek(run: Invocation) -> None:
     """Show a topic's first messages in readable form."""
-    chosen = options.topic, options.artifact, options.count, options.image
-    shown = peek(_open_log(spark, options.log), _registry(spark, options), *chosen)
+    options = run.options
+    shown = peek(
+        run.source, run.registry, options.topic, options.artifact, options.count, options.image
+    )
     shown.show(options.count, truncate=False, vertical=True)
 
 
-@_job("dump", "log", "registry", "topics", "folder")
-def _dump(spark: SparkSession, options: Options) -> None:
+@_job("dump", "log", "registry", "added_schemas", "topics", "folder")
+def _dump(run: Invocation) -> None:
     """Export whole topics as JSON lines."""
-    messages = _open_log(spark, options.log).read(Subscription(options.topics))
-    to_json_lines(messages, _registry(spark, options)).write.text(options.folder)
+    messages = run.source.read(Subscription(run.options.topics))
+    to_json_lines(messages, run.registry).write.text(run.options.folder)
 
 
 @_job("sql", "warehouse", "statement", "namespace", "output")
-def _sql(spark: SparkSession, options: Options) -> None:
+def _sql(run: Invocation) -> None:
     """Run a statement over the warehouse's tables."""
-    _deliver(Warehouse(spark, options.warehouse).sql(options.statement, options.namespace), options)
+    run.deliver(run.warehouse.sql(run.options.statement, run.options.namespace))
 
 
 @_job("report", "name", "data_dir", "output")
-def _report(spark: SparkSession, options: Options) -> None:
+def _report(run: Invocation) -> None:
     """Run one of the ready-made functions of (spark, data_dir)."""
-    _deliver(pkgutil.resolve_name(f"tailrace.{options.name}")(spark, options.data_dir), options)
+    function = pkgutil.resolve_name(f"tailrace.{run.options.name}")
+    run.deliver(function(run.spark, run.options.data_dir))
 
 
-def parse_options(arguments: Sequence[str] | None = None) -> Options:
+def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tailrace")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, (run, options) in _JOBS.items():
-        job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
-        job.set_defaults(run=run)
-        for option in options:
+    for name, (function, its_options) in _JOBS.items():
+        job = jobs.add_parser(name, help=function.__doc__, description=function.__doc__)
+        job.set_defaults(function=function)
+        for option in its_options:
             job.add_argument("--" + option.replace("_", "-"), **_OPTIONS[option])
-    return parser.parse_args(arguments)
-
+    options = parser.parse_args(arguments)
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = parse_options(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
-    options.run(
-        SparkSession.getActiveSession() or build_session(f"tailrace {options.job}"), options
-    )
+    spark = SparkSession.getActiveSession() or build_session(f"tailrace {options.job}")
+    options.function(Invocation(spark, options))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,9 +26,17 @@ from tailrace.sources.logs import POSITION
 from tailrace.sources.registry import RegisteredSchema, SchemaRegistry
 
 
+class ImageKind(NamedTuple):
+    """What images with the same fields and destination have in common."""
+
+    topic: str
+    schema_id: int
+    wrapped: bool
+
+
 @dataclass(frozen=True)
 class SilverLayout:
-    """Where the images of one topic and envelope schema go, and under which silver schema."""
+    """Where the images of one kind go, and under which silver schema."""
 
     silver_topic: str
     target_table: str
@@ -75,20 +84,19 @@ def extract_images(log: DataFrame, registry: SchemaRegistry) -> DataFrame:
     ).where("record_value IS NOT NULL")
 
 
-def to_silver_messages(
-    images: DataFrame, layouts: Mapping[tuple[str, int, bool], SilverLayout]
-) -> DataFrame:
-    """Frame the images whose ``(topic, schema_id, wrapped)`` has a layout. Keys are unchanged."""
-    by_name = {
-        f"{topic} {id} {wrapped:d}": layout for (topic, id, wrapped), layout in layouts.items()
-    }
-    name = F.expr("concat_ws(' ', topic, string(schema_id), string(int(wrapped)))")
-    prefix = lookup(name, {key: layout.prefix for key, layout in by_name.items()})
-    return images.select(
-        lookup(name, {key: layout.silver_topic for key, layout in by_name.items()}).alias("topic"),
+def to_silver_messages(images: DataFrame, layouts: Mapping[ImageKind, SilverLayout]) -> DataFrame:
+    """Make messages of the images whose kind has a layout. Keys and partitions are unchanged."""
+    label = F.expr("concat_ws(' ', topic, string(schema_id), string(int(wrapped)))")
+    topics, prefixes = {}, {}
+    for kind, layout in layouts.items():
+        its_label = f"{kind.topic} {kind.schema_id} {kind.wrapped:d}"
+        topics[its_label], prefixes[its_label] = layout.silver_topic, layout.prefix
+    messages = images.select(
+        lookup(label, topics).alias("topic"),
         "log_partition",
         "log_time",
         "record_key",
-        F.concat(prefix, "record_value").alias("record_value"),
+        F.concat(lookup(label, prefixes), "record_value").alias("record_value"),
         F.struct(*POSITION).alias("origin"),
-    ).where("topic IS NOT NULL")
+    )
+    return messages.where("topic IS NOT NULL")

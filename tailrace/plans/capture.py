@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ from tailrace.sources.logs import POSITION, FileLog, MessageLog, Subscription
 from tailrace.sources.registry import SchemaRegistry
 from tailrace.sources.tables import read_table
 from tailrace.streaming.runner import DRAIN
-from tailrace.streaming.silver import SilverSettings, SourceTask, start_silver_topics
+from tailrace.streaming.silver import SilverFlow, SilverSettings, SourceTask
 from tailrace.streaming.table_sink import TableSink
 
 TRANSACTIONS = SourceTable("pg1", "nbe_mock", "transactions", key=("txn_id",))
@@ -164,10 +163,13 @@ def source_to_table_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = SchemaRegistry.stored(spark, data_dir, str(warehouse.root / "schemas"))
     raw, silver = FileLog.for_new_run(spark), FileLog.for_new_run(spark)
     task = SourceTask("bank", {CUSTOMERS.topic: CUSTOMERS.table})
-    settings = SilverSettings(task.tables, (task,), approved=True)
-    settings = replace(settings, name_style="last-segment", schema_group="pg1-silver")
+    settings = SilverSettings(
+        task.tables, (task,), approved=True, name_style="last-segment", schema_group="pg1-silver"
+    )
+    flow = SilverFlow(raw, registry, warehouse, settings)
     sink = TableSink(registry, warehouse, StaticRouting.by_name([name]))
     to_silver, to_table = warehouse.checkpoint("silver_topics"), warehouse.checkpoint("table_sink")
+    silver_messages = silver.stream(Subscription((name,)), to_table)
 
     extracts = read_table(spark, data_dir, "customer_extracts")
     times = _times_taken(_as_copies(extracts))
@@ -179,11 +181,8 @@ def source_to_table_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
             publish_snapshot(copies.drop("taken_ms"), CUSTOMERS, raw, registry, taken_ms)
         else:
             publish_changes(copies, compared, CUSTOMERS, raw, registry)
-        job = start_silver_topics(raw, registry, silver, warehouse, settings, to_silver, DRAIN)
-        job.awaitTermination()
-        sink.start(
-            silver.stream(Subscription((name,)), to_table), to_table, DRAIN
-        ).awaitTermination()
+        flow.start_topics(silver, to_silver, DRAIN).awaitTermination()
+        sink.start(silver_messages, to_table, DRAIN).awaitTermination()
 
     image = snapshot_envelopes(extracts.drop("extract_date"), CUSTOMERS)
     warehouse.table(name).evolve(image.select(F.lit(name).alias(ROUTE_FIELD), "after.*").schema)

@@ -1,57 +1,24 @@
-"""Work on archived tables: decode them afterwards, and repair them after a backfill."""
+"""Decode archived messages into typed tables, any time after they were archived."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tailrace.deployment import QUARANTINE_NAMESPACE, ROUTE_FIELD
 from tailrace.functions.records import with_real_times
-from tailrace.operators.groups import first_per_key
 from tailrace.operators.routing import StaticRouting
-from tailrace.session import logger
 from tailrace.sinks.commits import Commit
-from tailrace.sinks.warehouse import Table, Warehouse
+from tailrace.sinks.warehouse import Warehouse
 from tailrace.sources.logs import POSITION, FileLog
 from tailrace.sources.registry import SchemaRegistry
 from tailrace.sources.tables import ACCOUNT_COLUMNS, LOG_SCHEMA, stream_files
-from tailrace.streaming.archive import (
-    ARCHIVE_POSITION,
-    ARCHIVE_SCHEMA,
-    ArchiveSettings,
-    start_archive,
-    to_log_rows,
-)
+from tailrace.streaming.archive import ARCHIVE_SCHEMA, ArchiveSettings, start_archive, to_log_rows
 from tailrace.streaming.runner import DRAIN, start_batches
 from tailrace.streaming.table_sink import TableSink
 
 
-@dataclass(frozen=True)
-class CompactionReport:
-    files_before: int
-    files_after: int
-    rows_before: int
-    rows_after: int
-
-
-def compact_archive(table: Table) -> CompactionReport:
-    """Rewrite an archive table into few files, keeping the first ingested copy of each position.
-
-    Equal messages at different offsets all stay. If the rewrite fails, the table is unchanged.
-    """
-    before = table.read()
-    table.rewrite(
-        lambda rows: first_per_key(rows, ARCHIVE_POSITION, ["ingested_at"]), Commit.once()
-    )
-    after = table.read()
-    files = len(before.inputFiles()), len(after.inputFiles())
-    report = CompactionReport(*files, before.count(), after.count())
-    logger.info("compacted %s: %s", table.name, report)
-    return report
-
-
 def curate_archive(
     warehouse: Warehouse,
     archive: str,

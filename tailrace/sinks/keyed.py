@@ -89,7 +89,7 @@ class KeyedTable:
         return self.combine(rows).where(self._worth_storing).sortWithinPartitions(*self._key)
 
     def _needs_rewrite(self) -> bool:
-        merged, *pending = sorted(self.storage.commit_sizes().values(), reverse=True) or [0]
+        merged, *pending = sorted(self.storage.commit_sizes(), reverse=True) or [0]
         return len(pending) >= MAX_PENDING_COMMITS or 2 * sum(pending) > merged
 
     def _view(self) -> str:

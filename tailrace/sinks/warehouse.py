@@ -11,6 +11,7 @@ import re
 import threading
 import uuid
 from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tailrace.files import StoragePath, Versions
 from tailrace.functions.text import quote_name, quote_text
 from tailrace.operators.schemas import SchemaConflict, as_struct, conform, merge_schemas
 from tailrace.session import new_run_folder
+from tailrace.sinks.catalog import define_external_table
 from tailrace.sinks.commits import Commit, commit_rows
 from tailrace.sources.tables import read_files
 
@@ -38,6 +40,7 @@ class Warehouse:
         self.root = StoragePath(spark, root)
         self.catalog_prefix = catalog_prefix
         self._tables: dict[str, Table] = {}
+        self._namespaces: set[str] = set()
 
     @classmethod
     def for_new_run(cls, spark: SparkSession) -> Warehouse:
@@ -74,10 +77,12 @@ class Warehouse:
         return ".".join(map(quote_name, (self.catalog_prefix + name).split(".")))
 
     def create_namespace(self, namespace: str) -> None:
-        location = quote_text(str(self.root / f"namespaces/{namespace}"))
-        self.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {self.sql_name(namespace)} LOCATION {location}"
-        )
+        if namespace not in self._namespaces:
+            name, location = self.sql_name(namespace), self.root / f"namespaces/{namespace}"
+            self.spark.sql(
+                f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {quote_text(str(location))}"
+            )
+            self._namespaces.add(namespace)
 
     def define_view(self, name: str, table: str, query: str) -> None:
         """Register a view and keep it for later sessions. The query calls the table ``stored``."""
@@ -105,6 +110,20 @@ class Warehouse:
             catalog.setCurrentDatabase(previous)
 
 
+@dataclass(frozen=True)
+class _Version:
+    """A table's columns and data folder, and each writer's last commit before a rewrite."""
+
+    columns: dict
+    fixed: bool = False
+    data: str = "data-0"
+    absorbed: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def schema(self) -> T.StructType:
+        return T.StructType.fromJson(self.columns)
+
+
 class Table:
     """One table of a warehouse. Jobs may append side by side, but not during a rewrite."""
 
@@ -115,14 +134,12 @@ class Table:
         self._spark = warehouse.spark
         self._folder = warehouse.root / f"tables/table-{name}"
         self._versions = Versions(self._folder / "versions")
-        self._registered = None
+        self._registered: _Version | None = None
         self._lock = threading.RLock()
 
     @property
-    def schema(self) -> T.StructType | None:
-        """The stored schema, or None while the table doesn't exist."""
-        version = self._versions.latest()
-        return version and T.StructType.fromJson(version["schema"])
+    def schema(self) -> T.StructType:
+        return self._current().schema
 
     @property
     def location(self) -> str:
@@ -130,26 +147,24 @@ class Table:
         return str(self._data())
 
     def exists(self) -> bool:
-        return self._versions.latest() is not None
+        return self._latest() is not None
 
     def has(self, commit: Commit) -> bool:
         """Tell whether a commit was made, even if a rewrite has absorbed it since."""
-        version = self._versions.latest()
+        version = self._latest()
         if version is None:
             return False
-        absorbed = version["absorbed"].get(commit.writer, -1) >= commit.number
-        return absorbed or (self._data() / commit.name).exists()
+        absorbed = commit.number <= version.absorbed.get(commit.writer, -1)
+        return absorbed or (self._folder / version.data / commit.name).exists()
 
-    def commit_sizes(self) -> dict[Commit, int]:
+    def commit_sizes(self) -> list[int]:
         """Return the bytes of each commit since the last rewrite, that rewrite included."""
-        if not self.exists():
-            return {}
         data = self._data()
-        return {Commit.from_name(name): (data / name).size() for name in data.names()}
+        return [(data / name).size() for name in data.names()]
 
     def superseded_folders(self) -> list[str]:
         """List data folders that rewrites have replaced, to be removed once no query reads them."""
-        others = set(self._folder.names()) - {"versions", self._versions.latest()["data"]}
+        others = set(self._folder.names()) - {"versions", self._current().data}
         return [str(self._folder / name) for name in sorted(others)]
 
     def read(self, schema: T.StructType | str | None = None) -> DataFrame:
@@ -157,13 +172,10 @@ class Table:
 
         With a schema, give exactly its columns, and no rows if the table doesn't exist.
         """
-        if self.exists():
-            rows = read_files(self._spark, self.location, self.schema)
-        elif schema is None:
-            raise LookupError(f"table {self.name} does not exist")
-        else:
-            rows = self._spark.range(0).select()
-        return rows if schema is None else conform(rows, schema)
+        if schema is None:
+            version = self._current()
+            return read_files(self._spark, str(self._folder / version.data), version.schema)
+        return conform(self.read() if self.exists() else self._spark.range(0).select(), schema)
 
     def evolve(self, schema: T.StructType | str, fixed: bool = False) -> T.StructType:
         """Create the table, or add and widen its columns, so that it can hold such rows.
@@ -173,18 +185,19 @@ class Table:
         """
         wanted = merge_schemas([as_struct(schema)])
         with self._lock:
-            version = self._versions.latest() or {"data": "data-0", "absorbed": {}, "fixed": fixed}
-            stored = T.StructType.fromJson(version["schema"]) if "schema" in version else None
-            if stored and (fixed or version["fixed"]) and stored.names != wanted.names:
+            latest = self._latest()
+            version = latest or _Version(wanted.jsonValue(), fixed)
+            stored = version.schema
+            if (fixed or version.fixed) and stored.names != wanted.names:
                 raise SchemaConflict(f"{self.name} has the columns {', '.join(stored.names)}")
-            merged = merge_schemas([stored or wanted, wanted])
-            if merged != stored:
-                (self._folder / version["data"]).make_folder()
+            merged = merge_schemas([stored, wanted])
+            if latest is None or merged != stored:
+                (self._folder / version.data).make_folder()
                 try:
-                    self._versions.add({**version, "schema": merged.jsonValue()})
+                    self._publish(replace(version, columns=merged.jsonValue()))
                 except FileExistsError:
+                    # Another job has just changed the table; build on what it made.
                     return self.evolve(schema, fixed)
-                self.register()
         return merged
 
     def append(self, rows: DataFrame, commit: Commit) -> None:
@@ -202,69 +215,68 @@ class Table:
         self.register()
 
     def replace(self, rows: DataFrame, folder_per: str | None = None) -> None:
-        """Make the rows the table's whole content, optionally in one folder per column value."""
-        self.evolve(rows.schema)
-        self.rewrite(lambda _: rows, Commit.once(), folder_per)
-
-    def rewrite(
-        self,
-        transform: Callable[[DataFrame], DataFrame],
-        commit: Commit,
-        folder_per: str | None = None,
-    ) -> None:
-        """Replace the content by ``transform(content)``.
-
-        The new content goes to a new folder, and a new version then points there. Readers see
-        the old content until that moment, and still do if the rewrite fails.
+        """Make the rows the table's whole content, optionally in one folder per column value.
+
+        They go to a new folder, and a new version then points there. Readers see the old content
+        until that moment, and still do if the write fails.
         """
+        data = self._write_new_data(rows, Commit.once(), folder_per)
+        columns = merge_schemas([rows.schema]).jsonValue()
+        with self._lock:
+            self._publish(replace(self._latest() or _Version(columns), columns=columns, data=data))
+
+    def rewrite(self, transform: Callable[[DataFrame], DataFrame], commit: Commit) -> None:
+        """Replace the content by ``transform(content)``, remembering the commits that it held."""
         old = self._data()
         commits = old.names()
         rows = transform(self.read())
-        rows = conform(rows, self.evolve(rows.schema))
-        writer = rows.write
-        if folder_per:
-            writer = rows.withColumn("folder", F.col(folder_per)).write.partitionBy("folder")
-        data = f"data-{uuid.uuid4().hex}"
-        with self._folder.staging_area() as staged:
-            writer.parquet(str(staged / commit.name))
-            if old.names() != commits:
-                raise RuntimeError(f"{self.name} was appended to during its rewrite; run it again")
-            staged.move_to(self._folder / data)
-        version = self._versions.latest()
-        absorbed = dict(version["absorbed"])
-        for earlier in map(Commit.from_name, commits):
-            absorbed[earlier.writer] = max(earlier.number, absorbed.get(earlier.writer, -1))
-        self._versions.add({**version, "data": data, "absorbed": absorbed})
-        self.register()
+        data = self._write_new_data(conform(rows, self.evolve(rows.schema)), commit)
+        with self._lock:
+            version = self._current()
+            if self.location != str(old) or old.names() != commits:
+                raise RuntimeError(f"{self.name} was written to during its rewrite; run it again")
+            absorbed = dict(version.absorbed)
+            for earlier in map(Commit.from_name, commits):
+                absorbed[earlier.writer] = max(earlier.number, absorbed.get(earlier.writer, -1))
+            self._publish(replace(version, data=data, absorbed=absorbed))
 
     def register(self) -> None:
-        """Bring the catalog's entry, an external table, up to date with what is stored."""
+        """Bring the catalog's entry up to date with what is stored."""
         with self._lock:
-            version = self._versions.latest()
-            if version != self._registered:
-                self._define()
-                self._registered = version
-            elif version is not None:
+            version = self._current()
+            if version == self._registered:
                 self._spark.catalog.refreshTable(self.sql_name)
+                return
+            self._warehouse.create_namespace(self.name.partition(".")[0])
+            location, description = str(self._folder / version.data), f"Stored in {self._folder}"
+            define_external_table(self._spark, self.sql_name, version.schema, location, description)
+            self._registered = version
+
+    def _latest(self) -> _Version | None:
+        with self._lock:
+            stored = self._versions.latest()
+        return stored and _Version(**stored)
+
+    def _current(self) -> _Version:
+        version = self._latest()
+        if version is None:
+            raise LookupError(f"table {self.name} does not exist")
+        return version
 
     def _data(self) -> StoragePath:
-        return self._folder / self._versions.latest()["data"]
-
-    def _define(self) -> None:
-        spark, schema, location = self._spark, self.schema, self.location
-        description = f"Stored in {self._folder}"
-        if spark.catalog.tableExists(self.sql_name):
-            if spark.catalog.getTable(self.sql_name).description != description:
-                raise ValueError(f"the catalog already holds another table named {self.sql_name}")
-            known = spark.table(self.sql_name).schema
-            if schema[: len(known)].simpleString() == known.simpleString():
-                if added := schema[len(known) :]:
-                    spark.sql(f"ALTER TABLE {self.sql_name} ADD COLUMNS ({added.toDDL()})")
-                spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {quote_text(location)}")
-                return
-            # Spark cannot retype a Parquet column. Dropping an external table keeps its files.
-            spark.sql(f"DROP TABLE {self.sql_name}")
-        self._warehouse.create_namespace(self.name.partition(".")[0])
-        spark.catalog.createTable(
-            self.sql_name, location, "parquet", schema, description, recursiveFileLookup="true"
-        )
+        return self._folder / self._current().data
+
+    def _publish(self, version: _Version) -> None:
+        self._versions.add(asdict(version))
+        self.register()
+
+    def _write_new_data(
+        self, rows: DataFrame, commit: Commit, folder_per: str | None = None
+    ) -> str:
+        writer, data = rows.write, f"data-{uuid.uuid4().hex}"
+        if folder_per:
+            writer = rows.withColumn("folder", F.col(folder_per)).write.partitionBy("folder")
+        with self._folder.staging_area() as staged:
+            writer.parquet(str(staged / commit.name))
+            staged.move_to(self._folder / data)
+        return data

@@ -106,13 +106,13 @@ def start_archive(
     return start_batches(stream, handle, checkpoint, interval)
 
 
+def is_archive(table: Table) -> bool:
+    return table.schema.names == ARCHIVE_SCHEMA.names
+
+
 def read_archive(warehouse: Warehouse) -> DataFrame:
     """Return the rows of all archive tables of a warehouse, with the ``table_name`` of each."""
-    names = [
-        name
-        for name in warehouse.table_names()
-        if warehouse.table(name).schema.names == ARCHIVE_SCHEMA.names
-    ]
+    names = [name for name in warehouse.table_names() if is_archive(warehouse.table(name))]
     rows = warehouse.read_together(names, ARCHIVE_SCHEMA)
     return rows.withColumn("table_name", F.substring_index("table_name", ".", -1))
 

@@ -36,14 +36,7 @@ from tailrace.sources.replay import replay
 from tailrace.sources.tables import LOG_SCHEMA, PERMIT_COLUMNS, SCHEMAS
 from tailrace.streaming.archive import ArchiveSettings, read_archive, start_archive
 from tailrace.streaming.runner import DRAIN
-from tailrace.streaming.silver import (
-    SilverSettings,
-    SourceTask,
-    preview,
-    routes,
-    start_silver_topics,
-    start_typed_tables,
-)
+from tailrace.streaming.silver import SilverFlow, SilverSettings, SourceTask, preview, routes
 from tailrace.streaming.table_sink import TableSink
 
 PERMIT_TASK = SourceTask("permits", {RAW_PREFIX + table: table for table in PERMIT_TABLES})
@@ -77,23 +70,23 @@ AUDIT_COLUMNS = """
 """
 
 
+def _new_flow(spark: SparkSession, data_dir: str, settings: SilverSettings) -> SilverFlow:
+    warehouse = Warehouse.for_new_run(spark)
+    registry = SchemaRegistry.stored(spark, data_dir, str(warehouse.root / "schemas"))
+    return SilverFlow(FileLog.stored(spark, data_dir), registry, warehouse, settings)
+
+
 def land_change_topics(spark: SparkSession, data_dir: str, settings: SilverSettings) -> Warehouse:
     """Drain the stored log's change topics into the history tables of a new warehouse."""
-    warehouse = Warehouse.for_new_run(spark)
-    log, registry = FileLog.stored(spark, data_dir), SchemaRegistry.stored(spark, data_dir)
-    checkpoint = warehouse.checkpoint("typed_tables")
-    start_typed_tables(log, registry, warehouse, settings, checkpoint, DRAIN).awaitTermination()
-    return warehouse
+    flow = _new_flow(spark, data_dir, settings)
+    flow.start_tables(flow.warehouse.checkpoint("typed_tables"), DRAIN).awaitTermination()
+    return flow.warehouse
 
 
-def _publish_silver_topics(warehouse: Warehouse, data_dir: str) -> tuple[FileLog, SchemaRegistry]:
-    spark = warehouse.spark
-    registry = SchemaRegistry.stored(spark, data_dir, str(warehouse.root / "schemas"))
-    raw, silver = FileLog.stored(spark, data_dir), FileLog.for_new_run(spark)
-    checkpoint = warehouse.checkpoint("silver_topics")
-    job = start_silver_topics(raw, registry, silver, warehouse, PERMIT_FLOW, checkpoint, DRAIN)
-    job.awaitTermination()
-    return silver, registry
+def _publish_silver_topics(flow: SilverFlow) -> FileLog:
+    silver = FileLog.for_new_run(flow.warehouse.spark)
+    flow.start_topics(silver, flow.warehouse.checkpoint("silver_topics"), DRAIN).awaitTermination()
+    return silver
 
 
 def _drain(sink: TableSink, log: FileLog, subscription: Subscription) -> None:
@@ -120,11 +113,12 @@ def bank_source_task_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_to_silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the permit topics' after images to silver topics, and list what was published."""
-    silver, registry = _publish_silver_topics(Warehouse.for_new_run(spark), data_dir)
+    flow = _new_flow(spark, data_dir, PERMIT_FLOW)
+    silver = _publish_silver_topics(flow)
     columns = {
         entry.schema_id: ",".join(member.name for member in entry.parsed.fields)
         for table in PERMIT_TABLES
-        for entry in registry.versions(f"{PERMIT_SILVER_PREFIX}{table}-value")
+        for entry in flow.registry.versions(f"{PERMIT_SILVER_PREFIX}{table}-value")
     }
     return silver.read_published().select(
         "origin.*",
@@ -205,31 +199,30 @@ def silver_dual_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     Raw topics become silver topics, which two independent jobs land as typed tables and as raw
     archives. Silver messages, typed rows and archive rows must agree.
     """
-    warehouse = Warehouse.for_new_run(spark)
-    silver, registry = _publish_silver_topics(warehouse, data_dir)
+    flow = _new_flow(spark, data_dir, PERMIT_FLOW)
+    silver, warehouse = _publish_silver_topics(flow), flow.warehouse
+    sink = TableSink(flow.registry, warehouse, StaticRouting.by_name(PERMIT_HISTORY_TABLES))
     settings = ArchiveSettings(PERMIT_SILVER_TOPICS_PATTERN, expected_tables=())
     archive = start_archive(silver, warehouse, settings, warehouse.checkpoint("archive"), DRAIN)
     try:
-        sink = TableSink(registry, warehouse, StaticRouting.by_name(PERMIT_HISTORY_TABLES))
         _drain(sink, silver, PERMIT_SILVER_TOPICS)
     finally:
         archive.awaitTermination()
 
-    raw = FileLog.stored(spark, data_dir).read(Subscription(PERMIT_FLOW.topics))
+    raw = flow.source.read(Subscription(PERMIT_FLOW.topics))
     typed_rows = warehouse.read_together(PERMIT_HISTORY_TABLES, f"{ROUTE_FIELD} string")
+    archived = read_archive(warehouse)
     stages = {
-        "raw_messages": ("input_topic", raw.select("topic")),
-        "silver_messages": ("silver_topic", silver.read().select("topic")),
-        "typed_rows": ("typed_table", typed_rows.select("table_name")),
-        "archive_rows": (
-            "archive_table", read_archive(warehouse).selectExpr("'silver.' || table_name")
-        ),
+        "raw_messages": raw.selectExpr("topic AS input_topic"),
+        "silver_messages": silver.read().selectExpr("topic AS silver_topic"),
+        "typed_rows": typed_rows.selectExpr("table_name AS typed_table"),
+        "archive_rows": archived.selectExpr("'silver.' || table_name AS archive_table"),
     }
     archive_table = F.concat(F.lit("silver."), archive_table_name(F.col("silver_topic")))
     report = routes(spark, PERMIT_FLOW).withColumns(
         {"typed_table": F.col("target_table"), "archive_table": archive_table}
     )
-    for measure, (name, rows) in stages.items():
-        counts = rows.toDF(name).groupBy(name).agg(F.count("*").alias(measure))
-        report = report.join(counts, name, "left")
+    for measure, names in stages.items():
+        counts = names.groupBy(names.columns).agg(F.count("*").alias(measure))
+        report = report.join(counts, names.columns, "left")
     return report.select("source_table", "typed_table", "archive_table", *stages).fillna(0)

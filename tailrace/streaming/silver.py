@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tailrace.functions.naming import silver_topic_name, source_table_name, target_table_name
 from tailrace.functions.text import lookup
 from tailrace.operators.silver import (
+    ImageKind,
     SilverLayout,
     extract_images,
     image_schema,
@@ -29,7 +30,8 @@ from tailrace.sources.logs import MessageLog, Subscription, topic_list
 from tailrace.sources.registry import SchemaRegistry
 from tailrace.streaming.runner import BatchReport, Reporter, cached, log_report, start_batches
 
-Layouts = Mapping[tuple[str, int, bool], SilverLayout]
+Layouts = Mapping[ImageKind, SilverLayout]
+Writes = Callable[[DataFrame, Layouts, Commit], list[Callable]]
 
 
 @dataclass(frozen=True)
@@ -104,103 +106,100 @@ def preview(source: MessageLog, settings: SilverSettings) -> DataFrame:
     return planned.join(waiting, "input_topic", "left").fillna(0)
 
 
-def start_silver_topics(
-    source: MessageLog,
-    registry: SchemaRegistry,
-    target: MessageLog,
-    warehouse: Warehouse,
-    settings: SilverSettings,
-    checkpoint: str,
-    interval: str = "5 seconds",
-    report: Reporter = log_report,
-) -> StreamingQuery | None:
-    """Publish each after image to its silver topic, under a schema registered on first use.
+class SilverFlow:
+    """Streams after images either to silver topics or straight to typed history tables.
 
-    The warehouse takes the unreadable messages. Unless approved, nothing starts.
+    Deletes and tombstones give nothing, and unreadable messages go to the warehouse's quarantine.
+    Each message is read with its own schema version, and a silver schema is registered for each
+    version on first sight. Unless the settings are approved, starting only logs the routes.
     """
 
-    def writes(images: DataFrame, layouts: Layouts, commit: Commit) -> list[Callable]:
-        return [partial(target.publish, to_silver_messages(images, layouts), commit)]
-
-    return _start(source, registry, warehouse, settings, checkpoint, interval, report, writes)
-
-
-def start_typed_tables(
-    source: MessageLog,
-    registry: SchemaRegistry,
-    warehouse: Warehouse,
-    settings: SilverSettings,
-    checkpoint: str,
-    interval: str = "60 seconds",
-    report: Reporter = log_report,
-) -> StreamingQuery | None:
-    """Append each after image to its source table's history table, with no topic in between.
-
-    Unless approved, nothing starts.
-    """
-
-    def land(images: DataFrame, layouts: Layouts, table: str, commit: Commit) -> None:
-        own = {key: layout for key, layout in layouts.items() if layout.target_table == table}
-        topics = sorted({topic for topic, _, _ in own})
-        if len({settings.task_of(topic).name for topic in topics}) > 1:
-            raise ValueError(f"several source tasks write to {table}")
-        messages = to_silver_messages(images.where(F.col("topic").isin(topics)), own)
-        schemas = [layout.schema for layout in own.values()]
-        transform = settings.task_of(topics[0]).transform
-        land_records(messages, schemas, warehouse.table(table), commit, transform)
-
-    def writes(images: DataFrame, layouts: Layouts, commit: Commit) -> list[Callable]:
-        tables = sorted({layout.target_table for layout in layouts.values()})
-        return [partial(land, images, layouts, table, commit) for table in tables]
-
-    return _start(source, registry, warehouse, settings, checkpoint, interval, report, writes)
-
-
-def _start(
-    source: MessageLog,
-    registry: SchemaRegistry,
-    warehouse: Warehouse,
-    settings: SilverSettings,
-    checkpoint: str,
-    interval: str,
-    report: Reporter,
-    writes: Callable[[DataFrame, Layouts, Commit], list[Callable]],
-) -> StreamingQuery | None:
-    planned = {route.input_topic: route for route in routes(source.spark, settings).collect()}
-    if not settings.approved:
-        for topic, route in planned.items():
-            logger.warning(
-                "not approved: %s -> %s -> %s", topic, route.silver_topic, route.target_table
-            )
-        return None
-    for topic in settings.topics:
-        settings.task_of(topic)
-
-    def layout_of(topic: str, schema_id: int, wrapped: bool) -> SilverLayout | None:
-        route, image = planned[topic], image_schema(registry[schema_id].parsed, wrapped)
-        if image is None:
+    def __init__(
+        self,
+        source: MessageLog,
+        registry: SchemaRegistry,
+        warehouse: Warehouse,
+        settings: SilverSettings,
+        report: Reporter = log_report,
+    ):
+        self.source = source
+        self.registry = registry
+        self.warehouse = warehouse
+        self.settings = settings
+        self._report = report
+        self._routes = {row.input_topic: row for row in routes(source.spark, settings).collect()}
+
+    def start_topics(
+        self, target: MessageLog, checkpoint: str, interval: str = "5 seconds"
+    ) -> StreamingQuery | None:
+        """Publish each after image to its silver topic in the target log."""
+        return self._start(partial(self._topic_writes, target), checkpoint, interval)
+
+    def start_tables(self, checkpoint: str, interval: str = "60 seconds") -> StreamingQuery | None:
+        """Append each after image to its source table's history table, with no topic in between."""
+        return self._start(self._table_writes, checkpoint, interval)
+
+    def _start(self, writes: Writes, checkpoint: str, interval: str) -> StreamingQuery | None:
+        if not self.settings.approved:
+            for topic, _, silver_topic, table in self._routes.values():
+                logger.warning("not approved: %s -> %s -> %s", topic, silver_topic, table)
             return None
-        schema = silver_schema(image, f"{settings.record_namespace}.{route.source_table}")
-        entry = registry.register(settings.schema_group, f"{route.silver_topic}-value", schema)
-        return SilverLayout(route.silver_topic, route.target_table, entry)
-
-    def handle(batch: DataFrame, commit: Commit) -> None:
-        registry.refresh()
+        self._check_tasks()
+        topics = Subscription(self.settings.topics, start=self.settings.start)
+        stream = self.source.stream(topics, checkpoint)
+        return start_batches(stream, partial(self._handle, writes), checkpoint, interval)
+
+    def _check_tasks(self) -> None:
+        """Every topic needs a task, and all topics of a table the same one."""
+        owners = {}
+        for topic, route in self._routes.items():
+            task = self.settings.task_of(topic)
+            if owners.setdefault(route.target_table, task) is not task:
+                raise ValueError(f"several source tasks would write to {route.target_table}")
+
+    def _handle(self, writes: Writes, batch: DataFrame, commit: Commit) -> None:
+        self.registry.refresh()
         layouts, written, rejected = {}, Counter(), Counter()
-        with cached(extract_images(batch, registry)) as images:
+        with cached(extract_images(batch, self.registry)) as images:
             # At most two rows per configured topic and registered schema, and one per reason.
-            census = images.groupBy("topic", "schema_id", "wrapped", "reason").count().collect()
-            for *key, reason, count in sorted(census, key=lambda row: row.schema_id or 0):
+            census = images.groupBy(*ImageKind._fields, "reason").count().collect()
+            for *fields, reason, count in sorted(census, key=lambda row: row.schema_id or 0):
+                kind = ImageKind(*fields)
                 if reason:
                     rejected[reason] += count
-                elif layout := layout_of(*key):
-                    layouts[tuple(key)] = layout
+                elif layout := self._layout(kind):
+                    layouts[kind] = layout
                     written[layout.target_table] += count
             actions = writes(images, layouts, commit) if layouts else []
             if rejected:
-                actions.append(partial(quarantine, images, warehouse, commit))
+                actions.append(partial(quarantine, images, self.warehouse, commit))
             run_concurrently(batch.sparkSession, actions)
-        report(BatchReport(commit.number, written, rejected))
+        self._report(BatchReport(commit.number, written, rejected))
+
+    def _layout(self, kind: ImageKind) -> SilverLayout | None:
+        image = image_schema(self.registry[kind.schema_id].parsed, kind.wrapped)
+        if image is None:
+            return None
+        route = self._routes[kind.topic]
+        schema = silver_schema(image, f"{self.settings.record_namespace}.{route.source_table}")
+        artifact = f"{route.silver_topic}-value"
+        registered = self.registry.register(self.settings.schema_group, artifact, schema)
+        return SilverLayout(route.silver_topic, route.target_table, registered)
+
+    def _topic_writes(
+        self, target: MessageLog, images: DataFrame, layouts: Layouts, commit: Commit
+    ) -> list[Callable]:
+        return [partial(target.publish, to_silver_messages(images, layouts), commit)]
 
-    stream = source.stream(Subscription(settings.topics, start=settings.start), checkpoint)
-    return start_batches(stream, handle, checkpoint, interval)
+    def _table_writes(self, images: DataFrame, layouts: Layouts, commit: Commit) -> list[Callable]:
+        by_table = defaultdict(dict)
+        for kind, layout in layouts.items():
+            by_table[layout.target_table][kind] = layout
+        return [partial(self._land, images, own, table, commit) for table, own in by_table.items()]
+
+    def _land(self, images: DataFrame, layouts: Layouts, table: str, commit: Commit) -> None:
+        topics = sorted({kind.topic for kind in layouts})
+        messages = to_silver_messages(images.where(F.col("topic").isin(topics)), layouts)
+        schemas = [layout.schema for layout in layouts.values()]
+        transform = self.settings.task_of(topics[0]).transform
+        land_records(messages, schemas, self.warehouse.table(table), commit, transform)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,14 @@ from tailrace.sources.logs import POSITION, FileLog, MessageLog, Subscription
 from tailrace.sources.registry import SchemaRegistry
 from tailrace.sources.replay import replay_in_order
 from tailrace.sources.tables import SCHEMAS, read_files, read_table, stream_files, table_path
-from tailrace.streaming.runner import DRAIN, cached, start_batches
+from tailrace.streaming.runner import (
+    DRAIN,
+    BatchReport,
+    Reporter,
+    cached,
+    log_report,
+    start_batches,
+)
 
 EVENT_SCHEMA = """
     sourceSystem string, eventType string, eventTime timestamp, key string, payload string,
@@ -73,6 +81,7 @@ def start_unify_topics(
     interval: str = "5 seconds",
     feeds: tuple[Feed, ...] = FEEDS,
     output_topic: str = UNIFIED_TOPIC,
+    report: Reporter = log_report,
 ) -> StreamingQuery:
     """Decode the feeds' topics, whatever their headers, and publish framed common events.
 
@@ -87,7 +96,8 @@ def start_unify_topics(
         registry.refresh()
         schemas = {feed.topic: registry.latest(f"{feed.topic}-value") for feed in feeds}
         all_fields = merge_schemas(spark_type(entry.parsed) for entry in schemas.values())
-        with cached(decode_by_probing(batch, schemas, typed(all_fields))) as decoded:
+        values = batch.where("record_value IS NOT NULL")
+        with cached(decode_by_probing(values, schemas, typed(all_fields))) as decoded:
             messages = decoded.where("record IS NOT NULL").select(
                 F.lit(output_topic).alias("topic"),
                 "log_partition",
@@ -96,10 +106,13 @@ def start_unify_topics(
                 value.alias("record_value"),
                 F.struct(*POSITION).alias("origin"),
             )
-            actions = [lambda: target.publish(messages, commit)]
-            if decoded.where("reason IS NOT NULL").count():
-                actions.append(lambda: quarantine(decoded, warehouse, commit))
+            rejected = dict(decoded.groupBy("reason").count().collect())
+            written = {output_topic: rejected.pop(None, 0)}
+            actions = [partial(target.publish, messages, commit)]
+            if rejected:
+                actions.append(partial(quarantine, decoded, warehouse, commit))
             run_concurrently(batch.sparkSession, actions)
+        report(BatchReport(commit.number, written, rejected))
 
     stream = source.stream(Subscription(tuple(feed.topic for feed in feeds)), checkpoint)
     return start_batches(stream, handle, checkpoint, interval)

@@ -62,3 +62,14 @@ def test_inspection_and_reports(run, spark, warehouse):
     assert "gov.aggregates.enriched" in run(
         "report --name plans.topics:topic_counts --data-dir {out}"
     )
+
+
+def test_a_maintained_table_can_be_compacted_and_resumed(run):
+    maintain = f"maintain {DRAINED} --subject distinct-messages --data-dir {{data}}"
+    count = "sql --warehouse {out} --namespace bronze --statement"
+    run(maintain)
+    before = run(count, "SELECT count(*) FROM distinct_messages")
+    run("compact --warehouse {out} --table bronze.distinct_messages")
+    run(f"{maintain} --application-id replay")
+    assert run(count, "SELECT count(*) FROM distinct_messages") == before
+    assert "|0 " not in before

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tailrace.deployment import PERMIT_TABLES
-from tailrace.plans import archives, capture, events, silver_sql, topics
+from tailrace.plans import capture, curation, events, silver_sql, topics
 from tailrace.streaming import deployed, unify
 from tests.support import plain_avro
 from tests.support.compare import assert_same_rows, canonical_json, micros, rows_of
@@ -133,7 +133,7 @@ def test_all_stages_of_the_chain_store_the_same_number_of_rows(spark, tables):
 
 
 def test_curated_archive_keeps_log_positions(spark, tables):
-    result = archives.archive_curate_typed(spark, tables.folder)
+    result = curation.archive_curate_typed(spark, tables.folder)
     records = [
         m.record
         | {"kafka_partition": m.partition, "kafka_offset": m.offset, "kafka_timestamp": m.time}

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tailrace.operators.events import FEEDS
 from tailrace.operators.routing import StaticRouting
 from tailrace.operators.schemas import SchemaConflict
-from tailrace.plans.archives import compact_archive, curate_archive
 from tailrace.plans.bronze import append_cleansed_customers
 from tailrace.plans.capture import CUSTOMERS, TRANSACTIONS, publish_changes, publish_snapshot
+from tailrace.plans.compaction import compact_archive
+from tailrace.plans.curation import curate_archive
 from tailrace.sinks.keyed import KeyedTable
 from tailrace.sinks.landing import QUARANTINE_TABLE
 from tailrace.sinks.warehouse import Table, Warehouse
@@ -26,12 +27,7 @@ from tailrace.streaming import account_state, rates, unify
 from tailrace.streaming.archive import ArchiveSettings, read_archive, start_archive
 from tailrace.streaming.customers import CurrentCustomers
 from tailrace.streaming.runner import DRAIN, BatchReport
-from tailrace.streaming.silver import (
-    SilverSettings,
-    SourceTask,
-    start_silver_topics,
-    start_typed_tables,
-)
+from tailrace.streaming.silver import SilverFlow, SilverSettings, SourceTask
 from tailrace.streaming.table_sink import TableSink
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.small_log import SmallLog, envelope_schema
@@ -70,10 +66,8 @@ def crash_after_first(owner, method):
 
 
 def land(source, warehouse, settings=FLOW, application="first"):
-    checkpoint = warehouse.checkpoint(application)
-    start_typed_tables(
-        source.log, source.registry(), warehouse, settings, checkpoint, DRAIN
-    ).awaitTermination()
+    flow = SilverFlow(source.log, source.registry(), warehouse, settings)
+    flow.start_tables(warehouse.checkpoint(application), DRAIN).awaitTermination()
 
 
 def archive(source, warehouse, settings=ArchiveSettings(), application="first"):
@@ -108,13 +102,11 @@ def test_nothing_is_created_without_approval(spark, source, tmp_path):
     source.send(("raw-A", source.insert(1)))
     out = tmp_path / "out"
     warehouse, target = Warehouse(spark, str(out), "unapproved_"), FileLog(spark, str(out / "log"))
-    settings, checkpoint = SilverSettings(FLOW.topics, FLOW.tasks), warehouse.checkpoint("job")
-    assert start_typed_tables(
-        source.log, source.registry(), warehouse, settings, checkpoint
-    ) is None
-    assert start_silver_topics(
-        source.log, source.registry(), target, warehouse, settings, checkpoint
-    ) is None
+    flow = SilverFlow(
+        source.log, source.registry(), warehouse, SilverSettings(FLOW.topics, FLOW.tasks)
+    )
+    assert flow.start_tables(warehouse.checkpoint("tables")) is None
+    assert flow.start_topics(target, warehouse.checkpoint("topics")) is None
     assert not out.exists() and not spark.catalog.databaseExists("unapproved_silver")
 
 
@@ -156,9 +148,8 @@ def test_a_running_flow_follows_a_schema_change(spark, source, warehouse):
     tagged = {"type": "long", "connect.name": "io.debezium.time.MicroTimestamp"}
     added = {"name": "SEEN", "type": [tagged, "null"], "default": 0, "doc": "When it was seen."}
     checkpoint = warehouse.checkpoint("silver")
-    job = start_silver_topics(
-        source.log, registry, target, warehouse, FLOW, checkpoint, "100 milliseconds"
-    )
+    flow = SilverFlow(source.log, registry, warehouse, FLOW)
+    job = flow.start_topics(target, checkpoint, "100 milliseconds")
     try:
         source.send(("raw-A", source.insert(1)))
         job.processAllAvailable()

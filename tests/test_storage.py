@@ -74,6 +74,14 @@ def test_a_rewrite_is_all_or_nothing_and_remembers_absorbed_commits(spark, wareh
     assert table.superseded_folders() == [old_folder]
 
 
+def test_replacing_a_table_replaces_its_rows_and_columns(spark, warehouse):
+    table = warehouse.table("gold.report")
+    table.replace(spark.range(3), folder_per="id")
+    assert spark.table(table.sql_name).count() == 3
+    table.replace(spark.sql("SELECT 'x' AS name"))
+    assert rows_of(spark.table(table.sql_name)) == [("x",)]
+
+
 def test_a_rewrite_gives_way_to_an_append_made_meanwhile(spark, warehouse):
     table = warehouse.table("silver.numbers")
     table.append(spark.range(4), Commit.once())
@@ -82,7 +90,7 @@ def test_a_rewrite_gives_way_to_an_append_made_meanwhile(spark, warehouse):
         table.append(spark.range(1), Commit.once())
         return rows
 
-    with pytest.raises(RuntimeError, match="appended to"):
+    with pytest.raises(RuntimeError, match="written to"):
         table.rewrite(interrupted, Commit.once())
     assert table.read().count() == 5
 
