@@ -90,7 +90,8 @@ def _render(values: pa.Array, node: AvroType) -> pa.Array:
         sizes, items = _items(values)
         if node.kind == "map":
             keys, items = items.flatten()
-            texts, brackets = _concat(_quoted(keys), ":", as_json(items, node.item)), "{}"
+            texts = _concat(_quoted(keys), ":", as_json(items, node.item))
+            brackets = "{}"
         else:
             texts, brackets = as_json(items, node.item), "[]"
         lists = pa.ListArray.from_arrays(offsets_of(sizes), texts, mask=values.is_null())

@@ -90,7 +90,8 @@ def _write_record(values: pa.StructArray, node: AvroType, path: str) -> pa.Array
     columns = {member.name.lower(): column for member, column in zip(values.type, values.flatten())}
     parts = [pa.repeat(b"", len(values))]
     for member in node.fields:
-        column, where = columns.get(member.name.lower()), f"{path}.{member.name}"
+        column = columns.get(member.name.lower())
+        where = f"{path}.{member.name}"
         if column is not None:
             parts.append(write_batch(column, member.type, where))
             continue
@@ -104,7 +105,8 @@ def _write_record(values: pa.StructArray, node: AvroType, path: str) -> pa.Array
 def _write_collection(values: pa.Array, node: AvroType, path: str) -> pa.Array:
     """Write each list as one block, followed by the empty block that ends it."""
     bounds = values.offsets.to_numpy()
-    sizes, items = np.diff(bounds), values.values[bounds[0] : bounds[-1]]
+    sizes = np.diff(bounds)
+    items = values.values[bounds[0] : bounds[-1]]
     if node.kind == "map":
         keys, items = items.flatten()
         encoded = _join(write_batch(keys, AvroType("string")), write_batch(items, node.item, path))

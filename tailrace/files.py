@@ -110,7 +110,8 @@ class Versions:
             else:
                 step //= 2
         if number != self._number:
-            self._number, self._content = number, (self._folder / f"{number}.json").read_json()
+            self._number = number
+            self._content = (self._folder / f"{number}.json").read_json()
         return self._content
 
     def add(self, content: Any) -> None:

@@ -138,7 +138,8 @@ def check_image(image: T.StructType, schema: AvroType) -> None:
     given = {field.name.lower(): field.dataType for field in image}
     problems = []
     for member in record.fields:
-        kind, expected = given.pop(member.name.lower(), None), spark_type(member.type)
+        kind = given.pop(member.name.lower(), None)
+        expected = spark_type(member.type)
         if kind is None and "default" not in member.attributes:
             problems.append(f"{member.name} is missing")
         elif kind not in (None, expected) and (kind, expected) != (T.IntegerType(), T.LongType()):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +28,12 @@ class TouchedDays:
         if len(found) > MAX_DAYS:
             return cls(None)
         days = sorted(day for (day,) in found)
-        gaps = [(a, b) for a, b in zip(days, days[1:]) if b - a > before + after + 1]
-        longest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1])
-        starts, ends = days[:1] + [b for _, b in longest], [a for a, _ in longest] + days[-1:]
+        gaps = [
+            (last, first) for last, first in pairwise(days) if first - last > before + after + 1
+        ]
+        skipped = sorted(nlargest(MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+        starts = days[:1] + [first for _, first in skipped]
+        ends = [last for last, _ in skipped] + days[-1:]
         return cls(tuple((start - before, end + after) for start, end in zip(starts, ends)))
 
     def overlap(self, first_date: str, last_date: str | None = None) -> str:

@@ -19,13 +19,19 @@ from tailrace.sources.registry import SchemaRegistry
 IMAGES = ("after", "before", "envelope")
 
 
+def _record_type(struct: T.StructType, name: str) -> T.StructType | None:
+    """Return the type of a field, if it exists and is a record."""
+    kind = struct[name].dataType if name in struct.names else None
+    return kind if isinstance(kind, T.StructType) else None
+
+
 def unwrap(envelopes: DataFrame) -> DataFrame:
     """Lift envelopes that are wrapped in a ``payload`` record to the top level.
 
     A payload that is present wins as a whole: its null ``after`` hides a stale one at the root.
     """
-    wrapper = envelopes.schema["payload"].dataType if "payload" in envelopes.columns else None
-    if not isinstance(wrapper, T.StructType):
+    wrapper = _record_type(envelopes.schema, "payload")
+    if wrapper is None:
         return envelopes
     lifted = {}
     for name in dict.fromkeys([*wrapper.names, *({"before", "after"} & set(envelopes.columns))]):
@@ -48,7 +54,7 @@ def decode_envelopes(log: DataFrame, registry: SchemaRegistry, fields: str) -> D
 def with_after_image(envelopes: DataFrame) -> DataFrame:
     """Keep envelopes whose ``after`` is a record, even one of nulls. ``op`` plays no part."""
     unwrapped = unwrap(envelopes)
-    is_record = dict(unwrapped.dtypes).get("after", "").startswith("struct")
+    is_record = _record_type(unwrapped.schema, "after") is not None
     return unwrapped.where("after IS NOT NULL" if is_record else "false")
 
 
@@ -58,10 +64,8 @@ def to_silver_rows(envelopes: DataFrame, table: str, keep: Sequence[str] = ()) -
     The result is a history. Every insert, update and repeat gives a row, and deletes give none.
     """
     changes = with_after_image(envelopes)
-    is_record = dict(changes.dtypes).get("after", "").startswith("struct")
-    flat = changes.select(
-        *keep, F.lit(table).alias(ROUTE_FIELD), *(["after.*"] if is_record else [])
-    )
+    fields = [] if _record_type(changes.schema, "after") is None else ["after.*"]
+    flat = changes.select(*keep, F.lit(table).alias(ROUTE_FIELD), *fields)
     return flat.toDF(*keep, *lower_case_names(flat.columns[len(keep) :]))
 
 
@@ -77,12 +81,12 @@ def with_readable_image(rows: DataFrame, envelope: str, image: str = "after") ->
     if image == "envelope":
         return rows.withColumn("image", readable(record, kind))
     chosen = record[image] if image in kind.names else F.lit(None)
-    wrapper = kind["payload"].dataType if "payload" in kind.names else None
-    if isinstance(wrapper, T.StructType):
+    wrapper = _record_type(kind, "payload")
+    if wrapper is not None:
         wrapped = record["payload"][image] if image in wrapper.names else F.lit(None)
         chosen = F.when(record["payload"].isNull(), chosen).otherwise(wrapped)
     picked = rows.withColumn("image", chosen)
-    image_type = picked.schema["image"].dataType
-    if not isinstance(image_type, T.StructType):
+    image_type = _record_type(picked.schema, "image")
+    if image_type is None:
         return rows.withColumn("image", F.lit(None).cast(T.StructType()))
     return picked.withColumn("image", readable(F.col("image"), image_type, TIME_SUFFIXES))

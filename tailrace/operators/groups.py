@@ -49,7 +49,8 @@ def with_group_totals(
     measures = [(name, F.sum, value) for name, value in (sums or {}).items()]
     measures += [(name, F.min, value) for name, value in (minima or {}).items()]
     salt = F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
-    salted, group = rows.withColumn("_salt", salt), Window.partitionBy(*key)
+    salted = rows.withColumn("_salt", salt)
+    group = Window.partitionBy(*key)
     totals = (
         salted.groupBy(*key, "_salt")
         .agg(*(fold(value).alias(name) for name, fold, value in measures))

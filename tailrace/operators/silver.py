@@ -90,7 +90,8 @@ def to_silver_messages(images: DataFrame, layouts: Mapping[ImageKind, SilverLayo
     topics, prefixes = {}, {}
     for kind, layout in layouts.items():
         its_label = f"{kind.topic} {kind.schema_id} {kind.wrapped:d}"
-        topics[its_label], prefixes[its_label] = layout.silver_topic, layout.prefix
+        topics[its_label] = layout.silver_topic
+        prefixes[its_label] = layout.prefix
     messages = images.select(
         lookup(label, topics).alias("topic"),
         "log_partition",

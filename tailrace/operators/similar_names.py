@@ -1,67 +1,101 @@
-"""Find all pairs of names within edit distance 2, without comparing every pair."""
+"""Find all pairs of names within edit distance 2, without comparing every pair.
+
+Two such names become equal when at most two characters are taken out of each. Names therefore
+meet only on these shortened forms. A form spans nearly the whole name, so common words such as
+"Trading PLC" don't bring names together.
+
+A long name has too many shortened forms. But two edits leave one of its three thirds intact, so
+long names are put in blocks by their thirds. A small block is compared directly. In a large one
+the shared third is cut out, which leaves similar names similar, and the rest is treated afresh.
+No true pair is missed either way.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailrace.session import shuffle_partitions
+from tailrace.operators.groups import with_group_totals
+from tailrace.session import materialize, shuffle_partitions
 
 MAX_DISTANCE = 2
 
-# A name of n characters has about n^2 / 2 shortened forms, so longer names go by thirds instead.
-LONG_NAME = 60
+LONG_NAME = 48
+PAIRS_PER_SMALL_BLOCK = 1_000
 
 
 def similar_names(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Pair the distinct values of two one-column frames: ``left_name, right_name, distance``.
+    """Pair the distinct values of two one-column frames: ``left_name, right_name, distance``."""
+    both = left.select("*", F.lit(True)).union(right.select("*", F.lit(False)))
+    names = materialize(both.toDF("name", "is_left").distinct())
+    # A left name is tried as every size that a similar right name could have.
+    slack = f"IF(is_left, {MAX_DISTANCE}, 0)"
+    unblocked = names.selectExpr("name", "is_left", "0L AS block", "name AS rest")
+    sizes = F.expr(f"explode(sequence(length(name) - {slack}, length(name) + {slack}))")
+    short = unblocked.where(f"length(name) - {slack} <= {LONG_NAME}")
+    long = unblocked.withColumn("size", sizes).where(f"size > {LONG_NAME}")
 
-    Names meet only if they share a signature, and signatures are chosen so that no true pair is
-    missed. Two names within distance 2 become equal when at most two characters are taken out
-    of each; as such a shortened form spans nearly the whole name, common words like "Trading
-    PLC" don't bring names together. For long names, two edits leave one of three thirds intact.
-    """
-    left_names, right_names = (_spread_out(names) for names in (left, right))
-    left_signatures = _shortened(left_names.where(f"size <= {LONG_NAME + MAX_DISTANCE}")).union(
-        _thirds(left_names.where(f"size > {LONG_NAME - MAX_DISTANCE}"), slack=MAX_DISTANCE)
-    )
-    right_signatures = _shortened(right_names.where(f"size <= {LONG_NAME}")).union(
-        _thirds(right_names.where(f"size > {LONG_NAME}"), slack=0)
-    )
-    # The optimizer doesn't see how much explode adds, and might otherwise broadcast a side.
-    candidates = left_signatures.toDF("left_name", "signature").join(
-        right_signatures.toDF("right_name", "signature").hint("merge"), "signature"
-    )
+    candidates = []
+    while not long.isEmpty():
+        blocks = materialize(_blocks_by_third(long))
+        candidates.append(_pairs_in_blocks(blocks.where(f"pairs <= {PAIRS_PER_SMALL_BLOCK}")))
+        crowded = blocks.where(f"pairs > {PAIRS_PER_SMALL_BLOCK}").drop("pairs")
+        short = short.union(crowded.where(f"size <= {LONG_NAME}").drop("size"))
+        long = crowded.where(f"size > {LONG_NAME}")
+    candidates.append(_pairs_in_blocks(_blocks_by_shortened_form(short)))
     return (
-        candidates.select("left_name", "right_name")
+        reduce(DataFrame.union, candidates)
         .distinct()
         .withColumn("distance", F.levenshtein("left_name", "right_name", MAX_DISTANCE))
         .where("distance >= 0")
     )
 
 
-def _spread_out(names: DataFrame) -> DataFrame:
-    """Fix the number of tasks, since each name is about to become hundreds of rows."""
-    spread = names.toDF("name").distinct().repartition(shuffle_partitions(names.sparkSession))
-    return spread.selectExpr("name", "length(name) AS size")
-
-
-def _shortened(names: DataFrame) -> DataFrame:
-    """Hash each name without its i-th and j-th characters; position 0 takes nothing out."""
+def _blocks_by_shortened_form(names: DataFrame) -> DataFrame:
+    """Block by the rest without its i-th and j-th characters; position 0 takes nothing out."""
     return (
-        names.selectExpr("name", "explode(sequence(0, size)) AS i")
-        .selectExpr("name", "i", "left(name, i - 1) || substr(name, i + 1) AS shorter")
-        .selectExpr("name", "shorter", "explode(sequence(0, greatest(i - 1, 0))) AS j")
-        .selectExpr("name", "xxhash64(left(shorter, j - 1) || substr(shorter, j + 1))")
+        # Fix the number of tasks, since each name is about to become hundreds of rows.
+        names.repartition(shuffle_partitions(names.sparkSession), "name")
+        .selectExpr("*", "explode(sequence(0, length(rest))) AS i")
+        .withColumn("rest", F.expr("left(rest, i - 1) || substr(rest, i + 1)"))
+        .selectExpr("*", "explode(sequence(0, greatest(i - 1, 0))) AS j")
+        .withColumn("block", F.expr("xxhash64(block, left(rest, j - 1) || substr(rest, j + 1))"))
     )
 
 
-def _thirds(names: DataFrame, slack: int) -> DataFrame:
-    """Hash the text where a name up to ``slack`` longer, shorter or shifted has its thirds."""
-    return (
-        names.selectExpr("name", f"explode(sequence(size - {slack}, size + {slack})) AS size")
-        .selectExpr("*", "explode(sequence(0, 2)) AS third")
-        .selectExpr("*", f"explode(sequence(-{slack}, {slack})) AS shift")
-        .selectExpr("*", "int(size div 3) AS width")
-        .selectExpr("name", "xxhash64(size, third, substr(name, third * width + shift + 1, width))")
+def _blocks_by_third(names: DataFrame) -> DataFrame:
+    """Move each third of the rest into the block's key, and count each new block's ``pairs``.
+
+    The first and last thirds are taken at the ends. If neither matches there, each end has one
+    edit, so the middle third is intact and has moved by at most one character.
+    """
+    places = """stack(5,
+        0, 0,
+        1, IF(is_left, width - 1, NULL), 1, width, 1, IF(is_left, width + 1, NULL),
+        2, length(rest) - width
+    ) AS (third, start)"""
+    blocked = (
+        names.withColumn("width", F.expr("int(size div 3)"))
+        .selectExpr("*", places)
+        .where("start IS NOT NULL")
+        .selectExpr(
+            "name",
+            "is_left",
+            "xxhash64(block, size, third, substr(rest, start + 1, width)) AS block",
+            "left(rest, start) || substr(rest, start + width + 1) AS rest",
+            "size - width AS size",
+        )
+        .distinct()
     )
+    sides = {"lefts": F.expr("double(is_left)"), "rights": F.expr("double(NOT is_left)")}
+    counted = with_group_totals(blocked, ["block"], ["name"], sums=sides)
+    return counted.selectExpr(*blocked.columns, "lefts * rights AS pairs").where("pairs > 0")
+
+
+def _pairs_in_blocks(names: DataFrame) -> DataFrame:
+    left = names.where("is_left").selectExpr("block", "name AS left_name")
+    right = names.where("NOT is_left").selectExpr("block", "name AS right_name")
+    # The optimizer doesn't see how much explode adds, and might otherwise broadcast a side.
+    return left.join(right.hint("merge"), "block").drop("block")

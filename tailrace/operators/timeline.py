@@ -120,7 +120,8 @@ class Timeline:
             return scanned
 
         hot_keys = ", ".join(sorted({f"{cut['key_hash']}L" for cut in self._cuts}))
-        position, slice_key = F.struct(*self._order), F.struct(SLICE, *self._key)
+        position = F.struct(*self._order)
+        slice_key = F.struct(SLICE, *self._key)
         slices = Window.partitionBy(*self._key).orderBy(SLICE)
         inherited = [scan.inherit(F.col(name), slices).alias(name) for name, scan in scans.items()]
         inheritance = (

@@ -23,9 +23,8 @@ def append_cleansed_customers(
 
     The rows are counted as they are written, so the files are read once.
     """
-    customers, written = (
-        cleanse_customers(read_lines(warehouse.spark, bronze_folder)), Observation()
-    )
+    customers = cleanse_customers(read_lines(warehouse.spark, bronze_folder))
+    written = Observation()
     target = warehouse.table(table)
     target.evolve(customers.schema, fixed=True)
     target.append(customers.observe(written, F.count("*").alias("rows")), Commit.once())
@@ -43,7 +42,8 @@ def profile_json_lines(lines: DataFrame) -> DataFrame:
     @F.udf("array<struct<field_path string, json_type string>>", useArrow=False)
     def members(text: str) -> list[tuple[str, str]]:
         names = {dict: "object", list: "array", str: "string", bool: "boolean", float: "number"}
-        found, pending = set(), [("", json.loads(text, parse_int=float))]
+        found = set()
+        pending = [("", json.loads(text, parse_int=float))]
         while pending:
             prefix, document = pending.pop()
             for name, value in document.items():

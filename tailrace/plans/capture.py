@@ -20,7 +20,7 @@ from tailrace.operators.capture import (
 from tailrace.operators.decoding import decode_as
 from tailrace.operators.envelopes import decode_envelopes
 from tailrace.operators.routing import StaticRouting
-from tailrace.session import collect_bounded
+from tailrace.session import collect_bounded, new_run_folder
 from tailrace.sinks.bronze import write_dated_json
 from tailrace.sinks.commits import Commit
 from tailrace.sinks.warehouse import Warehouse
@@ -35,6 +35,12 @@ from tailrace.streaming.table_sink import TableSink
 TRANSACTIONS = SourceTable("pg1", "nbe_mock", "transactions", key=("txn_id",))
 CUSTOMERS = SourceTable("pg1", "nbe_mock", "customers", key=("customer_id",))
 
+# A row of the customer table as it is captured.
+CUSTOMER_IMAGE = """
+    customer_id bigint, customer_no string, full_name string, customer_type string, tin string,
+    city string, created_at bigint
+"""
+
 # The bank's five tables, and every permit table except the goods lines.
 CAPTURE_RULES = CaptureRules(
     schemas=("ESW", "nbe_mock"),
@@ -90,7 +96,8 @@ def _times_taken(copies: DataFrame) -> list[int]:
 
 def capture_initial_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the bank's transactions as snapshot envelopes, and return the topic, decoded."""
-    log, registry = FileLog.for_new_run(spark), SchemaRegistry.stored(spark, data_dir)
+    log = FileLog.for_new_run(spark)
+    registry = SchemaRegistry.stored(spark, data_dir)
     publish_snapshot(read_table(spark, data_dir, "bank_txns"), TRANSACTIONS, log, registry)
     schema = registry.latest(f"{TRANSACTIONS.topic}-value")
     published = decode_as(log.read(), registry, schema, ["before", "after", "op"]).selectExpr(
@@ -106,20 +113,20 @@ def capture_initial_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish what changed between successive customer extracts; return the topic, flattened."""
-    log, copies = (
-        FileLog.for_new_run(spark), _as_copies(read_table(spark, data_dir, "customer_extracts"))
-    )
+    log = FileLog.for_new_run(spark)
+    copies = _as_copies(read_table(spark, data_dir, "customer_extracts"))
     publish_changes(copies, _times_taken(copies), CUSTOMERS, log)
 
     texts = ("customer_no", "full_name", "customer_type", "tin", "city")
-    image = f"struct<customer_id bigint, {' string, '.join(texts)} string, created_at bigint>"
-    envelope = f"before {image}, after {image}, source struct<ts_ms bigint>, op string"
-    parsed = F.from_json(F.col("record_value").cast("string"), envelope).alias("envelope")
     sides = []
     for side in ("before", "after"):
         sides += [F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in texts]
         sides.append(F.timestamp_micros(f"{side}.created_at").alias(f"{side}_created_at"))
-    return log.read().select("record_key", parsed).select("record_key", "envelope.*").select(
+    image = f"struct<{CUSTOMER_IMAGE}>"
+    fields = f"before {image}, after {image}, source struct<ts_ms bigint>, op string"
+    envelope = F.from_json(F.col("record_value").cast("string"), fields)
+    published = log.read().withColumn("envelope", envelope).select("record_key", "envelope.*")
+    return published.select(
         utc_date(F.timestamp_millis("source.ts_ms")).alias("extract_date"),
         F.coalesce("after.customer_id", "before.customer_id").alias("customer_id"),
         "op",
@@ -133,7 +140,7 @@ def capture_snapshot_json_files(spark: SparkSession, data_dir: str) -> DataFrame
 
     Decimals are written as text, so that no JSON reader rounds them.
     """
-    folder = str(Warehouse.for_new_run(spark).root / "bronze")
+    folder = new_run_folder(spark)
     txns = read_table(spark, data_dir, "bank_txns")
     envelopes = snapshot_envelopes(txns, TRANSACTIONS, decimals_as_text=True)
     write_dated_json(envelopes, utc_date(F.timestamp_micros("after.txn_date")), folder)
@@ -168,7 +175,8 @@ def source_to_table_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     flow = SilverFlow(raw, registry, warehouse, settings)
     sink = TableSink(registry, warehouse, StaticRouting.by_name([name]))
-    to_silver, to_table = warehouse.checkpoint("silver_topics"), warehouse.checkpoint("table_sink")
+    to_silver = warehouse.checkpoint("silver_topics")
+    to_table = warehouse.checkpoint("table_sink")
     silver_messages = silver.stream(Subscription((name,)), to_table)
 
     extracts = read_table(spark, data_dir, "customer_extracts")
@@ -184,8 +192,7 @@ def source_to_table_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         flow.start_topics(silver, to_silver, DRAIN).awaitTermination()
         sink.start(silver_messages, to_table, DRAIN).awaitTermination()
 
-    image = snapshot_envelopes(extracts.drop("extract_date"), CUSTOMERS)
-    warehouse.table(name).evolve(image.select(F.lit(name).alias(ROUTE_FIELD), "after.*").schema)
+    warehouse.table(name).evolve(f"{ROUTE_FIELD} string, {CUSTOMER_IMAGE}")
     return warehouse.sql("SELECT * FROM customers")
 
 

@@ -55,7 +55,8 @@ def curate_archive(
 
 def archive_curate_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the silver accounts topic undecoded, then curate it; return the typed table."""
-    warehouse, log = Warehouse.for_new_run(spark), FileLog.stored(spark, data_dir)
+    warehouse = Warehouse.for_new_run(spark)
+    log = FileLog.stored(spark, data_dir)
     settings = ArchiveSettings(r"silver\.accounts", expected_tables=("accounts",))
     start_archive(
         log, warehouse, settings, warehouse.checkpoint("archive"), DRAIN

@@ -115,7 +115,8 @@ def topic_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("*", "explode(sequence(busy_date, quiet_until)) AS log_date")
         .selectExpr("topic", "log_date", "IF(log_date = busy_date, count, 0) AS messages")
     )
-    topic, distance = Window.partitionBy("topic"), F.expr("messages - median_messages")
+    topic = Window.partitionBy("topic")
+    distance = F.expr("messages - median_messages")
     return (
         days.withColumn("median_messages", F.median("messages").over(topic))
         .withColumn("mad", F.median(F.abs(distance)).over(topic))
@@ -147,9 +148,8 @@ def hot_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(hex(record_key), {HOT_KEYS_TRACKED}) AS sketch"),
         F.count("*").alias("messages"),
     )
-    merged, most_possible = (
-        f"approx_top_k_combine(sketch, {HOT_KEYS_TRACKED})", int(2 / HOT_KEY_SHARE)
-    )
+    merged = f"approx_top_k_combine(sketch, {HOT_KEYS_TRACKED})"
+    most_possible = int(2 / HOT_KEY_SHARE)
     sketched = parts.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_estimate({merged}, {most_possible}) AS top"),
         F.sum("messages").alias("keyed_messages"),

@@ -52,7 +52,8 @@ def changed_fields(envelopes: DataFrame) -> DataFrame:
     """Repeat each update once per field that it changes: ``column_name, old_value, new_value``."""
 
     def difference(name: str) -> str:
-        old, new = f"before.{quote_name(name)}", f"after.{quote_name(name)}"
+        old = f"before.{quote_name(name)}"
+        new = f"after.{quote_name(name)}"
         values = f"string({old}) AS old_value, string({new}) AS new_value"
         entry = f"struct({quote_text(name.lower())} AS column_name, {values})"
         return f"IF({old} <=> {new}, NULL, {entry})"
@@ -109,9 +110,8 @@ def permits_in_force(
     """
     fields = "LPCO_NO", "LPCO_SN", "ISAGC_CD", "LPCO_CD", "LPCO_ISSU_DT", "LPCO_EXDT", "USE_YN"
     permits = current_permits(spark, data_dir, *fields)
-    issued_on, days_left = (
-        compact_date("LPCO_ISSU_DT"), F.datediff(compact_date("LPCO_EXDT"), F.lit(day))
-    )
+    issued_on = compact_date("LPCO_ISSU_DT")
+    days_left = F.datediff(compact_date("LPCO_EXDT"), F.lit(day))
     in_force = (issued_on <= day) & (F.isnull("LPCO_EXDT") | (days_left >= 0))
     return permits.where("USE_YN IS DISTINCT FROM 'N'").where(in_force).select(
         "record_key",
@@ -135,9 +135,8 @@ def permit_release_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     days = F.datediff(compact_date("CDRELS_PERM_ISSU_DT"), compact_date("CDRELS_RQST_DT"))
     releases = (
         current_permits(spark, data_dir, *fields)
-        .withColumns(
-            {"answer": F.expr("IF(CDRELS_RQST_YN = 'Y', CDRELS_APRVL_YN, NULL)"), "days": days}
-        )
+        .withColumn("answer", F.expr("IF(CDRELS_RQST_YN = 'Y', CDRELS_APRVL_YN, NULL)"))
+        .withColumn("days", days)
         .withColumn("wait", F.expr("IF(answer = 'Y' AND days >= 0, days, NULL)"))
     )
     return releases.groupBy(F.col("ISAGC_CD").alias("agency")).agg(

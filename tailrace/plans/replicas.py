@@ -47,10 +47,8 @@ def replay_topic(
 
 def reconcile(source: DataFrame, replica: DataFrame, key: str) -> DataFrame:
     """List the keys on which two tables with the same columns disagree, and in which columns."""
-    sides = [
-        rows.select(key, F.struct("*").alias(name))
-        for name, rows in (("source", source), ("replica", replica))
-    ]
+    source_rows = source.select(key, F.struct("*").alias("source"))
+    replica_rows = replica.select(key, F.struct("*").alias("replica"))
     compared = sorted(set(source.columns) - {key})
     differing = F.concat_ws(
         ",", *(F.when(~F.col("source")[c].eqNullSafe(F.col("replica")[c]), c) for c in compared)
@@ -61,8 +59,7 @@ def reconcile(source: DataFrame, replica: DataFrame, key: str) -> DataFrame:
         .when(F.col("differing") != "", "different")
     )
     return (
-        sides[0]
-        .join(sides[1], key, "full")
+        source_rows.join(replica_rows, key, "full")
         .withColumn("differing", differing)
         .withColumn("problem", problem)
         .where("problem IS NOT NULL")
@@ -75,9 +72,8 @@ def reconcile(source: DataFrame, replica: DataFrame, key: str) -> DataFrame:
 def customers_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the newest customer extract with the change topic, replayed up to that extract."""
     extracts = read_table(spark, data_dir, "customer_extracts")
-    newest, epoch_day = extracts.selectExpr(
-        "max(extract_date)", "unix_date(max(extract_date))"
-    ).first()
+    last_date = F.max("extract_date")
+    newest, epoch_day = extracts.select(last_date, F.unix_date(last_date)).first()
     customers = extracts.where(extracts.extract_date == newest).drop("extract_date")
     source = customers.select(row_image(customers.schema).alias("image")).select("image.*")
     replica = replay_topic(
@@ -96,33 +92,23 @@ def deposits_by_bank_and_branch(spark: SparkSession, data_dir: str) -> DataFrame
 
     Accounts are totalled before they meet their branch, so a large branch is one row in the joins.
     """
-    log, registry = FileLog.stored(spark, data_dir), SchemaRegistry.stored(spark, data_dir)
+    log = FileLog.stored(spark, data_dir)
+    registry = SchemaRegistry.stored(spark, data_dir)
 
-    def present(table: str, columns: str) -> DataFrame:
-        return replay_topic(log, registry, BANK_PREFIX + table, columns.split()[0], columns)
+    def present(table: str, key: str, columns: str) -> DataFrame:
+        return replay_topic(log, registry, BANK_PREFIX + table, key, columns)
 
-    accounts = present(
-        "accounts", "account_id bigint, branch_id int, currency string, balance decimal(38,2)"
-    )
+    account_columns = "account_id bigint, branch_id int, currency string, balance decimal(18,2)"
+    accounts = present("accounts", "account_id", account_columns)
+    branches = present("branches", "branch_id", "branch_id int, branch_name string, bank_id int")
+    banks = present("banks", "bank_id", "bank_id int, bank_name string")
     totals = accounts.groupBy("branch_id", "currency").agg(
-        F.count("*").alias("accounts"), F.sum("balance").alias("total_balance")
+        F.count("*").alias("accounts"),
+        F.sum("balance").cast("decimal(38,2)").alias("total_balance"),
     )
-    return (
-        totals.join(
-            present("branches", "branch_id int, branch_name string, bank_id int"),
-            "branch_id",
-            "left",
-        )
-        .join(present("banks", "bank_id int, bank_name string"), "bank_id", "left")
-        .select(
-            "branch_id",
-            "currency",
-            "branch_name",
-            "bank_id",
-            "bank_name",
-            "accounts",
-            "total_balance",
-        )
+    named = totals.join(branches, "branch_id", "left").join(banks, "bank_id", "left")
+    return named.select(
+        "branch_id", "currency", "branch_name", "bank_id", "bank_name", "accounts", "total_balance"
     )
 
 
@@ -147,11 +133,10 @@ def permit_orphan_children(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("max_by(after IS NULL, struct(log_time, log_partition, log_offset)) AS deleted"),
         )
     )
-    parent_deleted = F.max(F.when(F.expr(is_parent), F.col("deleted")))
+    permit_topics = Window.partitionBy("lpco_no", "lpco_sn")
+    parent_deleted = F.max(F.when(F.expr(is_parent), F.col("deleted"))).over(permit_topics)
     return (
-        mentions.withColumn(
-            "deleted", parent_deleted.over(Window.partitionBy("lpco_no", "lpco_sn"))
-        )
+        mentions.withColumn("deleted", parent_deleted)
         .where(f"NOT {is_parent} AND deleted IS NOT FALSE")
         .withColumn("problem", F.expr("IF(deleted, 'deleted', 'never_seen')"))
         .select("topic", "lpco_no", "lpco_sn", "problem", "child_rows")

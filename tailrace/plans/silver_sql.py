@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailrace.deployment import PERMIT_SILVER_PREFIX, ROUTE_FIELD
+from tailrace.deployment import PERMIT_SILVER_PREFIX, PERMIT_TABLES, ROUTE_FIELD
 from tailrace.functions.text import quote_name
 from tailrace.operators.routing import TopicRouting
 from tailrace.operators.schemas import as_struct
@@ -25,12 +25,14 @@ from tailrace.streaming.deployed import (
 from tailrace.streaming.runner import DRAIN
 from tailrace.streaming.table_sink import TableSink
 
+_ALL_EDITS = " UNION ALL ".join(
+    f"SELECT {ROUTE_FIELD}, del_yn, last_modfr_id, last_mod_dttm FROM {table}"
+    for table in PERMIT_TABLES
+)
+
 # The kind of statement a dashboard sends: how much each table was edited, by month.
 _MONTHLY_EDITS = f"""
-WITH edits AS ({" UNION ALL ".join(
-    f"SELECT {ROUTE_FIELD}, del_yn, last_modfr_id, last_mod_dttm FROM {name.split('.')[1]}"
-    for name in PERMIT_HISTORY_TABLES
-)})
+WITH edits AS ({_ALL_EDITS})
 SELECT {ROUTE_FIELD} AS table_name,
        CASE WHEN last_mod_dttm BETWEEN 0 AND 253402300799999999
             THEN trunc(date_from_unix_date(last_mod_dttm div 86400000000), 'month')
@@ -139,7 +141,8 @@ def permit_goods_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
         declared = f"{position}, lpco_no string, lpco_sn bigint, del_yn string, {columns}"
         warehouse.table(f"silver.{table}").evolve(declared)
     tables = {PERMIT_SILVER_PREFIX + table: f"silver.{table.lower()}" for table in needed}
-    registry, keep = SchemaRegistry.stored(spark, data_dir), as_struct(position).names
+    registry = SchemaRegistry.stored(spark, data_dir)
+    keep = as_struct(position).names
     sink = TableSink(registry, warehouse, TopicRouting(tables), keep=keep)
     checkpoint = warehouse.checkpoint("table_sink")
     messages = FileLog.stored(spark, data_dir).stream(Subscription(tuple(tables)), checkpoint)

@@ -83,7 +83,8 @@ def avro_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A delete shows the image from before it.
     """
-    log, registry = FileLog.stored(spark, data_dir), SchemaRegistry.stored(spark, data_dir)
+    log = FileLog.stored(spark, data_dir)
+    registry = SchemaRegistry.stored(spark, data_dir)
     changes = read_records(log, registry, "raw-TB_CB_LPCO_CMNT").where("record IS NOT NULL")
     images = changes.withColumn("image", F.coalesce("record.after", "record.before"))
     rows = images.select(*POSITION, "schema_id", "record.op", "image.*")
@@ -114,7 +115,8 @@ def avro_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show both images of each change to the permit rules as JSON, with all decimals exact."""
-    topic, registry = "raw-TB_CB_LPCO_MPNG", SchemaRegistry.stored(spark, data_dir)
+    topic = "raw-TB_CB_LPCO_MPNG"
+    registry = SchemaRegistry.stored(spark, data_dir)
     messages = FileLog.stored(spark, data_dir).read(Subscription((topic,)))
     changes = decode_as(messages, registry, registry.latest(f"{topic}-value"), ["before", "after"])
     shown = with_readable_image(changes.where("record IS NOT NULL"), "record", "envelope")

@@ -79,7 +79,8 @@ def txn_volume_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("int(status = 'FAILED') AS failed"),
         F.expr("IF(status = 'POSTED', amount_etb, 0) AS posted_etb"),
     )
-    dimensions, measures = ["txn_month", "txn_type", "channel"], ["txns", "failed", "posted_etb"]
+    dimensions = ["txn_month", "txn_type", "channel"]
+    measures = ["txns", "failed", "posted_etb"]
     cube = cube_with_members(txns, dimensions, "account_id", measures).selectExpr(
         "date_format(txn_month, 'yyyy-MM') AS txn_month",
         "txn_type",

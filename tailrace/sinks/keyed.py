@@ -13,16 +13,15 @@ from tailrace.sinks.warehouse import Warehouse
 
 MAX_PENDING_COMMITS = 32
 
-Narrowing = Callable[[DataFrame], DataFrame]
-
 
 class KeyedTable:
     """Upserts, deletes and running totals on plain Parquet. The table is created if absent.
 
     Rows of one key combine like this: the ``totals`` columns add up, and the other columns come
     from the row that is last in ``order``. Neither depends on the order of arrival, so late
-    changes need no watermark. SQL sees a view of the combined rows for which ``visible`` holds;
-    a deleted key stays stored, invisibly, so that an older change cannot bring it back.
+    changes need no watermark. SQL sees a view of the combined rows for which ``visible`` holds,
+    without the ``internal`` columns. A deleted key stays stored, invisibly, so that an older
+    change cannot bring it back.
 
     A merge costs in proportion to its batch, not to the table: its changes are stored beside the
     merged rows and combined on reading. The table is rewritten only when such pending changes
@@ -38,15 +37,19 @@ class KeyedTable:
         order: Sequence[str] = (),
         totals: Sequence[str] = (),
         visible: str = "true",
+        internal: Sequence[str] = (),
     ):
         self.storage = warehouse.table(f"{name}_storage")
         self.schema = self.storage.evolve(columns)
-        self._key, self._visible = _quoted(key), visible
+        self._key = _quoted(key)
+        self._visible = visible
+        self._shown = _quoted([column for column in self.schema.names if column not in internal])
 
         carried = [column for column in self.schema.names if column not in (*key, *totals)]
         self._aggregates = [f"sum({total}) AS {total}" for total in _quoted(totals)]
         if carried:
-            values, position = ", ".join(_quoted(carried)), ", ".join(_quoted(order))
+            values = ", ".join(_quoted(carried))
+            position = ", ".join(_quoted(order))
             self._aggregates.append(f"max_by(struct({values}), struct({position})) AS _latest")
         self._outputs = [
             ("_latest." if column in carried else "") + quote_name(column)
@@ -67,11 +70,11 @@ class KeyedTable:
         else:
             self.storage.append(self._to_store(changes), commit)
 
-    def read(self, narrow: Narrowing | None = None) -> DataFrame:
-        """Return the current, visible rows. See ``state`` for ``narrow``."""
-        return self.state(narrow).where(self._visible)
+    def read(self) -> DataFrame:
+        """Return the current rows as the view shows them."""
+        return self.state().where(self._visible).select(*self._shown)
 
-    def state(self, narrow: Narrowing | None = None) -> DataFrame:
+    def state(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Return the current row of each key, deleted ones included.
 
         ``narrow`` selects keys before their rows are combined; it must look at key columns only.
@@ -95,7 +98,8 @@ class KeyedTable:
     def _view(self) -> str:
         key, aggregates, outputs = map(", ".join, (self._key, self._aggregates, self._outputs))
         grouped = f"SELECT {key}, {aggregates} FROM stored GROUP BY {key}"
-        return f"SELECT * FROM (SELECT {outputs} FROM ({grouped})) WHERE {self._visible}"
+        combined = f"SELECT {outputs} FROM ({grouped})"
+        return f"SELECT {', '.join(self._shown)} FROM ({combined}) WHERE {self._visible}"
 
 
 def _quoted(names: Sequence[str]) -> list[str]:

@@ -39,7 +39,8 @@ def land_records(
 ) -> None:
     """Append readable messages to a table: their ``keep`` columns, then one column per field."""
     texts = {entry.schema_id: entry.schema_json for entry in schemas}
-    columns, schema_id = table_schema(schemas), frame_schema_id("record_value")
+    columns = table_schema(schemas)
+    schema_id = frame_schema_id("record_value")
     decoded = from_avro("record_value", schema_id, texts, typed(columns), (FRAME_LENGTH,))
     flat = messages.select(*keep, decoded.alias("decoded")).select(*keep, "decoded.record.*")
     rows = flat.to(T.StructType([*(messages.schema[name] for name in keep), *columns]))

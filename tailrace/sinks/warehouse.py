@@ -78,7 +78,8 @@ class Warehouse:
 
     def create_namespace(self, namespace: str) -> None:
         if namespace not in self._namespaces:
-            name, location = self.sql_name(namespace), self.root / f"namespaces/{namespace}"
+            name = self.sql_name(namespace)
+            location = self.root / f"namespaces/{namespace}"
             self.spark.sql(
                 f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {quote_text(str(location))}"
             )
@@ -248,7 +249,8 @@ class Table:
                 self._spark.catalog.refreshTable(self.sql_name)
                 return
             self._warehouse.create_namespace(self.name.partition(".")[0])
-            location, description = str(self._folder / version.data), f"Stored in {self._folder}"
+            location = str(self._folder / version.data)
+            description = f"Stored in {self._folder}"
             define_external_table(self._spark, self.sql_name, version.schema, location, description)
             self._registered = version
 

@@ -64,9 +64,8 @@ class Subscription:
         """Select the topics with a filter that Parquet can use to skip the others' data."""
         topic = F.col("topic")
         if self.pattern:
-            return (
-                topic.startswith(literal_prefix(self.pattern)) & matches_wholly(topic, self.pattern)
-            )
+            prefix = literal_prefix(self.pattern)
+            return topic.startswith(prefix) & matches_wholly(topic, self.pattern)
         if self.prefixes:
             return reduce(or_, map(topic.startswith, self.prefixes))
         return topic.isin(*self.topics)

@@ -32,6 +32,7 @@ class CurrentAccounts:
             key=["account_id"],
             order=["lsn", "log_offset"],
             visible="NOT deleted",
+            internal=["log_offset", "deleted"],
         )
 
     def start(
@@ -104,7 +105,7 @@ def accounts_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     job = CurrentAccounts(warehouse)
     for stream in replay_in_order(read_table(spark, data_dir, "account_changes"), "log_offset"):
         job.start(stream, warehouse.checkpoint("accounts"), DRAIN).awaitTermination()
-    return job.accounts.read().drop("log_offset", "deleted")
+    return job.accounts.read()
 
 
 def balance_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:

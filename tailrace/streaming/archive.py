@@ -119,7 +119,8 @@ def read_archive(warehouse: Warehouse) -> DataFrame:
 
 def archive_topics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the silver topics of both source databases, and return every stored row."""
-    warehouse, log = Warehouse.for_new_run(spark), FileLog.stored(spark, data_dir)
+    warehouse = Warehouse.for_new_run(spark)
+    log = FileLog.stored(spark, data_dir)
     settings = ArchiveSettings(ARCHIVED_TOPICS_PATTERN)
     start_archive(
         log, warehouse, settings, warehouse.checkpoint("archive"), DRAIN
@@ -140,7 +141,8 @@ def archive_from_latest(
 
     Each partition's backlog up to then is skipped. Partitions that appear later are stored whole.
     """
-    warehouse, log = Warehouse.for_new_run(spark), FileLog.stored(spark, data_dir)
+    warehouse = Warehouse.for_new_run(spark)
+    log = FileLog.stored(spark, data_dir)
     settings = ArchiveSettings(start=started_at)
     start_archive(
         log, warehouse, settings, warehouse.checkpoint("archive"), DRAIN

@@ -31,6 +31,7 @@ class CurrentCustomers:
             key=["id"],
             order=["ts_ms", "file_path", "line_no"],
             visible="NOT deleted",
+            internal=["ts_ms", "file_path", "line_no", "deleted"],
         )
 
     def start(self, bronze_folder: str, checkpoint: str, interval: str = DRAIN) -> StreamingQuery:
@@ -38,8 +39,5 @@ class CurrentCustomers:
         lines = stream_lines(self._spark, bronze_folder)
         return start_batches(lines, self._update, checkpoint, interval)
 
-    def read(self) -> DataFrame:
-        return self.customers.read().select("id", "name", "email", "updated_at")
-
     def _update(self, lines: DataFrame, commit: Commit) -> None:
         self.customers.merge(customer_changes(with_line_order(lines)), commit)

@@ -134,7 +134,8 @@ def silver_table_sink_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``filled_columns`` counts the row's non-null columns, whichever table it is in.
     """
-    warehouse, routing = Warehouse.for_new_run(spark), StaticRouting.by_name(PERMIT_HISTORY_TABLES)
+    warehouse = Warehouse.for_new_run(spark)
+    routing = StaticRouting.by_name(PERMIT_HISTORY_TABLES)
     sink = TableSink(SchemaRegistry.stored(spark, data_dir), warehouse, routing)
     _drain(sink, FileLog.stored(spark, data_dir), PERMIT_SILVER_TOPICS)
     result = T.StructType.fromDDL(f"table_name string, {AUDIT_COLUMNS}, filled_columns int")
@@ -152,7 +153,8 @@ def silver_table_sink_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dynamic_table_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let each silver record name its table, and count the stored and refused records by route."""
-    warehouse, registry = Warehouse.for_new_run(spark), SchemaRegistry.stored(spark, data_dir)
+    warehouse = Warehouse.for_new_run(spark)
+    registry = SchemaRegistry.stored(spark, data_dir)
     sink = TableSink(registry, warehouse, DynamicRouting())
     _drain(sink, FileLog.stored(spark, data_dir), Subscription(pattern=SILVER_TOPICS_PATTERN))
 
@@ -163,10 +165,9 @@ def dynamic_table_routing(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("records"))
     )
     quarantined = warehouse.table(QUARANTINE_TABLE).read(f"{LOG_SCHEMA}, reason string")
+    refused_messages = quarantined.where("reason = 'refused_route'")
     refused = (
-        decode(
-            quarantined.where("reason = 'refused_route'"), registry, typed(f"{ROUTE_FIELD} string")
-        )
+        decode(refused_messages, registry, typed(f"{ROUTE_FIELD} string"))
         .groupBy(F.expr(f"nvl(record.{ROUTE_FIELD}, '') AS route"))
         .agg(F.count("*").alias("records"))
         .selectExpr("route", "NULL AS table_name", "records", "0L AS table_rows")
@@ -177,8 +178,10 @@ def dynamic_table_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evolving_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the permit comments, one schema version per batch, into one evolving table."""
-    warehouse, registry = Warehouse.for_new_run(spark), SchemaRegistry.stored(spark, data_dir)
-    topic, name = f"{PERMIT_SILVER_PREFIX}TB_CB_LPCO_CMNT", "silver.tb_cb_lpco_cmnt"
+    warehouse = Warehouse.for_new_run(spark)
+    registry = SchemaRegistry.stored(spark, data_dir)
+    topic = f"{PERMIT_SILVER_PREFIX}TB_CB_LPCO_CMNT"
+    name = "silver.tb_cb_lpco_cmnt"
     sink = TableSink(registry, warehouse, TopicRouting({topic: name}))
     versions = {v.schema_id: v.artifact_version for v in registry.versions(f"{topic}-value")}
     version = lookup(frame_schema_id("record_value"), versions)

@@ -41,6 +41,7 @@ class DailyBars:
                close_rate double, quotes bigint, offset_sum decimal(38,0)""",
             key=["rate_date", "pair"],
             order=["quotes", "offset_sum"],
+            internal=["offset_sum"],
         )
 
     def start(
@@ -51,7 +52,7 @@ class DailyBars:
     def _update(self, new_quotes: DataFrame, commit: Commit) -> None:
         self.quotes.merge(new_quotes, commit)
         touched = TouchedDays.of(new_quotes, "rate_date").overlap("rate_date")
-        days = self.quotes.read(lambda stored: stored.where(touched)).groupBy("pair", "rate_date")
+        days = self.quotes.state(lambda stored: stored.where(touched)).groupBy("pair", "rate_date")
         revised = days.agg(
             F.min_by("rate", "as_of").alias("open_rate"),
             F.max("rate").alias("high_rate"),
@@ -82,6 +83,7 @@ class PermitValuation:
                value_etb double""",
             key=["issue_date", "log_offset"],
             order=["quote_time", "quote_offset"],
+            internal=["issue_date", "value_usd", "quote_offset"],
         )
 
     def start(
@@ -102,10 +104,10 @@ class PermitValuation:
 
         requoted = TouchedDays.of(new_quotes, "rate_date", after=1).overlap("issue_date")
         needed = TouchedDays.of(new_permits, "issue_date", before=1).overlap("rate_date")
-        old_permits = self.valued.read(lambda stored: stored.where(requoted))
+        old_permits = self.valued.state(lambda stored: stored.where(requoted))
         permits = new_permits.union(old_permits.select(*self._PERMIT_COLUMNS))
         # A stored permit needs only the new quotes: the merge keeps its own if that is fresher.
-        quotes = self.quotes.read(lambda stored: stored.where(needed)).unionByName(new_quotes)
+        quotes = self.quotes.state(lambda stored: stored.where(needed)).unionByName(new_quotes)
 
         quoted = with_quote_in_force(
             permits.withColumn("pair", F.lit(DOLLAR_PAIR)), "issued_at", quotes
@@ -127,7 +129,7 @@ def fx_daily_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     job = DailyBars(warehouse)
     for stream in replay_in_order(read_table(spark, data_dir, "fx_rates"), "log_offset", 2):
         job.start(stream, warehouse.checkpoint("bars"), DRAIN).awaitTermination()
-    return job.bars.read().drop("offset_sum")
+    return job.bars.read()
 
 
 def trade_fx_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +138,7 @@ def trade_fx_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     job = PermitValuation(warehouse)
     permits, rates = (stream_table(spark, data_dir, name) for name in ("trade_permits", "fx_rates"))
     job.start(permits, rates, warehouse.checkpoint("valuation"), DRAIN).awaitTermination()
-    return job.valued.read().drop("issue_date", "value_usd", "quote_offset")
+    return job.valued.read()
 
 
 DAILY_BARS_SQL = """

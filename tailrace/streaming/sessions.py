@@ -34,6 +34,7 @@ class ActivitySessions:
             key=["start_date", "end_date", "account_id", "session_start", "session_end"],
             totals=["txns", "total_etb"],
             visible="txns > 0",
+            internal=["start_date", "end_date"],
         )
 
     def start(
@@ -43,19 +44,31 @@ class ActivitySessions:
         return start_batches(needed, self._update, checkpoint, interval)
 
     def _update(self, txns: DataFrame, commit: Commit) -> None:
-        reach = self._gap // MICROS_PER_DAY + 1
-        near = TouchedDays.of(txns, utc_date("txn_date"), reach, reach).overlap(
-            "start_date", "end_date"
-        )
-        accounts = txns.select("account_id").distinct()
-        old = self.sessions.read(
-            lambda rows: rows.where(near).join(accounts, "account_id", "left_semi")
-        )
+        old = self._sessions_near(txns)
         spans = self._spans(txns)
         new = self._joined(spans.union(old.select(*spans.columns)))
         retracted = old.withColumns({"txns": -F.col("txns"), "total_etb": -F.col("total_etb")})
         self.sessions.merge(new.unionByName(retracted), commit)
 
+    def _sessions_near(self, txns: DataFrame) -> DataFrame:
+        """Read the stored sessions that the transactions could extend."""
+        reach = self._gap // MICROS_PER_DAY + 1
+        days = TouchedDays.of(txns, utc_date("txn_date"), before=reach, after=reach)
+        active = txns.groupBy(F.col("account_id").alias("active_id")).agg(
+            (F.unix_micros(F.min("txn_date")) - self._gap).alias("earliest"),
+            (F.unix_micros(F.max("txn_date")) + self._gap).alias("latest"),
+        )
+        within_reach = F.expr(
+            """account_id = active_id
+               AND unix_micros(session_end) >= earliest AND unix_micros(session_start) <= latest"""
+        )
+
+        def near(stored: DataFrame) -> DataFrame:
+            on_those_days = stored.where(days.overlap("start_date", "end_date"))
+            return on_those_days.join(active, within_reach, "left_semi")
+
+        return self.sessions.state(near).where("txns > 0")
+
     def _spans(self, txns: DataFrame) -> DataFrame:
         """Reduce an account's transactions to one span per gap-long period of the calendar.
 
@@ -85,9 +98,8 @@ class ActivitySessions:
                 F.sum("txns").alias("txns"),
                 F.sum("total_etb").alias("total_etb"),
             )
-            .withColumns(
-                {"start_date": utc_date("session_start"), "end_date": utc_date("session_end")}
-            )
+            .withColumn("start_date", utc_date("session_start"))
+            .withColumn("end_date", utc_date("session_end"))
             .drop("session")
         )
 
@@ -101,7 +113,7 @@ def txn_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     for stream in replay_in_order(txns, "txn_id"):
         job.start(stream, warehouse.checkpoint("sessions"), DRAIN).awaitTermination()
-    return job.sessions.read().drop("start_date", "end_date")
+    return job.sessions.read()
 
 
 ACTIVITY_SESSIONS_SQL = """

@@ -54,7 +54,9 @@ class TableSink:
     def write(self, messages: DataFrame, commit: Commit) -> None:
         """Land one batch of messages. A repeated commit writes nothing twice."""
         self.registry.refresh()
-        schemas, written, rejected = defaultdict(list), Counter(), Counter()
+        schemas = defaultdict(list)
+        written = Counter()
+        rejected = Counter()
         with cached(self._routed(messages)) as routed:
             census = routed.groupBy("target", "schema_id", "reason").count()
             for table, schema_id, reason, count in collect_bounded(census, MAX_TARGETS, "targets"):
@@ -90,5 +92,6 @@ class TableSink:
     def _land(
         self, routed: DataFrame, name: str, schemas: list[RegisteredSchema], commit: Commit
     ) -> None:
-        records, table = routed.where(F.col("target") == name), self.warehouse.table(name)
+        records = routed.where(F.col("target") == name)
+        table = self.warehouse.table(name)
         land_records(records, schemas, table, commit, self.transform, self.keep)

@@ -33,7 +33,8 @@ class Throughput:
     ):
         if window_minutes % slide_minutes:
             raise ValueError("the window must be a whole number of slides")
-        self._window, self._slide = f"{window_minutes} minutes", f"{slide_minutes} minutes"
+        self._window = f"{window_minutes} minutes"
+        self._slide = f"{slide_minutes} minutes"
         self.metrics = KeyedTable(
             warehouse,
             f"{namespace}.throughput",

@@ -24,8 +24,7 @@ from tailrace.sinks.landing import quarantine
 from tailrace.sinks.warehouse import Warehouse
 from tailrace.sources.logs import POSITION, FileLog, MessageLog, Subscription
 from tailrace.sources.registry import SchemaRegistry
-from tailrace.sources.replay import replay_in_order
-from tailrace.sources.tables import SCHEMAS, read_files, read_table, stream_files, table_path
+from tailrace.sources.tables import SCHEMAS, read_files, stream_files, stream_table, table_path
 from tailrace.streaming.runner import (
     DRAIN,
     BatchReport,
@@ -144,15 +143,18 @@ class LatestEvents:
 def unify_feeds_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the five stored feeds into one output, and return its events."""
     warehouse = Warehouse.for_new_run(spark)
-    inputs, folder = {feed: table_path(data_dir, feed.name) for feed in FEEDS}, str(warehouse.root)
+    inputs = {feed: table_path(data_dir, feed.name) for feed in FEEDS}
+    folder = str(warehouse.root)
     start_unify(spark, inputs, folder, warehouse.checkpoint("unify"), DRAIN).awaitTermination()
     return with_report_names(read_events(spark, folder))
 
 
 def unify_feeds_from_wire(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the five feed topics of the log, and return the published events, decoded again."""
-    warehouse, registry = Warehouse.for_new_run(spark), SchemaRegistry.stored(spark, data_dir)
-    source, target = FileLog.stored(spark, data_dir), FileLog.for_new_run(spark)
+    warehouse = Warehouse.for_new_run(spark)
+    registry = SchemaRegistry.stored(spark, data_dir)
+    source = FileLog.stored(spark, data_dir)
+    target = FileLog.for_new_run(spark)
     checkpoint = warehouse.checkpoint("unify")
     start_unify_topics(source, registry, target, warehouse, checkpoint, DRAIN).awaitTermination()
     schema = registry.latest(f"{UNIFIED_TOPIC}-value")
@@ -167,12 +169,11 @@ def unify_feeds_from_wire(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unified_latest_per_key_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the unified events in batches, and return the last one of every business key."""
+    """Stream the five feeds as common events, and return the last one of every business key."""
     warehouse = Warehouse.for_new_run(spark)
     job = LatestEvents(warehouse)
-    events = unify({feed: read_table(spark, data_dir, feed.name) for feed in FEEDS})
-    for stream in replay_in_order(events, "log_offset"):
-        job.start(stream, warehouse.checkpoint("latest"), DRAIN).awaitTermination()
+    events = unify({feed: stream_table(spark, data_dir, feed.name) for feed in FEEDS})
+    job.start(events, warehouse.checkpoint("latest"), DRAIN).awaitTermination()
     return job.events.read().selectExpr(
         "sourceSystem AS source_system",
         "key AS event_key",

@@ -155,9 +155,8 @@ class AwkwardTables:
     def topic_log(self):
         messages = []
         for entry in self.registry:
-            node, topic = (
-                plain_avro.load(entry["schema_json"]), entry["artifact_id"][: -len("-value")]
-            )
+            node = plain_avro.load(entry["schema_json"])
+            topic = entry["artifact_id"][: -len("-value")]
             look_alike = topic.replace("raw-", self.pick(["oracle_esw.ESW.", "raw-raw-", "RAW-"]))
             for _ in range(0 if "CNCL" in topic else 24):
                 value = plain_avro.frame(int(entry["content_id"]), b"")
@@ -259,7 +258,8 @@ class AwkwardTables:
 
         rows = []
         for offset in range(400):
-            account, lsn = self.id(40), self.maybe(self.pick([5, self.random.randrange(2**60)]))
+            account = self.id(40)
+            lsn = self.maybe(self.pick([5, self.random.randrange(2**60)]))
             source = {"lsn": lsn, "ts_ms": self.maybe(self.millis()), "txId": self.maybe(self.id())}
             images = image(account), image(account)
             rows.append(

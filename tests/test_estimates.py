@@ -31,7 +31,8 @@ def test_distinct_keys_are_close(spark, tables):
 
 def test_hot_keys_include_the_frequent_and_exclude_the_rare(spark, tables):
     counts = Counter(m.key.hex().upper() for m in tables.log if m.key is not None)
-    total, result = counts.total(), rows_of(log_health.hot_keys_approx(spark, tables.folder))
+    total = counts.total()
+    result = rows_of(log_health.hot_keys_approx(spark, tables.folder))
     assert {key for key in counts if counts[key] >= 0.002 * total} <= {row[0] for row in result}
     for key, estimate, keyed in result:
         assert counts[key] >= 0.001 * total
@@ -98,7 +99,8 @@ def test_later_outcomes_and_unseen_codes_do_not_disturb_the_model(
 ):
     txns, scores = awkward_tables.rows("bank_txns"), []
     for status in ("FAILED", "POSTED"):
-        folder, later = tmp_path_factory.mktemp(status), {"status": status, "channel": "UNSEEN"}
+        folder = tmp_path_factory.mktemp(status)
+        later = {"status": status, "channel": "UNSEEN"}
         write_table(folder, "bank_txns", [t | later if t["txn_date"] >= SPLIT else t for t in txns])
         scores.append(rows_of(models.txn_failure_model(spark, str(folder)).drop("failed")))
     assert_same_rows(*scores)
@@ -122,9 +124,8 @@ def test_segments_are_tight_clusters_of_the_stated_features(spark, tables):
     result = rows_of(models.account_segments(spark, tables.folder))
     assert_same_rows([row[:4] for row in result], expected)
 
-    features, segments = (
-        np.array([row[1:4] for row in result]), np.array([row[4] for row in result])
-    )
+    features = np.array([row[1:4] for row in result])
+    segments = np.array([row[4] for row in result])
     scaled = (features - features.mean(axis=0)) / features.std(axis=0)
     assert set(segments) == set(range(5))
     means = np.array([scaled[segments == segment].mean(axis=0) for segment in range(5)])

@@ -127,7 +127,8 @@ def test_all_stages_of_the_chain_store_the_same_number_of_rows(spark, tables):
     expected = []
     for table, topic in zip(PERMIT_TABLES, RAW_TOPICS):
         names = table, f"silver.{table.lower()}", f"silver.oracle_esw_{table.lower()}"
-        raw, images = sum(m.topic == topic for m in tables.log), len(with_images(tables, topic))
+        raw = sum(m.topic == topic for m in tables.log)
+        images = len(with_images(tables, topic))
         expected.append((*names, raw, images, images, images))
     assert_same_rows(deployed.silver_dual_landing(spark, tables.folder), expected)
 

@@ -109,7 +109,9 @@ def test_matching_finds_every_pair_within_two_edits(spark, tables):
     assert_same_rows(linkage.company_customer_matching(spark, tables.folder), expected)
 
 
-def test_no_similar_pair_is_missed_at_any_length(spark):
+@pytest.mark.parametrize("small_block", [1_000, 2])
+def test_no_similar_pair_is_missed_at_any_length(spark, monkeypatch, small_block):
+    monkeypatch.setattr("tailrace.operators.similar_names.PAIRS_PER_SMALL_BLOCK", small_block)
     pick = random.Random(3)
 
     def misspelt(name):

@@ -16,6 +16,7 @@ from tailrace.plans.bronze import append_cleansed_customers
 from tailrace.plans.capture import CUSTOMERS, TRANSACTIONS, publish_changes, publish_snapshot
 from tailrace.plans.compaction import compact_archive
 from tailrace.plans.curation import curate_archive
+from tailrace.plans.events import read_feed_events
 from tailrace.sinks.keyed import KeyedTable
 from tailrace.sinks.landing import QUARANTINE_TABLE
 from tailrace.sinks.warehouse import Table, Warehouse
@@ -23,7 +24,7 @@ from tailrace.sources.logs import FileLog, Subscription
 from tailrace.sources.registry import SchemaRegistry
 from tailrace.sources.replay import deliver, replay
 from tailrace.sources.tables import read_table, stream_files
-from tailrace.streaming import account_state, rates, unify
+from tailrace.streaming import account_state, rates, sessions, traffic, unify
 from tailrace.streaming.archive import ArchiveSettings, read_archive, start_archive
 from tailrace.streaming.customers import CurrentCustomers
 from tailrace.streaming.runner import DRAIN, BatchReport
@@ -101,7 +102,8 @@ def test_only_explicit_words_approve(setting, approved):
 def test_nothing_is_created_without_approval(spark, source, tmp_path):
     source.send(("raw-A", source.insert(1)))
     out = tmp_path / "out"
-    warehouse, target = Warehouse(spark, str(out), "unapproved_"), FileLog(spark, str(out / "log"))
+    warehouse = Warehouse(spark, str(out), "unapproved_")
+    target = FileLog(spark, str(out / "log"))
     flow = SilverFlow(
         source.log, source.registry(), warehouse, SilverSettings(FLOW.topics, FLOW.tasks)
     )
@@ -253,7 +255,8 @@ def test_backfill_appends_compaction_repairs_and_curation_adds_no_row_twice(sour
 
 
 def test_a_finished_snapshot_is_not_published_again(spark, awkward_tables):
-    log, registry = FileLog.for_new_run(spark), SchemaRegistry.stored(spark, awkward_tables.folder)
+    log = FileLog.for_new_run(spark)
+    registry = SchemaRegistry.stored(spark, awkward_tables.folder)
     txns = read_table(spark, awkward_tables.folder, "bank_txns")
     misfit = txns.withColumnRenamed("status", "state").withColumn("amount", F.lit(1.5))
     with pytest.raises(
@@ -293,14 +296,35 @@ def test_unify_resumes_each_feed_whatever_their_order(spark, awkward_tables, war
     assert len(events) == len(set(events)) == 400
 
 
-def test_balance_totals_survive_a_crash_between_their_two_tables(spark, awkward_tables, warehouse):
-    changes = read_table(spark, awkward_tables.folder, "account_changes")
-    for stream in replay(changes, F.expr("log_offset % 2")):
-        job = account_state.BalanceTotals(warehouse)
+@pytest.mark.parametrize(
+    ("job_type", "source_table", "result", "sql"),
+    [
+        (
+            account_state.BalanceTotals,
+            "account_changes",
+            "totals",
+            account_state.BALANCE_TOTALS_SQL,
+        ),
+        (rates.DailyBars, "fx_rates", "bars", rates.DAILY_BARS_SQL),
+        (sessions.ActivitySessions, "bank_txns", "sessions", sessions.ACTIVITY_SESSIONS_SQL),
+        (traffic.Throughput, "topic_log", "metrics", traffic.THROUGHPUT_SQL),
+        (unify.LatestEvents, None, "events", unify.LATEST_EVENTS_SQL),
+    ],
+    ids=["totals", "bars", "sessions", "throughput", "latest events"],
+)
+def test_state_survives_a_crash_in_every_batch(
+    spark, awkward_tables, warehouse, job_type, source_table, result, sql
+):
+    folder = awkward_tables.folder
+    rows = (
+        read_table(spark, folder, source_table) if source_table else read_feed_events(spark, folder)
+    )
+    for stream in replay(rows, F.expr("pmod(hash(*), 3)")):
+        job = job_type(warehouse)
         with crash_after_first(KeyedTable, "merge"):
-            job.start(stream, warehouse.checkpoint("totals"), DRAIN).awaitTermination()
-        job.start(stream, warehouse.checkpoint("totals"), DRAIN).awaitTermination()
-    assert_same_rows(job.totals.read(), awkward_tables.sql(account_state.BALANCE_TOTALS_SQL))
+            job.start(stream, warehouse.checkpoint("job"), DRAIN).awaitTermination()
+        job.start(stream, warehouse.checkpoint("job"), DRAIN).awaitTermination()
+    assert_same_rows(getattr(job, result).read(), awkward_tables.sql(sql))
 
 
 def test_permits_are_valued_alike_whichever_side_arrives_first(spark, awkward_tables, warehouse):
@@ -318,7 +342,7 @@ def test_permits_are_valued_alike_whichever_side_arrives_first(spark, awkward_ta
         ]
         job.start(*streams, warehouse.checkpoint("valuation"), DRAIN).awaitTermination()
     expected = awkward_tables.sql(rates.VALUED_PERMITS_SQL)
-    assert_same_rows(job.valued.read().select(*expected.column_names), expected)
+    assert_same_rows(job.valued.read(), expected)
 
 
 def write_lines(folder: Path, name: str, *lines: str) -> None:
@@ -342,7 +366,7 @@ def test_customer_loads_take_each_file_once_and_keep_line_order_across_tasks(
     os.utime(tmp_path / "2025/01/01/late.json", (1, 1))
     for _ in range(2):
         job.start(str(tmp_path), warehouse.checkpoint("loads")).awaitTermination()
-    assert rows_of(job.read()) == [("1", "v399", None, None)]
+    assert rows_of(job.customers.read()) == [("1", "v399", None, None)]
     assert len(job.customers.storage.commit_sizes()) == 2
 
 

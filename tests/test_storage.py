@@ -139,7 +139,8 @@ def test_a_small_merge_does_not_rewrite_a_large_table(spark, warehouse):
 
 
 def test_versions_are_found_without_listing_and_not_overwritten(warehouse):
-    first, stale = Versions(warehouse.root / "versions"), Versions(warehouse.root / "versions")
+    first = Versions(warehouse.root / "versions")
+    stale = Versions(warehouse.root / "versions")
     for number in range(11):
         first.add(number)
         assert Versions(warehouse.root / "versions").latest() == number
