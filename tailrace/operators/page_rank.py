@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tailrace.operators.groups import with_group_totals
 from tailrace.session import broadcast_if_small, materialize
 
-EDGES_PER_LANE = 100_000
+EDGES_PER_LANE = 10_000
 ITERATIONS_PER_CHECKPOINT = 5
 
 # The id of an extra node, whose value is the part of the score that all nodes have in common.

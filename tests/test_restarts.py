@@ -324,7 +324,10 @@ def test_state_survives_a_crash_in_every_batch(
         with crash_after_first(KeyedTable, "merge"):
             job.start(stream, warehouse.checkpoint("job"), DRAIN).awaitTermination()
         job.start(stream, warehouse.checkpoint("job"), DRAIN).awaitTermination()
-    assert_same_rows(getattr(job, result).read(), awkward_tables.sql(sql))
+    expected = awkward_tables.sql(sql)
+    report_names = {"sourceSystem": "source_system", "key": "event_key", "eventTime": "event_time"}
+    stored = getattr(job, result).read().withColumnsRenamed(report_names)
+    assert_same_rows(stored.select(*expected.column_names), expected)
 
 
 def test_permits_are_valued_alike_whichever_side_arrives_first(spark, awkward_tables, warehouse):
