@@ -24,7 +24,7 @@ def asof_join(
     """Add ``state``: the ``values`` of the key's last state at or before the event, or null.
 
     Both times are integers in one unit, and states without a time are ignored. Of several states
-    at one time, the last by ``state_order`` counts. ``event_id`` is a numeric column by which
+    at one time, the last by ``state_order`` counts. ``event_id`` is an integer column by which
     events at one time can be spread over tasks.
 
     Events and states are interleaved in one ordered scan, so the work is linear in both. A range

@@ -17,9 +17,10 @@ def exact_median(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     Spark's ``median`` gathers a group's distinct values in one task. Here they are counted and
     ranked in slices instead. Null values and null keys are ignored.
     """
-    present = rows.select(*key, value).dropna()
-    counts = present.groupBy(*key, value).agg(F.count("*").alias("copies"))
+    present = rows.select(*key, value).dropna().withColumn("coarse", F.floor(F.col(value) * 2**20))
+    order = ["coarse", value]
+    counts = present.groupBy(*key, *order).agg(F.count("*").alias("copies"))
     sized = with_group_totals(counts, key, [value], sums={"size": "copies"})
-    ranked = Timeline(present, key, [value]).scan(sized, last_rank=running_sum("copies"))
+    ranked = Timeline(present, key, order).scan(sized, last_rank=running_sum("copies"))
     middle = ranked.where("2 * last_rank >= size AND 2 * (last_rank - copies) <= size")
     return middle.groupBy(*key).agg(F.avg(value).alias("median"))

@@ -11,12 +11,12 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, takewhile
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tailrace.functions.text import quote_text
 from tailrace.session import shuffle_partitions
 
 SLICE = "_slice"
@@ -97,18 +97,18 @@ def greatest_before(value: Column | str) -> Scan:
 class Timeline:
     """Where to cut each key's rows, learnt from a sample of ``rows``.
 
-    ``order`` names numeric columns, nulls first, that should tell a key's rows apart: rows equal
-    in all of them cannot be split. Only key and order columns are read, so a cheap frame with
-    the same distribution may stand in for one that is costly to compute.
+    ``order`` names the columns that sort a key's rows, nulls first. Cuts are made by its leading
+    integer columns, which should tell the rows apart: rows equal in them stay in one slice. Only
+    those and the key are read, so a cheap frame with the same distribution may stand in for one
+    that is costly to compute.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]):
         self._key, self._order = list(key), list(order)
         self._key_hash = f"xxhash64({', '.join(key)})"
-        self._position = [f"{self._key_hash} AS key_hash", *order]
-        positions = rows.selectExpr(*self._position)
-        self._cuts_type = f"array<{positions.schema.simpleString()}>"
-        self._cuts = _sample_cuts(positions)
+        integers = takewhile(lambda c: isinstance(rows.schema[c].dataType, T.IntegralType), order)
+        self._position = f"array({', '.join([self._key_hash, *integers])}) AS _position"
+        self._cuts = _sample_cuts(rows.selectExpr(self._position))
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add a column for each named scan. Scanning the result again needs no new shuffle."""
@@ -119,7 +119,7 @@ class Timeline:
         if not self._cuts:
             return scanned
 
-        hot_keys = ", ".join(sorted({f"{cut['key_hash']}L" for cut in self._cuts}))
+        hot_keys = ", ".join(sorted({f"{cut[0]}L" for cut in self._cuts}))
         position = F.struct(*self._order)
         slice_key = F.struct(SLICE, *self._key)
         slices = Window.partitionBy(*self._key).orderBy(SLICE)
@@ -148,25 +148,25 @@ class Timeline:
         that it stays in generated code.
         """
         levels = len(self._cuts).bit_length()
-        position = f"struct({', '.join(self._position)}) AS _position"
-        searched = rows.selectExpr("*", position, "0 AS _passed")
+        searched = rows.selectExpr("*", self._position, "0 AS _passed")
         for height in reversed(range(levels)):
             level = json.dumps(self._cuts[2**height - 1 :: 2 ** (height + 1)])
-            cut = f"get(from_json({quote_text(level)}, '{self._cuts_type}'), _passed)"
+            cut = f"get(from_json('{level}', 'array<array<bigint>>'), _passed)"
             passed = F.expr(f"2 * _passed + IF({cut} <= _position, 1, 0)")
             searched = searched.withColumn("_passed", passed)
         number = F.expr(f"shiftleft({self._key_hash}, {levels}) + _passed")
         return searched.withColumn(SLICE, number).drop("_position", "_passed")
 
 
-def _sample_cuts(positions: DataFrame) -> list[dict]:
+def _sample_cuts(positions: DataFrame) -> list[tuple]:
     """Cut each key after every ``SAMPLES_PER_SLICE`` of its rows in a sample of bounded size."""
     total = positions.count()
     slices = SLICES_PER_PARTITION * shuffle_partitions(positions.sparkSession)
     wanted = SAMPLES_PER_SLICE * min(max(slices, total // ROWS_PER_SLICE), MAX_CUTS)
-    sample = positions.sample(min(1.0, wanted / max(total, 1)), seed=0).collect()
-    sample.sort(key=lambda row: [(value is not None, value) for value in row])
+    sampled = positions.sample(min(1.0, wanted / max(total, 1)), seed=0).collect()
+    sample = [tuple(position) for (position,) in sampled]
+    sample.sort(key=lambda position: [(value is not None, value) for value in position])
     cuts = []
-    for _, rows in groupby(sample, lambda row: row.key_hash):
-        cuts += list(rows)[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
-    return [row.asDict() for row in dict.fromkeys(cuts[:: len(cuts) // MAX_CUTS + 1])]
+    for _, of_one_key in groupby(sample, lambda position: position[0]):
+        cuts += list(of_one_key)[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
+    return list(dict.fromkeys(cuts[:: len(cuts) // MAX_CUTS + 1]))

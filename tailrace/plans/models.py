@@ -119,14 +119,16 @@ def account_behaviour(txns: DataFrame) -> DataFrame:
     )
 
 
-def train_segments(behaviour: DataFrame, model_path: str, segments: int = 5) -> None:
+def train_segments(behaviour: DataFrame, model_path: str, segments: int = 5) -> PipelineModel:
     """Standardize the features, fit k-means, and save scaling and centres to a new path."""
     stages = [
         VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="unscaled"),
         StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
         KMeans(k=segments, predictionCol="segment", seed=1, maxIter=40, tol=0.01),
     ]
-    Pipeline(stages=stages).fit(behaviour).save(model_path)
+    model = Pipeline(stages=stages).fit(behaviour)
+    model.save(model_path)
+    return model
 
 
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +136,5 @@ def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     behaviour = materialize(account_behaviour(read_table(spark, data_dir, "bank_txns")))
     if behaviour.isEmpty():
         return behaviour.withColumn("segment", F.lit(0))
-    model_path = new_run_folder(spark)
-    train_segments(behaviour, model_path)
-    segmented = PipelineModel.load(model_path).transform(behaviour)
+    segmented = train_segments(behaviour, new_run_folder(spark)).transform(behaviour)
     return segmented.select("account_id", *SEGMENT_FEATURES, "segment")
