@@ -138,7 +138,7 @@ def capture_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def capture_snapshot_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot the transactions into dated folders of JSON envelopes, and read them back.
 
-    Decimals are written as text, so that no JSON reader rounds them.
+    Decimals are written as text, so that no JSON reader loses a digit.
     """
     folder = new_run_folder(spark)
     txns = read_table(spark, data_dir, "bank_txns")

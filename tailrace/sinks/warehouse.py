@@ -27,6 +27,9 @@ from tailrace.sources.tables import read_files
 
 _TABLE_NAME = re.compile(r"(\w+)\.(\w+)", re.ASCII)
 
+# A session has one current namespace, which its threads must take turns to borrow.
+_CURRENT_NAMESPACE = threading.Lock()
+
 
 class Warehouse:
     """Tables named ``namespace.table`` below one root folder.
@@ -103,12 +106,13 @@ class Warehouse:
         for folder in (self.root / "views").names():
             self.define_view(**Versions(self.root / "views" / folder).latest())
         catalog = self.spark.catalog
-        previous = catalog.currentDatabase()
-        catalog.setCurrentDatabase(self.sql_name(namespace))
-        try:
-            return self.spark.sql(statement)
-        finally:
-            catalog.setCurrentDatabase(previous)
+        with _CURRENT_NAMESPACE:
+            previous = catalog.currentDatabase()
+            catalog.setCurrentDatabase(self.sql_name(namespace))
+            try:
+                return self.spark.sql(statement)
+            finally:
+                catalog.setCurrentDatabase(previous)
 
 
 @dataclass(frozen=True)

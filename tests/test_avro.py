@@ -134,7 +134,7 @@ def test_reading_and_writing_agree_with_the_plain_codec(records):
 
 @property_test
 @given(RECORDS, st.integers())
-def test_damage_is_judged_like_the_plain_codec_does_and_spares_neighbours(records, seed):
+def test_damage_is_found_as_by_the_plain_codec_and_spares_neighbours(records, seed):
     pick, node, bodies = random.Random(seed), plain_avro.load(EVERY_TYPE), []
     for body in encoded(records) * 10:
         at = pick.randrange(len(body))
@@ -142,13 +142,13 @@ def test_damage_is_judged_like_the_plain_codec_does_and_spares_neighbours(record
             body[:at] + pick.randbytes(pick.randrange(2)) + body[at + pick.randrange(2) :]
         )
 
-    def judged(body):
+    def decoded_or_bad(body):
         try:
             return plain_avro.decode(node, body)
         except plain_avro.Undecodable:
             return "bad"
 
-    expected = list(map(judged, bodies))
+    expected = list(map(decoded_or_bad, bodies))
     assert repr(read(EVERY_TYPE, bodies)) == repr(expected)
     skipping, _ = read_batch(pa.array(bodies), parse_schema(EVERY_TYPE), pa.struct([]))
     assert skipping.tolist() == [each != "bad" for each in expected]
