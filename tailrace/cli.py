@@ -98,6 +98,7 @@ _OPTIONS = {
     "topic": dict(required=True),
     "key": dict(type=_names, required=True, help="comma-separated primary key"),
     "artifact": dict(help="schema artifact, if not <topic>-value"),
+    "version": dict(type=int, help="version of the artifact, if not the highest"),
     "count": dict(type=int, default=5, help="number of messages"),
     "image": dict(choices=IMAGES, default="after"),
     "table": dict(required=True, help="namespace.table"),
@@ -274,14 +275,14 @@ def _compact(run: Invocation) -> None:
         compact_table(table)
 
 
-@_job("peek", "log", "registry", "added_schemas", "topic", "artifact", "count", "image")
+@_job("peek", "log", "registry", "added_schemas", "topic", "artifact", "version", "count", "image")
 def _peek(run: Invocation) -> None:
     """Show a topic's first messages in readable form."""
-    options = run.options
-    shown = peek(
-        run.source, run.registry, options.topic, options.artifact, options.count, options.image
-    )
-    shown.show(options.count, truncate=False, vertical=True)
+    choices = {
+        name: getattr(run.options, name) for name in ("artifact", "version", "count", "image")
+    }
+    shown = peek(run.source, run.registry, run.options.topic, **choices)
+    shown.show(run.options.count, truncate=False, vertical=True)
 
 
 @_job("dump", "log", "registry", "added_schemas", "topics", "folder")

@@ -25,6 +25,7 @@ class Feed:
     payload: tuple[tuple[str, str], ...]
 
 
+# The five agency feeds: their topics, and the names and fields of their events.
 FEEDS = (
     Feed(
         name="tax_payments",

@@ -29,25 +29,19 @@ def _corrected(records: DataFrame, business_id: str) -> DataFrame:
 def counted_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the last version of each tax payment, if its amount is real, with a tidy currency."""
     payments = _corrected(read_table(spark, data_dir, "tax_payments"), "payment_id")
-    return payments.where(finite_and_positive("amount")).withColumn(
-        "currency", tidy_code("currency")
-    )
+    real = payments.where(finite_and_positive("amount"))
+    return real.withColumn("currency", tidy_code("currency"))
 
 
 def tax_revenue_converted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total tax per day and currency, converting each payment at the rate in force when paid."""
-    payments = counted_payments(spark, data_dir).select(
-        "log_offset", "paid_at", "currency", "amount"
-    )
-    payments = materialize(payments)
-    is_local = F.col("currency") == LOCAL_CURRENCY
-    foreign = payments.where(~is_local).withColumn(
-        "pair", F.concat("currency", F.lit(f"/{LOCAL_CURRENCY}"))
-    )
+    columns = ["log_offset", "paid_at", "currency", "amount"]
+    payments = materialize(counted_payments(spark, data_dir).select(*columns))
     quotes = usable_quotes(read_table(spark, data_dir, "fx_rates"))
-    converted = with_quote_in_force(foreign, "paid_at", quotes).select(
-        *payments.columns, "quote.rate"
-    )
+    is_local = F.col("currency") == LOCAL_CURRENCY
+    pair = F.concat("currency", F.lit(f"/{LOCAL_CURRENCY}"))
+    foreign = payments.where(~is_local).withColumn("pair", pair)
+    converted = with_quote_in_force(foreign, "paid_at", quotes).select(*columns, "quote.rate")
     rated = converted.union(payments.where(is_local).withColumn("rate", F.lit(1.0)))
     return rated.groupBy(utc_date("paid_at").alias("paid_date"), "currency").agg(
         F.expr("count(*) AS payments"),
@@ -73,9 +67,8 @@ def trade_top_companies(spark: SparkSession, data_dir: str, places: int = 3) ->
     companies = materialize(companies)
     # Spark keeps each task's best few per market before it shuffles for this window.
     ranking = Window.partitionBy(*market).orderBy(F.round("total_usd", 2).desc(), "company")
-    leaders = companies.withColumn("place", F.row_number().over(ranking)).where(
-        F.col("place") <= places
-    )
+    ranked = companies.withColumn("place", F.row_number().over(ranking))
+    leaders = ranked.where(F.col("place") <= places)
     markets = companies.groupBy(*market).agg(F.sum("total_usd").alias("market_usd"))
     return leaders.join(markets, market).selectExpr(
         *market, "place", "company", "permits", "total_usd", "total_usd / market_usd AS share"

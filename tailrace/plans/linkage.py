@@ -25,9 +25,8 @@ def transfer_edges(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("txn_type = 'TRANSFER' AND status = 'POSTED'")
         .selectExpr("counterparty AS number", "account_id AS source", "NULL AS holder")
     )
-    holders = read_table(spark, data_dir, "account_changes").selectExpr(
-        "after.account_no", "NULL", "account_id"
-    )
+    changes = read_table(spark, data_dir, "account_changes")
+    holders = changes.selectExpr("after.account_no", "NULL AS source", "account_id AS holder")
     mentions = transfers.union(holders).groupBy("number", "source", "holder").count()
     resolved = with_group_totals(
         mentions, ["number"], ["source", "holder"], minima={"target": "holder"}
@@ -62,23 +61,19 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = read_latest_extract(spark, data_dir).withColumnRenamed("customer_id", "source")
     described = customers.select("source", F.explode(traits).alias("trait"))
     links = with_group_totals(described, ["trait"], ["source"], minima={"target": "source"})
+    between_customers = links.where("source != target").select("source", "target")
     loops = customers.select("source", "source")
-    identities = connected_components(
-        links.where("source != target").select("source", "target").union(loops)
-    )
+    identities = connected_components(between_customers.union(loops))
     return identities.toDF("customer_id", "identity_id", "identity_size")
 
 
 def company_customer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair company names on trade permits with all corporate customers within two edits."""
-    companies = read_table(spark, data_dir, "trade_permits").select(
-        tidy_name("company_name").alias("name")
-    )
+    permits = read_table(spark, data_dir, "trade_permits")
+    companies = permits.select(tidy_name("company_name").alias("name")).where("name != ''")
     corporate = read_latest_extract(spark, data_dir).where("customer_type = 'CORPORATE'")
-    customers = corporate.select(
-        "customer_id", tidy_name("full_name").alias("name")
-    ).where("name != ''")
-    pairs = similar_names(companies.where("name != ''"), customers.select("name"))
+    customers = corporate.withColumn("name", tidy_name("full_name")).where("name != ''")
+    pairs = similar_names(companies, customers.select("name"))
     return pairs.join(customers, F.expr("right_name = name")).selectExpr(
         "left_name AS company", "customer_id", "name AS customer_name", "distance"
     )

@@ -104,6 +104,13 @@ class SchemaRegistry:
             raise LookupError(f"artifact {artifact_id} is not in the schema registry")
         return versions[-1]
 
+    def version(self, artifact_id: str, number: int) -> RegisteredSchema:
+        """Return one version of an artifact."""
+        for entry in self.versions(artifact_id):
+            if entry.artifact_version == number:
+                return entry
+        raise LookupError(f"version {number} of {artifact_id} is not in the schema registry")
+
     def register(self, group_id: str, artifact_id: str, schema: AvroType) -> RegisteredSchema:
         """Add a record schema as an artifact's next version, unless a version equals it."""
         versions = self.versions(artifact_id, group_id)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tailrace.files import StoragePath
@@ -59,8 +60,14 @@ def start_batches(
 
 
 @contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch while several writes read it. Lost blocks are recomputed from the source."""
+def cached(batch: DataFrame, clustered_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Keep a batch while several writes read it. Lost blocks are recomputed from the source.
+
+    Rows that agree in ``clustered_by`` are kept together, so that a write which filters on those
+    columns skips the blocks of all others.
+    """
+    if clustered_by:
+        batch = batch.sortWithinPartitions(F.xxhash64(*clustered_by))
     batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield batch

@@ -160,7 +160,7 @@ class SilverFlow:
     def _handle(self, writes: Writes, batch: DataFrame, commit: Commit) -> None:
         self.registry.refresh()
         layouts, written, rejected = {}, Counter(), Counter()
-        with cached(extract_images(batch, self.registry)) as images:
+        with cached(extract_images(batch, self.registry), ["topic", "reason"]) as images:
             # At most two rows per configured topic and registered schema, and one per reason.
             census = images.groupBy(*ImageKind._fields, "reason").count().collect()
             for *fields, reason, count in sorted(census, key=lambda row: row.schema_id or 0):

@@ -57,7 +57,7 @@ class TableSink:
         schemas = defaultdict(list)
         written = Counter()
         rejected = Counter()
-        with cached(self._routed(messages)) as routed:
+        with cached(self._routed(messages), clustered_by=["target"]) as routed:
             census = routed.groupBy("target", "schema_id", "reason").count()
             for table, schema_id, reason, count in collect_bounded(census, MAX_TARGETS, "targets"):
                 if reason:

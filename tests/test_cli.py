@@ -55,7 +55,10 @@ def test_an_unapproved_flow_only_shows_its_preview(run, warehouse):
 
 
 def test_inspection_and_reports(run, spark, warehouse):
-    assert run(f"peek {LOG} {REGISTRY} --topic raw-TB_CB_LPCO --count 2").count("-RECORD") == 2
+    peek = f"peek {LOG} {REGISTRY} --topic raw-TB_CB_LPCO_CMNT"
+    assert run(f"{peek} --count 2").count("-RECORD") == 2
+    assert "CMNT_TP_CD" not in run(f"{peek} --count 100")
+    assert "CMNT_TP_CD" in run(f"{peek} --count 100 --version 1")
     run(f"dump {LOG} {REGISTRY} --topics oracle_esw --folder {{out}}/dump")
     assert spark.read.json(f"{warehouse.root}/dump").first().topic == "oracle_esw"
     run(f"unify {LOG} {REGISTRY} {DRAINED} --target-log {{out}}/topic_log.parquet")
