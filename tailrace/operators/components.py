@@ -26,6 +26,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Direction is ignored, a loop makes a node known without linking it, and a component is named
     after its least node.
+    """
+    members = component_labels(edges)
+    sized = with_group_totals(members, ["component"], ["node"], sums={"component_size": F.lit(1)})
+    return sized.select("node", "component", "component_size")
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Return ``node, component`` as ``connected_components`` does, without counting members.
 
     This alternates the two star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014), which need few passes even on long chains. Before each step every task
@@ -38,9 +46,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if _is_forest_of_stars(links):
             break
         links = star_step(links)
-    members = links.distinct().toDF("node", "component")
-    sized = with_group_totals(members, ["component"], ["node"], sums={"component_size": F.lit(1)})
-    return sized.select("node", "component", "component_size")
+    return links.distinct().toDF("node", "component")
+
+
+def union_find(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
+    """Return the least node that the links ``left[i], right[i]`` connect each of ``count`` to.
+
+    All links hook their greater root under the lesser at once, and then paths are compressed.
+    """
+    root = np.arange(count)
+    while left.size:
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+        apart = root[left] != root[right]
+        left, right = root[left[apart]], root[right[apart]]
+    return root
 
 
 def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,14 +81,7 @@ def _contract(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     """Replace links by one from each of their nodes to the least node that they connect it to."""
     ends = [column.to_numpy() for column in pa.Table.from_batches(batches).columns]
     nodes, numbered = np.unique(np.concatenate(ends), return_inverse=True)
-    left, right = numbered.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while left.size:
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(root, above := root[root]):
-            root = above
-        apart = root[left] != root[right]
-        left, right = root[left[apart]], root[right[apart]]
+    root = union_find(*numbered.reshape(2, -1), len(nodes))
     return pa.record_batch([nodes, nodes[root]], names=["node", "parent"])
 
 

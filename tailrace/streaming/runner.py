@@ -12,12 +12,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tailrace.files import StoragePath
-from tailrace.session import logger
+from tailrace.session import default_settings, logger
 from tailrace.sinks.commits import Commit
 
 # Pass this as a job's interval to process what is there and then stop.
 DRAIN = "drain"
 
+# Keyed state lives in RocksDB on the executors' disks, within a fixed amount of memory. A batch
+# uploads only its changes to the checkpoint, from which another executor can take over.
+STATE_STORE = "spark.sql.streaming.stateStore"
+DISK_STATE = {
+    f"{STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+    f"{STATE_STORE}.rocksdb.allowFAllocate": "false",
+}
+
 
 @dataclass(frozen=True)
 class BatchReport:
@@ -29,6 +41,7 @@ class BatchReport:
 
 
 Reporter = Callable[[BatchReport], None]
+Handler = Callable[[DataFrame, Commit], None]
 
 
 def log_report(report: BatchReport) -> None:
@@ -41,7 +54,7 @@ def log_report(report: BatchReport) -> None:
 
 
 def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, Commit], None], checkpoint: str, interval: str
+    stream: DataFrame, handle: Handler, checkpoint: str, interval: str, mode: str = "append"
 ) -> StreamingQuery:
     """Call ``handle(batch, commit)`` for each micro-batch, every ``interval`` or until drained.
 
@@ -56,7 +69,19 @@ def start_batches(
 
     trigger = {"availableNow": True} if interval == DRAIN else {"processingTime": interval}
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-    return writer.trigger(**trigger).start()
+    return writer.outputMode(mode).trigger(**trigger).start()
+
+
+def start_updates(
+    aggregate: DataFrame, handle: Handler, checkpoint: str, interval: str
+) -> StreamingQuery:
+    """Keep a streaming aggregate in disk-backed state, and hand on the rows that a batch changed.
+
+    The state never expires. It advances as ``handle`` reads the batch, so ``handle`` must read
+    all of it, even when a retry finds its output already written.
+    """
+    with default_settings(aggregate.sparkSession, DISK_STATE):
+        return start_batches(aggregate, handle, checkpoint, interval, mode="update")
 
 
 @contextmanager
