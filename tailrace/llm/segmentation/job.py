@@ -123,15 +123,17 @@ class _SegmentedWords:
             for text in range(texts.start, texts.stop):
                 ends = list(accumulate(sizes[word_bounds[text] : word_bounds[text + 1]]))
                 paths = lattice.ranked_paths(text - texts.start)
-                found.append(list(islice(self._as_edits(text, contested[text], ends, paths), count)))
+                others = self._as_edits(text, contested[text], ends, paths)
+                found.append(list(islice(others, count)))
         return found
 
     def _as_edits(
         self, text: int, words: np.ndarray, ends: list[int], paths: Iterator[tuple]
     ) -> Iterator[tuple]:
         """Describe paths through a chain of words by how they differ from the best one."""
-        places = list(zip(self._piece_bounds[words].tolist(), self._piece_bounds[words + 1].tolist()))
-        best = [self._ids[start:stop].tolist() for start, stop in places]
+        first = self._piece_bounds[self._text_bounds[text]]
+        places = (self._piece_bounds[words[:, None] + (0, 1)] - first).tolist()
+        best = [self._ids[first + start : first + stop].tolist() for start, stop in places]
         for behind, steps in paths:
             pieces = [[] for _ in places]
             for end, piece in steps:

@@ -84,13 +84,14 @@ class Lattice:
 
     @cached_property
     def _adjacency(self) -> tuple[memoryview, ...]:
-        """The edges in the order of the nodes that they end in, in a form that Python reads fast."""
+        """The edges by the node that they end in, in a form that Python reads fast."""
         node, row = np.nonzero(self._edges.T != len(self._scores) - 1)
         reachable = self.forward[node - row - 1] > -np.inf
         node, row = node[reachable], row[reachable]
         ids = self._edges[row, node]
         bounds = np.searchsorted(node, np.arange(len(self.forward) + 1))
-        return tuple(map(memoryview, (bounds, node - row - 1, ids, self._scores[ids], self.forward)))
+        arrays = bounds, node - row - 1, ids, self._scores[ids], self.forward
+        return tuple(map(memoryview, arrays))
 
     def _through_edges(self, nodes: np.ndarray) -> np.ndarray:
         """Score the best path into each node by the length of its last piece."""

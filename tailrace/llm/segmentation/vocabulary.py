@@ -76,10 +76,12 @@ class PieceVocabulary:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Join each list's pieces to bytes. Nulls, control pieces and unknown ids give nothing."""
         flat = ids.flatten().fill_null(-1).to_numpy()
-        pieces = Texts.of(self._bytes.take(np.where(flat < 0, self.no_piece, flat.clip(max=self.no_piece))))
+        known = (flat >= 0) & (flat < self.no_piece)
+        pieces = Texts.of(self._bytes.take(np.where(known, flat, self.no_piece)))
         bounds = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
         joined = Texts(pieces.data, pieces.offsets[bounds]).to_arrow()
-        return pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, ""), joined)
+        without_first_byte = pc.binary_replace_slice(joined, 0, 1, "")
+        return pc.if_else(pc.starts_with(joined, " "), without_first_byte, joined)
 
     def _build_trie(self, texts: Mapping[int, bytes]) -> None:
         """Lay the trie out in arrays: the child of ``node`` for a byte is ``base[node] + byte``."""
