@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,23 +16,24 @@ from tailrace.llm.batches import Texts, per_text, valid_text, with_fields
 from tailrace.llm.learning import minimize, sigmoid
 from tailrace.llm.ragged import changes, list_array, offsets_of, owners
 from tailrace.llm.sampling import chance
-from tailrace.llm.words import byte_map, plain_words, split_words
+from tailrace.llm.words import Hashes, plain_words, split_words
 from tailrace.session import materialize
 
-FEATURE_BITS = 20
+FEATURE_BITS = 22
 FEATURES = 1 << FEATURE_BITS
-_MASK = FEATURES - 1
 ROWS_PER_BATCH = 500
-# In nats of log-likelihood ratio against a feature that is independent of the grade.
-EVIDENCE_FOR_HALF_SCALE = 20
-
-# A word's shape keeps its punctuation and case, but not which letters and digits it has.
-_SHAPES = byte_map(string.whitespace, fold_case=False).translate(
-    bytes.maketrans(
-        (string.ascii_lowercase + string.ascii_uppercase + string.digits).encode()
-        + bytes(range(128, 256)),
-        b"a" * 26 + b"A" * 26 + b"0" * 10 + b"a" * 128,
-    )
+SIGHTINGS_FOR_HALF_SCALE = 20
+
+# A word's shape keeps its case and sentence marks, but not which letters, digits and signs it has.
+_CLASSES = {
+    b"a": string.ascii_lowercase.encode() + bytes(range(128, 256)),
+    b"A": string.ascii_uppercase.encode(),
+    b"0": string.digits.encode(),
+    b"#": b"#$%&*+<=>@[\\]^_`{|}~",
+    b" ": string.whitespace.encode(),
+}
+_SHAPES = bytes.maketrans(
+    b"".join(_CLASSES.values()), b"".join(sign * len(own) for sign, own in _CLASSES.items())
 )
 
 
@@ -39,33 +42,15 @@ class TrainingSettings:
     """The bounds of the training sample, and how it is fitted.
 
     At most ``max_documents`` rated documents are drawn, and fewer if they have more than about
-    ``max_entries`` features together. A feature needs ``min_documents`` of them to get a weight.
+    ``max_entries`` features together. To get a weight, a feature needs ``min_evidence`` that it
+    depends on the grade, as a log-likelihood ratio.
     """
 
     max_documents: int = 20_000
-    max_entries: int = 5_000_000
-    min_documents: int = 2
-    penalty: float = 0.003
-    steps: int = 80
-
-
-@dataclass(frozen=True)
-class SparseRows:
-    """Row ``i`` has ``values[offsets[i]:offsets[i + 1]]`` in the matching ``columns``."""
-
-    offsets: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        sums = np.add.reduceat(np.append(weights[self.columns] * self.values, 0), self.offsets[:-1])
-        return np.where(np.diff(self.offsets) > 0, sums, 0)
-
-    def add_transposed_times(self, factors: np.ndarray, total: np.ndarray) -> None:
-        np.add.at(total, self.columns, self.spread(factors) * self.values)
-
-    def spread(self, per_row: np.ndarray) -> np.ndarray:
-        return np.repeat(per_row, np.diff(self.offsets))
+    max_entries: int = 6_000_000
+    min_evidence: float = 3.0
+    penalty: float = 0.01
+    steps: int = 150
 
 
 @dataclass(frozen=True)
@@ -97,38 +82,46 @@ class QualityModel:
 
     def _scores(self, min_grade: int) -> Column:
         grades = self.grades if self.grades.size else np.array([min_grade])
-        weights, thresholds = np.zeros(FEATURES, np.float32), self.thresholds
-        weights[self.features] = self.weights
 
         def score(texts: pa.Array) -> tuple:
             rows = text_features(texts)
-            above = sigmoid(rows.times(weights)[:, None] - thresholds)
+            above = sigmoid(_row_sums(rows, self._all_weights)[:, None] - self.thresholds)
             probabilities = -np.diff(above, axis=1, prepend=1, append=0)
-            has_text = np.diff(rows.offsets) > 0
             tail = probabilities[:, grades >= min_grade].sum(axis=1).clip(0, 1)
+            has_text = rows.sizes > 0
             return np.where(has_text, probabilities @ grades, grades[0]), tail * has_text
 
         return per_text(score, "expected_grade double, tail_probability double", valid_text())
 
-
-def text_features(texts: pa.Array) -> SparseRows:
-    """Hash words and word shapes. A value is the root of a share, so length hardly matters."""
-    raw = Texts.of(texts)
-    shapes = np.frombuffer(raw.data.tobytes().translate(_SHAPES), np.uint8)
-    fresh = changes(shapes)
-    fresh[raw.offsets[:-1][raw.sizes > 0]] = True
-    fresh = np.flatnonzero(fresh)
-    shapes = split_words(Texts(shapes[fresh], np.searchsorted(fresh, raw.offsets)), _SHAPES)
-
-    cells = [
-        owners(tokens.sizes) << FEATURE_BITS | (tokens.values.view(np.int64) >> shift) & _MASK
-        for tokens, shift in ((plain_words(texts), 0), (shapes, FEATURE_BITS))
-    ]
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    row = cells >> FEATURE_BITS
-    values = np.sqrt(counts / np.bincount(row, counts)[row]).astype(np.float32)
-    offsets = np.searchsorted(row, np.arange(len(texts) + 1))
-    return SparseRows(offsets, (cells & _MASK).astype(np.int32), values)
+    @cached_property
+    def _all_weights(self) -> np.ndarray:
+        weights = np.zeros(FEATURES, np.float32)
+        weights[self.features] = self.weights
+        return weights
+
+
+def text_features(texts: pa.Array) -> Hashes:
+    """List each text's words, its word shapes by how common they are, and how repetitive it is."""
+    words, shapes = plain_words(texts), _word_shapes(Texts.of(texts))
+    word_row, word, word_share = _distinct(words)
+    shape_row, shape, shape_share = _distinct(shapes)
+
+    rows = np.flatnonzero(words.sizes)
+    top_share = np.maximum.reduceat(word_share, np.searchsorted(word_row, rows))
+    variety = np.bincount(word_row)[rows] / words.sizes[rows]
+    length = _halvings(words.sizes[rows] ** -0.5)
+    # The first hundred features stand for variety, by itself and by length, and for the top share.
+    repetition = _halvings(variety), 8 + _halvings(top_share), 16 + 8 * length + _halvings(variety)
+    cells = np.concatenate(
+        [
+            word_row << FEATURE_BITS | word,
+            shape_row << FEATURE_BITS | shape ^ _halvings(shape_share),
+            *(rows << FEATURE_BITS | feature for feature in repetition),
+        ]
+    )
+    cells.sort(kind="stable")
+    offsets = np.searchsorted(cells, np.arange(len(texts) + 1) << FEATURE_BITS)
+    return Hashes((cells & FEATURES - 1).astype(np.int32), offsets)
 
 
 def fit_quality_model(
@@ -143,46 +136,65 @@ def fit_quality_model(
 
     def featurize(texts: pa.Array) -> tuple:
         rows = text_features(texts)
-        return list_array(rows.offsets, rows.columns), list_array(rows.offsets, rows.values)
+        return (list_array(rows.offsets, rows.values),)
 
     ratings = ratings.select("doc_id", F.col("grade").cast("bigint")).dropna()
     drawn = ratings.orderBy(F.xxhash64("doc_id"), "grade").limit(settings.max_documents)
-    features = per_text(featurize, "columns array<int>, values array<float>", valid_text())
+    features = per_text(featurize, "features array<int>", valid_text())["features"]
     rated = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     rated = materialize(rated.select("doc_id", "grade", features.alias("features")))
-    entries = rated.selectExpr("sum(size(features.columns) + 1)").first()[0] or 0
+    entries = rated.selectExpr("sum(size(features) + 1)").first()[0] or 0
     sample = rated.where(chance("doc_id", "grade") * entries < settings.max_entries)
-    return _fit(sample.select("grade", "features.*").toArrow(), settings)
+    return _fit(sample.select("grade", "features").toArrow(), settings)
+
+
+def _word_shapes(texts: Texts) -> Hashes:
+    shapes = np.frombuffer(texts.data.tobytes().translate(_SHAPES), np.uint8)
+    fresh = changes(shapes)
+    fresh[texts.offsets[:-1][texts.sizes > 0]] = True
+    fresh = np.flatnonzero(fresh)
+    return split_words(Texts(shapes[fresh], np.searchsorted(fresh, texts.offsets)), _SHAPES)
+
+
+def _distinct(tokens: Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the row, the feature and the share in its row of each distinct token."""
+    cells = owners(tokens.sizes) << FEATURE_BITS | tokens.values.view(np.int64) & FEATURES - 1
+    cells, counts = np.unique(cells, return_counts=True)
+    row = cells >> FEATURE_BITS
+    return row, cells & FEATURES - 1, counts / tokens.sizes[row]
+
+
+def _halvings(shares: np.ndarray) -> np.ndarray:
+    return np.minimum(-np.log2(shares), 7).astype(np.int64)
+
+
+def _row_sums(rows: Hashes, weights: np.ndarray) -> np.ndarray:
+    terms = np.append(weights[rows.values], 0.0)
+    return np.add.reduceat(terms, rows.offsets[:-1]) * (rows.sizes > 0)
 
 
 def _fit(sample: pa.Table, settings: TrainingSettings) -> QualityModel:
-    grades, counts = np.unique(sample["grade"].to_numpy(), return_counts=True)
+    grades, level = np.unique(sample["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return QualityModel(grades, np.empty(0), np.empty(0, np.int64), np.empty(0))
-    batches = [
-        (np.searchsorted(grades, batch["grade"].to_numpy()), _sparse_rows(batch))
-        for batch in sample.to_batches(ROWS_PER_BATCH)
-    ]
-    features, scales = _feature_scales(batches, counts, settings.min_documents)
-    cuts = len(grades) - 1
+    features, scales = _feature_scales(sample["features"], level, settings.min_evidence)
+    rows, cuts = _restricted(sample, features), len(grades) - 1
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         gaps, scaled = parameters[:cuts], parameters[cuts:]
         bounds = np.concatenate([[-np.inf], _thresholds(gaps), [np.inf]])
-        weights = np.zeros(FEATURES, np.float32)
-        weights[features] = scaled * scales
-        loss, by_bound, by_weight = 0.0, np.zeros(cuts + 2), np.zeros(FEATURES)
-        for level, rows in batches:
-            score = rows.times(weights)
-            below, above = bounds[level] - score, score - bounds[level + 1]
-            width = bounds[level + 1] - bounds[level]
-            loss += (np.logaddexp(0, [below, above]).sum(axis=0) - np.log(-np.expm1(-width))).sum()
-            by_width = np.exp(-width) / np.expm1(-width)
-            by_bound += np.bincount(level, sigmoid(below) - by_width, cuts + 2)
-            by_bound -= np.bincount(level + 1, sigmoid(above) - by_width, cuts + 2)
-            rows.add_transposed_times(sigmoid(above) - sigmoid(below), by_weight)
-        by_gap = np.cumsum(by_bound[-2:0:-1])[::-1] * np.append(1, sigmoid(gaps[1:]))
-        gradient = np.append(by_gap, by_weight[features] * scales + settings.penalty * scaled)
+        score, width = _row_sums(rows, scaled * scales), np.diff(bounds)[level]
+        below, above = bounds[level] - score, score - bounds[level + 1]
+        loss = np.logaddexp(0, [below, above]).sum() - np.log(-np.expm1(-width)).sum()
+
+        by_below, by_above = sigmoid(below), sigmoid(above)
+        by_width = np.exp(-width) / np.expm1(-width)
+        by_bound = np.bincount(level, by_below - by_width)[1:]
+        by_bound -= np.bincount(level, by_above - by_width)[:-1]
+        by_gap = np.cumsum(by_bound[::-1])[::-1] * np.append(1, sigmoid(gaps[1:]))
+        by_score = np.repeat(by_above - by_below, rows.sizes)
+        by_weight = np.bincount(rows.values, by_score, len(features))
+        gradient = np.append(by_gap, by_weight * scales + settings.penalty * scaled)
         return loss + settings.penalty / 2 * scaled @ scaled, gradient
 
     best = minimize(objective, np.zeros(cuts + len(features)), settings.steps)
@@ -194,24 +206,36 @@ def _thresholds(gaps: np.ndarray) -> np.ndarray:
     return np.cumsum(np.append(gaps[0], np.logaddexp(0, gaps[1:])))
 
 
-def _sparse_rows(batch: pa.RecordBatch) -> SparseRows:
-    offsets = offsets_of(batch["columns"].value_lengths().to_numpy())
-    return SparseRows(offsets, *(batch[name].flatten().to_numpy() for name in ("columns", "values")))
-
-
 def _feature_scales(
-    batches: list[tuple[np.ndarray, SparseRows]], rated: np.ndarray, min_documents: int
+    column: pa.ChunkedArray, level: np.ndarray, min_evidence: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Choose the features that get a weight, and the scale of each one's prior.
 
-    The scale grows with how unevenly the feature is spread over the grades, much as in Wang and
-    Manning (2012). A few telling words then outweigh thousands of incidental ones.
+    The scale is the evidence per sighting: it grows with how unevenly the feature is spread over
+    the grades, much as in Wang and Manning (2012). A few telling words then outweigh thousands of
+    incidental ones.
     """
-    seen = np.zeros((len(rated), FEATURES), np.int32)
-    for level, rows in batches:
-        np.add.at(seen.ravel(), rows.spread(level) * FEATURES + rows.columns, np.int32(1))
-    features = np.flatnonzero(seen.sum(axis=0) >= min_documents)
-    seen = seen[:, features]
+    features, rated = pc.unique(pc.list_flatten(column)).sort(), np.bincount(level)
+    seen = np.zeros((len(rated), len(features)), np.float32)
+    for number, counts in enumerate(seen):
+        found, times = pc.value_counts(pc.list_flatten(column.filter(level == number))).flatten()
+        counts[np.searchsorted(features, found)] = times
+    recurring = seen.sum(axis=0) > 1
+    features, seen = features.to_numpy()[recurring], seen[:, recurring]
     expected = np.outer(rated / rated.sum(), seen.sum(axis=0))
     evidence = (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
-    return features, evidence / (evidence + EVIDENCE_FOR_HALF_SCALE)
+    chosen = evidence >= min_evidence
+    return features[chosen], (evidence / (seen.sum(axis=0) + SIGHTINGS_FOR_HALF_SCALE))[chosen]
+
+
+def _restricted(sample: pa.Table, features: np.ndarray) -> Hashes:
+    """Keep the chosen features of each row, numbered by their place among them."""
+    number = np.full(FEATURES, -1, np.int32)
+    number[features] = np.arange(len(features))
+    values, sizes = [], []
+    for batch in sample.to_batches(ROWS_PER_BATCH):
+        numbers = number[batch["features"].flatten().to_numpy()]
+        row = batch["features"].value_parent_indices().to_numpy()
+        values.append(numbers[numbers >= 0])
+        sizes.append(np.bincount(row[numbers >= 0], minlength=len(batch)))
+    return Hashes(np.concatenate(values), offsets_of(np.concatenate(sizes)))

@@ -17,7 +17,7 @@ from tailrace.llm.segmentation import PieceVocabulary, encode_nbest
 from tailrace.llm.tables import read_corpus, read_corpus_spread
 from tailrace.sources.tables import table_path
 
-JUNK, TOXIC, CLEAN = range(3)
+TOXIC, JUNK, CLEAN = range(3)
 PIECE_MODEL = "piece_bpe_32k.model"
 
 EXACT_DUPLICATES_SQL = """
@@ -33,14 +33,19 @@ EXACT_DUPLICATES_SQL = """
 """
 
 
-def stored_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
-    """Fit a model to the stored labels, read as three grades: junk, well-formed but toxic, clean."""
+def stored_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the stored labels as three grades: toxic, junk and clean."""
     grade = f"""
-        CASE WHEN quality = 0 THEN {JUNK} WHEN toxic = 1 THEN {TOXIC}
+        CASE WHEN toxic = 1 THEN {TOXIC} WHEN quality = 0 THEN {JUNK}
             WHEN quality = 1 AND toxic = 0 THEN {CLEAN} END AS grade
     """
-    ratings = read_corpus(spark, data_dir, "labels").selectExpr("doc_id", grade)
-    return fit_quality_model(read_corpus(spark, data_dir, "documents"), ratings)
+    return read_corpus(spark, data_dir, "labels").selectExpr("doc_id", grade)
+
+
+def stored_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """Fit a model to the stored documents that have a label."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return fit_quality_model(docs, stored_ratings(spark, data_dir))
 
 
 def stored_vocabulary(folder: str | None = None) -> PieceVocabulary:

@@ -19,10 +19,9 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def byte_map(separators: str, fold_case: bool = True) -> bytes:
-    """Return the table that turns ASCII ``separators`` into spaces and may lower-case A-Z."""
-    table = bytes.maketrans(separators.encode(), b" " * len(separators))
-    return table.lower() if fold_case else table
+def byte_map(separators: str) -> bytes:
+    """Return the table that turns ASCII ``separators`` into spaces and lower-cases A-Z."""
+    return bytes.maketrans(separators.encode(), b" " * len(separators)).lower()
 
 
 BY_WHITE_SPACE = byte_map(string.whitespace)
