@@ -122,8 +122,8 @@ def sum_over_tasks(
         yield as_row(batch["block"][0].as_py(), total)
 
     schema = "block bigint, numbers binary"
-    sums = rows.mapInArrow(cut_into_blocks, schema).groupBy("block").applyInArrow(add_blocks, schema)
+    blocks = rows.mapInArrow(cut_into_blocks, schema).groupBy("block")
     total = np.zeros(size)
-    for block, numbers in sums.collect():
+    for block, numbers in blocks.applyInArrow(add_blocks, schema).collect():
         total[block : block + NUMBERS_PER_BLOCK] = np.frombuffer(numbers)
     return total

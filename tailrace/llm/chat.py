@@ -28,8 +28,8 @@ def prefix_examples(
 ) -> DataFrame:
     """Turn rows of ``conv_id, turn, role, text`` into one example per assistant turn.
 
-    An example is ``conv_id, n_turns, text, loss_start, loss_end, is_last``. Its text holds the first
-    ``n_turns`` turns, and only the last of them is trainable: code points ``loss_start`` up to
+    An example is ``conv_id, n_turns, text, loss_start, loss_end, is_last``. Its text holds the
+    first ``n_turns`` turns, of which only the last is trainable: code points ``loss_start`` up to
     ``loss_end``, counted from 0. That is the reply's text, and with ``train_on_end`` its end marker
     too. With ``keep_unanswered``, a conversation that doesn't end in a reply gets one more example
     with all its turns and an empty loss span, so that the output holds every turn.
@@ -110,9 +110,9 @@ def trainable_text() -> Column:
 def audit_examples(examples: DataFrame) -> DataFrame:
     """Digest what the examples of each conversation really hold, to compare with its source.
 
-    ``n_turns`` and ``turns_sha256`` (role, newline, text, newline per turn) are parsed from the last
-    example. ``loss_chars`` and ``loss_sha256`` cover the trainable text of all examples, in order,
-    and ``formatted_chars`` is their total length.
+    ``n_turns`` and ``turns_sha256`` (role, newline, text, newline per turn) are parsed from the
+    last example. ``loss_chars`` and ``loss_sha256`` cover the trainable text of all examples, in
+    order, and ``formatted_chars`` is their total length.
     """
     parsed = examples.withColumn("turns", F.when(F.col("is_last"), parse_turns(F.col("text"))))
     lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))

@@ -85,7 +85,8 @@ class ExactDeduplicator:
             F.count("*").alias("copies"), F.max(F.struct("doc_id", "locator")).alias("keeper")
         )
         # With this side stored, adaptive execution can split the partition of a hot text.
-        return ledger.join(materialize(groups.where("copies > 1")), "text_class", "left").selectExpr(
+        groups = materialize(groups.where("copies > 1"))
+        return ledger.join(groups, "text_class", "left").selectExpr(
             "doc_id",
             "IF(keeper IS NULL, doc_id, keeper.doc_id) AS keep_id",
             "coalesce(copies, 1) AS group_size",
@@ -113,10 +114,11 @@ class ExactDeduplicator:
 
             known = arrivals.where("is_hit").select("locator", "text")
             if old_files := _distinct_values(hit, "first_locator.file") - new_files:
-                old = self._read(updates, old_files).select(_locator(), text_or_empty().alias("text"))
+                old = self._read(updates, old_files).select(_locator(), text_or_empty())
                 wanted = broadcast_if_small(hit.selectExpr("xxhash64(first_locator) AS wanted"))
                 known = known.union(old.join(wanted, F.expr("xxhash64(locator) = wanted"), "semi"))
-            firsts = stored(hit.join(known.toDF("first_locator", "first_text"), "first_locator"), "firsts")
+            known = known.toDF("first_locator", "first_text")
+            firsts = stored(hit.join(known, "first_locator"), "firsts")
             commit_rows(_compared(arrivals, firsts), self._folder / "ledger", commit)
 
     def _digested(self, docs: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ class _PageReader:
 
     def read(self, html: str) -> None:
         parts, in_link = _MARKUP.split(html), False
-        self._run.append(parts[0].removeprefix("﻿"))
+        self._run.append(parts[0].removeprefix("\N{BYTE ORDER MARK}"))
         for end, tag, attributes, text in zip(*(parts[at::5] for at in range(2, 6))):
             tag = tag and tag.lower()
             if tag in BLOCK_TAGS or tag == "hr":

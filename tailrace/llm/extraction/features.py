@@ -20,7 +20,7 @@ _NAMING = re.compile(
     r"""(?i)(?<![\w-])(?:class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|\S+)"""
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDDEN = re.compile(r"""(?i)\shidden(?:\s*=|\s*$|\s+[\w-]+=)|display\s*:\s*none|aria-hidden=.?true""")
+_HIDDEN = re.compile(r"(?i)\shidden\s*(?:=|$|\s[\w-]+=)|display\s*:\s*none|aria-hidden=.?true")
 
 
 @dataclass(frozen=True)
@@ -50,8 +50,8 @@ def observe(forest: Forest) -> Observations:
     page, tags = np.cumsum(depth == 0) - 1, np.array(forest.tag)
     is_text = tags == TEXT
 
-    kinds: dict[tuple[str, str], int] = {}
-    kind = np.array([kinds.setdefault(key, len(kinds)) for key in zip(forest.tag, forest.attributes)])
+    kinds, markups = {}, zip(forest.tag, forest.attributes)
+    kind = np.array([kinds.setdefault(markup, len(kinds)) for markup in markups])
     slots = [_markup_slots(*key) for key in kinds]
     counts = np.array(list(map(len, slots)))
     markup = np.concatenate(slots)[ranges(offsets_of(counts)[kind], counts[kind])]
@@ -66,7 +66,8 @@ def observe(forest: Forest) -> Observations:
 def _markup_slots(tag: str, attributes: str) -> list[int]:
     words = {word.lower() for word in _NAME_WORD.findall(" ".join(_NAMING.findall(attributes)))}
     # Stems let "advertisement" count for "advert" and "navigation" for "navi".
-    names = {f"<{tag}", *(word.removesuffix("s") for word in words), *(word[:4] + "-" for word in words)}
+    names = {f"<{tag}", *(word[:4] + "-" for word in words)}
+    names |= {word.removesuffix("s") for word in words}
     if _HIDDEN.search(attributes):
         names.add("!hidden")
     return [zlib.crc32(name.encode()) % MARKUP_SLOTS for name in sorted(names)]

@@ -34,7 +34,7 @@ class ContentModel:
     tree_model: TreeModel
 
     def extract(self, pages: DataFrame, min_probability: float = 0.5) -> DataFrame:
-        """Add the main ``text``, its ``n_blocks`` and their mean ``confidence`` to rows of ``html``.
+        """Add the main ``text``, its ``n_blocks`` and their mean ``confidence`` to ``html`` rows.
 
         The text joins, by blank lines and in page order, the blocks whose marginal probability of
         being content is at least ``min_probability``. Character references are decoded, and white
@@ -79,7 +79,8 @@ def fit_content_model(
 
     forest = Forest(html for html, _ in sample)
     seen = observe(forest)
-    wanted = [{" ".join(block.split()) for block in text.split(BLOCK_SEPARATOR)} for _, text in sample]
+    articles = (text.split(BLOCK_SEPARATOR) for _, text in sample)
+    wanted = [{" ".join(block.split()) for block in blocks} for blocks in articles]
     is_wanted = [text in wanted[page] for text, page in zip(forest.text, seen.page)]
     states = node_states(seen, seen.is_text & is_wanted)
     return ContentModel(fit_tree_model(seen, states, settings.penalty, settings.steps))

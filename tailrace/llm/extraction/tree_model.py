@@ -17,7 +17,7 @@ _EDGE_SHAPE = (2, STATES, STATES)
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Log-potentials: ``node_weights[state, feature]`` and ``edge_weights[is_text, parent, child]``."""
+    """Log-potentials of nodes by state and feature, and of edges by leafness and both states."""
 
     node_weights: np.ndarray
     edge_weights: np.ndarray
@@ -57,7 +57,8 @@ def sum_product(
     # The downward message is the parent's belief without the child's own upward message, by which
     # ``given_parent`` is divided already.
     for nodes in seen.levels[1:]:
-        marginals[nodes] = np.einsum("np,npc->nc", marginals[seen.parent[nodes]], given_parent[nodes])
+        beliefs = marginals[seen.parent[nodes]]
+        marginals[nodes] = np.einsum("np,npc->nc", beliefs, given_parent[nodes])
     return marginals, marginals[seen.parent][:, :, None] * given_parent, log_sums.sum()
 
 
@@ -90,7 +91,8 @@ def fit_tree_model(seen: Observations, states: np.ndarray, penalty: float, steps
         scores = _node_scores(seen, node_weights)
         marginals, joint, log_sum = sum_product(seen, scores, edge_weights)
         loss = log_sum - (scores * observed).sum() - (edge_weights * observed_edges).sum()
-        by_node = [np.bincount(seen.feature, excess[seen.node]) for excess in (marginals - observed).T]
+        excess = np.ascontiguousarray((marginals - observed).T)
+        by_node = [np.bincount(seen.feature, of_state[seen.node]) for of_state in excess]
         by_edge = np.tensordot(np.stack([~seen.is_text, seen.is_text]), joint, 1) - observed_edges
         gradient = np.append(by_node, by_edge) + penalty * parameters
         return loss + penalty / 2 * parameters @ parameters, gradient

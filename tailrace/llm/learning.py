@@ -57,7 +57,7 @@ class Adam:
     """The stochastic optimiser of Kingma and Ba (2015). It changes the parameters in place."""
 
     def __init__(self, parameters: Sequence[np.ndarray]):
-        self._state = [(values, np.zeros_like(values), np.zeros_like(values)) for values in parameters]
+        self._state = [(each, np.zeros_like(each), np.zeros_like(each)) for each in parameters]
         self._steps = 0
 
     def step(self, gradients: Sequence[np.ndarray], rate: float) -> None:

@@ -179,8 +179,8 @@ def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity)
     sets = members.select("node", "component").distinct().join(texts, "node")
     shingles = materialize(sets.select("node", "component", listed.alias("shingles")))
     shingles = shingles.select("node", "component", F.explode("shingles").alias("shingle"))
-    crossing = shingles.groupBy("shingle").agg(F.expr("min(component) != max(component) AS crosses"))
-    crossing = materialize(crossing.where("crosses").select("shingle"))
+    crosses = F.expr("min(component) != max(component) AS crosses")
+    crossing = materialize(shingles.groupBy("shingle").agg(crosses).where("crosses"))
     usable = shingles.join(crossing, "shingle", "left_semi").groupBy("node").count()
     # A link needs an overlap of percent / (100 + percent) of both sizes together.
     percent = similarity.percent
@@ -195,8 +195,8 @@ def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     loads = {"stray_load": F.when(F.col("stray"), load), "load": load}
     sized = with_group_totals(members, ["pivot"], ["node"], sums=loads).where("stray_load > 0")
     sized = sized.withColumns({"rows": F.ceil("stray_load"), "columns": F.ceil("load")})
-    own_column = "transform(sequence(0L, rows - 1), i -> i * columns + pmod(xxhash64(node), columns))"
-    own_row = "transform(sequence(0L, columns - 1), j -> pmod(xxhash64(node), rows) * columns + j)"
+    own_column = "transform(sequence(0L, rows - 1), i -> i * columns + pmod(hash(node), columns))"
+    own_row = "transform(sequence(0L, columns - 1), j -> pmod(hash(node), rows) * columns + j)"
     tiles = f"IF(stray, array_union({own_column}, {own_row}), {own_column})"
     return sized.selectExpr("pivot", f"explode({tiles}) AS block", "node")
 

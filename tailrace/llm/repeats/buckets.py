@@ -98,7 +98,8 @@ class Bucket:
         piece, sizes = self._open_contexts()
         counts = sizes - self._length + 1
         piece, windows = np.repeat(piece, counts), ranges(self._offsets[piece], counts)
-        ranks = multikey_quicksort(self._data, windows, self._length, self._anchors[piece] - windows)
+        parts = self._anchors[piece] - windows
+        ranks = multikey_quicksort(self._data, windows, self._length, parts)
         distinct, first = np.unique(ranks, return_index=True)
         copies = np.bincount(ranks, 1 + self._is_copied[piece])[distinct].astype(np.int64)
         piece, windows = piece[first], windows[first]

@@ -40,14 +40,14 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     if min_bytes < SHORTEST_LEAD:
         raise ValueError(f"min_bytes must be at least {SHORTEST_LEAD}")
     text = text_or_empty().cast("binary")
-    doc = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash"))
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    doc = F.struct(doc_id, F.xxhash64(text).alias("text_hash"))
     # Both joins with the texts are in one query, so that they share one shuffle of them.
     texts = docs.select(doc.alias("doc"), text.alias("bytes"))
 
     pieces = _with_contexts(_pieces_with_shared_leads(texts, min_bytes), texts, min_bytes)
     forwards = _sort_in_buckets(pieces, min_bytes, Bucket.mirrored_open_pieces)
-    # Splitters are sampled in a pass of their own. The shuffle saves that pass a second sort.
-    backwards = _sort_in_buckets(forwards.repartition("doc"), min_bytes, Bucket.open_windows)
+    backwards = _sort_in_buckets(forwards, min_bytes, Bucket.open_windows)
     found = _compare_across_boundaries(backwards).groupBy("doc")
     found = found.agg(F.sort_array(F.collect_set("span")).alias("found"))
 
@@ -111,7 +111,8 @@ def _sort_in_buckets(
                 yield pass_on(bucket)
 
     suffix = F.expr("substring(context, int(anchor) + 1)")
-    ordered = rows.repartitionByRange(suffix, "doc", "start").sortWithinPartitions(suffix, "context")
+    partitioned = rows.repartitionByRange(suffix, "doc", "start")
+    ordered = partitioned.sortWithinPartitions(suffix, "context")
     return ordered.mapInArrow(sort_buckets, rows.schema.toNullable())
 
 
@@ -150,5 +151,5 @@ def _cut_spans(column: pa.Array, found: pa.Array) -> pa.Array:
     span_offsets = np.searchsorted(row, np.arange(len(column) + 1))
     kept_offsets = texts.offsets - offsets_of(stop - start)[span_offsets]
     merged = pa.StructArray.from_arrays([start - base, stop - base], ["start", "stop"])
-    columns = [list_array(span_offsets, merged), Texts(kept, kept_offsets).to_arrow().cast("binary")]
+    columns = list_array(span_offsets, merged), Texts(kept, kept_offsets).to_arrow().cast("binary")
     return pa.StructArray.from_arrays(columns, ["spans", "kept_bytes"])

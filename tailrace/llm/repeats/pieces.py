@@ -39,7 +39,8 @@ def cut_pieces(texts: Texts, length: int) -> dict[str, np.ndarray]:
     row = np.searchsorted(texts.offsets, anchor, "right") - 1
     start = np.maximum(first, texts.offsets[row])
     windows = np.minimum(beyond, texts.offsets[row + 1] - length + 1) - start
-    row, start, windows, anchor, lead = np.stack([row, start, windows, anchor, lead])[:, windows > 0]
+    runs = np.stack([row, start, windows, anchor, lead])
+    row, start, windows, anchor, lead = runs[:, windows > 0]
 
     alike = ~(changes(row) | changes(windows) | changes(lead))
     kept = np.flatnonzero(~_repeats_previous(texts.data, start, windows, length, alike))

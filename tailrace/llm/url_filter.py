@@ -64,8 +64,8 @@ def seed_hosts(
 ) -> tuple[DataFrame, DataFrame]:
     """Pick trusted and blocked seeds among the hosts of ``url``: by domain, and by name words."""
     hosts = pages.select(url_host(F.col("url")).alias("host")).distinct()
-    dotted = F.concat(F.lit("."), "host")
-    in_domain = F.exists(_strings(f".{name}" for name in trusted_domains), lambda end: dotted.endswith(end))
+    endings = _strings(f".{name}" for name in trusted_domains)
+    in_domain = F.exists(endings, lambda ending: F.concat(F.lit("."), "host").endswith(ending))
     has_word = F.arrays_overlap(F.split("host", "[^a-z]+"), _strings(blocked_words))
     return hosts.where(in_domain & ~has_word), hosts.where(has_word)
 
@@ -83,7 +83,7 @@ def host_reputation(
     seeds count once. Links within a host, and null or empty hosts, are ignored. Without seeds the
     result is empty.
     """
-    links = links.select("source", "target").where("source != target AND '' NOT IN (source, target)")
+    links = links.select("source", "target").where("source NOT IN (target, '') AND target != ''")
     both_ways = "stack(2, true, source, target, false, target, source) AS (forward, host, next)"
     edges, degrees = _sharded(links.distinct().selectExpr(both_ways))
     seeds = trusted.selectExpr("true AS forward", "host").union(blocked.selectExpr("false", "host"))
@@ -99,11 +99,14 @@ def host_reputation(
         )
         .where("trust + distrust > 0")
     )
-    count, *totals = hosts.selectExpr("count(*)", "sum(trust)", "sum(distrust)").first()
-    trust, distrust = (F.col(name) / (total or 1) for name, total in zip(("trust", "distrust"), totals))
-    suspect = (distrust * count >= settings.min_distrust) & (distrust > settings.distrust_ratio * trust)
+    totals = hosts.selectExpr("count(*)", "sum(trust)", "sum(distrust)")
+    count, all_trust, all_distrust = (total or 1 for total in totals.first())
+    trust, distrust = F.col("trust") / all_trust, F.col("distrust") / all_distrust
+    suspect = distrust > settings.distrust_ratio * trust
+    suspect &= distrust * count >= settings.min_distrust
     verdict = F.when(F.coalesce("trusted_seed", ~suspect), ALLOW).otherwise(BLOCK)
-    return hosts.select("host", trust.alias("trust"), distrust.alias("distrust"), verdict.alias("verdict"))
+    judged = hosts.withColumns({"trust": trust, "distrust": distrust, "verdict": verdict})
+    return judged.drop("trusted_seed")
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, reputation: DataFrame) -> DataFrame:
@@ -137,7 +140,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, reputation: DataFrame) -> Dat
 
 
 def _url_part(url: Column, group: int) -> Column:
-    return F.regexp_extract(F.coalesce(url.cast("string"), F.lit("")), "://([^/?#]*)([^?#]*)", group)
+    text = F.coalesce(url.cast("string"), F.lit(""))
+    return F.regexp_extract(text, "://([^/?#]*)([^?#]*)", group)
 
 
 def _strings(values: Iterable[str]) -> Column:
@@ -173,7 +177,9 @@ def _sharded(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return materialize(edges), degrees
 
 
-def _walk(edges: DataFrame, degrees: DataFrame, seeds: DataFrame, settings: Propagation) -> DataFrame:
+def _walk(
+    edges: DataFrame, degrees: DataFrame, seeds: DataFrame, settings: Propagation
+) -> DataFrame:
     """Iterate ``mass = restart + damping * inflow`` for both walks at once.
 
     Mass that is stuck is simply lost. Scaling the result to 1 equals sending it back to the seeds.
