@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tailrace.files import StoragePath
+from tailrace.functions.text import quote_name
 from tailrace.llm.batches import per_text, text_or_empty, unused_name
 from tailrace.session import broadcast_if_small, materialize, new_run_folder
 from tailrace.sinks.commits import Commit, commit_rows
@@ -150,7 +151,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """
     spark, row = docs.sparkSession, unused_name()
     source = new_run_folder(spark)
-    others = F.struct(*(docs[at] for at, name in enumerate(docs.columns) if name != "text"))
+    others = F.struct(*(quote_name(name) for name in docs.columns if name != "text"))
     spooled = docs.select(F.col("doc_id").cast("bigint"), "text", others.alias(row))
     spooled.write.parquet(source, compression="zstd")
     dropped = exact_duplicates(spark, source).where("NOT kept").select("locator")
