@@ -1,32 +1,120 @@
-"""Strict JSON parsing, and small pieces of JSON text."""
+"""Strict JSON parsing that loses nothing, and small pieces of JSON text.
+
+Spark's parsers round or refuse long numbers, and cannot tell the string ``"{}"`` from an object.
+Text is therefore *tagged* before it is parsed: the number ``7`` becomes the string ``"7:"``, and
+the string ``"a"``, member names included, becomes ``":a"``. A tagged value read as text shows its
+JSON type by its first character, and a number keeps the digits that it was written with.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tailrace.functions.text import unbroken_base64
+from tailrace.functions.text import lookup, unbroken_base64
 
 # Options that make ``to_json`` and the JSON writer keep null members.
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
+# Options that make the JSON readers accept standard JSON of any size, and nothing else.
+STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
+}
+
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
+_TYPE_BY_FIRST_CHARACTER = {
+    "{": "object", "[": "array", ":": "string", "t": "boolean", "f": "boolean", "n": "null"
+}
 
-def parse_whole_json(text: Column | str) -> Column:
-    """Parse text that is exactly one JSON value into a variant; anything else gives null.
+
+def tagged_object(text: Column | str) -> Column:
+    """Tag text that is exactly one JSON object. Anything else gives null.
 
     Spark's parsers stop after the first value and ignore what follows it. The text is therefore
-    parsed as the first of two array elements, the second being the text's own hash: only one
-    complete value leaves the hash in second place. Objects that repeat a member name give null.
+    checked as the first of two array elements. The second has a name that no tagged text can hold.
+    """
+    tagged = F.regexp_replace(text, rf'"({_CHARACTERS})"?|({_NUMBER})(?!\s*+:)', '"$2:$1"')
+
+    def if_whole(tagged: Column) -> Column:
+        pair = F.concat(F.lit("["), tagged, F.lit(',{"seal":true}]'))
+        seals = F.to_json(F.from_json(pair, "array<struct<seal boolean>>", STANDARD_JSON))
+        return F.when(seals == '[{},{"seal":true}]', F.ltrim(tagged, F.lit(" \t\r\n")))
+
+    return F.transform(F.array(tagged), if_whole)[0]
+
+
+def members(tagged: Column | str, names: Sequence[str]) -> Column:
+    """Return a struct of an object's named members, still tagged; null for any other value.
+
+    Names are case-sensitive. Of repeated members the last counts, and an absent one is null.
+    """
+
+    def struct(prefix: str) -> T.StructType:
+        return T.StructType([T.StructField(prefix + name, T.StringType()) for name in names])
+
+    only_object = F.when(F.startswith(tagged, F.lit("{")), F.concat(tagged))
+    return F.from_json(only_object, struct(":"), STANDARD_JSON).cast(struct(""))
+
+
+def plain_text(value: Column) -> Column:
+    """Return a tagged value as text: a string's characters, and the JSON of anything else."""
+    untagged = F.regexp_replace(value, rf'("):({_CHARACTERS}")|"([^"]*):"', "$1$2$3")
+    return (
+        F.when(value.startswith(":"), F.substr(value, F.lit(2)))
+        .when(value.endswith(":"), F.rtrim(value, F.lit(":")))
+        .otherwise(untagged)
+    )
+
+
+def outline(tagged: Column | str) -> Column:
+    """Empty the strings and numbers of a tagged object, so that equal shapes give equal text."""
+    emptied = F.regexp_replace(tagged, rf'("{_CHARACTERS}"\s*+:)|(".){_CHARACTERS}(")', "$1$2$3")
+    return F.regexp_replace(emptied, r'(?<!\\)"[-\d]"', '"0:"')
+
+
+def typed_paths(tagged: Column) -> Column:
+    """List the distinct ``path, type`` of an object's members, descending through objects only.
+
+    This folds over the members and brackets with a stack of the open paths, which is null inside
+    arrays. Until the end, a path is its quoted names. A repeated member replaces the earlier one.
     """
-    seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    return F.transform(
-        F.array(F.try_parse_json(wrapped)),
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "bigint") == seal,
-            F.try_variant_get(pair, "$[0]", "variant"),
-        ),
-    )[0]
+    string = f'"{_CHARACTERS}"'
+
+    def parts(token: Column) -> Column:
+        name, first = (F.regexp_extract(token, rf'^({string})\s*:\s*"?(.)', at) for at in (1, 2))
+        first = F.when(name == "", token).otherwise(first)
+        return F.struct(F.when(name != "", name).alias("name"), first.alias("first"))
+
+    def step(state: Column, token: Column) -> Column:
+        stack, found, first = state["stack"], state["found"], token["first"]
+        path = F.concat(F.element_at(stack, -1), token["name"], F.lit(","))
+        others = F.filter(found, lambda member: ~member["path"].startswith(path))
+        added = F.array_append(others, F.struct(path.alias("path"), first.alias("first")))
+        stack = (
+            F.when(first.isin("{", "["), F.array_append(stack, F.when(first == "{", path)))
+            .when(first.isin("}", "]"), F.slice(stack, 1, F.size(stack) - 1))
+            .otherwise(stack)
+        )
+        found = F.when(path.isNull(), found).otherwise(added)
+        return F.struct(stack.alias("stack"), found.alias("found"))
+
+    def described(member: Column) -> Column:
+        quoted = F.concat(F.lit("["), member["path"], F.lit("null]"))
+        names = F.transform(F.from_json(quoted, "array<string>"), plain_text)
+        kind = F.coalesce(lookup(member["first"], _TYPE_BY_FIRST_CHARACTER), F.lit("number"))
+        return F.struct(F.array_join(names, ".").alias("path"), kind.alias("type"))
+
+    token = F.lit(rf"({string}(?:\s*:\s*(?:{string}|.))?|(?!\A)[\[\]{{}}])")
+    state = "struct<stack array<string>, found array<struct<path string, first string>>>"
+    start = F.struct(F.array(F.lit("")), F.array()).cast(state)
+    found = F.aggregate(F.transform(F.regexp_extract_all(tagged, token), parts), start, step)
+    return F.array_distinct(F.transform(found["found"], described))
 
 
 def json_string(text: Column) -> Column:

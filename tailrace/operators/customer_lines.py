@@ -2,34 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailrace.functions.json_text import parse_whole_json
+from tailrace.functions.json_text import members, plain_text, tagged_object
 from tailrace.functions.times import from_epoch_millis
 
 
 def with_document(lines: DataFrame) -> DataFrame:
-    """Add ``document``, the variant of ``line_text`` if that is exactly one JSON value."""
-    # Filters are not pushed through a generator, so each line is parsed once however it is used.
-    return lines.select("*", F.explode(F.array(parse_whole_json("line_text"))).alias("document"))
+    """Add ``document``, the tagged ``line_text`` if that is exactly one JSON object."""
+    return _computed_once(lines, document=tagged_object("line_text"))
+
+
+def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns through a generator, below which Catalyst copies no filter or projection."""
+    named = (column.alias(name) for name, column in columns.items())
+    return rows.select("*", F.inline(F.array(F.struct(*named))))
 
 
 def parse_customer_lines(lines: DataFrame) -> DataFrame:
     """Add the parts of each line that the customer jobs look at.
 
     ``customer`` is null unless the top-level ``after`` is an object. Ids are text, so that 7 and
-    "7" are the same. Member names are case-sensitive, and unknown members are ignored.
+    "7" are the same, and a number keeps all its digits. Member names are case-sensitive, the last
+    of repeated members counts, and unknown members are ignored.
     """
-    return with_document(lines).selectExpr(
+    fields = ("id", "name", "email")
+    envelopes = _computed_once(
+        with_document(lines), top=members("document", ("before", "after", "payload", "ts_ms"))
+    )
+    images = _computed_once(
+        envelopes, after=members("top.after", fields), before=members("top.before", ["id"])
+    )
+    customer = F.struct(*(plain_text(F.col("after")[name]).alias(name) for name in fields))
+    return images.select(
         *lines.columns,
-        "try_cast(document AS struct<op variant>) IS NOT NULL AS is_object",
-        "try_variant_get(document, '$.payload', 'struct<op variant>') IS NOT NULL AS is_wrapped",
-        "try_variant_get(document, '$.after', 'string') IS NOT NULL AS has_after",
-        "try_variant_get(document, '$.after', 'struct<id string, name string, email string>')"
-        " AS customer",
-        "try_variant_get(document, '$.before.id', 'string') AS before_id",
-        "try_variant_get(document, '$.ts_ms', 'bigint') AS ts_ms",
+        F.expr("document IS NOT NULL AS is_object"),
+        F.expr("startswith(top.payload, '{') AS is_wrapped"),
+        F.expr("top.after IS NOT NULL AS has_after"),
+        F.when(F.isnotnull("after"), customer).alias("customer"),
+        plain_text(F.col("before.id")).alias("before_id"),
+        plain_text(F.col("top.ts_ms")).try_cast("decimal(38,9)").try_cast("bigint").alias("ts_ms"),
     )
 
 

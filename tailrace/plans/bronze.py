@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tailrace.deployment import QUARANTINE_NAMESPACE
+from tailrace.functions.json_text import outline, typed_paths
 from tailrace.operators.customer_lines import cleanse_customers, rejected_lines, with_document
 from tailrace.session import logger
 from tailrace.sinks.commits import Commit
+from tailrace.sinks.user_catalog import UserCatalog
 from tailrace.sinks.warehouse import Warehouse
 from tailrace.sources.bronze import read_lines
 from tailrace.sources.tables import read_table
 
 
 def append_cleansed_customers(
-    bronze_folder: str, warehouse: Warehouse, table: str = "silver.customers"
+    bronze_folder: str, warehouse: Warehouse | UserCatalog, table: str = "silver.customers"
 ) -> int:
     """Append the customers in a bronze folder to a table, and return how many rows were written.
 
@@ -35,36 +35,21 @@ def append_cleansed_customers(
 def profile_json_lines(lines: DataFrame) -> DataFrame:
     """Count the lines in which each field path has each JSON type, descending through objects.
 
-    Lines are first grouped by the type that Spark infers for them, which leaves few groups
-    however many lines there are. Python then walks just one example line per group.
+    Lines are first grouped by their outline, so each shape is walked once however many have it.
     """
-
-    @F.udf("array<struct<field_path string, json_type string>>", useArrow=False)
-    def members(text: str) -> list[tuple[str, str]]:
-        names = {dict: "object", list: "array", str: "string", bool: "boolean", float: "number"}
-        found = set()
-        pending = [("", json.loads(text, parse_int=float))]
-        while pending:
-            prefix, document = pending.pop()
-            for name, value in document.items():
-                found.add((prefix + name, names.get(type(value), "null")))
-                if isinstance(value, dict):
-                    pending.append((f"{prefix}{name}.", value))
-        return sorted(found)
-
     shapes = (
         with_document(lines)
-        .groupBy(F.schema_of_variant("document").alias("shape"))
+        .where("document IS NOT NULL")
+        .groupBy(outline("document").alias("shape"))
         .agg(
-            F.min("line_text").alias("example"),
             F.count("*").alias("lines"),
             F.min("file_path").alias("first_file"),
             F.max("file_path").alias("last_file"),
         )
     )
-    example = F.when(F.col("shape").startswith("OBJECT"), F.col("example")).otherwise("{}")
+    paths = F.inline(typed_paths(F.col("shape"))).alias("field_path", "json_type")
     return (
-        shapes.select("lines", "first_file", "last_file", F.inline(members(example)))
+        shapes.select("lines", "first_file", "last_file", paths)
         .groupBy("field_path", "json_type")
         .agg(
             F.sum("lines").alias("lines"),
