@@ -22,7 +22,7 @@ from tailrace.session import materialize, shuffle_partitions
 
 MAX_DISTANCE = 2
 
-LONG_NAME = 48
+LONG_NAME = 16
 PAIRS_PER_SMALL_BLOCK = 1_000
 
 
@@ -56,12 +56,15 @@ def similar_names(left: DataFrame, right: DataFrame) -> DataFrame:
 def _blocks_by_shortened_form(names: DataFrame) -> DataFrame:
     """Block by the rest without its i-th and j-th characters; position 0 takes nothing out."""
     return (
-        # Fix the number of tasks, since each name is about to become hundreds of rows.
+        # Fix the number of tasks, since each name is about to become many rows.
         names.repartition(shuffle_partitions(names.sparkSession), "name")
         .selectExpr("*", "explode(sequence(0, length(rest))) AS i")
         .withColumn("rest", F.expr("left(rest, i - 1) || substr(rest, i + 1)"))
         .selectExpr("*", "explode(sequence(0, greatest(i - 1, 0))) AS j")
         .withColumn("block", F.expr("xxhash64(block, left(rest, j - 1) || substr(rest, j + 1))"))
+        # A name with repeated characters has the same form many times, and must meet others once.
+        .select("name", "is_left", "block")
+        .distinct()
     )
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from tailrace.operators.components import connected_components
 from tailrace.operators.page_rank import page_rank
-from tailrace.operators.similar_names import LONG_NAME, similar_names
+from tailrace.operators.similar_names import LONG_NAME, _pairs_in_blocks, similar_names
 from tailrace.plans import linkage
 from tests.support.compare import assert_same_rows
 
@@ -128,6 +128,20 @@ def test_no_similar_pair_is_missed_at_any_length(spark, monkeypatch, small_block
     assert_same_rows(similar_names(*frames), expected)
 
 
+@pytest.mark.parametrize("length", [12, 48])
+def test_repetitive_names_give_few_candidates(spark, monkeypatch, length):
+    candidates = []
+
+    def counted(names):
+        candidates.append(_pairs_in_blocks(names).count())
+        return _pairs_in_blocks(names)
+
+    monkeypatch.setattr("tailrace.operators.similar_names._pairs_in_blocks", counted)
+    names = "a" * length, "a" * (length - 1) + "b"
+    assert_same_rows(similar_names(*(spark.sql(f"SELECT '{n}'") for n in names)), [(*names, 1)])
+    assert sum(candidates) < 20
+
+
 @pytest.mark.usefixtures("uncoalesced")
 def test_components_converge_when_no_task_sees_a_whole_component(spark):
     nodes = random.Random(1).sample(range(-500, 5000), 900)
