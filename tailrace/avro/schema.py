@@ -41,6 +41,9 @@ _STRUCTURAL = {"type", "name", "namespace", "fields", "items", "values"}
 
 TAG_METADATA = "logical_type"
 
+# The digits of Spark's decimal type. A wider decimal is mapped like one of variable scale.
+MAX_PRECISION = 38
+
 
 @dataclass(frozen=True)
 class AvroField:
@@ -82,6 +85,10 @@ class AvroType:
         kinds = {member.name: member.type.kind for member in self.fields}
         return kinds == {"scale": "int", "value": "bytes"}
 
+    def as_record(self) -> AvroType:
+        """Treat a schema that is no record as a record with the single field ``_``."""
+        return self if self.kind == "record" else AvroType("record", fields=(AvroField("_", self),))
+
     def child_record(self, name: str) -> AvroType | None:
         """Return the record held by the named field, or None if it holds no record."""
         for member in self.fields:
@@ -163,8 +170,11 @@ def _unresolve(node: AvroType, defined: set[str]) -> Any:
     return written if len(written) > 1 else node.kind
 
 
-def spark_type(schema: AvroType, decimals_as_bytes: bool = False) -> T.DataType:
-    """Map a schema to a Spark type. Times stay numbers; their tag goes into field metadata."""
+def spark_type(schema: AvroType, exact_decimals: bool = False) -> T.DataType:
+    """Map a schema to a Spark type. Times stay numbers; their tag goes into field metadata.
+
+    With ``exact_decimals``, a fixed decimal is a scale and bytes, which hold any number of digits.
+    """
     node = schema.required
     if node.kind == "union":
         raise ValueError("only unions of null and one other type map to a Spark type")
@@ -175,12 +185,14 @@ def spark_type(schema: AvroType, decimals_as_bytes: bool = False) -> T.DataType:
             metadata = {TAG_METADATA: tag} if tag else {}
             if member.attributes.get("doc"):
                 metadata["comment"] = member.attributes["doc"]
-            struct.add(member.name, spark_type(member.type, decimals_as_bytes), True, metadata)
+            struct.add(member.name, spark_type(member.type, exact_decimals), True, metadata)
         return struct
     if node.kind == "array":
-        return T.ArrayType(spark_type(node.item, decimals_as_bytes))
+        return T.ArrayType(spark_type(node.item, exact_decimals))
     if node.kind == "map":
-        return T.MapType(T.StringType(), spark_type(node.item, decimals_as_bytes))
-    if node.tag == "decimal" and not decimals_as_bytes:
+        return T.MapType(T.StringType(), spark_type(node.item, exact_decimals))
+    if node.tag == "decimal" and (exact_decimals or node.attributes["precision"] > MAX_PRECISION):
+        return T.StructType().add("scale", "integer").add("value", "binary")
+    if node.tag == "decimal":
         return T.DecimalType(node.attributes["precision"], node.attributes.get("scale", 0))
     return _SIMPLE_TYPES[node.kind]

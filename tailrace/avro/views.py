@@ -1,28 +1,21 @@
-"""Views of decoded records whose type does not depend on their schema: JSON text and field lists.
+"""List chosen values of decoded records in a type that does not depend on their schema.
 
-With these, one pass over a log can inspect messages of any number of schemas, and the query plan
-stays the same size however many there are.
+One pass over a log can then inspect messages of any number of schemas, and the query plan stays
+the same size however many there are.
 """
 
 from __future__ import annotations
 
-import base64
-import json
 from collections.abc import Callable, Iterator
 from dataclasses import replace
-from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tailrace.avro.arrays import group_by_owner, offsets_of, valid_rows
+from tailrace.avro.arrays import group_by_owner, valid_rows
 from tailrace.avro.schema import AvroType
 
-# No database column has more digits than this. A larger scale can only come from damage, and
-# writing it out would take up to two gigabytes.
-MAX_DECIMAL_SCALE = 131_072
-
 LEAF_TYPE = pa.struct(
     [
         ("path", pa.string()),
@@ -36,77 +29,10 @@ LEAF_TYPE = pa.struct(
 LeafChoice = Callable[[tuple[str, ...], AvroType], bool]
 
 
-def plain_decimal(unscaled: bytes | None, scale: int | None) -> str | None:
-    """Write a big-endian two's-complement integer times 10^-scale exactly, without exponent."""
-    if unscaled is None or scale is None or abs(scale) > MAX_DECIMAL_SCALE:
-        return None
-    sign, digits, _ = Decimal(int.from_bytes(unscaled, "big", signed=True)).as_tuple()
-    return format(Decimal((sign, digits, -scale)), "f")
-
-
-def as_json(values: pa.Array, schema: AvroType) -> pa.Array:
-    """Render values as JSON text. Decimals, which must be given as bytes, become exact strings."""
-    if values.null_count == len(values):
-        return pa.repeat("null", len(values))
-    return _render(values, schema.required).fill_null("null")
-
-
 def _concat(*parts: pa.Array | str) -> pa.Array:
     return pc.binary_join_element_wise(*parts, "")
 
 
-def _each(function: Callable, *columns: pa.Array) -> pa.Array:
-    rows = zip(*(column.to_pylist() for column in columns))
-    return pa.array([None if row[0] is None else function(*row) for row in rows], pa.string())
-
-
-def _quoted(texts: pa.Array) -> pa.Array:
-    special = pc.match_substring_regex(texts, r'["\\\x00-\x1f]').fill_null(False)
-    escaped = _each(lambda text: json.dumps(text, ensure_ascii=False), texts.filter(special))
-    return pc.replace_with_mask(_concat('"', texts, '"'), special, escaped)
-
-
-def _decimal_parts(values: pa.Array, node: AvroType) -> tuple[pa.Array, pa.Array]:
-    if node.is_variable_decimal:
-        return pc.struct_field(values, "value"), pc.struct_field(values, "scale")
-    return values, pa.repeat(pa.scalar(node.attributes.get("scale", 0), pa.int32()), len(values))
-
-
-def _items(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """Return the size of each list or map, and all their items in one array."""
-    bounds = lists.offsets.to_numpy()
-    return np.diff(bounds), lists.values[bounds[0] : bounds[-1]]
-
-
-def _render(values: pa.Array, node: AvroType) -> pa.Array:
-    if node.is_variable_decimal or node.tag == "decimal":
-        return _concat('"', _each(plain_decimal, *_decimal_parts(values, node)), '"')
-    if node.kind == "record":
-        parts = [pc.if_else(values.is_valid(), "{", None)]
-        for index, (member, column) in enumerate(zip(node.fields, values.flatten())):
-            parts += [f'{"," if index else ""}"{member.name}":', as_json(column, member.type)]
-        return _concat(*parts, "}")
-    if node.kind in ("array", "map"):
-        sizes, items = _items(values)
-        if node.kind == "map":
-            keys, items = items.flatten()
-            texts = _concat(_quoted(keys), ":", as_json(items, node.item))
-            brackets = "{}"
-        else:
-            texts, brackets = as_json(items, node.item), "[]"
-        lists = pa.ListArray.from_arrays(offsets_of(sizes), texts, mask=values.is_null())
-        return _concat(brackets[0], pc.binary_join(lists, ","), brackets[1])
-    if node.kind in ("string", "enum"):
-        return _quoted(values)
-    if node.kind in ("bytes", "fixed"):
-        encoded = _each(lambda content: base64.b64encode(content).decode(), values)
-        return _concat('{"__bytes__":"', encoded, '"}')
-    if node.kind in ("float", "double"):
-        texts = _each(json.dumps, values)
-        return pc.if_else(pc.is_finite(values), texts, _concat('"', texts, '"'))
-    return values.cast(pa.string())
-
-
 def prune(schema: AvroType, chosen: LeafChoice, names: tuple[str, ...] = ()) -> AvroType | None:
     """Cut a schema down to the chosen nodes and the records and arrays that lead to them."""
     node = schema.required
@@ -131,7 +57,7 @@ def as_leaves(records: pa.Array, pruned: AvroType, chosen: LeafChoice) -> pa.Arr
         if node.kind in ("int", "long"):
             columns["number"] = values.cast(pa.int64())
         elif node.is_variable_decimal or node.tag == "decimal":
-            columns["unscaled"], columns["scale"] = _decimal_parts(values, node)
+            columns["unscaled"], columns["scale"] = values.field("value"), values.field("scale")
         owners.append(rows)
         leaves.append(pa.StructArray.from_arrays(list(columns.values()), fields=list(LEAF_TYPE)))
     return group_by_owner(np.concatenate(owners), pa.concat_arrays(leaves), len(records))
@@ -146,7 +72,7 @@ def _walk(rows, paths, values, node, chosen, names) -> Iterator[tuple]:
     if chosen(names, node):
         yield rows, paths, values, node
     if node.kind == "array":
-        sizes, items = _items(values)
+        sizes, items = values.value_lengths().to_numpy(), values.flatten()
         parents = np.repeat(np.arange(len(values)), sizes)
         index = np.arange(len(items)) - (np.cumsum(sizes) - sizes)[parents]
         item_paths = _concat(paths.take(parents), ".", pa.array(index).cast(pa.string()))

@@ -7,7 +7,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,18 +16,23 @@ from pyspark.sql.streaming import StreamingQuery
 from tailrace.deployment import (
     BANK_TABLES,
     PERMIT_SILVER_TOPICS_PATTERN,
+    ROUTE_FIELD,
     SILVER_TOPICS_PATTERN,
     UNIFIED_TOPIC,
 )
-from tailrace.operators.capture import SourceTable
+from tailrace.operators.capture import CaptureRules, SourceTable
 from tailrace.operators.envelopes import IMAGES
 from tailrace.operators.routing import DynamicRouting, StaticRouting
 from tailrace.plans.bronze import append_cleansed_customers
 from tailrace.plans.capture import publish_snapshot
 from tailrace.plans.compaction import compact_archive, compact_table
 from tailrace.plans.curation import curate_archive
+from tailrace.plans.database_capture import CaptureSettings, DatabaseCapture
+from tailrace.plans.erasure import deleted_keys, erase
 from tailrace.plans.inspection import peek, to_json_lines
+from tailrace.plans.schema_groups import decodable_by_group
 from tailrace.session import build_session, logger
+from tailrace.sinks.user_catalog import UserCatalog
 from tailrace.sinks.warehouse import Warehouse
 from tailrace.sources.jdbc import read_database_table
 from tailrace.sources.kafka import KafkaLog
@@ -74,12 +79,20 @@ def _names(text: str) -> tuple[str, ...]:
     return tuple(name.strip() for name in text.split(",") if name.strip())
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+_ASSIGNMENTS = dict(type=_assignment, action="append")
+
 _OPTIONS = {
     "log": dict(required=True, help="log to read: a Parquet path, or kafka://host:port"),
     "target_log": dict(required=True, help="log to publish to: a folder, or kafka://host:port"),
     "registry": dict(required=True, help="Parquet table of the registered Avro schemas"),
     "warehouse": dict(required=True, help="root folder of tables, checkpoints and added schemas"),
     "application_id": dict(help="name of the checkpoint; a new name replays from the start"),
+    "progress": dict(help="folder that remembers what Kafka got, if not spark.checkpoint.dir"),
     "checkpoint": dict(help="checkpoint folder, if it is not to lie in the warehouse"),
     "interval": dict(help=f"time between batches, such as '10 seconds', or '{DRAIN}' to finish"),
     "start": dict(type=_starting_point, default="earliest", help="earliest, latest or an instant"),
@@ -88,6 +101,22 @@ _OPTIONS = {
     "approved": dict(default="false", help="true, yes or 1; anything else only shows a preview"),
     "task": dict(type=pkgutil.resolve_name, action="append", default=[], help="module:SOURCE_TASK"),
     "tables": dict(type=_names, default=PERMIT_HISTORY_TABLES, help="tables that routes may name"),
+    "route_field": dict(default=ROUTE_FIELD, help="field by which records are routed"),
+    "route": dict(**_ASSIGNMENTS, help="namespace.table=PATTERN of its routes; may be repeated"),
+    "catalog": dict(help="append to ordinary tables of this Spark catalog, not to the warehouse's"),
+    "into": dict(default="silver.customers", help="namespace.table"),
+    "database": dict(required=True, help="JDBC URL, or a folder of schema/table.parquet"),
+    "server": dict(required=True, help="first part of the topics' names"),
+    "table_key": dict(**_ASSIGNMENTS, required=True, help="schema.table=KEY,KEY; may be repeated"),
+    "include_schemas": dict(type=_names, default=(), help="comma-separated; all if left out"),
+    "include_table": dict(action="append", default=[], help="pattern of schema.table to capture"),
+    "reroute": dict(nargs=2, metavar=("PATTERN", "REPLACEMENT"), help="rule that renames topics"),
+    "decimals": dict(choices=("number", "text"), default="number"),
+    "avro_registry": dict(help="publish Avro by the schemas in this Parquet table, and not JSON"),
+    "group": dict(help="registry group to look the artifact up in, if not in all"),
+    "groups": dict(type=_names, default=(), help="registry groups to look at; all if left out"),
+    "only_topics": dict(type=_names, default=(), help="topics that each group must have"),
+    "day": dict(type=date.fromisoformat, help="compact only this past day's folder"),
     "dynamic": dict(action="store_true", help="let records name any table with a safe name"),
     "expected_tables": dict(type=_names, default=BANK_TABLES, help="tables to create up front"),
     "subject": dict(required=True, choices=_MAINTAINED),
@@ -112,6 +141,12 @@ _OPTIONS = {
 }
 
 _PROGRESS = ("warehouse", "application_id", "checkpoint", "interval")
+_CAPTURE = (
+    "database", "server", "table_key", "include_schemas", "include_table", "reroute", "decimals",
+    "avro_registry",
+)
+_PEEK = ("artifact", "group", "version", "count", "image")
+_ROUTING = ("tables", "dynamic", "route_field", "route")
 _SILVER = ("log", "registry", "topics", "start", "approved", "task", *_NAMING, *_PROGRESS)
 
 
@@ -126,6 +161,12 @@ class Invocation:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.options.warehouse)
 
+    @property
+    def destination(self) -> Warehouse | UserCatalog:
+        if self.options.catalog:
+            return UserCatalog(self.spark, self.options.catalog, self.options.warehouse)
+        return self.warehouse
+
     @cached_property
     def registry(self) -> SchemaRegistry:
         if "warehouse" in self.options:
@@ -171,7 +212,8 @@ class Invocation:
 
     def _open(self, address: str, open_files: Callable[..., FileLog]) -> MessageLog:
         if address.startswith(_KAFKA_SCHEME):
-            return KafkaLog(self.spark, address.removeprefix(_KAFKA_SCHEME))
+            progress = vars(self.options).get("progress") or vars(self.options).get("warehouse")
+            return KafkaLog(self.spark, address.removeprefix(_KAFKA_SCHEME), progress=progress)
         return open_files(self.spark, address)
 
 
@@ -186,7 +228,7 @@ def _job(name: str, *options: str) -> Callable:
     return register
 
 
-@_job("snapshot", "source", "topic", "key", "target_log", "registry", "added_schemas")
+@_job("snapshot", "source", "topic", "key", "target_log", "registry", "added_schemas", "progress")
 def _snapshot(run: Invocation) -> None:
     """Publish every row of a table to its topic, server.schema.table, as a snapshot envelope."""
     address = run.options.source
@@ -199,6 +241,23 @@ def _snapshot(run: Invocation) -> None:
     publish_snapshot(rows, table, run.target, run.registry)
 
 
+@_job("capture", *_CAPTURE, "target_log", "warehouse", "application_id", "checkpoint")
+def _capture(run: Invocation) -> None:
+    """Publish a database's tables: as snapshots at first, and their changes on each later run."""
+    options = run.options
+    keys = {name: _names(key) for name, key in options.table_key}
+    rules = CaptureRules(options.include_schemas, (), tuple(options.include_table), options.reroute)
+    settings = CaptureSettings(options.server, keys, rules, options.decimals == "text")
+    registry = options.avro_registry and SchemaRegistry(run.spark, options.avro_registry)
+
+    def read(name: str) -> DataFrame:
+        if options.database.startswith("jdbc:"):
+            return read_database_table(run.spark, options.database, name, keys[name][0])
+        return run.spark.read.parquet(f"{options.database}/{name.replace('.', '/', 1)}.parquet")
+
+    DatabaseCapture(settings, run.target, run.checkpoint, registry).run(read)
+
+
 @_job("silver-topics", *_SILVER, "target_log")
 def _silver_topics(run: Invocation) -> None:
     """Stream change topics to silver topics of flat after images."""
@@ -213,23 +272,25 @@ def _typed_tables(run: Invocation) -> None:
         run.stream(flow.start_tables)
 
 
-@_job("table-sink", "log", "registry", "pattern", "start", "tables", "dynamic", *_PROGRESS)
+@_job("table-sink", "log", "registry", "pattern", "start", *_ROUTING, *_PROGRESS)
 def _table_sink(run: Invocation) -> None:
     """Stream silver topics to the tables that their records name."""
     options = run.options
-    routing = DynamicRouting() if options.dynamic else StaticRouting.by_name(options.tables)
+    listed = StaticRouting.by_name(options.tables)
+    listed = StaticRouting(dict(options.route)) if options.route else listed
+    routing = DynamicRouting() if options.dynamic else listed
     pattern = options.pattern or PERMIT_SILVER_TOPICS_PATTERN
-    messages = run.source.stream(Subscription(pattern=pattern, start=options.start), run.checkpoint)
-    run.stream(TableSink(run.registry, run.warehouse, routing).start, messages)
+    sink = TableSink(run.registry, run.warehouse, routing, options.route_field)
+    run.stream(sink.start, run.source, Subscription(pattern=pattern, start=options.start))
 
 
-@_job("archive", "log", "pattern", "start", "expected_tables", "namespace", *_PROGRESS)
+@_job("archive", "log", "pattern", "start", "expected_tables", "namespace", "catalog", *_PROGRESS)
 def _archive(run: Invocation) -> None:
     """Archive topics undecoded, one table per topic."""
     options = run.options
     pattern = options.pattern or SILVER_TOPICS_PATTERN
     settings = ArchiveSettings(pattern, options.start, options.expected_tables, options.namespace)
-    run.stream(start_archive, run.source, run.warehouse, settings)
+    run.stream(start_archive, run.source, run.destination, settings)
 
 
 @_job("unify", "log", "registry", "target_log", "output_topic", *_PROGRESS)
@@ -247,10 +308,10 @@ def _maintain(run: Invocation) -> None:
     run.stream(job(run.warehouse).start, *streams)
 
 
-@_job("cleanse-customers", "bronze", "warehouse")
+@_job("cleanse-customers", "bronze", "warehouse", "catalog", "into")
 def _cleanse_customers(run: Invocation) -> None:
-    """Append the customers in bronze JSON files to silver.customers."""
-    append_cleansed_customers(run.options.bronze, run.warehouse)
+    """Append the customers in bronze JSON files to a table."""
+    append_cleansed_customers(run.options.bronze, run.destination, run.options.into)
 
 
 @_job("load-customers", "bronze", *_PROGRESS)
@@ -265,26 +326,36 @@ def _curate(run: Invocation) -> None:
     curate_archive(run.warehouse, run.options.table, run.options.target_table, run.registry)
 
 
-@_job("compact", "warehouse", "table")
+@_job("erase", "log", "registry", "topic", "key", "warehouse", "table")
+def _erase(run: Invocation) -> None:
+    """Erase from a history table every version of the rows that its topic has deleted."""
+    deleted = deleted_keys(run.source, run.registry, run.options.topic, *run.options.key)
+    print(erase(run.warehouse.table(run.options.table), deleted))
+
+
+@_job("compact", "warehouse", "table", "day")
 def _compact(run: Invocation) -> None:
     """Rewrite a table into few files. An archive also loses second copies of log positions."""
     table = run.warehouse.table(run.options.table)
-    if is_archive(table):
-        compact_archive(table)
-    else:
-        compact_table(table)
+    compact = compact_archive if is_archive(table) else compact_table
+    compact(table, run.options.day)
 
 
-@_job("peek", "log", "registry", "added_schemas", "topic", "artifact", "version", "count", "image")
+@_job("peek", "log", "registry", "added_schemas", "topic", *_PEEK)
 def _peek(run: Invocation) -> None:
     """Show a topic's first messages in readable form."""
-    choices = {
-        name: getattr(run.options, name) for name in ("artifact", "version", "count", "image")
-    }
+    choices = {name: getattr(run.options, name) for name in _PEEK}
     shown = peek(run.source, run.registry, run.options.topic, **choices)
     shown.show(run.options.count, truncate=False, vertical=True)
 
 
+@_job("decodable", "log", "registry", "added_schemas", "groups", "only_topics", "output")
+def _decodable(run: Invocation) -> None:
+    """Report how much of each topic the latest schema of each registry group decodes."""
+    chosen = run.options.groups, run.options.only_topics
+    run.deliver(decodable_by_group(run.source, run.registry, *chosen))
+
+
 @_job("dump", "log", "registry", "added_schemas", "topics", "folder")
 def _dump(run: Invocation) -> None:
     """Export whole topics as JSON lines."""

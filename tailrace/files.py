@@ -43,6 +43,10 @@ class StoragePath:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def holds(self, pattern: str) -> bool:
+        """Tell whether any path below this folder matches a glob."""
+        return bool(self._fs.globStatus((self / pattern)._path))
+
     def size(self) -> int:
         """Return the bytes stored at or below this path."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -58,14 +62,18 @@ class StoragePath:
         """Yield an unused place below this folder that readers of the folder don't see.
 
         The folder made here for that purpose is removed afterwards, with whatever was not moved
-        out of it. Nothing else in this package deletes files.
+        out of it.
         """
         own_folder = self / f"_staging-{uuid.uuid4().hex}"
         own_folder.make_folder()
         try:
             yield own_folder / "data"
         finally:
-            self._fs.delete(own_folder._path, True)
+            own_folder.remove()
+
+    def remove(self) -> None:
+        """Delete a folder. Call this only for one that the same run has made."""
+        self._fs.delete(self._path, True)
 
     def move_to(self, target: StoragePath) -> None:
         """Rename in one step. The target must not exist."""

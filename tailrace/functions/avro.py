@@ -17,9 +17,9 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 
 from tailrace.avro import arrays, reader, schema, views, writer
 from tailrace.avro.arrays import scatter
-from tailrace.avro.reader import read_batch
-from tailrace.avro.schema import AvroField, AvroType, parse_schema, spark_type
-from tailrace.avro.views import LEAF_TYPE, LeafChoice, as_json, as_leaves, prune
+from tailrace.avro.reader import Batch, read_batch
+from tailrace.avro.schema import AvroType, parse_schema, spark_type
+from tailrace.avro.views import LEAF_TYPE, LeafChoice, as_leaves, prune
 from tailrace.avro.writer import write_batch
 from tailrace.functions.frames import frame_header
 
@@ -33,7 +33,7 @@ class Shape:
     """What to decode a record into: a Spark type, and the batch reader that produces it."""
 
     data_type: T.DataType
-    read: Callable[[pa.Array, AvroType, int], tuple[np.ndarray, pa.Array]]
+    read: Callable[[pa.Array, AvroType, int], Batch]
 
 
 def typed(fields: T.StructType | str) -> Shape:
@@ -46,16 +46,6 @@ def typed(fields: T.StructType | str) -> Shape:
     return Shape(struct, lambda batch, node, header: read_batch(batch, node, wanted, header))
 
 
-def json_text() -> Shape:
-    """Decode into JSON text, with exact decimals as strings and other bytes as base64."""
-
-    def read(batch, node, header):
-        whole, records = read_batch(batch, node, _lossless_type(node), header)
-        return whole, as_json(records, node)
-
-    return Shape(T.StringType(), read)
-
-
 def leaves(chosen: LeafChoice) -> Shape:
     """Decode into a list of the values for which ``chosen(field names, Avro type)`` holds.
 
@@ -65,8 +55,8 @@ def leaves(chosen: LeafChoice) -> Shape:
 
     def read(batch, node, header):
         pruned = prune(node, chosen)
-        whole, records = read_batch(batch, node, _lossless_type(pruned), header)
-        return whole, as_leaves(records, pruned, chosen)
+        decoded = read_batch(batch, node, _lossless_type(pruned), header)
+        return decoded._replace(values=as_leaves(decoded.values, pruned, chosen))
 
     return Shape(T.ArrayType(from_arrow_type(LEAF_TYPE)), read)
 
@@ -81,7 +71,7 @@ def _without_metadata(struct: T.StructType) -> T.StructType:
 
 
 def _lossless_type(node: AvroType) -> pa.DataType:
-    return to_arrow_type(spark_type(node, decimals_as_bytes=True))
+    return to_arrow_type(spark_type(node, exact_decimals=True))
 
 
 def from_avro(
@@ -91,12 +81,13 @@ def from_avro(
     shape: Shape,
     header_lengths: Sequence[int],
 ) -> Column:
-    """Decode each value with ``schemas[schema_id]`` into ``struct<header_length, record>``.
+    """Decode each value by ``schemas[schema_id]`` to ``struct<header_length, record, oversized>``.
 
     The header lengths are tried in order, and the first that leaves exactly one record wins.
     The result is null if none does, or if the id is null or not in ``schemas``.
     """
     result_type = T.StructType().add("header_length", "integer").add("record", shape.data_type)
+    result_type.add("oversized", "boolean")
     arrow_type = to_arrow_type(result_type)
     texts, parsed = dict(schemas), {}
 
@@ -105,12 +96,12 @@ def from_avro(
         pieces = []
         for known in texts.keys() & np.unique(ids).tolist():
             if known not in parsed:
-                parsed[known] = _as_record(parse_schema(texts[known]))
+                parsed[known] = parse_schema(texts[known]).as_record()
             rows = np.flatnonzero(ids == known)
             for header in header_lengths:
-                whole, records = shape.read(values.take(rows), parsed[known], header)
+                whole, records, oversized = shape.read(values.take(rows), parsed[known], header)
                 if whole.any():
-                    columns = [pa.repeat(pa.scalar(header, pa.int32()), len(records)), records]
+                    columns = [np.full(len(records), header, np.int32), records, oversized]
                     found = pa.StructArray.from_arrays(columns, result_type.names)
                     pieces.append((rows[whole], found))
                 rows = rows[~whole]
@@ -122,13 +113,6 @@ def from_avro(
     return F.arrow_udf(decode_avro, result_type).asNondeterministic()(value, schema_id)
 
 
-def _as_record(node: AvroType) -> AvroType:
-    """Treat a schema that is no record as a record with the single field ``_``."""
-    if node.kind == "record":
-        return node
-    return AvroType("record", fields=(AvroField("_", node),))
-
-
 def to_framed_avro(record: Column | str, schema_id: int, schema_json: str) -> Column:
     """Encode a struct as a frame and an Avro body. Fields match by name, ignoring case."""
     node = parse_schema(schema_json)

@@ -13,24 +13,25 @@ MICROS_PER_DAY = 1_440 * MICROS_PER_MINUTE
 _FIRST_DAY, _LAST_DAY = -719_162, 2_932_896
 
 
-def _within_calendar(count: Column | str, per_day: int) -> Column:
-    count = F.col(count) if isinstance(count, str) else count
-    return F.when(count.between(_FIRST_DAY * per_day, (_LAST_DAY + 1) * per_day - 1), count)
+def in_calendar(micros: Column) -> Column:
+    """Tell whether epoch microseconds lie in years 1 to 9999."""
+    return micros.between(_FIRST_DAY * MICROS_PER_DAY, (_LAST_DAY + 1) * MICROS_PER_DAY - 1)
 
 
-def from_epoch_days(days: Column | str) -> Column:
-    """Convert epoch days to a date; null outside years 1 to 9999."""
-    return F.date_from_unix_date(_within_calendar(days, 1).cast("int"))
+def within_calendar(instant: Column) -> Column:
+    """Make a timestamp null outside years 1 to 9999, for results that clients must display."""
+    return F.when(in_calendar(F.unix_micros(instant)), instant)
 
 
-def from_epoch_millis(millis: Column | str) -> Column:
-    """Convert epoch milliseconds to a timestamp; null outside years 1 to 9999."""
-    return F.timestamp_millis(_within_calendar(millis, MICROS_PER_DAY // 1_000))
+def from_epoch_days(days: Column | str) -> Column:
+    """Convert epoch days to a date. Only a number beyond 32 bits has none, and gives null."""
+    days = F.col(days) if isinstance(days, str) else days
+    return F.date_from_unix_date(days.try_cast("int"))
 
 
-def from_epoch_micros(micros: Column | str) -> Column:
-    """Convert epoch microseconds to a timestamp; null outside years 1 to 9999."""
-    return F.timestamp_micros(_within_calendar(micros, MICROS_PER_DAY))
+def from_epoch_millis(millis: Column | str) -> Column:
+    """Convert epoch milliseconds to a timestamp, or to null beyond that type's 292,000 years."""
+    return F.timestamp_micros(F.try_multiply(millis, F.lit(1_000).cast("bigint")))
 
 
 def period_number(instant: Column | str, period_micros: int) -> Column:
@@ -55,7 +56,7 @@ def iso_text(micros: Column) -> Column:
     A zero fraction is left out. Values outside years 1 to 9999 become their decimal digits.
     """
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    clock = F.timestamp_add("MICROSECOND", _within_calendar(micros, MICROS_PER_DAY), epoch)
+    clock = F.timestamp_add("MICROSECOND", F.when(in_calendar(micros), micros), epoch)
     seconds = F.translate(F.substring(clock.cast("string"), 1, 19), " ", "T")
     fraction = F.pmod(micros, F.lit(MICROS_PER_SECOND))
     decimals = F.when(fraction == 0, "").otherwise(

@@ -88,7 +88,9 @@ def snapshot_envelopes(
     return _envelopes(changes, table)
 
 
-def change_envelopes(copies: DataFrame, table: SourceTable, taken_ms: Sequence[int]) -> DataFrame:
+def change_envelopes(
+    copies: DataFrame, table: SourceTable, taken_ms: Sequence[int], decimals_as_text: bool = False
+) -> DataFrame:
     """Turn successive full copies of a table into insert, update and delete envelopes.
 
     ``copies`` holds the table's columns and ``taken_ms``, the epoch millisecond of its copy; the
@@ -103,7 +105,7 @@ def change_envelopes(copies: DataFrame, table: SourceTable, taken_ms: Sequence[i
     images = copies.select(
         *table.key,
         F.array_position(all_times, F.col("taken_ms")).cast("int").alias("_copy"),
-        row_image(copies.drop("taken_ms").schema).alias("_image"),
+        row_image(copies.drop("taken_ms").schema, decimals_as_text).alias("_image"),
     ).where("_copy > 0")
     history = Window.partitionBy(*table.key).orderBy("_copy")
     copy, image = F.col("_copy"), F.col("_image")

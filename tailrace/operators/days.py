@@ -36,13 +36,15 @@ class TouchedDays:
         ends = [last for last, _ in skipped] + days[-1:]
         return cls(tuple((start - before, end + after) for start, end in zip(starts, ends)))
 
-    def overlap(self, first_date: str, last_date: str | None = None) -> str:
-        """Return SQL that tells whether a date column, or the span of two, meets these days."""
+    def __contains__(self, day: int) -> bool:
+        return self.ranges is None or any(start <= day <= end for start, end in self.ranges)
+
+    def overlap(self, date: str) -> str:
+        """Return SQL that tells whether a date column is one of these days."""
         if self.ranges is None:
             return "true"
         conditions = (
-            f"({first_date} <= date_from_unix_date({end})"
-            f" AND {last_date or first_date} >= date_from_unix_date({start}))"
+            f"{date} BETWEEN date_from_unix_date({start}) AND date_from_unix_date({end})"
             for start, end in self.ranges
         )
         return " OR ".join(conditions) or "false"

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,33 +25,57 @@ REASONS = {
     "too_short": "the value is shorter than the five-byte frame",
     "bad_magic": "the value's first byte is not zero",
     "unknown_schema": "the frame's schema id is not registered",
+    "unsupported_schema": "the frame's schema is recursive, or has a union of several types",
+    "oversized_decimal": "a decimal has more digits than declared, and is null in the stored row",
     "bad_body": "the body is not exactly one Avro record of the frame's schema",
     "unknown_framing": "no known header length leaves exactly one record of the topic's schema",
     "refused_route": "the record names no table that it may be written to",
 }
 
 
-def decode(log: DataFrame, registry: SchemaRegistry, shape: Shape) -> DataFrame:
+def decode(
+    log: DataFrame, registry: SchemaRegistry, shape: Shape, for_tables: bool = False
+) -> DataFrame:
     """Decode framed values, each with the schema that its frame names, in one pass.
 
     Adds ``schema_id``, ``record`` and ``reason``. A value is readable if it is a zero byte, a
     registered id and exactly one Avro record of that schema. ``record`` is null for any other
     value, and ``reason`` then says why, except for a null value, which is a tombstone.
+
+    ``for_tables`` also sets aside the schemas that no table can hold, and adds ``oversized`` for
+    the records in which a decimal would not fit its column.
     """
-    schemas = registry.texts()
+    schemas = registry.texts(with_columns=for_tables)
     decoded = from_avro("record_value", "schema_id", schemas, shape, (FRAME_LENGTH,))
-    registered = F.expr(f"schema_id IN ({', '.join(map(str, schemas)) or 'NULL'})")
-    reason = (
+    fields = ("record", "oversized") if for_tables else ("record",)
+    return (
+        log.withColumn("schema_id", frame_schema_id("record_value"))
+        .withColumn("_decoded", decoded)
+        .withColumns({name: F.col("_decoded")[name] for name in fields})
+        .withColumn("reason", why_undecoded(registry, schemas))
+        .drop("_decoded")
+    )
+
+
+def why_undecoded(registry: SchemaRegistry, supported: Iterable[int]) -> Column:
+    """Return the ``reason`` of a row with ``record_value``, ``schema_id`` and ``record``."""
+
+    def id_among(ids: Iterable[int]) -> Column:
+        return F.expr(f"schema_id IN ({', '.join(map(str, ids)) or 'NULL'})")
+
+    return (
         F.when(F.expr("record_value IS NULL OR record IS NOT NULL"), None)
         .when(F.isnull("schema_id"), frame_kind("record_value"))
-        .when(registered, "bad_body")
+        .when(id_among(supported), "bad_body")
+        .when(id_among(registry.ids()), "unsupported_schema")
         .otherwise("unknown_schema")
     )
-    return (
-        log.withColumn("schema_id", frame_schema_id("record_value"))
-        .withColumn("record", decoded["record"])
-        .withColumn("reason", reason)
-    )
+
+
+def with_oversized_set_aside(decoded: DataFrame) -> DataFrame:
+    """Add a rejected copy of each ``oversized`` message, so that its digits are kept somewhere."""
+    reasons = "explode(IF(oversized, array(NULL, 'oversized_decimal'), array(reason)))"
+    return decoded.withColumn("reason", F.expr(reasons)).drop("oversized")
 
 
 def validate(log: DataFrame, registry: SchemaRegistry) -> DataFrame:

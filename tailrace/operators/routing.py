@@ -14,7 +14,7 @@ from tailrace.deployment import QUARANTINE_NAMESPACE
 from tailrace.functions.text import lookup, matches_wholly
 
 _SAFE_TABLE_NAME = r"[a-z_][a-z0-9_]*\.[a-z_][a-z0-9_]*"
-_LONGEST_TABLE_NAME = 200
+_LONGEST_PART = 100
 _RESERVED_NAMESPACES = (QUARANTINE_NAMESPACE, "global_temp")
 
 
@@ -25,7 +25,7 @@ class Routing(Protocol):
 
 @dataclass(frozen=True)
 class StaticRouting:
-    """Send a record to every listed table whose pattern wholly matches its route."""
+    """Send a record to every listed table whose pattern wholly matches its route, if it has one."""
 
     patterns: Mapping[str, str]
 
@@ -41,16 +41,33 @@ class StaticRouting:
 
 @dataclass(frozen=True)
 class DynamicRouting:
-    """Take the lower-cased route as the table's name, if it is a safe ``namespace.table``."""
+    """Take the lower-cased route as the table's name, if it is a safe ``namespace.table``.
+
+    A reserved namespace is stored with a 0 in front, such as ``0quarantine``, and a part that is
+    too long for a catalog as a 0, its beginning and its digest. No route can spell those names.
+    """
 
     def tables(self, route: Column, topic: Column) -> Column:
         name = F.lower(route)
-        safe = (
-            matches_wholly(name, _SAFE_TABLE_NAME)
-            & (F.length(name) <= _LONGEST_TABLE_NAME)
-            & ~F.substring_index(name, ".", 1).isin(*_RESERVED_NAMESPACES)
-        )
-        return F.array_compact(F.array(F.when(safe, name)))
+        namespace, table = (F.substring_index(name, ".", side) for side in (1, -1))
+        reserved = F.when(namespace.isin(*_RESERVED_NAMESPACES), "0").otherwise("")
+        stored = F.concat(reserved, _shortened(namespace), F.lit("."), _shortened(table))
+        return F.array_compact(F.array(F.when(matches_wholly(name, _SAFE_TABLE_NAME), stored)))
+
+
+def _shortened(part: Column) -> Column:
+    short = F.concat(F.lit("0"), F.substring(part, 1, 30), F.lit("_"), F.sha2(part, 256))
+    return F.when(F.length(part) > _LONGEST_PART, short).otherwise(part)
+
+
+@dataclass(frozen=True)
+class SingleTable:
+    """Send every record to one table."""
+
+    name: str
+
+    def tables(self, route: Column, topic: Column) -> Column:
+        return F.array(F.lit(self.name))
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,7 @@ from tailrace.deployment import ROUTE_FIELD
 from tailrace.functions.avro import typed
 from tailrace.functions.frames import frame_header
 from tailrace.functions.text import lookup
-from tailrace.operators.decoding import decode
+from tailrace.operators.decoding import decode, with_oversized_set_aside
 from tailrace.operators.schemas import lower_case_names
 from tailrace.sources.logs import POSITION
 from tailrace.sources.registry import RegisteredSchema, SchemaRegistry
@@ -51,7 +51,8 @@ class SilverLayout:
 
 def image_schema(envelope: AvroType, wrapped: bool) -> AvroType | None:
     """Return the record type of an envelope's after image, if it has one."""
-    return (envelope.child_record("payload") if wrapped else envelope).child_record("after")
+    holder = envelope.child_record("payload") if wrapped else envelope
+    return holder and holder.child_record("after")
 
 
 def silver_schema(image: AvroType, full_name: str) -> AvroType:
@@ -63,14 +64,15 @@ def silver_schema(image: AvroType, full_name: str) -> AvroType:
     return AvroType("record", full_name, renamed, attributes=attributes)
 
 
-def extract_images(log: DataFrame, registry: SchemaRegistry) -> DataFrame:
+def extract_images(log: DataFrame, registry: SchemaRegistry, for_tables: bool) -> DataFrame:
     """Check each envelope and cut out its after image.
 
     Tombstones, deletes and other messages without an image are dropped. For an unreadable message
     ``reason`` is set and ``record_value`` is untouched. For the others ``record_value`` is the
     image's bytes, and ``schema_id`` and ``wrapped`` say where in which schema it was found.
     """
-    decoded = decode(log, registry, typed("after binary, payload struct<after binary>"))
+    decoded = decode(log, registry, typed("after binary, payload struct<after binary>"), for_tables)
+    decoded = with_oversized_set_aside(decoded) if for_tables else decoded
     return decoded.selectExpr(
         *POSITION,
         "log_time",

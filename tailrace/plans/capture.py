@@ -177,7 +177,6 @@ def source_to_table_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = TableSink(registry, warehouse, StaticRouting.by_name([name]))
     to_silver = warehouse.checkpoint("silver_topics")
     to_table = warehouse.checkpoint("table_sink")
-    silver_messages = silver.stream(Subscription((name,)), to_table)
 
     extracts = read_table(spark, data_dir, "customer_extracts")
     times = _times_taken(_as_copies(extracts))
@@ -190,7 +189,7 @@ def source_to_table_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         else:
             publish_changes(copies, compared, CUSTOMERS, raw, registry)
         flow.start_topics(silver, to_silver, DRAIN).awaitTermination()
-        sink.start(silver_messages, to_table, DRAIN).awaitTermination()
+        sink.start(silver, Subscription((name,)), to_table, DRAIN).awaitTermination()
 
     warehouse.table(name).evolve(f"{ROUTE_FIELD} string, {CUSTOMER_IMAGE}")
     return warehouse.sql("SELECT * FROM customers")

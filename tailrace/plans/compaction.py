@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -22,28 +23,33 @@ class CompactionReport:
     rows_after: int
 
 
-def compact_table(table: Table) -> CompactionReport:
-    """Rewrite a table's rows into few files. If the rewrite fails, the table is unchanged."""
-    return _compact(table, lambda rows: rows.hint("rebalance"))
+def compact_table(table: Table, day: date | None = None) -> CompactionReport:
+    """Rewrite a table, or one day's folder of it, into few files. A failure changes nothing."""
+    return _compact(table, lambda rows: rows.hint("rebalance"), day)
 
 
-def compact_archive(table: Table) -> CompactionReport:
+def compact_archive(table: Table, day: date | None = None) -> CompactionReport:
     """Compact an archive table, keeping only the first ingested copy of each log position.
 
-    This repairs the archive after a backfill. Equal messages at different offsets all stay.
+    The whole table's rewrite repairs it after a backfill. What was ingested on one past ``day``
+    (UTC) can be compacted while the archive runs. Equal messages at different offsets all stay.
     """
-    return _compact(table, lambda rows: first_per_key(rows, ARCHIVE_POSITION, ["ingested_at"]))
-
-
-def _compact(table: Table, transform: Callable[[DataFrame], DataFrame]) -> CompactionReport:
-    before = table.read()
-    table.rewrite(transform, Commit.once())
-    after = table.read()
-    report = CompactionReport(
-        files_before=len(before.inputFiles()),
-        files_after=len(after.inputFiles()),
-        rows_before=before.count(),
-        rows_after=after.count(),
-    )
+    return _compact(table, lambda rows: first_per_key(rows, ARCHIVE_POSITION, ["ingested_at"]), day)
+
+
+def _compact(
+    table: Table, transform: Callable[[DataFrame], DataFrame], day: date | None
+) -> CompactionReport:
+    def files_and_rows() -> tuple[int, int]:
+        rows = table.read_day(day) if day else table.read()
+        return len(rows.inputFiles()), rows.count()
+
+    files_before, rows_before = files_and_rows()
+    if day:
+        table.rewrite_day(day, transform)
+    else:
+        table.rewrite(transform, Commit.once())
+    files_after, rows_after = files_and_rows()
+    report = CompactionReport(files_before, files_after, rows_before, rows_after)
     logger.info("compacted %s: %s", table.name, report)
     return report

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tailrace.deployment import QUARANTINE_NAMESPACE, ROUTE_FIELD
 from tailrace.functions.records import with_real_times
-from tailrace.operators.routing import StaticRouting
+from tailrace.functions.times import utc_date
+from tailrace.operators.days import TouchedDays
+from tailrace.operators.routing import SingleTable
 from tailrace.sinks.commits import Commit
 from tailrace.sinks.warehouse import Warehouse
 from tailrace.sources.logs import POSITION, FileLog
@@ -30,23 +32,26 @@ def curate_archive(
 
     Unreadable payloads go to the target's own quarantine table. A run reads only archive files
     that no earlier run has read, and skips positions that are already stored, so neither running
-    again nor a backfill or compaction of the archive adds a row twice.
+    again nor a backfill or compaction of the archive adds a row twice. A position has one time, so
+    only the stored days of a batch's own times are looked at.
     """
     renamed = dict(zip((*POSITION, "log_time"), ARCHIVE_SCHEMA.names))
     sink = TableSink(
         registry,
         warehouse,
-        StaticRouting({target: "(?s).*"}),
+        SingleTable(target),
         keep=list(renamed),
+        by_day=utc_date("kafka_timestamp"),
         quarantine_table=f"{QUARANTINE_NAMESPACE}.{target.replace('.', '_')}",
         transform=lambda rows: transform(rows.withColumnsRenamed(renamed).drop(ROUTE_FIELD)),
     )
 
     def handle(messages: DataFrame, commit: Commit) -> None:
-        curated = warehouse.table(target).read(ARCHIVE_SCHEMA[: len(POSITION)]).toDF(*POSITION)
+        days = TouchedDays.of(messages, utc_date("log_time"))
+        curated = warehouse.table(target).read_days(days, ARCHIVE_SCHEMA[: len(POSITION)])
         quarantined = warehouse.table(sink.quarantine_table).read(LOG_SCHEMA).select(*POSITION)
         once = messages.dropDuplicates(list(POSITION))
-        sink.write(once.join(curated.union(quarantined), list(POSITION), "left_anti"), commit)
+        sink.write(once.join(quarantined.union(curated), list(POSITION), "left_anti"), commit)
 
     stored = stream_files(warehouse.spark, warehouse.table(archive).location, ARCHIVE_SCHEMA)
     checkpoint = warehouse.checkpoint(f"curate-{archive}-{target}")

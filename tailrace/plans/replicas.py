@@ -20,7 +20,7 @@ PERMIT_CHILD_TOPICS = tuple(
 )
 
 
-def replay_topic(
+def last_changes(
     log: MessageLog,
     registry: SchemaRegistry,
     topic: str,
@@ -28,7 +28,7 @@ def replay_topic(
     columns: str,
     committed_before_ms: int | None = None,
 ) -> DataFrame:
-    """Return the rows that a change topic leaves present, with the given columns (DDL).
+    """Return each key of a change topic as ``id``, with its last ``after`` image's columns (DDL).
 
     A key's last readable change decides, by its position in the database's log.
     """
@@ -41,8 +41,12 @@ def replay_topic(
     changes = envelopes.selectExpr(
         f"nvl(after.{key}, before.{key}) AS id", "after", "source.lsn", *order[1:]
     )
-    latest = latest_per_key(changes.where("id IS NOT NULL"), ["id"], order)
-    return latest.where("after IS NOT NULL").select("after.*")
+    return latest_per_key(changes.where("id IS NOT NULL"), ["id"], order).select("id", "after")
+
+
+def still_present(changes: DataFrame) -> DataFrame:
+    """Return the rows that the result of ``last_changes`` leaves in the source table."""
+    return changes.where("after IS NOT NULL").select("after.*")
 
 
 def reconcile(source: DataFrame, replica: DataFrame, key: str) -> DataFrame:
@@ -76,7 +80,7 @@ def customers_source_reconciliation(spark: SparkSession, data_dir: str) -> DataF
     newest, epoch_day = extracts.select(last_date, F.unix_date(last_date)).first()
     customers = extracts.where(extracts.extract_date == newest).drop("extract_date")
     source = customers.select(row_image(customers.schema).alias("image")).select("image.*")
-    replica = replay_topic(
+    replica = last_changes(
         FileLog.stored(spark, data_dir),
         SchemaRegistry.stored(spark, data_dir),
         f"{BANK_PREFIX}customers",
@@ -84,7 +88,7 @@ def customers_source_reconciliation(spark: SparkSession, data_dir: str) -> DataF
         columns=source.schema.toDDL(),
         committed_before_ms=(epoch_day or 0) * MICROS_PER_DAY // 1_000,
     )
-    return reconcile(source, replica, "customer_id")
+    return reconcile(source, still_present(replica), "customer_id")
 
 
 def deposits_by_bank_and_branch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +100,7 @@ def deposits_by_bank_and_branch(spark: SparkSession, data_dir: str) -> DataFrame
     registry = SchemaRegistry.stored(spark, data_dir)
 
     def present(table: str, key: str, columns: str) -> DataFrame:
-        return replay_topic(log, registry, BANK_PREFIX + table, key, columns)
+        return still_present(last_changes(log, registry, BANK_PREFIX + table, key, columns))
 
     account_columns = "account_id bigint, branch_id int, currency string, balance decimal(18,2)"
     accounts = present("accounts", "account_id", account_columns)

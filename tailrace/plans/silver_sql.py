@@ -144,7 +144,6 @@ def permit_goods_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = SchemaRegistry.stored(spark, data_dir)
     keep = as_struct(position).names
     sink = TableSink(registry, warehouse, TopicRouting(tables), keep=keep)
-    checkpoint = warehouse.checkpoint("table_sink")
-    messages = FileLog.stored(spark, data_dir).stream(Subscription(tuple(tables)), checkpoint)
-    sink.start(messages, checkpoint, DRAIN).awaitTermination()
+    log, checkpoint = FileLog.stored(spark, data_dir), warehouse.checkpoint("table_sink")
+    sink.start(log, Subscription(tuple(tables)), checkpoint, DRAIN).awaitTermination()
     return warehouse.sql(_GOODS_BY_AGENCY)

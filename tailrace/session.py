@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
+_LIMITS = "spark.tailrace.limit"
 
 logger = logging.getLogger("tailrace")
 
@@ -84,11 +85,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
+class LimitExceeded(ValueError):
+    """There is more metadata than a job was allowed to hold in memory."""
+
+    def __init__(self, what: str, limit: int):
+        super().__init__(f"found more than {limit} {what}; raise {_LIMITS}.{what} to allow that")
+
+
+def limit_of(spark: SparkSession, what: str, default: int) -> int:
+    """Return a bound on metadata, which the setting ``spark.tailrace.limit.<what>`` can change."""
+    return int(spark.conf.get(f"{_LIMITS}.{what}", str(default)))
+
+
+def collect_bounded(rows: DataFrame, default_limit: int, what: str) -> list[Row]:
     """Collect metadata that is meant to be small, and fail if it is not."""
+    limit = limit_of(rows.sparkSession, what, default_limit)
     collected = rows.limit(limit + 1).collect()
     if len(collected) > limit:
-        raise ValueError(f"found more than {limit} {what}")
+        raise LimitExceeded(what, limit)
     return collected
 
 

@@ -3,17 +3,28 @@
 Rows are written to a hidden folder, which is then renamed to the name of the commit. If that
 name is already there, the work was done before. Like Spark's streaming checkpoints, this relies
 on a file system that renames atomically.
+
+Commits may lie in a folder per day, named after its epoch day, so that a reader of a few days need
+not list the rest.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Container
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tailrace.files import StoragePath
 
+_DAY = "epoch-day"
+DAY_PREFIX = f"{_DAY}="
+# A commit with more days is a backlog. Those are rare and large, and stay in one piece.
+DAYS_WORTH_SPLITTING = 31
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -43,3 +54,45 @@ def commit_rows(rows: DataFrame, folder: StoragePath, commit: Commit) -> None:
         with folder.staging_area() as staged:
             rows.write.parquet(str(staged))
             staged.move_to(folder / commit.name)
+
+
+def commit_by_day(rows: DataFrame, date: Column | str, folder: StoragePath, commit: Commit) -> None:
+    """Add rows to the folders of their dates, which must not be null.
+
+    Each day takes the commit at once and only once, and a retry adds the days that are missing.
+    """
+    if (folder / commit.name).exists():
+        return
+    dated = rows.withColumn(_DAY, F.unix_date(date)).persist()
+    try:
+        if dated.select(_DAY).distinct().count() > DAYS_WORTH_SPLITTING:
+            return commit_rows(dated.sortWithinPartitions(_DAY).drop(_DAY), folder, commit)
+        with folder.staging_area() as staged:
+            dated.write.partitionBy(_DAY).parquet(str(staged))
+            for day in staged.names():
+                if not (folder / day / commit.name).exists():
+                    (staged / day).move_to(folder / day / commit.name)
+    finally:
+        dated.unpersist()
+
+
+def read_days(
+    spark: SparkSession, folder: StoragePath, schema: T.StructType | str, days: Container[int]
+) -> DataFrame:
+    """Read the folders of some epoch days, and the commits that lie in no day's folder."""
+    names = [
+        name
+        for name in folder.names()
+        if not name.startswith(DAY_PREFIX) or int(name.removeprefix(DAY_PREFIX)) in days
+    ]
+    paths = [str(folder / name) for name in names]
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
+def commits_in(folder: StoragePath) -> list[Commit]:
+    """List a folder's commits, those in its days' folders included."""
+    found = []
+    for name in folder.names():
+        is_day = name.startswith(DAY_PREFIX)
+        found += commits_in(folder / name) if is_day else [Commit.from_name(name)]
+    return found

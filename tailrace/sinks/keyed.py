@@ -1,31 +1,53 @@
-"""Tables with one current row per key, kept up to date by merging batches of changes."""
+"""Tables with one current row per key, whose rows are a stream's state in Spark's state store.
+
+Spark updates only the keys of a batch, commits them together with the stream's progress, and
+compacts its own files. Readers see the last committed batch, without a shuffle.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tailrace.functions.text import quote_name
+from tailrace.operators.schemas import as_struct
 from tailrace.sinks.commits import Commit
 from tailrace.sinks.warehouse import Warehouse
+from tailrace.streaming.runner import start_updates
+
+
+class StateTable:
+    """A view with these ``columns``. Its ``query`` reads the ``key`` and ``value`` of ``state``."""
 
-MAX_PENDING_COMMITS = 32
+    def __init__(self, warehouse: Warehouse, name: str, columns: str, query: str):
+        self._warehouse, self._name = warehouse, name
+        self._definition = {"columns": columns, "query": query}
 
+    def keep(self, stateful: DataFrame, checkpoint: str, interval: str) -> StreamingQuery:
+        """Run a stateful stream, and show its state. A new checkpoint starts the table afresh."""
+        self._warehouse.define_view(self._name, checkpoint, **self._definition)
+        return start_updates(stateful, self.merge, checkpoint, interval)
 
-class KeyedTable:
-    """Upserts, deletes and running totals on plain Parquet. The table is created if absent.
+    def merge(self, updates: DataFrame, commit: Commit) -> None:
+        """Computing a batch's updates is what merges it into the state."""
+        updates.write.format("noop").mode("append").save()
+
+    def read(self) -> DataFrame:
+        return self._warehouse.view(self._name)
+
+
+class KeyedTable(StateTable):
+    """Upserts, deletes and running totals, as a streaming aggregate.
 
     Rows of one key combine like this: the ``totals`` columns add up, and the other columns come
     from the row that is last in ``order``. Neither depends on the order of arrival, so late
-    changes need no watermark. SQL sees a view of the combined rows for which ``visible`` holds,
-    without the ``internal`` columns. A deleted key stays stored, invisibly, so that an older
+    changes need no watermark. The table shows the combined rows for which ``visible`` holds,
+    without the ``internal`` columns. A deleted key stays in the state, invisibly, so that an older
     change cannot bring it back.
-
-    A merge costs in proportion to its batch, not to the table: its changes are stored beside the
-    merged rows and combined on reading. The table is rewritten only when such pending changes
-    have grown to half its size, or have become too many.
     """
 
     def __init__(
@@ -39,68 +61,28 @@ class KeyedTable:
         visible: str = "true",
         internal: Sequence[str] = (),
     ):
-        self.storage = warehouse.table(f"{name}_storage")
-        self.schema = self.storage.evolve(columns)
-        self._key = _quoted(key)
-        self._visible = visible
-        self._shown = _quoted([column for column in self.schema.names if column not in internal])
-
-        carried = [column for column in self.schema.names if column not in (*key, *totals)]
-        self._aggregates = [f"sum({total}) AS {total}" for total in _quoted(totals)]
-        if carried:
-            values = ", ".join(_quoted(carried))
-            position = ", ".join(_quoted(order))
-            self._aggregates.append(f"max_by(struct({values}), struct({position})) AS _latest")
-        self._outputs = [
-            ("_latest." if column in carried else "") + quote_name(column)
-            for column in self.schema.names
-        ]
-        nonzero = " OR ".join(f"{total} != 0" for total in _quoted(totals))
-        self._worth_storing = "true" if carried else nonzero
-
-        warehouse.define_view(name, self.storage.name, self._view())
-
-    def merge(self, changes: DataFrame, commit: Commit) -> None:
-        """Merge changes in one atomic step. A repeated commit changes nothing."""
-        if self.storage.has(commit):
-            return
-        changes = changes.to(self.schema)
-        if self._needs_rewrite():
-            self.storage.rewrite(lambda stored: self._to_store(stored.union(changes)), commit)
-        else:
-            self.storage.append(self._to_store(changes), commit)
-
-    def read(self) -> DataFrame:
-        """Return the current rows as the view shows them."""
-        return self.state().where(self._visible).select(*self._shown)
-
-    def state(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """Return the current row of each key, deleted ones included.
-
-        ``narrow`` selects keys before their rows are combined; it must look at key columns only.
-        """
-        stored = self.storage.read()
-        return self.combine(narrow(stored) if narrow else stored)
-
-    def combine(self, rows: DataFrame) -> DataFrame:
-        """Reduce rows to one per key by this table's rules."""
-        combined = rows.groupBy(*self._key).agg(*map(F.expr, self._aggregates))
-        return combined.selectExpr(*self._outputs)
-
-    def _to_store(self, rows: DataFrame) -> DataFrame:
-        # Sorted files let Parquet statistics skip most data when a batch asks for a range of keys.
-        return self.combine(rows).where(self._worth_storing).sortWithinPartitions(*self._key)
-
-    def _needs_rewrite(self) -> bool:
-        merged, *pending = sorted(self.storage.commit_sizes(), reverse=True) or [0]
-        return len(pending) >= MAX_PENDING_COMMITS or 2 * sum(pending) > merged
-
-    def _view(self) -> str:
-        key, aggregates, outputs = map(", ".join, (self._key, self._aggregates, self._outputs))
-        grouped = f"SELECT {key}, {aggregates} FROM stored GROUP BY {key}"
-        combined = f"SELECT {outputs} FROM ({grouped})"
-        return f"SELECT {', '.join(self._shown)} FROM ({combined}) WHERE {self._visible}"
-
-
-def _quoted(names: Sequence[str]) -> list[str]:
-    return [quote_name(name) for name in names]
+        self.schema, self._key = as_struct(columns), key
+        rest = [column for column in self.schema.names if column not in (*key, *order, *totals)]
+        latest = T.StructType([self.schema[column] for column in (*order, *rest)])
+
+        # A state's value is the aggregates' buffers, in order. A decimal sum adds an "empty" flag.
+        self._aggregates, buffers = [F.sum(total) for total in totals], T.StructType()
+        for total in totals:
+            buffers.add(self.schema[total])
+            if isinstance(self.schema[total].dataType, T.DecimalType):
+                buffers.add(f"_no_{total}", "boolean")
+        rows = "SELECT key.*, value.*"
+        if latest:
+            self._aggregates.append(F.max(F.struct(*latest.names)))
+            buffers.add("_latest", latest)
+            rows += ", value._latest.*"
+        rows += f" FROM (SELECT key, CAST(value AS struct<{buffers.toDDL()}>) AS value FROM state)"
+
+        shown = T.StructType([field for field in self.schema if field.name not in internal])
+        query = f"SELECT {', '.join(map(quote_name, shown.names))} FROM ({rows}) WHERE {visible}"
+        super().__init__(warehouse, name, shown.toDDL(), query)
+
+    def follow(self, changes: DataFrame, checkpoint: str, interval: str) -> StreamingQuery:
+        """Merge a stream of changes. They are combined per key before they are shuffled."""
+        aggregate = changes.to(self.schema).groupBy(*self._key).agg(*self._aggregates)
+        return self.keep(aggregate, checkpoint, interval)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 from tailrace.avro.schema import spark_type
@@ -36,6 +36,7 @@ def land_records(
     commit: Commit,
     transform: Callable[[DataFrame], DataFrame] | None = None,
     keep: Sequence[str] = (),
+    by_day: Column | None = None,
 ) -> None:
     """Append readable messages to a table: their ``keep`` columns, then one column per field."""
     texts = {entry.schema_id: entry.schema_json for entry in schemas}
@@ -44,7 +45,11 @@ def land_records(
     decoded = from_avro("record_value", schema_id, texts, typed(columns), (FRAME_LENGTH,))
     flat = messages.select(*keep, decoded.alias("decoded")).select(*keep, "decoded.record.*")
     rows = flat.to(T.StructType([*(messages.schema[name] for name in keep), *columns]))
-    table.append(rows.transform(transform) if transform else rows, commit)
+    rows = rows.transform(transform) if transform else rows
+    if by_day is None:
+        table.append(rows, commit)
+    else:
+        table.append_by_day(rows, by_day, commit)
 
 
 def quarantine(

@@ -10,10 +10,12 @@ from __future__ import annotations
 import re
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+import zlib
+from collections.abc import Callable, Container, Iterable, Iterator
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +24,14 @@ from tailrace.functions.text import quote_name, quote_text
 from tailrace.operators.schemas import SchemaConflict, as_struct, conform, merge_schemas
 from tailrace.session import new_run_folder
 from tailrace.sinks.catalog import define_external_table
-from tailrace.sinks.commits import Commit, commit_rows
+from tailrace.sinks.commits import (
+    DAY_PREFIX,
+    Commit,
+    commit_by_day,
+    commit_rows,
+    commits_in,
+    read_days,
+)
 from tailrace.sources.tables import read_files
 
 _TABLE_NAME = re.compile(r"(\w+)\.(\w+)", re.ASCII)
@@ -88,23 +97,46 @@ class Warehouse:
             )
             self._namespaces.add(namespace)
 
-    def define_view(self, name: str, table: str, query: str) -> None:
-        """Register a view and keep it for later sessions. The query calls the table ``stored``."""
-        definition = {"name": name, "table": table, "query": query}
+    def define_view(self, name: str, checkpoint: str, columns: str, query: str) -> None:
+        """Keep a view of a stream's state for all sessions. Its query calls that ``state``."""
+        definition = {"checkpoint": checkpoint, "columns": columns, "query": query}
         versions = Versions(self.root / f"views/view-{name}")
         if versions.latest() != definition:
             versions.add(definition)
-        self.table(table).register()
-        source = f"WITH stored AS (SELECT * FROM {self.sql_name(table)})"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS {source} {query}")
+
+    def view(self, name: str) -> DataFrame:
+        """Register a view and return its rows. It has none until its stream has done a batch."""
+        definition = Versions(self.root / f"views/view-{name}").latest()
+        if definition is None:
+            raise LookupError(f"view {name} does not exist")
+        self.create_namespace(name.partition(".")[0])
+        checkpoint = StoragePath(self.spark, definition["checkpoint"])
+        query = f"SELECT inline(CAST(array() AS array<struct<{definition['columns']}>>))"
+        if (checkpoint / "commits").names():
+            state = self.sql_name(f"{name}_state_{zlib.crc32(str(checkpoint).encode()):08x}")
+            source = f"USING statestore OPTIONS (path {quote_text(str(checkpoint))})"
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {state} {source}")
+            query = f"WITH state AS (SELECT * FROM {state}) {definition['query']}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS {query}")
+        return self.spark.table(self.sql_name(name))
 
     def sql(self, statement: str, namespace: str = "silver") -> DataFrame:
-        """Run Spark SQL over the current content of the tables, with a default namespace."""
+        """Run Spark SQL over the current content of the tables, with a default namespace.
+
+        Only the tables whose names occur in the statement are registered, unless it lists tables.
+        """
         self.create_namespace(namespace)
-        for name in self.table_names():
-            self.table(name).register()
-        for folder in (self.root / "views").names():
-            self.define_view(**Versions(self.root / "views" / folder).latest())
+        words = set(re.findall(r"\w+", statement.lower()))
+
+        def needed(kind: str) -> Iterator[str]:
+            names = (each.removeprefix(f"{kind}-") for each in (self.root / f"{kind}s").names())
+            return (name for name in names if words & {"show", name.lower().partition(".")[2]})
+
+        for table in map(self.table, needed("table")):
+            if table.exists():
+                table.register()
+        for name in needed("view"):
+            self.view(name)
         catalog = self.spark.catalog
         with _CURRENT_NAMESPACE:
             previous = catalog.currentDatabase()
@@ -140,6 +172,7 @@ class Table:
         self._folder = warehouse.root / f"tables/table-{name}"
         self._versions = Versions(self._folder / "versions")
         self._registered: _Version | None = None
+        self._own_commits: list[StoragePath] = []
         self._lock = threading.RLock()
 
     @property
@@ -160,17 +193,26 @@ class Table:
         if version is None:
             return False
         absorbed = commit.number <= version.absorbed.get(commit.writer, -1)
-        return absorbed or (self._folder / version.data / commit.name).exists()
-
-    def commit_sizes(self) -> list[int]:
-        """Return the bytes of each commit since the last rewrite, that rewrite included."""
-        data = self._data()
-        return [(data / name).size() for name in data.names()]
+        data = self._folder / version.data
+        return absorbed or data.holds(f"{{{commit.name},{DAY_PREFIX}*/{commit.name}}}")
 
     def superseded_folders(self) -> list[str]:
-        """List data folders that rewrites have replaced, to be removed once no query reads them."""
-        others = set(self._folder.names()) - {"versions", self._current().data}
-        return [str(self._folder / name) for name in sorted(others)]
+        """List the folders of files that rewrites replaced, to remove once no query reads them."""
+        others = sorted(set(self._folder.names()) - {"versions", self._current().data})
+        return [str(self._folder / name) for name in others if (self._folder / name).names()]
+
+    def remove_own_superseded_files(self) -> None:
+        """Remove the commits that were written through this object and have been replaced since."""
+        current = f"{self.location}/"
+        for folder in self._own_commits:
+            if not str(folder).startswith(current):
+                folder.remove()
+
+    def read_days(self, days: Container[int], schema: T.StructType | str) -> DataFrame:
+        """Read some columns, skipping the folders of other epoch days without listing them."""
+        if not self.exists():
+            return self.read(schema)
+        return read_days(self._spark, self._data(), schema, days)
 
     def read(self, schema: T.StructType | str | None = None) -> DataFrame:
         """Read the commits made so far.
@@ -209,14 +251,25 @@ class Table:
         """Append rows by column name, evolving the table first. A repeated commit does nothing."""
         if not self.has(commit):
             schema = self.evolve(rows.schema)
-            commit_rows(conform(rows, schema), self._data(), commit)
+            commit_rows(conform(rows, schema), data := self._data(), commit)
+            self._own_commits.append(data / commit.name)
+        self.register()
+
+    def append_by_day(self, rows: DataFrame, date: Column | str, commit: Commit) -> None:
+        """Append rows to a folder per date; see ``commit_by_day``.
+
+        A rewrite forgets which days had the commit, so pass only rows that are not yet stored.
+        """
+        commit_by_day(conform(rows, self.evolve(rows.schema)), date, self._data(), commit)
         self.register()
 
-    def append_files(self, staged: StoragePath, schema: T.StructType, commit: Commit) -> None:
-        """Append a folder of Parquet files that the caller wrote, by moving it into the table."""
+    def append_files(
+        self, staged: StoragePath, schema: T.StructType, commit: Commit, day: date | None = None
+    ) -> None:
+        """Append Parquet files that the caller wrote, by moving them into the table or its day."""
         if not self.has(commit):
             self.evolve(schema)
-            staged.move_to(self._data() / commit.name)
+            staged.move_to((self._day_folder(day) if day else self._data()) / commit.name)
         self.register()
 
     def replace(self, rows: DataFrame, folder_per: str | None = None) -> None:
@@ -233,17 +286,35 @@ class Table:
     def rewrite(self, transform: Callable[[DataFrame], DataFrame], commit: Commit) -> None:
         """Replace the content by ``transform(content)``, remembering the commits that it held."""
         old = self._data()
-        commits = old.names()
+        commits = commits_in(old)
         rows = transform(self.read())
         data = self._write_new_data(conform(rows, self.evolve(rows.schema)), commit)
         with self._lock:
-            version = self._current()
-            if self.location != str(old) or old.names() != commits:
-                raise RuntimeError(f"{self.name} was written to during its rewrite; run it again")
-            absorbed = dict(version.absorbed)
-            for earlier in map(Commit.from_name, commits):
-                absorbed[earlier.writer] = max(earlier.number, absorbed.get(earlier.writer, -1))
-            self._publish(replace(version, data=data, absorbed=absorbed))
+            self._publish(replace(self._absorbing(commits, old), data=data))
+
+    def rewrite_day(self, day: date, transform: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite one day's folder, while other days may be appended to.
+
+        The folders are swapped by two renames. Should the process die between them, the day's
+        files are whole among the ``superseded_folders``.
+        """
+        folder, retired = self._day_folder(day), self._folder / f"{day}-{uuid.uuid4().hex}"
+        commits = commits_in(folder)
+        rows = conform(transform(self.read_day(day)), self.schema)
+        with self._folder.staging_area() as staged:
+            rows.write.parquet(str(staged / Commit.once().name))
+            self._publish(self._absorbing(commits, folder))
+            folder.move_to(retired)
+            try:
+                staged.move_to(folder)
+            except OSError:
+                retired.move_to(folder)
+                raise
+        self.register()
+
+    def read_day(self, day: date) -> DataFrame:
+        """Read what lies in one day's folder."""
+        return read_files(self._spark, str(self._day_folder(day)), self.schema)
 
     def register(self) -> None:
         """Bring the catalog's entry up to date with what is stored."""
@@ -272,6 +343,19 @@ class Table:
     def _data(self) -> StoragePath:
         return self._folder / self._current().data
 
+    def _day_folder(self, day: date) -> StoragePath:
+        return self._data() / f"{DAY_PREFIX}{(day - date(1970, 1, 1)).days}"
+
+    def _absorbing(self, commits: list[Commit], folder: StoragePath) -> _Version:
+        """Return the version that remembers a rewritten folder's commits, if those are all."""
+        version = self._current()
+        if not f"{folder}/".startswith(f"{self.location}/") or commits_in(folder) != commits:
+            raise RuntimeError(f"{self.name} was written to during its rewrite; run it again")
+        absorbed = dict(version.absorbed)
+        for earlier in commits:
+            absorbed[earlier.writer] = max(earlier.number, absorbed.get(earlier.writer, -1))
+        return replace(version, absorbed=absorbed)
+
     def _publish(self, version: _Version) -> None:
         self._versions.add(asdict(version))
         self.register()
@@ -285,4 +369,5 @@ class Table:
         with self._folder.staging_area() as staged:
             writer.parquet(str(staged / commit.name))
             staged.move_to(self._folder / data)
+        self._own_commits.append(self._folder / data / commit.name)
         return data

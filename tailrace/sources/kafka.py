@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tailrace.files import StoragePath, Versions
+from tailrace.session import shared_folder
 from tailrace.sinks.commits import Commit
-from tailrace.sources.logs import LOG_COLUMNS, Subscription
+from tailrace.sources.logs import LOG_COLUMNS, Backlog, Subscription
 
 # A backlog is worked off in batches of about this many messages per core.
 BATCH_MESSAGES_PER_CORE = 1_000_000
@@ -18,18 +21,32 @@ _KAFKA_COLUMNS = ("topic", "partition", "offset", "timestamp", "key", "value")
 
 
 class KafkaLog:
-    """The topics of one cluster. ``options`` go to the connector, security settings included."""
+    """The topics of one cluster. ``options`` go to the connector, security settings included.
+
+    The folder ``progress`` remembers each writer's last finished commit. Unless given, it lies in
+    the session's shared folder.
+    """
 
     def __init__(
-        self, spark: SparkSession, bootstrap_servers: str, options: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        bootstrap_servers: str,
+        options: Mapping[str, str] | None = None,
+        progress: str | None = None,
     ):
         self.spark = spark
+        self._cluster = hashlib.sha256(bootstrap_servers.encode()).hexdigest()[:16]
+        self._progress = progress
         self._options = {"kafka.bootstrap.servers": bootstrap_servers, **(options or {})}
 
     def read(self, subscription: Subscription) -> DataFrame:
         reader = self.spark.read.format("kafka").options(**self._read_options(subscription))
         return reader.load().select(*_KAFKA_COLUMNS).toDF(*LOG_COLUMNS)
 
+    def backlogs(self, subscription: Subscription, checkpoint: str) -> Iterator[Backlog]:
+        """There are none: the connector reads a partition that is new to it from its beginning."""
+        return iter(())
+
     def stream(self, subscription: Subscription, checkpoint: str) -> DataFrame:
         """The connector itself saves the starting offsets in the query's checkpoint."""
         cores = self.spark.sparkContext.defaultParallelism
@@ -44,17 +61,22 @@ class KafkaLog:
         return reader.load().select(*_KAFKA_COLUMNS).toDF(*LOG_COLUMNS)
 
     def publish(self, messages: DataFrame, commit: Commit) -> None:
-        """Publish at least once: the connector has no transactions, so a retry sends again.
+        """Publish at least once: a finished commit is not sent again, but an interrupted one is.
 
         The producer picks partitions by key. Messages with an ``origin`` are first sorted by it,
         so that each key is sent by one task, in order, even if several tasks read its partition.
         """
+        progress = StoragePath(self.spark, self._progress or shared_folder(self.spark))
+        finished = Versions(progress / f"kafka-{self._cluster}/{commit.writer}")
+        if (last := finished.latest()) is not None and commit.number <= last:
+            return
         if "origin" in messages.columns:
             sender = "nvl(record_key, binary(string(origin.log_offset))) AS sender"
             by_key = messages.selectExpr("*", sender).repartition("topic", "sender")
             messages = by_key.sortWithinPartitions("origin")
         records = messages.selectExpr("topic", "record_key AS key", "record_value AS value")
         records.write.format("kafka").options(**self._options).mode("append").save()
+        finished.add(commit.number)
 
     def _read_options(self, subscription: Subscription) -> dict:
         if subscription.topics:

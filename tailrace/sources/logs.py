@@ -7,10 +7,11 @@ interface on a broker.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 from typing import Protocol
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tailrace.files import StoragePath, Versions
 from tailrace.functions.text import literal_prefix, matches_wholly
 from tailrace.operators.schemas import conform
-from tailrace.session import broadcast_if_small, new_run_folder
+from tailrace.session import broadcast_if_small, materialize, new_run_folder
 from tailrace.sinks.commits import Commit, commit_rows
 from tailrace.sources.tables import LOG_SCHEMA, read_files, stream_files, table_path
 
@@ -31,6 +32,8 @@ _PUBLISHED_SCHEMA = f"""
     {LOG_SCHEMA}, origin struct<topic string, log_partition int, log_offset bigint>
 """
 
+Backlog = tuple[DataFrame, str]
+
 
 def topic_list(topics: str | Iterable[str]) -> tuple[str, ...]:
     """Tidy a list of topics, or comma-separated text. An empty list is an error."""
@@ -60,6 +63,11 @@ class Subscription:
         if not isinstance(self.start, datetime) and self.start not in ("earliest", "latest"):
             raise ValueError(f"start must be earliest, latest or an instant, not {self.start!r}")
 
+    def selection(self) -> dict:
+        """Return the choice of topics as JSON values, whatever order they were listed in."""
+        lists = {"topics": sorted(self.topics), "prefixes": sorted(self.prefixes)}
+        return {**lists, "pattern": self.pattern}
+
     def condition(self) -> Column:
         """Select the topics with a filter that Parquet can use to skip the others' data."""
         topic = F.col("topic")
@@ -79,6 +87,13 @@ class MessageLog(Protocol):
     def read(self, subscription: Subscription) -> DataFrame:
         """Return all messages of the subscribed topics as a batch, saving no offsets."""
 
+    def backlogs(self, subscription: Subscription, checkpoint: str) -> Iterator[Backlog]:
+        """Yield what ``stream`` would miss because the checkpoint was used for other topics before.
+
+        Each backlog is a stream with a checkpoint of its own. It counts as done when the next is
+        asked for.
+        """
+
     def stream(self, subscription: Subscription, checkpoint: str) -> DataFrame:
         """Return the subscribed messages as a stream, for a query with that checkpoint."""
 
@@ -119,17 +134,57 @@ class FileLog:
         """Return all messages with ``origin``, the position of the message each was made from."""
         return read_files(self.spark, str(self._folder), _PUBLISHED_SCHEMA)
 
+    def backlogs(self, subscription: Subscription, checkpoint: str) -> Iterator[Backlog]:
+        """A checkpoint knows files and not topics, so files read before a change are read again.
+
+        The checkpoint keeps each subscription with the first batch that it was in force for.
+        """
+        folder = StoragePath(self.spark, checkpoint)
+        saved = Versions(folder / "subscriptions")
+        periods = saved.latest() or []
+        if not periods or periods[-1]["topics"] != subscription.selection():
+            first = _next_batch(folder) if periods else 0
+            period = {"topics": subscription.selection(), "first_batch": first, "done": first == 0}
+            saved.add(periods := [*periods, period])
+        for number, period in enumerate(periods):
+            if not period["done"]:
+                missed = F.col("batchId") < period["first_batch"]
+                for earlier, following in pairwise(periods[: number + 1]):
+                    in_force = F.col("batchId") < following["first_batch"]
+                    missed &= ~(in_force & Subscription(**earlier["topics"]).condition())
+                files = broadcast_if_small(_files_read(self.spark, folder))
+                messages = self._stream(subscription, folder).join(files, "file").where(missed)
+                messages = messages.where(Subscription(**period["topics"]).condition())
+                yield messages.select(*LOG_COLUMNS), str(folder / f"backlog-{number}")
+                period["done"] = True
+                saved.add(periods)
+
     def stream(self, subscription: Subscription, checkpoint: str) -> DataFrame:
+        folder = StoragePath(self.spark, checkpoint)
+        periods = Versions(folder / "subscriptions").latest() or []
+        if periods and periods[-1]["topics"] != subscription.selection():
+            raise RuntimeError("the topics have changed: work off the log's backlogs first")
+        messages = self._stream(subscription, folder)
+        # A batch that failed before a change is retried with the topics that it had then.
+        for earlier, following in pairwise(periods):
+            last = following["first_batch"] - 1
+            if last >= earlier["first_batch"] and last >= _next_batch(folder, "commits"):
+                retried = _files_read(self.spark, folder).where(F.col("batchId") == last)
+                messages = messages.join(broadcast_if_small(retried), "file", "left")
+                its_topics = Subscription(**earlier["topics"]).condition()
+                messages = messages.where(F.isnull("batchId") | its_topics)
+        return messages.select(*LOG_COLUMNS)
+
+    def _stream(self, subscription: Subscription, checkpoint: StoragePath) -> DataFrame:
+        """Stream the subscribed messages after the starting point, each with its ``file``."""
         messages = stream_files(self.spark, str(self._folder), LOG_SCHEMA)
+        messages = messages.withColumn("file", _file_name("_metadata.file_path"))
         messages = messages.where(subscription.condition())
-        ends = self._saved_ends(subscription, StoragePath(self.spark, checkpoint))
+        ends = self._saved_ends(subscription, checkpoint)
         if ends is None:
             return messages
-        return (
-            messages.join(broadcast_if_small(ends), ["topic", "log_partition"], "left")
-            .where("end_offset IS NULL OR log_offset > end_offset")
-            .select(*LOG_COLUMNS)
-        )
+        messages = messages.join(broadcast_if_small(ends), ["topic", "log_partition"], "left")
+        return messages.where("end_offset IS NULL OR log_offset > end_offset")
 
     def _saved_ends(self, subscription: Subscription, checkpoint: StoragePath) -> DataFrame | None:
         """Return each partition's last skipped offset, fixed when the checkpoint is first used."""
@@ -178,17 +233,41 @@ class FileLog:
         return self.read().agg(F.max("log_offset") + 1).first()[0] or 0
 
 
+def _next_batch(checkpoint: StoragePath, log: str = "sources/0") -> int:
+    """Return the number after the last batch that a checkpoint has planned, or has in that log."""
+    numbers = (int(name.partition(".")[0]) for name in (checkpoint / log).names())
+    return max(numbers, default=-1) + 1
+
+
+def _files_read(spark: SparkSession, checkpoint: StoragePath) -> DataFrame:
+    """Return ``file, batchId`` from Spark's own record of a file stream, which is JSON lines."""
+    entries = spark.read.json(str(checkpoint / "sources/0"), "path string, batchId bigint")
+    files = entries.dropna().select(_file_name("path").alias("file"), "batchId")
+    # The stream compacts and removes these entries while it runs.
+    return materialize(files.distinct())
+
+
+def _file_name(uri: str) -> Column:
+    return F.replace(uri, F.lit(":///"), F.lit(":/"))
+
+
 def _in_origin_order(messages: DataFrame) -> DataFrame:
-    """Give each origin partition its own range of ``sequence`` numbers in each target partition."""
-    lane = ["topic", "log_partition", "from_topic", "from_partition"]
+    """Give each stretch of origin offsets its own range of ``sequence`` numbers, in order.
+
+    Stretches without a message take no numbers, so gaps of any size cannot use them up.
+    """
+    lane = ["topic", "log_partition", "from_topic", "from_partition", "stretch"]
     laned = messages.selectExpr(
-        "*", "origin.topic AS from_topic", "origin.log_partition AS from_partition"
+        "*",
+        "origin.topic AS from_topic",
+        "origin.log_partition AS from_partition",
+        "shiftright(origin.log_offset, 16) AS stretch",
     )
     spans = laned.groupBy(*lane).agg(
         F.min("origin.log_offset").alias("low"), F.max("origin.log_offset").alias("high")
     )
     earlier_lanes = Window.partitionBy(*lane[:2]).orderBy(*lane[2:])
     last_number = F.sum(F.expr("high - low + 1")).over(earlier_lanes) - 1
-    shifts = spans.select(*lane, (last_number - F.col("high")).alias("shift"))
-    shifted = laned.join(broadcast_if_small(shifts), lane)
-    return shifted.withColumn("sequence", F.expr("origin.log_offset + shift"))
+    ranges = spans.select(*lane, "high", last_number.alias("last_number"))
+    placed = laned.join(broadcast_if_small(ranges), lane)
+    return placed.withColumn("sequence", F.expr("last_number - (high - origin.log_offset)"))

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailrace.avro.schema import AvroType, parse_schema, schema_text
+from tailrace.avro.schema import AvroType, parse_schema, schema_text, spark_type
 from tailrace.files import StoragePath
-from tailrace.session import collect_bounded
+from tailrace.session import LimitExceeded, collect_bounded, limit_of
 from tailrace.sources.tables import SCHEMAS, read_files, table_path
 
-# Decoding tasks get a copy of the schemas, so a registry must stay within these bounds.
+# Decoding tasks get a copy of the schemas, so a registry is bounded; see ``limit_of``.
 MAX_SCHEMAS = 20_000
 MAX_TOTAL_CHARACTERS = 64 * 1024 * 1024
 
@@ -36,6 +37,24 @@ class RegisteredSchema:
     def parsed(self) -> AvroType:
         return parse_schema(self.schema_json)
 
+    @cached_property
+    def is_decodable(self) -> bool:
+        """False for a recursive schema."""
+        return _succeeds(lambda: self.parsed)
+
+    @cached_property
+    def has_columns(self) -> bool:
+        """Whether every field has a Spark type, which a union of several types has not."""
+        return _succeeds(lambda: spark_type(self.parsed))
+
+
+def _succeeds(action: Callable[[], object]) -> bool:
+    try:
+        action()
+    except ValueError:
+        return False
+    return True
+
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
     """Read a registry table, with its ``content_id`` as the number ``schema_id``."""
@@ -57,6 +76,8 @@ class SchemaRegistry:
         self._additions = additions and StoragePath(spark, additions)
         self._table_state = None
         self._schemas: dict[int, RegisteredSchema] = {}
+        # One schema may be listed under several artifacts and groups.
+        self._listed: dict[tuple[str, str, int], RegisteredSchema] = {}
         self.refresh()
 
     @classmethod
@@ -74,25 +95,37 @@ class SchemaRegistry:
         state = (self._table.size(), self._table.modified_at())
         if state != self._table_state:
             table = read_registry(self._spark, str(self._table)).dropna(subset=["schema_id"])
-            rows = collect_bounded(table, MAX_SCHEMAS, "registered schemas")
-            if sum(len(row.schema_json) for row in rows) > MAX_TOTAL_CHARACTERS:
-                raise ValueError(f"the schemas exceed {MAX_TOTAL_CHARACTERS} characters")
-            self._schemas.update({row.schema_id: RegisteredSchema(*row) for row in rows})
+            rows = collect_bounded(table, MAX_SCHEMAS, "schemas")
+            limit = limit_of(self._spark, "schemaCharacters", MAX_TOTAL_CHARACTERS)
+            if sum(len(row.schema_json) for row in rows) > limit:
+                raise LimitExceeded("schemaCharacters", limit)
+            for row in rows:
+                self._add(RegisteredSchema(*row))
             self._table_state = state
         for name in self._additions.names() if self._additions else ():
             if int(name.removesuffix(".json")) not in self._schemas:
-                added = RegisteredSchema(**(self._additions / name).read_json())
-                self._schemas[added.schema_id] = added
+                self._add(RegisteredSchema(**(self._additions / name).read_json()))
 
-    def texts(self) -> dict[int, str]:
-        """Return the JSON of every schema by id."""
-        return {schema_id: entry.schema_json for schema_id, entry in self._schemas.items()}
+    def ids(self) -> list[int]:
+        return list(self._schemas)
+
+    def artifacts(self) -> list[tuple[str, str]]:
+        """List the pairs of a group and an artifact in it."""
+        return sorted({key[:2] for key in self._listed})
+
+    def texts(self, with_columns: bool = False) -> dict[int, str]:
+        """Return by id the JSON of the decodable schemas, or only of those that have columns."""
+        return {
+            schema_id: entry.schema_json
+            for schema_id, entry in self._schemas.items()
+            if (entry.has_columns if with_columns else entry.is_decodable)
+        }
 
     def versions(self, artifact_id: str, group_id: str | None = None) -> list[RegisteredSchema]:
         """List an artifact's versions, oldest first, in one group or in all."""
         found = [
             entry
-            for entry in self._schemas.values()
+            for entry in self._listed.values()
             if entry.artifact_id == artifact_id and group_id in (None, entry.group_id)
         ]
         return sorted(found, key=lambda entry: (entry.artifact_version, entry.schema_id))
@@ -101,15 +134,17 @@ class SchemaRegistry:
         """Return an artifact's highest version."""
         versions = self.versions(artifact_id, group_id)
         if not versions:
-            raise LookupError(f"artifact {artifact_id} is not in the schema registry")
+            raise LookupError(f"artifact {artifact_id} is not in {_place(group_id)}")
         return versions[-1]
 
-    def version(self, artifact_id: str, number: int) -> RegisteredSchema:
+    def version(
+        self, artifact_id: str, number: int, group_id: str | None = None
+    ) -> RegisteredSchema:
         """Return one version of an artifact."""
-        for entry in self.versions(artifact_id):
+        for entry in self.versions(artifact_id, group_id):
             if entry.artifact_version == number:
                 return entry
-        raise LookupError(f"version {number} of {artifact_id} is not in the schema registry")
+        raise LookupError(f"version {number} of {artifact_id} is not in {_place(group_id)}")
 
     def register(self, group_id: str, artifact_id: str, schema: AvroType) -> RegisteredSchema:
         """Add a record schema as an artifact's next version, unless a version equals it."""
@@ -125,5 +160,13 @@ class SchemaRegistry:
         entry = RegisteredSchema(schema_id, group_id, artifact_id, version, text)
         if self._additions:
             self._additions.create_json(f"{schema_id}.json", asdict(entry))
-        self._schemas[schema_id] = entry
+        self._add(entry)
         return entry
+
+    def _add(self, entry: RegisteredSchema) -> None:
+        self._schemas[entry.schema_id] = entry
+        self._listed[entry.group_id, entry.artifact_id, entry.artifact_version] = entry
+
+
+def _place(group_id: str | None) -> str:
+    return "the schema registry" if group_id is None else f"group {group_id} of the schema registry"

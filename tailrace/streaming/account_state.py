@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import sys
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from tailrace.functions.times import from_epoch_days
 from tailrace.sinks.commits import Commit
 from tailrace.sinks.keyed import KeyedTable
 from tailrace.sinks.warehouse import Warehouse
-from tailrace.sources.replay import replay_in_order
-from tailrace.sources.tables import read_table
-from tailrace.streaming.runner import DRAIN, start_batches
+from tailrace.streaming.runner import QueryChain, start_in_two_steps
+
+# The code that runs in tasks travels with them, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_GROUP = "branch_id int, currency string, status string"
+# A change's place in the database's log, and the JSON of what it counts with; empty for a delete.
+_CHANGE = "has_lsn boolean, lsn bigint, log_offset bigint, image string"
 
 
 class CurrentAccounts:
@@ -38,56 +49,67 @@ class CurrentAccounts:
     def start(
         self, changes: DataFrame, checkpoint: str, interval: str = "60 seconds"
     ) -> StreamingQuery:
-        return start_batches(_as_rows(changes), self.accounts.merge, checkpoint, interval)
+        return self.accounts.follow(_as_rows(changes), checkpoint, interval)
 
 
 class BalanceTotals:
     """Keeps ``<namespace>.balance_totals``: accounts and balances by branch, currency and status.
 
     A change's before image is not trusted, because earlier changes may have been lost. What an
-    account contributed is retracted from the image that this job stored for it.
+    account contributed is retracted from the image that this job keeps for it in its state, so a
+    batch looks up only its own accounts. They are reduced to one change each beforehand.
     """
 
-    _GROUP = ("branch_id", "currency", "status")
-
     def __init__(self, warehouse: Warehouse, namespace: str = "gold"):
-        group = "branch_id int, currency string, status string"
-        self.counted = KeyedTable(
-            warehouse,
-            f"{namespace}.counted_accounts",
-            f"""account_id bigint, {group}, balance decimal(18,2), lsn bigint, log_offset bigint,
-                deleted boolean""",
-            key=["account_id"],
-            order=["lsn", "log_offset"],
-            visible="NOT deleted",
-        )
         self.totals = KeyedTable(
             warehouse,
             f"{namespace}.balance_totals",
-            f"{group}, accounts bigint, total_balance decimal(38,2)",
-            key=self._GROUP,
+            f"{_GROUP}, accounts bigint, total_balance decimal(38,2)",
+            key=["branch_id", "currency", "status"],
             totals=["accounts", "total_balance"],
             visible="accounts > 0",
         )
 
     def start(
         self, changes: DataFrame, checkpoint: str, interval: str = "60 seconds"
-    ) -> StreamingQuery:
-        rows = _as_rows(changes).select(*self.counted.schema.names)
-        return start_batches(rows, self._update, checkpoint, interval)
-
-    def _update(self, changes: DataFrame, commit: Commit) -> None:
-        touched = changes.select("account_id").distinct()
-        old = self.counted.state(lambda stored: stored.join(touched, "account_id", "left_semi"))
-        new = self.counted.combine(old.unionByName(changes))
-        # Totals go first: a retry then either skips them or finds the old images still stored.
-        self.totals.merge(self._contribution(new, 1).union(self._contribution(old, -1)), commit)
-        self.counted.merge(changes, commit)
-
-    def _contribution(self, accounts: DataFrame, sign: int) -> DataFrame:
-        return accounts.where("NOT deleted").selectExpr(
-            *self._GROUP, f"{sign} AS accounts", f"{sign} * nvl(balance, 0) AS total_balance"
+    ) -> QueryChain:
+        needed = changes.selectExpr(
+            "account_id",
+            "source.lsn",
+            "log_offset",
+            "IF(after IS NULL, NULL, struct(after.branch_id, after.currency, after.status, "
+            "after.balance)) AS image",
         )
+        schema = f"account_id bigint, change struct<{_CHANGE}>"
+        return start_in_two_steps(needed, _last_changes, schema, self._count, checkpoint, interval)
+
+    def _count(self, changes: DataFrame, checkpoint: str, interval: str) -> StreamingQuery:
+        signed = changes.groupBy("account_id").applyInPandasWithState(
+            _replace_image, "sign bigint, image string", _CHANGE, "append", "NoTimeout"
+        )
+        image = F.from_json("image", f"{_GROUP}, balance decimal(18,2)").alias("image")
+        contributions = signed.where("image != ''").select("sign", image).selectExpr(
+            "image.*", "sign AS accounts", "int(sign) * nvl(image.balance, 0) AS total_balance"
+        )
+        return self.totals.follow(contributions, checkpoint, interval)
+
+
+def _last_changes(changes: DataFrame, _: Commit) -> DataFrame:
+    change = "struct(lsn IS NOT NULL AS has_lsn, nvl(lsn, 0) AS lsn, log_offset, image)"
+    last = changes.groupBy("account_id").agg(F.max(F.expr(change)).alias("change"))
+    as_json = F.expr("nvl(to_json(change.image), '')")
+    return last.withColumn("change", F.col("change").withField("image", as_json))
+
+
+def _replace_image(
+    _: tuple, batches: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Retract an account's counted image and add the new one, if a change is newer."""
+    newest = max(tuple(change.values()) for rows in batches for change in rows["change"])
+    counted = state.getOption
+    if counted is None or newest > counted:
+        state.update(newest)
+        yield pd.DataFrame({"sign": [-1, 1], "image": [counted[-1] if counted else "", newest[-1]]})
 
 
 def _as_rows(changes: DataFrame) -> DataFrame:
@@ -99,24 +121,6 @@ def _as_rows(changes: DataFrame) -> DataFrame:
     return flat.withColumn("opened_date", from_epoch_days("opened_date"))
 
 
-def accounts_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the account changes in batches into a current-state table, and return that table."""
-    warehouse = Warehouse.for_new_run(spark)
-    job = CurrentAccounts(warehouse)
-    for stream in replay_in_order(read_table(spark, data_dir, "account_changes"), "log_offset"):
-        job.start(stream, warehouse.checkpoint("accounts"), DRAIN).awaitTermination()
-    return job.accounts.read()
-
-
-def balance_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the account changes in batches, and return the live balance totals at the end."""
-    warehouse = Warehouse.for_new_run(spark)
-    job = BalanceTotals(warehouse)
-    for stream in replay_in_order(read_table(spark, data_dir, "account_changes"), "log_offset"):
-        job.start(stream, warehouse.checkpoint("totals"), DRAIN).awaitTermination()
-    return job.totals.read()
-
-
 CURRENT_ACCOUNTS_SQL = """
 SELECT account_id, after.account_no, after.customer_id, after.branch_id, after.account_type,
        after.currency, DATE '1970-01-01' + after.opened_date AS opened_date, after.status,

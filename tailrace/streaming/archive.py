@@ -12,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tailrace.deployment import ARCHIVED_TOPICS_PATTERN, BANK_TABLES, SILVER_TOPICS_PATTERN
 from tailrace.functions.naming import archive_table_name
-from tailrace.session import collect_bounded
+from tailrace.session import limit_of
 from tailrace.sinks.commits import Commit
+from tailrace.sinks.user_catalog import CatalogTable, UserCatalog
 from tailrace.sinks.warehouse import Table, Warehouse
 from tailrace.sources.logs import FileLog, MessageLog, Subscription
-from tailrace.streaming.runner import DRAIN, BatchReport, Reporter, log_report, start_batches
+from tailrace.streaming.runner import DRAIN, BatchReport, Reporter, log_report, start_consumer
 
 ARCHIVE_SCHEMA = (
     T.StructType()
@@ -30,7 +31,9 @@ ARCHIVE_SCHEMA = (
 )
 ARCHIVE_POSITION = ("kafka_topic", "kafka_partition", "kafka_offset")
 
-MAX_TOPICS = 100_000
+# By default a report names this many topics. The rows of all others are counted together.
+REPORTED_TOPICS = 100_000
+OTHER_TOPICS = "(other topics)"
 
 
 @dataclass(frozen=True)
@@ -66,7 +69,7 @@ def to_log_rows(archive: DataFrame) -> DataFrame:
 
 def start_archive(
     source: MessageLog,
-    warehouse: Warehouse,
+    warehouse: Warehouse | UserCatalog,
     settings: ArchiveSettings,
     checkpoint: str,
     interval: str = "10 seconds",
@@ -75,11 +78,12 @@ def start_archive(
     """Append every matching message to its topic's table, creating tables on first sight.
 
     A batch is read and written once, however many topics it has: it is written split by table,
-    and each table then takes its own folder. To backfill, start again with a new checkpoint.
+    and each table then takes its own folder, below that of the day. To backfill, start again with
+    a new checkpoint.
     """
     warehouse.create_namespace(settings.namespace)
 
-    def archive_table(name: str) -> Table:
+    def archive_table(name: str) -> Table | CatalogTable:
         table = warehouse.table(f"{settings.namespace}.{name}")
         table.evolve(ARCHIVE_SCHEMA, fixed=True)
         return table
@@ -96,14 +100,23 @@ def start_archive(
         with warehouse.root.staging_area() as staged:
             rows.write.partitionBy("table").parquet(str(staged))
             topics = batch.sparkSession.read.schema("kafka_topic string").parquet(str(staged))
-            counts = collect_bounded(topics.groupBy("kafka_topic").count(), MAX_TOPICS, "topics")
+            counts = _rows_by_topic(topics)
+            today = datetime.now(UTC).date()
             for folder in staged.names():
                 table = archive_table(folder.removeprefix("table="))
-                table.append_files(staged / folder, ARCHIVE_SCHEMA, commit)
-        report(BatchReport(commit.number, dict(sorted(counts))))
+                table.append_files(staged / folder, ARCHIVE_SCHEMA, commit, today)
+        report(BatchReport(commit.number, counts))
 
-    stream = source.stream(Subscription(pattern=settings.pattern, start=settings.start), checkpoint)
-    return start_batches(stream, handle, checkpoint, interval)
+    subscription = Subscription(pattern=settings.pattern, start=settings.start)
+    return start_consumer(source, subscription, handle, checkpoint, interval)
+
+
+def _rows_by_topic(rows: DataFrame) -> dict[str, int]:
+    limit = limit_of(rows.sparkSession, "reportedTopics", REPORTED_TOPICS)
+    counts = dict(sorted(rows.groupBy("kafka_topic").count().take(limit)))
+    if len(counts) == limit and (rest := rows.count() - sum(counts.values())):
+        counts[OTHER_TOPICS] = rest
+    return counts
 
 
 def is_archive(table: Table) -> bool:

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from tailrace.operators.customer_lines import customer_changes
 from tailrace.sinks.commits import Commit
 from tailrace.sinks.keyed import KeyedTable
 from tailrace.sinks.warehouse import Warehouse
 from tailrace.sources.bronze import stream_lines, with_line_order
-from tailrace.streaming.runner import DRAIN, start_batches
+from tailrace.streaming.runner import DRAIN, QueryChain, start_in_two_steps
 
 
 class CurrentCustomers:
@@ -34,10 +33,11 @@ class CurrentCustomers:
             internal=["ts_ms", "file_path", "line_no", "deleted"],
         )
 
-    def start(self, bronze_folder: str, checkpoint: str, interval: str = DRAIN) -> StreamingQuery:
+    def start(self, bronze_folder: str, checkpoint: str, interval: str = DRAIN) -> QueryChain:
         """Merge the files that no earlier run with this checkpoint has loaded."""
-        lines = stream_lines(self._spark, bronze_folder)
-        return start_batches(lines, self._update, checkpoint, interval)
+        lines, table = stream_lines(self._spark, bronze_folder), self.customers
+        return start_in_two_steps(lines, _changes, table.schema, table.follow, checkpoint, interval)
 
-    def _update(self, lines: DataFrame, commit: Commit) -> None:
-        self.customers.merge(customer_changes(with_line_order(lines)), commit)
+
+def _changes(lines: DataFrame, _: Commit) -> DataFrame:
+    return customer_changes(with_line_order(lines))

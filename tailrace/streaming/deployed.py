@@ -26,13 +26,12 @@ from tailrace.functions.records import with_real_times
 from tailrace.functions.text import lookup, quote_name, quote_text
 from tailrace.operators.decoding import decode
 from tailrace.operators.groups import with_group_totals
-from tailrace.operators.routing import DynamicRouting, StaticRouting, TopicRouting
+from tailrace.operators.routing import DynamicRouting, StaticRouting
 from tailrace.operators.schemas import conform
 from tailrace.sinks.landing import QUARANTINE_TABLE
 from tailrace.sinks.warehouse import Warehouse
 from tailrace.sources.logs import FileLog, Subscription
 from tailrace.sources.registry import SchemaRegistry
-from tailrace.sources.replay import replay
 from tailrace.sources.tables import LOG_SCHEMA, PERMIT_COLUMNS, SCHEMAS
 from tailrace.streaming.archive import ArchiveSettings, read_archive, start_archive
 from tailrace.streaming.runner import DRAIN
@@ -63,6 +62,13 @@ PERMIT_HISTORY_TABLES = tuple(f"silver.{table.lower()}" for table in PERMIT_TABL
 PERMIT_HISTORY_COLUMNS = f"{ROUTE_FIELD} string, {PERMIT_COLUMNS.lower()}"
 PERMIT_SILVER_TOPICS = Subscription(pattern=PERMIT_SILVER_TOPICS_PATTERN)
 
+# Tables of bank transactions, each with the pattern of its channels.
+CHANNEL_TABLES = {
+    "silver.txn_remote": "MOBILE|INTERNET",
+    "silver.txn_self_service": "MOBILE|ATM|POS",
+    "silver.txn_counter": "BRANCH",
+}
+
 # The audit columns that every permit table has.
 AUDIT_COLUMNS = """
     del_yn string, frst_regst_id string, frst_rgsr_dttm bigint, last_modfr_id string,
@@ -90,8 +96,7 @@ def _publish_silver_topics(flow: SilverFlow) -> FileLog:
 
 
 def _drain(sink: TableSink, log: FileLog, subscription: Subscription) -> None:
-    checkpoint = sink.warehouse.checkpoint("table_sink")
-    sink.start(log.stream(subscription, checkpoint), checkpoint, DRAIN).awaitTermination()
+    sink.start(log, subscription, sink.warehouse.checkpoint("table_sink"), DRAIN).awaitTermination()
 
 
 def approval_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +166,7 @@ def dynamic_table_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = set(warehouse.table_names()) - {QUARANTINE_TABLE}
     stored = (
         warehouse.read_together(tables, f"{ROUTE_FIELD} string")
-        .groupBy(F.col(ROUTE_FIELD).alias("route"), "table_name")
+        .groupBy(F.col(ROUTE_FIELD).alias("route"), F.lower(ROUTE_FIELD).alias("table_name"))
         .agg(F.count("*").alias("records"))
     )
     quarantined = warehouse.table(QUARANTINE_TABLE).read(f"{LOG_SCHEMA}, reason string")
@@ -176,24 +181,14 @@ def dynamic_table_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return totalled.select(*refused.columns).union(refused)
 
 
-def evolving_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the permit comments, one schema version per batch, into one evolving table."""
+def route_by_patterns_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fan silver transactions out to three tables by their channel; return every stored row."""
     warehouse = Warehouse.for_new_run(spark)
-    registry = SchemaRegistry.stored(spark, data_dir)
-    topic = f"{PERMIT_SILVER_PREFIX}TB_CB_LPCO_CMNT"
-    name = "silver.tb_cb_lpco_cmnt"
-    sink = TableSink(registry, warehouse, TopicRouting({topic: name}))
-    versions = {v.schema_id: v.artifact_version for v in registry.versions(f"{topic}-value")}
-    version = lookup(frame_schema_id("record_value"), versions)
-    messages = FileLog.stored(spark, data_dir).read(Subscription((topic,)))
-    for stream in replay(messages, F.coalesce(version, F.lit(max(versions.values(), default=0)))):
-        sink.start(stream, warehouse.checkpoint("table_sink"), DRAIN).awaitTermination()
-    return warehouse.table(name).read(
-        f"""
-        {ROUTE_FIELD} string, apfm_refno string, apfm_refno_sn bigint, cmnt_sn int,
-        cmnt_tp_cd string, adstt_cn string, {AUDIT_COLUMNS}, lang_cd string
-        """
-    )
+    routing = StaticRouting(CHANNEL_TABLES)
+    sink = TableSink(SchemaRegistry.stored(spark, data_dir), warehouse, routing, "channel")
+    _drain(sink, FileLog.stored(spark, data_dir), Subscription(("silver.transactions",)))
+    fields = SCHEMAS["bank_txns"].replace("txn_date timestamp", "txn_date bigint")
+    return warehouse.read_together(CHANNEL_TABLES, fields)
 
 
 def silver_dual_landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,38 +1,43 @@
 """Tables that follow the exchange-rate feed: daily bars, and trade permits in local currency.
 
-Quotes and corrections may arrive any time later, so no watermark is safe. State therefore lives
-in tables, and each batch revisits only the days that it touches.
+Quotes and corrections may arrive any time later, so no watermark is safe. The jobs keep their input
+in a folder per day beside their checkpoint, and each batch revisits only the days that it touches.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from tailrace.files import StoragePath
 from tailrace.functions.times import MICROS_PER_DAY, utc_date
 from tailrace.operators.days import TouchedDays
+from tailrace.operators.groups import latest_per_key
 from tailrace.operators.quotes import usable_quotes, with_quote_in_force
-from tailrace.sinks.commits import Commit
+from tailrace.sinks.commits import Commit, commit_by_day, read_days
 from tailrace.sinks.keyed import KeyedTable
 from tailrace.sinks.warehouse import Warehouse
-from tailrace.sources.replay import replay_in_order
-from tailrace.sources.tables import read_table, stream_table
-from tailrace.streaming.runner import DRAIN, start_batches
+from tailrace.sources.tables import stream_table
+from tailrace.streaming.runner import DRAIN, QueryChain, start_in_two_steps
 
 DOLLAR_PAIR = "USD/ETB"
 
 
-def _quotes_table(warehouse: Warehouse, name: str) -> KeyedTable:
-    schema = "rate_date date, pair string, as_of timestamp, rate double, quote_offset bigint"
-    return KeyedTable(warehouse, name, schema, ["rate_date", "pair", "as_of"], ["quote_offset"])
+def _add_and_recall(
+    new: DataFrame, date: str, folder: str, commit: Commit, days: TouchedDays
+) -> DataFrame:
+    """Keep new rows by their date, and return all kept rows of some days."""
+    kept = StoragePath(new.sparkSession, folder)
+    commit_by_day(new, date, kept, commit)
+    return read_days(new.sparkSession, kept, new.schema, days).where(days.overlap(date))
 
 
 class DailyBars:
     """Keeps open, high, low and close per currency pair and UTC day in ``<namespace>.fx_bars``."""
 
     def __init__(self, warehouse: Warehouse, namespace: str = "gold"):
-        self.quotes = _quotes_table(warehouse, f"{namespace}.fx_quotes")
         # A new quote raises the count and a correction raises the offsets, so a newer bar wins.
         self.bars = KeyedTable(
             warehouse,
@@ -44,16 +49,16 @@ class DailyBars:
             internal=["offset_sum"],
         )
 
-    def start(
-        self, rates: DataFrame, checkpoint: str, interval: str = "60 seconds"
-    ) -> StreamingQuery:
-        return start_batches(usable_quotes(rates), self._update, checkpoint, interval)
-
-    def _update(self, new_quotes: DataFrame, commit: Commit) -> None:
-        self.quotes.merge(new_quotes, commit)
-        touched = TouchedDays.of(new_quotes, "rate_date").overlap("rate_date")
-        days = self.quotes.state(lambda stored: stored.where(touched)).groupBy("pair", "rate_date")
-        revised = days.agg(
+    def start(self, rates: DataFrame, checkpoint: str, interval: str = "60 seconds") -> QueryChain:
+        revise, table = partial(self._revised_bars, f"{checkpoint}/quotes"), self.bars
+        quotes = usable_quotes(rates)
+        return start_in_two_steps(quotes, revise, table.schema, table.follow, checkpoint, interval)
+
+    def _revised_bars(self, folder: str, new_quotes: DataFrame, commit: Commit) -> DataFrame:
+        days = TouchedDays.of(new_quotes, "rate_date")
+        records = _add_and_recall(new_quotes, "rate_date", folder, commit, days)
+        quotes = latest_per_key(records, ["pair", "as_of"], ["quote_offset"])
+        return quotes.groupBy("pair", "rate_date").agg(
             F.min_by("rate", "as_of").alias("open_rate"),
             F.max("rate").alias("high_rate"),
             F.min("rate").alias("low_rate"),
@@ -61,7 +66,6 @@ class DailyBars:
             F.count("*").alias("quotes"),
             F.sum(F.col("quote_offset").cast("decimal(28,0)")).alias("offset_sum"),
         )
-        self.bars.merge(revised, commit)
 
 
 class PermitValuation:
@@ -74,7 +78,6 @@ class PermitValuation:
     _PERMIT_COLUMNS = ("issue_date", "log_offset", "permit_id", "issued_at", "value_usd")
 
     def __init__(self, warehouse: Warehouse, namespace: str = "gold"):
-        self.quotes = _quotes_table(warehouse, f"{namespace}.dollar_quotes")
         self.valued = KeyedTable(
             warehouse,
             f"{namespace}.valued_permits",
@@ -88,47 +91,46 @@ class PermitValuation:
 
     def start(
         self, permits: DataFrame, rates: DataFrame, checkpoint: str, interval: str = "60 seconds"
-    ) -> StreamingQuery:
+    ) -> QueryChain:
         """Read both streams in one query, so that one checkpoint holds the progress of both."""
         dated = permits.withColumn("issue_date", utc_date("issued_at"))
         quotes = usable_quotes(rates).where(F.col("pair") == DOLLAR_PAIR)
         both = dated.select(F.struct(*self._PERMIT_COLUMNS).alias("permit")).unionByName(
             quotes.select(F.struct("*").alias("quote")), allowMissingColumns=True
         )
-        return start_batches(both, self._update, checkpoint, interval)
+        value, table = partial(self._valuations, checkpoint), self.valued
+        return start_in_two_steps(both, value, table.schema, table.follow, checkpoint, interval)
 
-    def _update(self, batch: DataFrame, commit: Commit) -> None:
+    def _valuations(self, folder: str, batch: DataFrame, commit: Commit) -> DataFrame:
         new_permits = batch.where("permit IS NOT NULL").select("permit.*")
         new_quotes = batch.where("quote IS NOT NULL").select("quote.*")
-        self.quotes.merge(new_quotes, commit)
-
-        requoted = TouchedDays.of(new_quotes, "rate_date", after=1).overlap("issue_date")
-        needed = TouchedDays.of(new_permits, "issue_date", before=1).overlap("rate_date")
-        old_permits = self.valued.state(lambda stored: stored.where(requoted))
-        permits = new_permits.union(old_permits.select(*self._PERMIT_COLUMNS))
-        # A stored permit needs only the new quotes: the merge keeps its own if that is fresher.
-        quotes = self.quotes.state(lambda stored: stored.where(needed)).unionByName(new_quotes)
+        requoted = TouchedDays.of(new_quotes, "rate_date", after=1)
+        needed = TouchedDays.of(new_permits, "issue_date", before=1)
+        permits = _add_and_recall(new_permits, "issue_date", f"{folder}/permits", commit, requoted)
+        permits = permits.union(new_permits.where(f"NOT ({requoted.overlap('issue_date')})"))
+        # An earlier permit needs only the new quotes: the table keeps its own if that is fresher.
+        quotes = _add_and_recall(new_quotes, "rate_date", f"{folder}/quotes", commit, needed)
+        quotes = quotes.union(new_quotes.where(f"NOT ({needed.overlap('rate_date')})"))
 
         quoted = with_quote_in_force(
             permits.withColumn("pair", F.lit(DOLLAR_PAIR)), "issued_at", quotes
         )
         fresh = F.unix_micros("issued_at") - F.unix_micros("quote.as_of") <= MICROS_PER_DAY
-        valued = quoted.withColumn("quote", F.when(fresh, F.col("quote"))).selectExpr(
+        return quoted.withColumn("quote", F.when(fresh, F.col("quote"))).selectExpr(
             *self._PERMIT_COLUMNS,
             "quote.as_of AS quote_time",
             "quote.quote_offset",
             "quote.rate",
             "value_usd * quote.rate AS value_etb",
         )
-        self.valued.merge(valued, commit)
 
 
 def fx_daily_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the rate feed in batches, and return the daily bars of every currency pair."""
+    """Stream the rate feed, and return the daily bars of every currency pair."""
     warehouse = Warehouse.for_new_run(spark)
     job = DailyBars(warehouse)
-    for stream in replay_in_order(read_table(spark, data_dir, "fx_rates"), "log_offset", 2):
-        job.start(stream, warehouse.checkpoint("bars"), DRAIN).awaitTermination()
+    rates = stream_table(spark, data_dir, "fx_rates")
+    job.start(rates, warehouse.checkpoint("bars"), DRAIN).awaitTermination()
     return job.bars.read()
 
 

@@ -9,11 +9,15 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tailrace.files import StoragePath
+from tailrace.operators.schemas import conform
 from tailrace.session import default_settings, logger
-from tailrace.sinks.commits import Commit
+from tailrace.sinks.commits import Commit, commit_rows
+from tailrace.sources.logs import MessageLog, Subscription
+from tailrace.sources.tables import stream_files
 
 # Pass this as a job's interval to process what is there and then stop.
 DRAIN = "drain"
@@ -72,6 +76,18 @@ def start_batches(
     return writer.outputMode(mode).trigger(**trigger).start()
 
 
+def start_consumer(
+    log: MessageLog, subscription: Subscription, handle: Handler, checkpoint: str, interval: str
+) -> StreamingQuery:
+    """Like ``start_batches`` for topics of a log, which may differ from those of the last start.
+
+    The backlog of topics that were added since is handled first, under commits of its own.
+    """
+    for backlog, own_checkpoint in log.backlogs(subscription, checkpoint):
+        start_batches(backlog, handle, own_checkpoint, DRAIN).awaitTermination()
+    return start_batches(log.stream(subscription, checkpoint), handle, checkpoint, interval)
+
+
 def start_updates(
     aggregate: DataFrame, handle: Handler, checkpoint: str, interval: str
 ) -> StreamingQuery:
@@ -84,6 +100,53 @@ def start_updates(
         return start_batches(aggregate, handle, checkpoint, interval, mode="update")
 
 
+@dataclass(frozen=True)
+class QueryChain:
+    """Streaming queries that feed one another, and stop together."""
+
+    queries: Sequence[StreamingQuery]
+
+    def awaitTermination(self) -> None:
+        try:
+            while not any(query.awaitTermination(1) for query in self.queries):
+                pass
+        finally:
+            self.stop()
+
+    def processAllAvailable(self) -> None:
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
+def start_in_two_steps(
+    stream: DataFrame,
+    reduce: Callable[[DataFrame, Commit], DataFrame],
+    schema: T.StructType | str,
+    start_rest: Callable[[DataFrame, str, str], StreamingQuery],
+    checkpoint: str,
+    interval: str,
+) -> QueryChain:
+    """Reduce each batch to rows of ``schema`` with any batch logic, and stream those onwards.
+
+    One query can have no stateful step after ``foreachBatch``, so the rows pass through files.
+    """
+    folder = StoragePath(stream.sparkSession, checkpoint)
+    (folder / "reduced").make_folder()
+
+    def hand_over(batch: DataFrame, commit: Commit) -> None:
+        commit_rows(conform(reduce(batch, commit), schema), folder / "reduced", commit)
+
+    queries = [start_batches(stream, hand_over, str(folder / "first"), interval)]
+    if interval == DRAIN:
+        queries.pop().awaitTermination()
+    reduced = stream_files(stream.sparkSession, str(folder / "reduced"), schema)
+    return QueryChain([*queries, start_rest(reduced, str(folder / "second"), interval)])
+
+
 @contextmanager
 def cached(batch: DataFrame, clustered_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Keep a batch while several writes read it. Lost blocks are recomputed from the source.

@@ -2,118 +2,92 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import sys
+from collections.abc import Iterable, Iterator
+from decimal import Context
+from functools import partial
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
-from tailrace.functions.times import MICROS_PER_DAY, MICROS_PER_MINUTE, period_number, utc_date
-from tailrace.operators.days import TouchedDays
+from tailrace.functions.times import MICROS_PER_MINUTE, period_number
 from tailrace.sinks.commits import Commit
-from tailrace.sinks.keyed import KeyedTable
+from tailrace.sinks.keyed import StateTable
 from tailrace.sinks.warehouse import Warehouse
-from tailrace.sources.replay import replay_in_order
-from tailrace.sources.tables import read_table
-from tailrace.streaming.runner import DRAIN, start_batches
+from tailrace.streaming.runner import QueryChain, start_in_two_steps
+
+# The code that runs in tasks travels with them, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_SPANS = "spans array<struct<first bigint, last bigint, txns bigint, total_etb decimal(38,2)>>"
 
 
 class ActivitySessions:
     """Keeps ``<namespace>.sessions``: runs of transactions at most ``gap_minutes`` apart.
 
     A back-dated transaction may extend or join sessions however late it comes, which a watermark
-    would not allow. Each batch retracts the stored sessions near its transactions and adds the
-    sessions that they form together; those that stay the same cancel out and are not written.
+    would not allow. An account's sessions are therefore its state. The calendar bounds their
+    number, however many transactions the account has.
     """
 
     def __init__(self, warehouse: Warehouse, namespace: str = "gold", gap_minutes: int = 30):
         self._gap = gap_minutes * MICROS_PER_MINUTE
-        self.sessions = KeyedTable(
+        self.sessions = StateTable(
             warehouse,
             f"{namespace}.sessions",
             """account_id bigint, session_start timestamp, session_end timestamp, txns bigint,
-               total_etb decimal(38,2), start_date date, end_date date""",
-            key=["start_date", "end_date", "account_id", "session_start", "session_end"],
-            totals=["txns", "total_etb"],
-            visible="txns > 0",
-            internal=["start_date", "end_date"],
+               total_etb decimal(38,2)""",
+            """SELECT account_id, timestamp_micros(first) AS session_start,
+                      timestamp_micros(last) AS session_end, txns, total_etb
+               FROM (SELECT key.account_id, inline(value.groupState.spans) FROM state)""",
         )
 
-    def start(
-        self, txns: DataFrame, checkpoint: str, interval: str = "60 seconds"
-    ) -> StreamingQuery:
+    def start(self, txns: DataFrame, checkpoint: str, interval: str = "60 seconds") -> QueryChain:
         needed = txns.select("account_id", "txn_date", "amount_etb")
-        return start_batches(needed, self._update, checkpoint, interval)
-
-    def _update(self, txns: DataFrame, commit: Commit) -> None:
-        old = self._sessions_near(txns)
-        spans = self._spans(txns)
-        new = self._joined(spans.union(old.select(*spans.columns)))
-        retracted = old.withColumns({"txns": -F.col("txns"), "total_etb": -F.col("total_etb")})
-        self.sessions.merge(new.unionByName(retracted), commit)
-
-    def _sessions_near(self, txns: DataFrame) -> DataFrame:
-        """Read the stored sessions that the transactions could extend."""
-        reach = self._gap // MICROS_PER_DAY + 1
-        days = TouchedDays.of(txns, utc_date("txn_date"), before=reach, after=reach)
-        active = txns.groupBy(F.col("account_id").alias("active_id")).agg(
-            (F.unix_micros(F.min("txn_date")) - self._gap).alias("earliest"),
-            (F.unix_micros(F.max("txn_date")) + self._gap).alias("latest"),
-        )
-        within_reach = F.expr(
-            """account_id = active_id
-               AND unix_micros(session_end) >= earliest AND unix_micros(session_start) <= latest"""
-        )
+        schema = f"account_id bigint, {_SPANS}"
+        return start_in_two_steps(needed, self._spans, schema, self._keep, checkpoint, interval)
 
-        def near(stored: DataFrame) -> DataFrame:
-            on_those_days = stored.where(days.overlap("start_date", "end_date"))
-            return on_those_days.join(active, within_reach, "left_semi")
-
-        return self.sessions.state(near).where("txns > 0")
-
-    def _spans(self, txns: DataFrame) -> DataFrame:
+    def _spans(self, txns: DataFrame, _: Commit) -> DataFrame:
         """Reduce an account's transactions to one span per gap-long period of the calendar.
 
-        Transactions of one period always share a session. After this step the busiest account
-        has no more rows than there are periods, so a window over it is small.
+        Transactions of one period always share a session.
         """
-        periods = txns.groupBy("account_id", period_number("txn_date", self._gap).alias("period"))
-        return periods.agg(
-            F.min("txn_date").alias("session_start"),
-            F.max("txn_date").alias("session_end"),
+        span = F.struct(
+            F.unix_micros(F.min("txn_date")).alias("first"),
+            F.unix_micros(F.max("txn_date")).alias("last"),
             F.count("*").alias("txns"),
             F.sum("amount_etb").alias("total_etb"),
-        ).drop("period")
-
-    def _joined(self, spans: DataFrame) -> DataFrame:
-        """Join each account's spans that overlap or lie at most one gap apart."""
-        in_time = Window.partitionBy("account_id").orderBy("session_start", "session_end")
-        reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        idle = F.unix_micros("session_start") - F.unix_micros(reached)
-        return (
-            spans.withColumn("opens", idle > self._gap)
-            .withColumn("session", F.count_if("opens").over(in_time))
-            .groupBy("account_id", "session")
-            .agg(
-                F.min("session_start").alias("session_start"),
-                F.max("session_end").alias("session_end"),
-                F.sum("txns").alias("txns"),
-                F.sum("total_etb").alias("total_etb"),
-            )
-            .withColumn("start_date", utc_date("session_start"))
-            .withColumn("end_date", utc_date("session_end"))
-            .drop("session")
         )
+        periods = txns.groupBy("account_id", period_number("txn_date", self._gap))
+        accounts = periods.agg(span.alias("span")).groupBy("account_id")
+        return accounts.agg(F.collect_list("span").alias("spans"))
 
-
-def txn_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the transactions in batches by id, and return each account's bursts of activity."""
-    warehouse = Warehouse.for_new_run(spark)
-    job = ActivitySessions(warehouse)
-    txns = read_table(spark, data_dir, "bank_txns").select(
-        "txn_id", "account_id", "txn_date", "amount_etb"
-    )
-    for stream in replay_in_order(txns, "txn_id"):
-        job.start(stream, warehouse.checkpoint("sessions"), DRAIN).awaitTermination()
-    return job.sessions.read()
+    def _keep(self, spans: DataFrame, checkpoint: str, interval: str) -> StreamingQuery:
+        joined = spans.groupBy("account_id").applyInPandasWithState(
+            partial(_join_spans, gap=self._gap), "account_id bigint", _SPANS, "update", "NoTimeout"
+        )
+        return self.sessions.keep(joined, checkpoint, interval)
+
+
+def _join_spans(
+    _: tuple, batches: Iterable[pd.DataFrame], state: GroupState, *, gap: int
+) -> Iterator[pd.DataFrame]:
+    """Join an account's new spans and known sessions where they lie at most one gap apart."""
+    new = [tuple(span.values()) for rows in batches for spans in rows["spans"] for span in spans]
+    known = map(tuple, state.get[0]) if state.exists else ()
+    sessions, exact = [], Context(prec=38)
+    for first, last, txns, total in sorted([*known, *new]):
+        if sessions and first - sessions[-1][1] <= gap:
+            first, reached, earlier_txns, earlier_total = sessions.pop()
+            last, txns = max(last, reached), txns + earlier_txns
+            total = exact.add(total, earlier_total)
+        sessions.append((first, last, txns, total))
+    state.update((sessions,))
+    return iter(())
 
 
 ACTIVITY_SESSIONS_SQL = """

@@ -28,7 +28,7 @@ from tailrace.sinks.landing import land_records, quarantine
 from tailrace.sinks.warehouse import Warehouse
 from tailrace.sources.logs import MessageLog, Subscription, topic_list
 from tailrace.sources.registry import SchemaRegistry
-from tailrace.streaming.runner import BatchReport, Reporter, cached, log_report, start_batches
+from tailrace.streaming.runner import BatchReport, Reporter, cached, log_report, start_consumer
 
 Layouts = Mapping[ImageKind, SilverLayout]
 Writes = Callable[[DataFrame, Layouts, Commit], list[Callable]]
@@ -133,21 +133,22 @@ class SilverFlow:
         self, target: MessageLog, checkpoint: str, interval: str = "5 seconds"
     ) -> StreamingQuery | None:
         """Publish each after image to its silver topic in the target log."""
-        return self._start(partial(self._topic_writes, target), checkpoint, interval)
+        handle = partial(self._handle, writes=partial(self._topic_writes, target), for_tables=False)
+        return self._start(handle, checkpoint, interval)
 
     def start_tables(self, checkpoint: str, interval: str = "60 seconds") -> StreamingQuery | None:
         """Append each after image to its source table's history table, with no topic in between."""
-        return self._start(self._table_writes, checkpoint, interval)
+        handle = partial(self._handle, writes=self._table_writes, for_tables=True)
+        return self._start(handle, checkpoint, interval)
 
-    def _start(self, writes: Writes, checkpoint: str, interval: str) -> StreamingQuery | None:
+    def _start(self, handle: Callable, checkpoint: str, interval: str) -> StreamingQuery | None:
         if not self.settings.approved:
             for topic, _, silver_topic, table in self._routes.values():
                 logger.warning("not approved: %s -> %s -> %s", topic, silver_topic, table)
             return None
         self._check_tasks()
         topics = Subscription(self.settings.topics, start=self.settings.start)
-        stream = self.source.stream(topics, checkpoint)
-        return start_batches(stream, partial(self._handle, writes), checkpoint, interval)
+        return start_consumer(self.source, topics, handle, checkpoint, interval)
 
     def _check_tasks(self) -> None:
         """Every topic needs a task, and all topics of a table the same one."""
@@ -157,10 +158,11 @@ class SilverFlow:
             if owners.setdefault(route.target_table, task) is not task:
                 raise ValueError(f"several source tasks would write to {route.target_table}")
 
-    def _handle(self, writes: Writes, batch: DataFrame, commit: Commit) -> None:
+    def _handle(self, batch: DataFrame, commit: Commit, writes: Writes, for_tables: bool) -> None:
         self.registry.refresh()
         layouts, written, rejected = {}, Counter(), Counter()
-        with cached(extract_images(batch, self.registry), ["topic", "reason"]) as images:
+        extracted = extract_images(batch, self.registry, for_tables)
+        with cached(extracted, ["topic", "reason"]) as images:
             # At most two rows per configured topic and registered schema, and one per reason.
             census = images.groupBy(*ImageKind._fields, "reason").count().collect()
             for *fields, reason, count in sorted(census, key=lambda row: row.schema_id or 0):

@@ -7,23 +7,24 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tailrace.deployment import ROUTE_FIELD
 from tailrace.functions.avro import typed
-from tailrace.operators.decoding import decode
+from tailrace.operators.decoding import decode, with_oversized_set_aside
 from tailrace.operators.routing import Routing
 from tailrace.session import collect_bounded, run_concurrently
 from tailrace.sinks.commits import Commit
 from tailrace.sinks.landing import QUARANTINE_TABLE, land_records, quarantine
 from tailrace.sinks.warehouse import Warehouse
+from tailrace.sources.logs import MessageLog, Subscription
 from tailrace.sources.registry import RegisteredSchema, SchemaRegistry
-from tailrace.streaming.runner import BatchReport, Reporter, cached, log_report, start_batches
+from tailrace.streaming.runner import BatchReport, Reporter, cached, log_report, start_consumer
 
-# A batch with more pairs of table and schema than this stops the job before it floods the catalog.
+# By default, more pairs of table and schema in a batch stop the job before it floods the catalog.
 MAX_TARGETS = 10_000
 
 
@@ -33,7 +34,8 @@ class TableSink:
 
     Nothing is deduplicated. Unreadable messages, and records for which there is no table, go to
     the quarantine and are counted in the report. ``keep`` names log columns to store beside each
-    record, and ``transform`` may change the rows before they are stored.
+    record, and ``transform`` may change the rows before they are stored. ``by_day`` is a date by
+    which the stored rows are put in folders.
     """
 
     registry: SchemaRegistry
@@ -42,14 +44,15 @@ class TableSink:
     route_field: str = ROUTE_FIELD
     keep: Sequence[str] = ()
     transform: Callable[[DataFrame], DataFrame] | None = None
+    by_day: Column | None = None
     quarantine_table: str = QUARANTINE_TABLE
     report: Reporter = log_report
 
     def start(
-        self, messages: DataFrame, checkpoint: str, interval: str = "60 seconds"
+        self, log: MessageLog, topics: Subscription, checkpoint: str, interval: str = "60 seconds"
     ) -> StreamingQuery:
-        """Land a stream of messages, with one commit per table and ``interval``."""
-        return start_batches(messages, self.write, checkpoint, interval)
+        """Land the topics' messages, with one commit per table and ``interval``."""
+        return start_consumer(log, topics, self.write, checkpoint, interval)
 
     def write(self, messages: DataFrame, commit: Commit) -> None:
         """Land one batch of messages. A repeated commit writes nothing twice."""
@@ -78,15 +81,16 @@ class TableSink:
 
     def _routed(self, messages: DataFrame) -> DataFrame:
         """Give each message either a ``target`` and its ``schema_id``, or a ``reason``."""
-        route = F.coalesce(F.col("record")[self.route_field], F.lit(""))
+        route = F.col("record")[self.route_field]
         tables = F.when(F.isnull("reason"), self.routing.tables(route, F.col("topic")))
         route_only = typed(T.StructType().add(self.route_field, "string"))
         verdict = {
             "reason": F.expr("IF(target IS NULL, nvl(reason, 'refused_route'), NULL)"),
             "schema_id": F.expr("IF(target IS NULL, NULL, schema_id)"),
         }
-        decoded = decode(messages.where("record_value IS NOT NULL"), self.registry, route_only)
-        routed = decoded.withColumn("target", F.explode_outer(tables))
+        values = messages.where("record_value IS NOT NULL")
+        decoded = decode(values, self.registry, route_only, for_tables=True)
+        routed = with_oversized_set_aside(decoded).withColumn("target", F.explode_outer(tables))
         return routed.withColumns(verdict).drop("record")
 
     def _land(
@@ -94,4 +98,4 @@ class TableSink:
     ) -> None:
         records = routed.where(F.col("target") == name)
         table = self.warehouse.table(name)
-        land_records(records, schemas, table, commit, self.transform, self.keep)
+        land_records(records, schemas, table, commit, self.transform, self.keep, self.by_day)

@@ -11,8 +11,7 @@ from tailrace.operators.days import TouchedDays
 from tailrace.sinks.commits import Commit
 from tailrace.sinks.keyed import KeyedTable
 from tailrace.sinks.warehouse import Warehouse
-from tailrace.sources.replay import replay_in_order
-from tailrace.sources.tables import LOG_SCHEMA, read_table, stream_table
+from tailrace.sources.tables import LOG_SCHEMA, stream_table
 from tailrace.streaming.runner import DRAIN, start_batches
 
 
@@ -31,8 +30,6 @@ class Throughput:
         window_minutes: int = 60,
         slide_minutes: int = 15,
     ):
-        if window_minutes % slide_minutes:
-            raise ValueError("the window must be a whole number of slides")
         self._window = f"{window_minutes} minutes"
         self._slide = f"{slide_minutes} minutes"
         self.metrics = KeyedTable(
@@ -47,20 +44,16 @@ class Throughput:
     def start(
         self, log: DataFrame, checkpoint: str, interval: str = "60 seconds"
     ) -> StreamingQuery:
-        sizes = log.select("topic", "log_time", F.length("record_value").alias("size"))
-        return start_batches(sizes, self._update, checkpoint, interval)
-
-    def _update(self, sizes: DataFrame, commit: Commit) -> None:
-        # Count per slide first, so that only the counts are copied into overlapping windows.
-        slide = F.window("log_time", self._slide)["start"].alias("slide")
-        slides = sizes.groupBy("topic", slide).agg(
-            F.count("*").alias("messages"),
-            F.count_if(F.isnull("size")).alias("tombstones"),
-            F.zeroifnull(F.sum("size")).alias("value_bytes"),
+        windows = log.withColumn("window", F.window("log_time", self._window, self._slide))
+        counted = windows.selectExpr(
+            "topic",
+            "window.start AS window_start",
+            "window.end AS window_end",
+            "1 AS messages",
+            "int(record_value IS NULL) AS tombstones",
+            "nvl(length(record_value), 0) AS value_bytes",
         )
-        windows = slides.withColumn("window", F.window("slide", self._window, self._slide))
-        bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-        self.metrics.merge(windows.withColumns(bounds), commit)
+        return self.metrics.follow(counted, checkpoint, interval)
 
 
 class RedeliveryFilter:
@@ -86,13 +79,13 @@ class RedeliveryFilter:
         return start_batches(identified, self._update, checkpoint, interval)
 
     def _update(self, deliveries: DataFrame, commit: Commit) -> None:
-        days = TouchedDays.of(deliveries, "log_date").overlap("log_date")
-        seen = self.messages.read().where(days).select(*self._IDENTITY)
+        days = TouchedDays.of(deliveries, "log_date")
+        identity = deliveries.select(*self._IDENTITY).schema
+        seen = self.messages.read_days(days, identity).where(days.overlap("log_date"))
         delivery = F.struct("log_offset", "log_partition", "record_key", "record_value")
         firsts = deliveries.groupBy(*self._IDENTITY).agg(F.min(delivery).alias("first"))
         unseen = firsts.join(seen, list(self._IDENTITY), "left_anti")
-        rows = unseen.select(*self._IDENTITY, "first.*").sortWithinPartitions("log_date")
-        self.messages.append(rows, commit)
+        self.messages.append_by_day(unseen.select(*self._IDENTITY, "first.*"), "log_date", commit)
 
 
 def topic_throughput_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,22 +97,6 @@ def topic_throughput_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.metrics.read()
 
 
-def redelivery_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the log in batches, and return one delivery of each distinct message."""
-    warehouse = Warehouse.for_new_run(spark)
-    job = RedeliveryFilter(warehouse)
-    for stream in replay_in_order(read_table(spark, data_dir, "topic_log"), "log_offset"):
-        job.start(stream, warehouse.checkpoint("redeliveries"), DRAIN).awaitTermination()
-    return job.messages.read().selectExpr(
-        "topic",
-        "log_time",
-        "hex(record_key) AS key_hex",
-        "sha2(record_value, 256) AS value_sha256",
-        "log_partition",
-        "log_offset",
-    )
-
-
 THROUGHPUT_SQL = """
 SELECT topic,
        time_bucket(INTERVAL 15 MINUTES, log_time) - to_minutes(15 * back) AS window_start,

@@ -13,7 +13,7 @@ from tailrace.avro.schema import spark_type
 from tailrace.deployment import UNIFIED_TOPIC
 from tailrace.files import StoragePath
 from tailrace.functions.avro import to_framed_avro, typed
-from tailrace.functions.times import from_epoch_millis
+from tailrace.functions.times import from_epoch_millis, within_calendar
 from tailrace.operators.decoding import decode_as, decode_by_probing
 from tailrace.operators.events import FEEDS, Feed, common_event_by_topic, unify, with_report_names
 from tailrace.operators.schemas import merge_schemas
@@ -32,6 +32,7 @@ from tailrace.streaming.runner import (
     cached,
     log_report,
     start_batches,
+    start_consumer,
 )
 
 EVENT_SCHEMA = """
@@ -113,8 +114,8 @@ def start_unify_topics(
             run_concurrently(batch.sparkSession, actions)
         report(BatchReport(commit.number, written, rejected))
 
-    stream = source.stream(Subscription(tuple(feed.topic for feed in feeds)), checkpoint)
-    return start_batches(stream, handle, checkpoint, interval)
+    topics = Subscription(tuple(feed.topic for feed in feeds))
+    return start_consumer(source, topics, handle, checkpoint, interval)
 
 
 class LatestEvents:
@@ -137,7 +138,7 @@ class LatestEvents:
         self, events: DataFrame, checkpoint: str, interval: str = "60 seconds"
     ) -> StreamingQuery:
         counted = events.withColumn("versions", F.lit(1))
-        return start_batches(counted, self.events.merge, checkpoint, interval)
+        return self.events.follow(counted, checkpoint, interval)
 
 
 def unify_feeds_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +163,7 @@ def unify_feeds_from_wire(spark: SparkSession, data_dir: str) -> DataFrame:
         "origin.*",
         F.col("record.sourceSystem").alias("source_system"),
         F.col("record.eventType").alias("event_type"),
-        from_epoch_millis("record.eventTime").alias("event_time"),
+        within_calendar(from_epoch_millis("record.eventTime")).alias("event_time"),
         F.col("record.key").alias("event_key"),
         "record.payload",
     )

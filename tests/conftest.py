@@ -8,6 +8,7 @@ import pytest
 from tailrace.session import build_session
 from tailrace.sinks.warehouse import Warehouse
 from tests.support.awkward import AwkwardTables
+from tests.support.small_log import SmallLog
 from tests.support.stored import StoredTables
 
 
@@ -55,6 +56,11 @@ def warehouse(spark) -> Warehouse:
     return Warehouse.for_new_run(spark)
 
 
+@pytest.fixture
+def source(spark, tmp_path) -> SmallLog:
+    return SmallLog(spark, tmp_path)
+
+
 @pytest.fixture
 def uncoalesced(spark):
     """Keep small shuffles spread over several tasks, as large ones are."""

@@ -12,6 +12,12 @@ from tailrace.sources.registry import SchemaRegistry
 from tests.support import plain_avro
 from tests.support.awkward import write_table
 
+ROUTED = {
+    "type": "record",
+    "name": "Routed",
+    "fields": [{"name": "__iceberg_table", "type": "string"}, {"name": "id", "type": "int"}],
+}
+
 
 def envelope_schema(*fields: dict) -> dict:
     image = {"type": "record", "name": "Value", "fields": list(fields)}

@@ -4,6 +4,7 @@ import json
 import random
 from decimal import Decimal
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -12,9 +13,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from tailrace.avro.reader import read_batch
 from tailrace.avro.schema import parse_schema, schema_text, spark_type
-from tailrace.avro.views import as_json, as_leaves, prune
+from tailrace.avro.views import as_leaves, prune
 from tailrace.avro.writer import write_batch
-from tailrace.functions.avro import from_avro, json_text
+from tailrace.functions.avro import from_avro, typed
+from tailrace.operators.rendering import with_record_as_json
 from tests.support import plain_avro
 from tests.support.awkward import signed_bytes
 from tests.support.plain_values import displayed
@@ -84,7 +86,7 @@ def read(schema_json, bodies, wanted=None):
     """Return a decoded value per body, or ``"bad"``."""
     schema = parse_schema(schema_json)
     wanted = wanted or to_arrow_type(spark_type(schema))
-    whole, values = read_batch(pa.array(bodies, pa.binary()), schema, wanted)
+    whole, values, _ = read_batch(pa.array(bodies, pa.binary()), schema, wanted)
     values.validate(full=True)
     decoded = iter(values.to_pylist(maps_as_pydicts="lossy"))
     return [next(decoded) if is_whole else "bad" for is_whole in whole]
@@ -150,18 +152,21 @@ def test_damage_is_found_as_by_the_plain_codec_and_spares_neighbours(records, se
 
     expected = list(map(decoded_or_bad, bodies))
     assert repr(read(EVERY_TYPE, bodies)) == repr(expected)
-    skipping, _ = read_batch(pa.array(bodies), parse_schema(EVERY_TYPE), pa.struct([]))
+    skipping = read_batch(pa.array(bodies), parse_schema(EVERY_TYPE), pa.struct([])).whole
     assert skipping.tolist() == [each != "bad" for each in expected]
 
 
-@property_test
-@given(RECORDS)
-def test_json_view_matches_the_records(records):
-    schema = parse_schema(EVERY_TYPE)
-    texts = as_json(pa.array(records, to_arrow_type(spark_type(schema))), schema).to_pylist()
-    assert list(map(json.loads, texts)) == [
-        displayed(plain_avro.load(EVERY_TYPE), r) for r in records
-    ]
+def test_json_text_matches_the_records(spark):
+    records = []
+    property_test(given(RECORDS)(lambda drawn: records.extend(drawn)))()
+    column = pa.array(records, to_arrow_type(spark_type(parse_schema(EVERY_TYPE))))
+    texts = with_record_as_json(spark.createDataFrame(pa.table({"record": column}))).collect()
+    shown = [json.loads(text) for (text,) in texts]
+    expected = [displayed(plain_avro.load(EVERY_TYPE), each) for each in records]
+    # A float is written with the fewest digits that give the same 32 bits.
+    for each in (*shown, *expected):
+        each["single"] = np.float32(each["single"])
+    assert shown == expected
 
 
 def test_leaves_in_arrays_are_named_by_index():
@@ -201,12 +206,14 @@ def test_decimals_round_trip(storage):
     assert read(schema, bodies.to_pylist()) == rows
 
 
-def test_a_decimal_beyond_its_precision_is_null_and_padding_is_harmless():
+def test_a_decimal_beyond_its_precision_is_flagged_and_padding_is_harmless():
     schema = json.dumps(record("Row", amount=decimal_type(4, 2)))
     stored = [signed_bytes(10_000), b"\1" + bytes(16), b"", b"\xff" * 20, bytes(19) + b"\5"]
     bodies = [plain_avro.encode(plain_avro.load(schema), {"amount": each}) for each in stored]
     amounts = [row["amount"] for row in read(schema, bodies)]
     assert amounts == [None, None, Decimal("0.00"), Decimal("-0.01"), Decimal("0.05")]
+    flagged = read_batch(pa.array(bodies), parse_schema(schema), pa.struct([])).oversized
+    assert flagged.tolist() == [amount is None for amount in amounts]
 
 
 def test_writing_refuses_a_null_in_a_required_field():
@@ -222,9 +229,9 @@ def test_recursive_schemas_are_refused():
 def test_a_value_that_is_no_record_is_wrapped(spark):
     values = spark.sql("SELECT X'00000000070278' AS value, 7L AS id")
     decoded = values.select(
-        from_avro("value", "id", {7: '"string"'}, json_text(), (0, 5))
+        from_avro("value", "id", {7: '"string"'}, typed("_ string"), (0, 5))
     ).first()[0]
-    assert tuple(decoded) == (5, '{"_":"x"}')
+    assert tuple(decoded) == (5, ("x",), False)
 
 
 def test_java_reads_what_is_written_under_the_rewritten_schema(spark, awkward_tables):
@@ -238,7 +245,7 @@ def test_java_reads_what_is_written_under_the_rewritten_schema(spark, awkward_ta
             for m in awkward_tables.log
             if m.record and m.schema_id == int(entry["content_id"])
         ]
-        _, records = read_batch(
+        _, records, _ = read_batch(
             pa.array(values[:3], pa.binary()), schema, to_arrow_type(spark_type(schema)), 5
         )
         for body in write_batch(records, schema).to_pylist():

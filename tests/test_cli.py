@@ -6,6 +6,7 @@ import pytest
 
 from tailrace import cli
 from tailrace.sinks.warehouse import Warehouse
+from tailrace.sources.tables import read_table
 
 
 @pytest.fixture
@@ -76,3 +77,37 @@ def test_a_maintained_table_can_be_compacted_and_resumed(run):
     run(f"{maintain} --application-id replay")
     assert run(count, "SELECT count(*) FROM distinct_messages") == before
     assert "|0 " not in before
+
+
+def test_a_captured_database_reaches_sql_as_a_snapshot_and_then_as_changes(
+    run, spark, awkward_tables, warehouse
+):
+    txns = read_table(spark, awkward_tables.folder, "bank_txns")
+    for copy in (txns.where("txn_id < 0"), txns):
+        copy.write.parquet(f"{warehouse.root}/db/nbe_mock/transactions.parquet", mode="overwrite")
+        run(
+            "capture --database {out}/db --server pg1 --include-schemas nbe_mock --warehouse {out}"
+            " --table-key nbe_mock.transactions=txn_id --table-key audit.missing=id"
+            " --avro-registry {data}/schema_registry.parquet --target-log {out}/raw"
+        )
+    flow = "--topics pg1.nbe_mock.transactions --approved yes"
+    run(f"silver-topics {REGISTRY} {DRAINED} {flow} --log {{out}}/raw --target-log {{out}}/silver")
+    routes = "--route-field status --route silver.every=.* --route silver.failed=FAILED"
+    run(f"table-sink {REGISTRY} {DRAINED} --log {{out}}/silver --pattern .* {routes}")
+    counts = "SELECT count(*) || (SELECT max(status) FROM failed) FROM every"
+    assert "|500FAILED" in run("sql --warehouse {out} --statement", counts)
+
+
+def test_archive_and_cleanse_share_a_warehouse(run, tmp_path):
+    (tmp_path / "2025/01/01").mkdir(parents=True)
+    (tmp_path / "2025/01/01/a.json").write_text('{"after":{"id":7}}')
+    run(f"archive {LOG} {DRAINED} --pattern silver.customers")
+    run(f"cleanse-customers --bronze {tmp_path} --warehouse {{out}} --into silver.app_customers")
+    assert "|7 " in run("sql --warehouse {out} --statement", "SELECT id FROM app_customers")
+
+
+def test_a_schema_is_looked_up_within_its_group(run):
+    assert "nbe.fx.rates" in run(f"decodable {LOG} {REGISTRY} --groups feeds")
+    for command in ("peek --group pg1 --topic", "decodable --groups pg1 --only-topics"):
+        with pytest.raises(LookupError, match="nbe.fx.rates-value is not in group pg1"):
+            run(f"{command} nbe.fx.rates {LOG} {REGISTRY}")

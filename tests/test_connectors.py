@@ -76,6 +76,13 @@ def test_kafka_gets_each_keys_messages_in_their_original_order(spark, requests):
     ]
 
 
+def test_kafka_gets_a_finished_commit_once(spark, requests, tmp_path):
+    messages = spark.sql("SELECT 't' AS topic, X'01' AS record_key, X'02' AS record_value")
+    for number in (0, 0, 1):
+        KafkaLog(spark, BROKER, progress=str(tmp_path)).publish(messages, Commit("job", number))
+    assert sum(isinstance(request, list) for request in requests) == 2
+
+
 def test_a_database_table_is_read_in_ranges_of_its_key(spark, requests):
     read_database_table(spark, DATABASE, "bank.accounts", "id", connections=4)
     ranges = {"partitionColumn": "id", "lowerBound": 5, "upperBound": 91, "numPartitions": 4}

@@ -6,15 +6,22 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tailrace.functions import naming
-from tailrace.functions.decimals import decimal_text
-from tailrace.functions.json_text import KEEP_NULLS, json_string, parse_whole_json
+from tailrace.functions.decimals import decimal_text, rounded_decimal
+from tailrace.functions.json_text import KEEP_NULLS, json_string, plain_text, tagged_object
 from tailrace.functions.records import TIME_SUFFIXES, by_logical_type, readable
 from tailrace.functions.text import literal_prefix, matches_wholly, unbroken_base64
-from tailrace.functions.times import compact_date, iso_text, utc_date
+from tailrace.functions.times import (
+    compact_date,
+    from_epoch_days,
+    from_epoch_millis,
+    iso_text,
+    utc_date,
+)
 from tests.support.awkward import signed_bytes
 from tests.support.plain_values import b64, exact_text
 
@@ -90,8 +97,8 @@ def test_decimal_text_on_known_values(check):
         ("00", -2): "0",
         ("01", 7): "0.0000001",
         ("05", -2): "500",
-        ("05", 2**31 - 1): None,
-        ("05", -(2**31)): None,
+        ("05", 131_073): "0." + "0" * 131_072 + "5",
+        ("05", -131_073): "5" + "0" * 131_073,
         (None, 0): None,
     }
     check(
@@ -101,6 +108,20 @@ def test_decimal_text_on_known_values(check):
     )
 
 
+@pytest.mark.parametrize(("scale", "rounded"), [(2**31 - 1, 0), (-(2**31), None)])
+def test_a_scale_that_no_string_holds_is_an_error_but_still_rounds(spark, scale, rounded):
+    row, number = spark.range(1), (F.lit(b"\5"), F.lit(scale))
+    with pytest.raises(SparkRuntimeException, match="no string can hold"):
+        row.select(decimal_text(*number)).collect()
+    assert row.select(rounded_decimal(*number, 10)).first()[0] == rounded
+
+
+def test_times_beyond_year_9999_survive(check):
+    cases = {253402300800000: 253402300800000000, -(10**15): -(10**18), 2**63 - 1: None}
+    check(lambda millis: F.unix_micros(from_epoch_millis(millis)), cases, "bigint")
+    check(lambda days: F.unix_date(from_epoch_days(days)), {2_932_897: 2_932_897}, "bigint")
+
+
 def test_decimal_text_is_exact_at_any_length(check):
     pick = random.Random(0)
     powers = [
@@ -144,13 +165,13 @@ def test_base64_has_no_line_breaks(check):
     check(unbroken_base64, {bytes(range(200)): b64(bytes(range(200))), b"": ""}, "binary")
 
 
-def test_only_one_complete_json_value_parses(check):
+def test_only_one_complete_json_object_parses(check):
     refused = dict.fromkeys(
         ["", "{} x", "{}{}", "1,2", "1]", "{'a':1}", "NaN", "01", "{a:1}", None]
     )
     check(
-        lambda text: F.to_json(parse_whole_json(text)),
-        {' {"a": [1]} ': '{"a":[1]}', "7": "7", **refused},
+        lambda text: plain_text(tagged_object(text)),
+        {' {"a": [1.50, ":"]}': '{"a": [1.50, ":"]}', "7": None, **refused},
     )
     check(json_string, {'[a"]': '"[a\\"]"', "": '""', None: "null"})
 

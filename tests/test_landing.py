@@ -85,7 +85,7 @@ def test_bank_task_makes_real_timestamps(spark, tables):
     result = deployed.bank_source_task_stream(spark, tables.folder)
     records = [
         m.after
-        | {"__iceberg_table": "silver.transactions", "txn_date": in_calendar(m.after["txn_date"])}
+        | {"__iceberg_table": "silver.transactions"}
         | {name: decimal(m.after[name], 2) for name in ("amount", "amount_etb")}
         for m in with_images(tables, "pg1.nbe_mock.transactions")
     ]
@@ -117,9 +117,17 @@ def test_dynamic_routing_refuses_unsafe_names(spark, tables):
     assert_same_rows(deployed.dynamic_table_routing(spark, tables.folder), expected)
 
 
-def test_evolving_table_holds_records_of_every_version(spark, tables):
-    result = deployed.evolving_table_append(spark, tables.folder)
-    records = [lowered(m.record) for m in tables.readable("silver.oracle_esw.TB_CB_LPCO_CMNT")]
+def test_records_land_in_every_table_whose_pattern_fits(spark, tables):
+    channels = {"remote": "MOBILE INTERNET", "self_service": "MOBILE ATM POS", "counter": "BRANCH"}
+    records = [
+        m.record
+        | {"table_name": f"silver.txn_{table}"}
+        | {name: decimal(m.record[name], 2) for name in ("amount", "amount_etb")}
+        for m in tables.readable("silver.transactions")
+        for table, accepted in channels.items()
+        if m.record.get("channel") in accepted.split()
+    ]
+    result = deployed.route_by_patterns_stream(spark, tables.folder)
     assert_same_rows(result, as_rows(records, result.columns))
 
 
@@ -275,7 +283,7 @@ def test_probed_quotes_are_typed(spark, tables):
         if message.topic == "nbe.fx.rates":
             header, quote = probed(schema, message.value)
             values = (
-                in_calendar(quote["asOf"] * 1000), quote["pair"], quote["rate"]
+                quote["asOf"] * 1000, quote["pair"], quote["rate"]
             ) if quote else [None] * 3
             expected.append((*message.position, header, *values))
     assert_same_rows(topics.avro_probe_decode(spark, tables.folder), expected)

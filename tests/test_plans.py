@@ -7,6 +7,7 @@ import pytest
 from tailrace.plans import (
     accounts,
     agencies,
+    bronze,
     events,
     inspection,
     log_health,
@@ -40,7 +41,6 @@ def test_row_transforms_need_neither_shuffle_nor_python(spark, sample_tables, jo
     [
         inspection.apply_logical_types,
         inspection.decode_record_keys,
-        inspection.probe_unknown_framing,
         log_health.row_conservation_audit,
         replicas.permit_orphan_children,
         topics.avro_decode,
@@ -92,6 +92,15 @@ def test_ordered_scans_run_on_slices_and_pair_no_rows(spark, awkward_tables, job
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_each_feed_is_probed_in_a_scan_of_its_own_topic(spark, sample_tables):
+    plan = plan_of(spark, sample_tables, inspection.probe_unknown_framing)
+    assert plan.count("FileScan") == len(set(re.findall(r"EqualTo\(topic,[\w.]+", plan))) == 5
+
+
+def test_bronze_lines_are_profiled_without_python(spark, sample_tables):
+    assert "Python" not in plan_of(spark, sample_tables, bronze.bronze_json_schema_profile)
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, sample_tables):
     assert re.search(
         "WindowGroupLimit.*Partial", plan_of(spark, sample_tables, agencies.trade_top_companies)

@@ -4,7 +4,9 @@ from collections import Counter, defaultdict
 from datetime import UTC, datetime, time
 from decimal import Decimal
 
-from tailrace.plans import replicas
+from tailrace.plans import dossiers, erasure, replicas
+from tailrace.sinks.commits import Commit
+from tailrace.sinks.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, micros
 from tests.support.plain_values import exact_text
 
@@ -71,3 +73,50 @@ def test_orphans_are_children_of_unseen_or_deleted_permits(spark, tables):
             orphans[message.topic, *permit, problem] += 1
     expected = [(*orphan, rows) for orphan, rows in orphans.items()]
     assert_same_rows(replicas.permit_orphan_children(spark, tables.folder), expected)
+
+
+def test_dossiers_hold_each_present_permits_present_children(spark, tables):
+    def present(suffix, *identity):
+        def order(message):
+            return message.envelope["source"]["ts_ms"], message.partition, message.offset
+
+        rows = {}
+        for message in sorted(tables.readable(f"raw-TB_CB_LPCO{suffix}"), key=order):
+            if image := message.after or message.envelope["before"]:
+                rows[tuple(image[name] for name in identity)] = message.after
+        return sorted((key, row) for key, row in rows.items() if row and None not in key)
+
+    goods = present("_CMDT", "LPCO_NO", "LPCO_SN", "LPCO_CMDT_SN")
+    comments = present("_CMNT", "APFM_REFNO", "APFM_REFNO_SN", "CMNT_SN")
+    customs, expected = dict(present("_CSTMS", "LPCO_NO", "LPCO_SN")), []
+    for key, permit in present("", "LPCO_NO", "LPCO_SN"):
+        application, use = (permit["APFM_REFNO"], permit["APFM_REFNO_SN"]), customs.get(key, {})
+        lines = {own[2]: row for own, row in goods if own[:2] == key}
+        notes = {own[2]: row for own, row in comments if own[:2] == application}
+        parts = permit, use, *lines.values(), *notes.values()
+        times = {row.get("LAST_MOD_DTTM") for row in parts}
+        numbers = (",".join(map(str, children)) for children in (lines, notes))
+        last = max(times - {None}, default=None)
+        expected.append((*key, permit["ISAGC_CD"], *numbers, use.get("USED_YN"), last))
+    assert_same_rows(dossiers.permit_dossiers(spark, tables.folder), expected)
+
+
+def test_only_the_history_of_present_customers_remains(spark, tables):
+    messages = tables.readable("pg1.nbe_mock.customers")
+    present = replayed(messages, "customer_id")
+    remaining = [m.after for m in messages if m.after and m.after["customer_id"] in present]
+    result = erasure.erase_deleted_customers(spark, tables.folder)
+    assert_same_rows(result, [tuple(image.values()) for image in remaining])
+
+
+def test_erasure_removes_its_own_old_files_and_reports_those_of_others(spark, warehouse):
+    table = warehouse.table("silver.people")
+    table.append(spark.range(9).selectExpr("id % 3 AS id"), Commit.once())
+    assert erasure.erase(table, spark.range(-5, 1)) == erasure.ErasureReport(1, 3, ())
+    location = table.location
+    assert erasure.erase(table, spark.range(1)).rows == 0 and table.location == location
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
+    assert spark.read.parquet(str(warehouse.root / "tables"), **options).count() == 6
+
+    reopened = Warehouse(spark, str(warehouse.root), warehouse.catalog_prefix).table(table.name)
+    assert erasure.erase(reopened, spark.range(2)) == erasure.ErasureReport(1, 3, (location,))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tailrace.operators.capture import CaptureRules
 from tailrace.operators.events import FEEDS
 from tailrace.operators.routing import StaticRouting
 from tailrace.operators.schemas import SchemaConflict
@@ -16,14 +17,14 @@ from tailrace.plans.bronze import append_cleansed_customers
 from tailrace.plans.capture import CUSTOMERS, TRANSACTIONS, publish_changes, publish_snapshot
 from tailrace.plans.compaction import compact_archive
 from tailrace.plans.curation import curate_archive
+from tailrace.plans.database_capture import CaptureSettings, DatabaseCapture
 from tailrace.plans.events import read_feed_events
-from tailrace.sinks.keyed import KeyedTable
+from tailrace.sinks.keyed import StateTable
 from tailrace.sinks.landing import QUARANTINE_TABLE
 from tailrace.sinks.warehouse import Table, Warehouse
 from tailrace.sources.logs import FileLog, Subscription
 from tailrace.sources.registry import SchemaRegistry
-from tailrace.sources.replay import deliver, replay
-from tailrace.sources.tables import read_table, stream_files
+from tailrace.sources.tables import read_table
 from tailrace.streaming import account_state, rates, sessions, traffic, unify
 from tailrace.streaming.archive import ArchiveSettings, read_archive, start_archive
 from tailrace.streaming.customers import CurrentCustomers
@@ -31,21 +32,12 @@ from tailrace.streaming.runner import DRAIN, BatchReport
 from tailrace.streaming.silver import SilverFlow, SilverSettings, SourceTask
 from tailrace.streaming.table_sink import TableSink
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.small_log import SmallLog, envelope_schema
+from tests.support.deliveries import deliver, replay
+from tests.support.small_log import ROUTED, envelope_schema
 
 FLOW = SilverSettings(
     " raw-A, raw-B ", (SourceTask("db", {"raw-A": "A", "raw-B": "B"}),), "yes", strip_prefix="raw-"
 )
-ROUTED = {
-    "type": "record",
-    "name": "Routed",
-    "fields": [{"name": "__iceberg_table", "type": "string"}, {"name": "id", "type": "int"}],
-}
-
-
-@pytest.fixture
-def source(spark, tmp_path):
-    return SmallLog(spark, tmp_path)
 
 
 @contextmanager
@@ -145,6 +137,38 @@ def test_typed_tables_lose_and_double_nothing_after_a_crash(source, warehouse):
     assert ids(warehouse, "silver.b") == [2, 2]
 
 
+def test_a_topic_enabled_later_lands_its_backlog_once_whatever_fails(source, warehouse):
+    only_a = replace(FLOW, topics="raw-A")
+
+    def send(number):
+        source.send(("raw-A", source.insert(number)), ("raw-B", source.insert(number)))
+
+    send(1)
+    land(source, warehouse, only_a)
+    send(2)
+    with crash_after_first(Table, "append"):
+        land(source, warehouse, only_a)
+    send(3)
+    with crash_after_first(Table, "append"):
+        land(source, warehouse)
+    land(source, warehouse)
+    assert ids(warehouse, "silver.a") == ids(warehouse, "silver.b") == [1, 2, 3]
+
+    send(4)
+    for settings in (only_a, FLOW, FLOW):
+        land(source, warehouse, settings)
+    assert ids(warehouse, "silver.a") == ids(warehouse, "silver.b") == [1, 2, 3, 4]
+
+
+def test_a_widened_archive_pattern_catches_up(source, warehouse):
+    source.send(("silver.a", b"1"), ("silver.b", b"2"))
+    archive(source, warehouse, ArchiveSettings(r"silver\.a", expected_tables=()))
+    with pytest.raises(RuntimeError, match="topics have changed"):
+        source.log.stream(Subscription(("silver.b",)), warehouse.checkpoint("first"))
+    archive(source, warehouse, ArchiveSettings(expected_tables=()))
+    assert_same_rows(read_archive(warehouse).select("payload"), [(b"1",), (b"2",)])
+
+
 def test_a_running_flow_follows_a_schema_change(spark, source, warehouse):
     target, registry = FileLog.for_new_run(spark), source.registry()
     tagged = {"type": "long", "connect.name": "io.debezium.time.MicroTimestamp"}
@@ -169,9 +193,7 @@ def test_a_running_flow_follows_a_schema_change(spark, source, warehouse):
         TableSink(source.registry(), warehouse, StaticRouting.by_name(["silver.a"])),
         checkpoint + "2",
     )
-    sink.start(
-        target.stream(Subscription(("silver.A",)), checkpoint), checkpoint, DRAIN
-    ).awaitTermination()
+    sink.start(target, Subscription(("silver.A",)), checkpoint, DRAIN).awaitTermination()
     assert_same_rows(warehouse.sql("SELECT id, seen FROM a"), [(1, None), (2**40, 5)])
 
 
@@ -186,10 +208,9 @@ def test_sink_fans_out_reports_refusals_and_survives_a_crash(source, warehouse):
     reports, checkpoint = [], warehouse.checkpoint("sink")
     routing = StaticRouting({"silver.one": r"x\.one", "silver.every": r"x\..*"})
     sink = TableSink(source.registry(), warehouse, routing, report=reports.append)
-    messages = source.log.stream(Subscription(("t",)), checkpoint)
     with crash_after_first(Table, "append"):
-        sink.start(messages, checkpoint, DRAIN).awaitTermination()
-    sink.start(messages, checkpoint, DRAIN).awaitTermination()
+        sink.start(source.log, Subscription(("t",)), checkpoint, DRAIN).awaitTermination()
+    sink.start(source.log, Subscription(("t",)), checkpoint, DRAIN).awaitTermination()
     assert (ids(warehouse, "silver.one"), ids(warehouse, "silver.every")) == ([0], [0, 1])
     assert reports == [
         BatchReport(0, {"silver.one": 1, "silver.every": 2}, {"refused_route": 1, "too_short": 1})
@@ -268,6 +289,22 @@ def test_a_finished_snapshot_is_not_published_again(spark, awkward_tables):
     assert log.read().count() == txns.count()
 
 
+def test_an_interrupted_capture_is_finished_before_the_next_one(spark, tmp_path, monkeypatch):
+    log = FileLog.for_new_run(spark)
+    settings = CaptureSettings("db", {"app.t": ["id"], "audit.t": ["id"]}, CaptureRules(("app",)))
+    capture = DatabaseCapture(settings, log, str(tmp_path))
+    capture.run({"app.t": spark.range(2)}.get)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(FileLog, "publish", lambda *_: 1 / 0)
+        capture.run({"app.t": spark.range(1)}.get)
+    for _ in range(2):
+        capture.run({"app.t": spark.range(2)}.get)
+    op = "get_json_object(string(record_value), '$.op')"
+    published = log.read().orderBy("log_offset").selectExpr("topic", "string(record_key)", op)
+    expected = [("db.app.t", f'{{"id":{key}}}', op) for key, op in zip("0111", "rrdc")]
+    assert rows_of(published) == expected
+
+
 @pytest.mark.usefixtures("uncoalesced")
 def test_each_keys_changes_are_published_in_time_order(spark):
     copies = spark.range(600).where("id % 7 != 0").repartition(5).selectExpr(
@@ -283,9 +320,9 @@ def test_each_keys_changes_are_published_in_time_order(spark):
 
 def test_unify_resumes_each_feed_whatever_their_order(spark, awkward_tables, warehouse):
     output, checkpoint = str(warehouse.root), warehouse.checkpoint("unify")
-    halves = F.expr("log_offset % 2")
+    halves = "log_offset % 2", 2
     arrivals = [
-        deliver(read_table(spark, awkward_tables.folder, f.name), halves) for f in FEEDS[:2]
+        deliver(read_table(spark, awkward_tables.folder, f.name), *halves) for f in FEEDS[:2]
     ]
     inputs = {feed: next(arrival) for feed, arrival in zip(FEEDS, arrivals)}
     for arrival in (*arrivals, *arrivals):
@@ -305,12 +342,18 @@ def test_unify_resumes_each_feed_whatever_their_order(spark, awkward_tables, war
             "totals",
             account_state.BALANCE_TOTALS_SQL,
         ),
+        (
+            account_state.CurrentAccounts,
+            "account_changes",
+            "accounts",
+            account_state.CURRENT_ACCOUNTS_SQL,
+        ),
         (rates.DailyBars, "fx_rates", "bars", rates.DAILY_BARS_SQL),
         (sessions.ActivitySessions, "bank_txns", "sessions", sessions.ACTIVITY_SESSIONS_SQL),
         (traffic.Throughput, "topic_log", "metrics", traffic.THROUGHPUT_SQL),
         (unify.LatestEvents, None, "events", unify.LATEST_EVENTS_SQL),
     ],
-    ids=["totals", "bars", "sessions", "throughput", "latest events"],
+    ids=["totals", "accounts", "bars", "sessions", "throughput", "latest events"],
 )
 def test_state_survives_a_crash_in_every_batch(
     spark, awkward_tables, warehouse, job_type, source_table, result, sql
@@ -319,9 +362,9 @@ def test_state_survives_a_crash_in_every_batch(
     rows = (
         read_table(spark, folder, source_table) if source_table else read_feed_events(spark, folder)
     )
-    for stream in replay(rows, F.expr("pmod(hash(*), 3)")):
+    for stream in replay(rows, f"pmod(hash({', '.join(rows.columns)}), 3)", 3):
         job = job_type(warehouse)
-        with crash_after_first(KeyedTable, "merge"):
+        with crash_after_first(StateTable, "merge"):
             job.start(stream, warehouse.checkpoint("job"), DRAIN).awaitTermination()
         job.start(stream, warehouse.checkpoint("job"), DRAIN).awaitTermination()
     expected = awkward_tables.sql(sql)
@@ -335,19 +378,23 @@ def test_permits_are_valued_alike_whichever_side_arrives_first(spark, awkward_ta
         read_table(spark, awkward_tables.folder, n) for n in ("trade_permits", "fx_rates")
     )
     job = rates.PermitValuation(warehouse)
-    arrivals = (
-        deliver(permits, F.expr("2 * (log_offset % 2)"), range(4)),
-        deliver(quotes, F.expr("1 + log_offset % 3"), range(4)),
-    )
-    for folders in zip(*arrivals):
-        streams = [
-            stream_files(spark, f, rows.schema) for f, rows in zip(folders, (permits, quotes))
-        ]
+    arrivals = replay(permits, "2 * (log_offset % 2)", 4), replay(quotes, "1 + log_offset % 3", 4)
+    for streams in zip(*arrivals):
         job.start(*streams, warehouse.checkpoint("valuation"), DRAIN).awaitTermination()
     expected = awkward_tables.sql(rates.VALUED_PERMITS_SQL)
     assert_same_rows(job.valued.read(), expected)
 
 
+def test_redeliveries_are_recognised_across_batches(spark, awkward_tables, warehouse):
+    job = traffic.RedeliveryFilter(warehouse)
+    messages = read_table(spark, awkward_tables.folder, "topic_log")
+    for stream in replay(messages, "log_offset % 2", 2):
+        job.start(stream, warehouse.checkpoint("job"), DRAIN).awaitTermination()
+    identity = "topic", "log_time", "hex(record_key)", "sha2(record_value, 256)"
+    expected = awkward_tables.sql(traffic.FIRST_DELIVERIES_SQL).select(range(len(identity)))
+    assert_same_rows(job.messages.read().selectExpr(*identity), expected)
+
+
 def write_lines(folder: Path, name: str, *lines: str) -> None:
     (folder / name).parent.mkdir(parents=True, exist_ok=True)
     (folder / name).write_text("\n".join(lines))
@@ -370,7 +417,7 @@ def test_customer_loads_take_each_file_once_and_keep_line_order_across_tasks(
     for _ in range(2):
         job.start(str(tmp_path), warehouse.checkpoint("loads")).awaitTermination()
     assert rows_of(job.customers.read()) == [("1", "v399", None, None)]
-    assert len(job.customers.storage.commit_sizes()) == 2
+    assert (warehouse.root / "checkpoints/loads/second/commits").names() == ["0", "1"]
 
 
 def test_cleansing_appends_on_every_run_and_reports_its_rows(warehouse, tmp_path):

@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 from tailrace.avro.schema import parse_schema
 from tailrace.files import Versions
 from tailrace.operators.schemas import SchemaConflict
+from tailrace.plans.compaction import compact_table
+from tailrace.session import default_settings
 from tailrace.sinks.bronze import write_dated_json
 from tailrace.sinks.commits import Commit
 from tailrace.sinks.keyed import KeyedTable
+from tailrace.sinks.user_catalog import UserCatalog
 from tailrace.sinks.warehouse import Warehouse
 from tailrace.sources import bronze
 from tailrace.sources.logs import FileLog, Subscription, topic_list
 from tailrace.sources.registry import SchemaRegistry
+from tailrace.sources.tables import stream_files
+from tailrace.streaming.runner import DRAIN
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.deliveries import replay
 
 
 def failing(rows):
@@ -110,32 +116,79 @@ def test_unsafe_table_names_are_refused(warehouse, name):
         warehouse.table(name)
 
 
-def test_keyed_table_merges_late_repeated_and_deleted_rows(spark, warehouse):
+def test_keyed_table_merges_late_and_deleted_rows(spark, warehouse, tmp_path):
     columns = "id int, version int, gone boolean, seen bigint"
     table = KeyedTable(warehouse, "gold.things", columns, ["id"], ["version"], ["seen"], "NOT gone")
+    stream, checkpoint = stream_files(spark, str(tmp_path), columns), warehouse.checkpoint("job")
+    table.follow(stream, checkpoint, DRAIN).awaitTermination()
+    assert table.read().collect() == []
     steps = [
         ([(1, 2, False, 1), (2, 1, False, 1)], [(1, 2, False, 1), (2, 1, False, 1)]),
         ([(1, 1, False, 1), (2, 5, True, 1)], [(1, 2, False, 2)]),
         ([(None, 1, False, 1)], [(1, 2, False, 2), (None, 1, False, 1)]),
         ([(2, 4, False, 1)], [(1, 2, False, 2), (None, 1, False, 1)]),
     ]
-    for number, (changes, expected) in enumerate(steps):
-        for _ in range(2):
-            table.merge(spark.createDataFrame(changes, columns), Commit("stream", number))
+    for changes, expected in steps:
+        spark.createDataFrame(changes, columns).write.parquet(str(tmp_path), mode="append")
+        table.follow(stream, checkpoint, DRAIN).awaitTermination()
         assert_same_rows(table.read(), expected)
-        assert_same_rows(spark.table(warehouse.sql_name("gold.things")), expected)
-    assert table.storage.superseded_folders()
 
     reopened = Warehouse(spark, str(warehouse.root), f"other_{warehouse.catalog_prefix}")
     assert_same_rows(reopened.sql("SELECT * FROM things", "gold"), expected)
 
 
-def test_a_small_merge_does_not_rewrite_a_large_table(spark, warehouse):
+def test_a_small_merge_touches_only_its_keys_and_reading_needs_no_shuffle(spark, warehouse):
     table = KeyedTable(warehouse, "gold.counts", "id bigint, n bigint", ["id"], totals=["n"])
-    for size in (50_000, 1, 1, 1):
-        table.merge(spark.range(size).selectExpr("xxhash64(id) AS id", "1 AS n"), Commit.once())
-    assert not table.storage.superseded_folders()
-    assert table.read().agg(F.max("n")).first()[0] == 4
+    rows = spark.range(50_002).selectExpr("id AS place", "id % 50000 AS id", "1 AS n")
+    updated = []
+    for stream in replay(rows, "greatest(place - 49999, 0)", 3):
+        query = table.follow(stream, warehouse.checkpoint("job"), DRAIN)
+        query.awaitTermination()
+        updated.append(query.recentProgress[0].stateOperators[0].numRowsUpdated)
+    assert updated == [50_000, 1, 1]
+    assert tuple(table.read().agg(F.count("*"), F.sum("n")).first()) == (50_000, 50_002)
+    assert "Exchange" not in table.read()._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reading_some_days_opens_no_file_of_the_others(spark, warehouse):
+    table, day = warehouse.table("silver.numbers"), F.expr("date_from_unix_date(int(id))")
+    for _ in range(2):
+        table.append_by_day(spark.range(5), day, Commit("stream", 0))
+    assert len(table.read_days({1, 3}, "id bigint").inputFiles()) == 2
+    table.append_by_day(spark.range(100), day, Commit("backlog"))
+    assert table.read_days({1, 3}, "id bigint").where("id IN (1, 3)").count() == 4
+    assert rows_of(warehouse.sql("SELECT * FROM numbers WHERE id = 4")) == [(4,), (4,)]
+
+
+def test_a_closed_day_is_rewritten_while_another_is_appended_to(spark, warehouse):
+    table, closed = warehouse.table("silver.numbers"), date(2025, 1, 1)
+
+    def append(number, day):
+        with warehouse.root.staging_area() as staged:
+            spark.range(1).write.parquet(str(staged))
+            table.append_files(staged, spark.range(1).schema, Commit("stream", number), day)
+
+    for number in (0, 1, 1):
+        append(number, closed)
+    with pytest.raises(SparkRuntimeException, match="staged failure"):
+        table.rewrite_day(closed, failing)
+    table.rewrite_day(closed, lambda rows: append(2, date(2025, 1, 2)) or rows)
+    append(1, date(2025, 1, 2))
+    report = compact_table(table, closed)
+    assert (report.files_after, report.rows_after) == (1, 2)
+    assert warehouse.sql("SELECT * FROM numbers").count() == 3
+
+
+def test_a_users_table_keeps_its_definition_and_takes_a_finished_commit_once(spark, warehouse):
+    catalog = UserCatalog(spark, "spark_catalog", str(warehouse.root))
+    warehouse.create_namespace("own")
+    table = catalog.table(f"{warehouse.catalog_prefix}own.numbers")
+    spark.sql("SELECT 7L AS id, 'x' AS note").write.partitionBy("note").saveAsTable(table.sql_name)
+    for _ in range(2):
+        table.append(spark.range(1), Commit("stream"))
+    with pytest.raises(SchemaConflict, match="lacks the columns other"):
+        table.append(spark.range(1).toDF("other"), Commit.once())
+    assert_same_rows(spark.table(table.sql_name), [(7, "x"), (0, None)])
 
 
 def test_versions_are_found_without_listing_and_not_overwritten(warehouse):
@@ -154,7 +207,7 @@ def test_published_offsets_rise_and_follow_the_origins(spark):
         messages = spark.range(100 * batch, 100 * batch + 100).repartition(5).selectExpr(
             "'out' AS topic",
             "0 AS log_partition",
-            "struct(string(id % 3) AS topic, 0 AS log_partition, id * 7 AS log_offset) AS origin",
+            "struct(string(id % 3) topic, 0 log_partition, shiftleft(id, 55) log_offset) AS origin",
         )
         log.publish(messages, Commit("stream", batch))
     published = sorted(
@@ -198,3 +251,10 @@ def test_bronze_files_lie_four_levels_down_and_others_are_skipped(spark, tmp_pat
     for schema in (None, "id bigint"):
         assert_same_rows(bronze.read_json(spark, str(tmp_path), schema), [(0,), (1,)] * 2)
     assert bronze.read_lines(spark, f"{tmp_path}/").count() == 4
+
+
+def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path):
+    with default_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        day = F.expr("date_from_unix_date(int(id < 9))")
+        write_dated_json(spark.range(0, 100_000, numPartitions=4), day, str(tmp_path))
+    assert len(list(tmp_path.glob("1970/01/01/*.json"))) > 1
