@@ -46,7 +46,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     id that links lead to, and that document is ``kept``. Every link is confirmed on the full sets
     of 64-bit shingle hashes.
 
-    Of equal sets only one is banded. Each bucket joins the star of its most central member, and
+    Of equal sets only one is banded. Each bucket joins the star of its least member, and
     stars are verified in blocks of bounded size that return a spanning forest, never pairs. The
     blocks of a large star then meet only as far as a further link is possible.
 
@@ -63,6 +63,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         F.first("size").alias("size"),
         F.first("buckets").alias("buckets"),
     )
+    distinct = materialize(distinct)
     groups = _group(_stars(distinct, similarity), texts, similarity)
     classes = (
         distinct.join(groups, "node", "left")
@@ -98,25 +99,21 @@ def _sign(similarity: Similarity) -> Column:
 
 
 def _stars(distinct: DataFrame, similarity: Similarity) -> DataFrame:
-    """Merge the buckets that have the same pivot: ``pivot, node, size, blocks``.
+    """Merge the buckets that have the same least member: ``star, node, size, blocks, pivot``.
 
-    A bucket's pivot is the member whose buckets are fullest. In a family of near copies that is
-    the one closest to all others, so the family is verified once and not once per band.
+    A family of near copies is then verified a few times, and not once per band. A star of several
+    blocks has a pivot, the member that is in most of its buckets and so is close to most others.
     """
     members = distinct.select("node", "size", F.explode("buckets").alias("bucket"))
-    # With this side stored, adaptive execution can split the partition of a hot bucket.
-    shared = materialize(members.groupBy("bucket").count().where("count > 1"))
-    candidates = members.join(shared, "bucket").groupBy("node").agg(
-        F.min("size").alias("size"),
-        F.sum("count").alias("company"),
-        F.collect_set("bucket").alias("buckets"),
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("star"))
+    # With their other sides stored, adaptive execution can split the hot keys of both joins.
+    shared = materialize(buckets.where("size > 1").drop("size"))
+    stars = materialize(members.join(shared, "bucket").groupBy("star", "node", "size").count())
+    large = stars.groupBy("star").agg(
+        F.ceil(F.sum(_load(similarity))).alias("blocks"),
+        F.max(F.struct("count", "node"))["node"].alias("pivot"),
     )
-    seats = materialize(candidates).withColumn("bucket", F.explode("buckets")).drop("buckets")
-    central = F.struct(-F.col("company"), "node")
-    stars = with_group_totals(seats, ["bucket"], ["node"], minima={"central": central})
-    stars = stars.selectExpr("central.node AS pivot", "node", "size").distinct()
-    stars = with_group_totals(stars, ["pivot"], ["node"], sums={"load": _load(similarity)})
-    return materialize(stars.selectExpr("pivot", "node", "size", "ceil(load) AS blocks"))
+    return stars.join(materialize(large.where("blocks > 1")), "star", "left").fillna({"blocks": 1})
 
 
 def _load(similarity: Similarity) -> Column:
@@ -131,7 +128,7 @@ def _group(stars: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     candidates = broadcast_if_small(stars.select("node"))
     texts = materialize(texts.join(candidates, "node", "left_semi").distinct())
     own_block = "IF(node = pivot, sequence(0L, blocks - 1), array(pmod(xxhash64(node), blocks)))"
-    blocks = stars.selectExpr("pivot", f"explode({own_block}) AS block", "node")
+    blocks = stars.selectExpr("star", f"explode({own_block}) AS block", "node")
     groups = materialize(component_labels(_verify(blocks, texts, similarity)))
 
     split = stars.where("blocks > 1")
@@ -158,9 +155,9 @@ def _members_of_unsettled_stars(stars: DataFrame, groups: DataFrame) -> DataFram
         "smallest": F.col("size"),
     }
     return (
-        with_group_totals(members, ["pivot"], ["node"], minima=minima)
+        with_group_totals(members, ["star"], ["node"], minima=minima)
         .where("least != ~inverted_greatest")
-        .selectExpr("pivot", "node", "size", "smallest", "component", "component != home AS stray")
+        .selectExpr("star", "node", "size", "smallest", "component", "component != home AS stray")
     )
 
 
@@ -190,15 +187,15 @@ def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity)
 
 
 def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Let each block of a star's strays meet each block of its members: ``pivot, block, node``."""
+    """Let each block of a star's strays meet each block of its members: ``star, block, node``."""
     load = _load(similarity)
     loads = {"stray_load": F.when(F.col("stray"), load), "load": load}
-    sized = with_group_totals(members, ["pivot"], ["node"], sums=loads).where("stray_load > 0")
+    sized = with_group_totals(members, ["star"], ["node"], sums=loads).where("stray_load > 0")
     sized = sized.withColumns({"rows": F.ceil("stray_load"), "columns": F.ceil("load")})
     own_column = "transform(sequence(0L, rows - 1), i -> i * columns + pmod(hash(node), columns))"
     own_row = "transform(sequence(0L, columns - 1), j -> pmod(hash(node), rows) * columns + j)"
     tiles = f"IF(stray, array_union({own_column}, {own_row}), {own_column})"
-    return sized.selectExpr("pivot", f"explode({tiles}) AS block", "node")
+    return sized.selectExpr("star", f"explode({tiles}) AS block", "node")
 
 
 def _verify(blocks: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -216,8 +213,8 @@ def _verify(blocks: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
             nodes, moved = batch["node"].to_numpy(), root != np.arange(len(batch))
             yield pa.record_batch({"source": nodes[moved], "target": nodes[root[moved]]})
 
-    rows = blocks.join(texts, "node").repartition("pivot", "block")
-    rows = rows.sortWithinPartitions("pivot", "block")
+    rows = blocks.join(texts, "node").repartition("star", "block")
+    rows = rows.sortWithinPartitions("star", "block")
     return rows.mapInArrow(link_blocks, "source bigint, target bigint")
 
 
@@ -226,7 +223,7 @@ def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Record
     unfinished = None
     for batch in batches:
         batch = pa.concat_batches([unfinished, batch]) if unfinished else batch
-        starts = changes(batch["pivot"].to_numpy()) | changes(batch["block"].to_numpy())
+        starts = changes(batch["star"].to_numpy()) | changes(batch["block"].to_numpy())
         bounds = np.flatnonzero(starts)
         for blocks in portions(np.diff(Texts.of(batch["text"]).offsets[bounds]), PORTION_BYTES):
             own = bounds[blocks.start : blocks.stop + 1]
