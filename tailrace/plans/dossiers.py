@@ -52,7 +52,7 @@ def assemble_dossiers(log: MessageLog, registry: SchemaRegistry) -> DataFrame:
     """
 
     def children(suffix: str, parent: str, number: str, name: str) -> DataFrame:
-        rows = present_rows(log, registry, PERMIT_TOPIC + suffix, f"{parent}, {number} int")
+        rows = present_rows(log, registry, PERMIT_TOPIC + suffix, f"{parent}, {number} bigint")
         in_order = F.sort_array(F.collect_list(F.struct(number, "row")))["row"]
         return rows.groupBy(*as_struct(parent).names).agg(in_order.alias(name))
 

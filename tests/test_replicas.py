@@ -80,8 +80,8 @@ def test_dossiers_hold_each_present_permits_present_children(spark, tables):
         def order(message):
             return message.envelope["source"]["ts_ms"], message.partition, message.offset
 
-        rows = {}
-        for message in sorted(tables.readable(f"raw-TB_CB_LPCO{suffix}"), key=order):
+        rows, messages = {}, tables.readable(f"raw-TB_CB_LPCO{suffix}")
+        for message in sorted((m for m in messages if "source" in m.envelope), key=order):
             if image := message.after or message.envelope["before"]:
                 rows[tuple(image[name] for name in identity)] = message.after
         return sorted((key, row) for key, row in rows.items() if row and None not in key)
