@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tailrace.deployment import PERMIT_SILVER_PREFIX, PERMIT_TABLES, ROUTE_FIELD
 from tailrace.functions.text import quote_name
 from tailrace.operators.routing import TopicRouting
 from tailrace.operators.schemas import as_struct
+from tailrace.session import collect_bounded
 from tailrace.sinks.warehouse import Warehouse
 from tailrace.sources.logs import FileLog, Subscription
 from tailrace.sources.registry import SchemaRegistry
@@ -25,6 +24,8 @@ from tailrace.streaming.deployed import (
 from tailrace.streaming.runner import DRAIN
 from tailrace.streaming.table_sink import TableSink
 
+MAX_TABLES = 10_000
+
 _ALL_EDITS = " UNION ALL ".join(
     f"SELECT {ROUTE_FIELD}, del_yn, last_modfr_id, last_mod_dttm FROM {table}"
     for table in PERMIT_TABLES
@@ -76,16 +77,18 @@ GROUP BY ALL
 
 def describe_tables(warehouse: Warehouse, namespace: str = "silver") -> DataFrame:
     """List the columns that the catalog knows for a namespace's tables, with each table's rows."""
-    listed = warehouse.sql("SHOW TABLES", namespace).where("NOT isTemporary").collect()
+    spark, listed = warehouse.spark, warehouse.sql("SHOW TABLES", namespace)
+    listed = collect_bounded(listed.where("NOT isTemporary"), MAX_TABLES, "tables")
     names = sorted({f"{namespace}.{row.tableName}" for row in listed} & {*warehouse.table_names()})
-
-    def columns_of(name: str) -> DataFrame:
-        described = warehouse.spark.sql(f"DESCRIBE TABLE {warehouse.sql_name(name)}")
-        return described.select(F.lit(name), "col_name", "data_type")
-
-    no_columns = warehouse.spark.sql("SELECT '' table_name, '' column_name, '' data_type LIMIT 0")
+    described = [
+        (name, row.col_name, row.data_type)
+        for name in names
+        for row in spark.sql(f"DESCRIBE TABLE {warehouse.sql_name(name)}").collect()
+    ]
+    columns = spark.createDataFrame(
+        described, "table_name string, column_name string, data_type string"
+    )
     sizes = warehouse.read_together(names, f"{ROUTE_FIELD} string").groupBy("table_name").count()
-    columns = reduce(DataFrame.union, map(columns_of, names), no_columns)
     return columns.join(sizes, "table_name", "left").selectExpr(
         "substring_index(table_name, '.', -1) AS table_name",
         "column_name",
