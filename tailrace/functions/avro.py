@@ -30,10 +30,13 @@ for module in (arrays, reader, schema, views, writer, sys.modules[__name__]):
 
 @dataclass(frozen=True)
 class Shape:
-    """What to decode a record into: a Spark type, and the batch reader that produces it."""
+    """What to decode a record into: a Spark type, and the batch reader that produces it.
+
+    The reader is given the values, their schema, their header's length and the schema's id.
+    """
 
     data_type: T.DataType
-    read: Callable[[pa.Array, AvroType, int], Batch]
+    read: Callable[[pa.Array, AvroType, int, int], Batch]
 
 
 def typed(fields: T.StructType | str) -> Shape:
@@ -43,7 +46,28 @@ def typed(fields: T.StructType | str) -> Shape:
     """
     struct = T.StructType.fromDDL(fields) if isinstance(fields, str) else _without_metadata(fields)
     wanted = to_arrow_type(struct)
-    return Shape(struct, lambda batch, node, header: read_batch(batch, node, wanted, header))
+    return Shape(struct, lambda batch, node, header, _: read_batch(batch, node, wanted, header))
+
+
+def by_schema(types: Mapping[int, T.StructType]) -> Shape:
+    """Decode each record into the struct that is given for its schema id, all in one pass.
+
+    The result has a field ``schema_<id>`` per schema: a list of the one record, or null. Unlike a
+    null struct, a null list takes no room for its fields, so further schemas cost next to nothing.
+    """
+    struct = T.StructType()
+    for schema_id, fields in types.items():
+        struct.add(f"schema_{schema_id}", T.ArrayType(_without_metadata(fields)))
+    lists = dict(zip(types, (field.type for field in to_arrow_type(struct))))
+
+    def read(batch, node, header, schema_id):
+        decoded = read_batch(batch, node, lists[schema_id].value_type, header)
+        columns = {other: pa.nulls(len(decoded.values), kind) for other, kind in lists.items()}
+        offsets = np.arange(len(decoded.values) + 1)
+        columns[schema_id] = pa.ListArray.from_arrays(offsets, decoded.values, lists[schema_id])
+        return decoded._replace(values=pa.StructArray.from_arrays(columns.values(), struct.names))
+
+    return Shape(struct, read)
 
 
 def leaves(chosen: LeafChoice) -> Shape:
@@ -53,7 +77,7 @@ def leaves(chosen: LeafChoice) -> Shape:
     bytes and ``scale`` of a decimal.
     """
 
-    def read(batch, node, header):
+    def read(batch, node, header, _):
         pruned = prune(node, chosen)
         decoded = read_batch(batch, node, _lossless_type(pruned), header)
         return decoded._replace(values=as_leaves(decoded.values, pruned, chosen))
@@ -99,7 +123,8 @@ def from_avro(
                 parsed[known] = parse_schema(texts[known]).as_record()
             rows = np.flatnonzero(ids == known)
             for header in header_lengths:
-                whole, records, oversized = shape.read(values.take(rows), parsed[known], header)
+                batch = values.take(rows)
+                whole, records, oversized = shape.read(batch, parsed[known], header, known)
                 if whole.any():
                     columns = [np.full(len(records), header, np.int32), records, oversized]
                     found = pa.StructArray.from_arrays(columns, result_type.names)

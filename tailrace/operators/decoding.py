@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tailrace.avro.schema import spark_type
-from tailrace.functions.avro import Shape, from_avro, typed
+from tailrace.avro.schema import AvroType, spark_type
+from tailrace.functions.avro import Shape, by_schema, from_avro, typed
 from tailrace.functions.frames import (
     FRAME_LENGTH,
     KNOWN_HEADER_LENGTHS,
@@ -33,43 +33,58 @@ REASONS = {
 }
 
 
-def decode(
-    log: DataFrame, registry: SchemaRegistry, shape: Shape, for_tables: bool = False
-) -> DataFrame:
+def decode(log: DataFrame, registry: SchemaRegistry, shape: Shape) -> DataFrame:
     """Decode framed values, each with the schema that its frame names, in one pass.
 
     Adds ``schema_id``, ``record`` and ``reason``. A value is readable if it is a zero byte, a
     registered id and exactly one Avro record of that schema. ``record`` is null for any other
     value, and ``reason`` then says why, except for a null value, which is a tombstone.
+    """
+    return _decode(log, registry, registry.texts(), shape).drop("oversized")
+
+
+def decode_by_schema(
+    log: DataFrame, registry: SchemaRegistry, fields_of: Callable[[AvroType], T.StructType]
+) -> tuple[DataFrame, dict[int, T.StructType]]:
+    """Like ``decode``, but each record gets the fields chosen from its own schema.
 
-    ``for_tables`` also sets aside the schemas that no table can hold, and adds ``oversized`` for
-    the records in which a decimal would not fit its column.
+    Returns the rows, whose records are at ``record_of(schema_id)``, and the fields by schema id.
+    The frames are scanned first, so that only the schemas in use are in the plan. Those that have
+    no columns are set aside. ``oversized`` marks a record with a decimal beyond its precision.
     """
-    schemas = registry.texts(with_columns=for_tables)
-    decoded = from_avro("record_value", "schema_id", schemas, shape, (FRAME_LENGTH,))
-    fields = ("record", "oversized") if for_tables else ("record",)
-    return (
-        log.withColumn("schema_id", frame_schema_id("record_value"))
-        .withColumn("_decoded", decoded)
-        .withColumns({name: F.col("_decoded")[name] for name in fields})
-        .withColumn("reason", why_undecoded(registry, schemas))
-        .drop("_decoded")
-    )
+    usable, schema_id = registry.texts(with_columns=True), frame_schema_id("record_value")
+    in_use = log.select(schema_id.alias("schema_id")).where(_id_among(usable)).distinct().collect()
+    types = {number: fields_of(registry[number].parsed.as_record()) for (number,) in sorted(in_use)}
+    decoded = _decode(log, registry, {number: usable[number] for number in types}, by_schema(types))
+    return decoded.select("*", "record.*").drop("record"), types
 
 
-def why_undecoded(registry: SchemaRegistry, supported: Iterable[int]) -> Column:
-    """Return the ``reason`` of a row with ``record_value``, ``schema_id`` and ``record``."""
+def record_of(schema_id: int) -> str:
+    """Return the SQL for a record of ``decode_by_schema``, which is null for other schemas."""
+    return f"schema_{schema_id}[0]"
 
-    def id_among(ids: Iterable[int]) -> Column:
-        return F.expr(f"schema_id IN ({', '.join(map(str, ids)) or 'NULL'})")
 
-    return (
+def _decode(
+    log: DataFrame, registry: SchemaRegistry, schemas: Mapping[int, str], shape: Shape
+) -> DataFrame:
+    decoded = from_avro("record_value", "schema_id", schemas, shape, (FRAME_LENGTH,))
+    reason = (
         F.when(F.expr("record_value IS NULL OR record IS NOT NULL"), None)
         .when(F.isnull("schema_id"), frame_kind("record_value"))
-        .when(id_among(supported), "bad_body")
-        .when(id_among(registry.ids()), "unsupported_schema")
+        .when(_id_among(schemas), "bad_body")
+        .when(_id_among(registry.ids()), "unsupported_schema")
         .otherwise("unknown_schema")
     )
+    return (
+        log.withColumn("schema_id", frame_schema_id("record_value"))
+        .withColumn("record", decoded)
+        .withColumns({name: F.col(f"record.{name}") for name in ("record", "oversized")})
+        .withColumn("reason", reason)
+    )
+
+
+def _id_among(ids: Iterable[int]) -> Column:
+    return F.expr(f"schema_id IN ({', '.join(map(str, ids)) or 'NULL'})")
 
 
 def with_oversized_set_aside(decoded: DataFrame) -> DataFrame:

@@ -13,14 +13,20 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tailrace.avro.schema import AvroField, AvroType
+from tailrace.avro.schema import AvroField, AvroType, spark_type
 from tailrace.avro.writer import write_batch
 from tailrace.deployment import ROUTE_FIELD
 from tailrace.functions.avro import typed
 from tailrace.functions.frames import frame_header
 from tailrace.functions.text import lookup
-from tailrace.operators.decoding import decode, with_oversized_set_aside
+from tailrace.operators.decoding import (
+    decode,
+    decode_by_schema,
+    record_of,
+    with_oversized_set_aside,
+)
 from tailrace.operators.schemas import lower_case_names
 from tailrace.sources.logs import POSITION
 from tailrace.sources.registry import RegisteredSchema, SchemaRegistry
@@ -64,15 +70,14 @@ def silver_schema(image: AvroType, full_name: str) -> AvroType:
     return AvroType("record", full_name, renamed, attributes=attributes)
 
 
-def extract_images(log: DataFrame, registry: SchemaRegistry, for_tables: bool) -> DataFrame:
+def extract_images(log: DataFrame, registry: SchemaRegistry) -> DataFrame:
     """Check each envelope and cut out its after image.
 
     Tombstones, deletes and other messages without an image are dropped. For an unreadable message
     ``reason`` is set and ``record_value`` is untouched. For the others ``record_value`` is the
     image's bytes, and ``schema_id`` and ``wrapped`` say where in which schema it was found.
     """
-    decoded = decode(log, registry, typed("after binary, payload struct<after binary>"), for_tables)
-    decoded = with_oversized_set_aside(decoded) if for_tables else decoded
+    decoded = decode(log, registry, typed("after binary, payload struct<after binary>"))
     return decoded.selectExpr(
         *POSITION,
         "log_time",
@@ -86,6 +91,38 @@ def extract_images(log: DataFrame, registry: SchemaRegistry, for_tables: bool) -
     ).where("record_value IS NOT NULL")
 
 
+def decode_images(log: DataFrame, registry: SchemaRegistry) -> DataFrame:
+    """Like ``extract_images``, but for tables: an image is decoded, and lies at ``image_of``."""
+
+    def images_only(envelope: AvroType) -> T.StructType:
+        fields = T.StructType()
+        if image := envelope.child_record("after"):
+            fields.add("after", spark_type(image))
+        if payload := envelope.child_record("payload"):
+            fields.add("payload", images_only(payload))
+        return fields
+
+    decoded, types = decode_by_schema(log, registry, images_only)
+    wrapped, wanted = ["false"], ["reason IS NOT NULL"]
+    for schema_id, fields in types.items():
+        if "payload" in fields.names:
+            wrapped.append(f"{record_of(schema_id)}.payload IS NOT NULL")
+        for inside in (False, True):
+            if image_schema(registry[schema_id].parsed, inside):
+                wanted.append(f"wrapped = {inside} AND {image_of(schema_id, inside)} IS NOT NULL")
+    columns = {
+        "wrapped": F.expr(" OR ".join(wrapped)),
+        "schema_id": F.expr("IF(reason IS NULL, schema_id, NULL)"),
+        "record_value": F.expr("IF(reason IS NULL, NULL, record_value)"),
+    }
+    return with_oversized_set_aside(decoded).withColumns(columns).where(" OR ".join(wanted))
+
+
+def image_of(schema_id: int, wrapped: bool) -> str:
+    """Return the SQL for an image of ``decode_images``."""
+    return record_of(schema_id) + (".payload.after" if wrapped else ".after")
+
+
 def to_silver_messages(images: DataFrame, layouts: Mapping[ImageKind, SilverLayout]) -> DataFrame:
     """Make messages of the images whose kind has a layout. Keys and partitions are unchanged."""
     label = F.expr("concat_ws(' ', topic, string(schema_id), string(int(wrapped)))")

@@ -1,18 +1,17 @@
-"""Land framed Avro records in typed tables, and rejected messages in the quarantine."""
+"""Land decoded records in typed tables, and rejected messages in the quarantine."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 from tailrace.avro.schema import spark_type
 from tailrace.deployment import QUARANTINE_NAMESPACE
-from tailrace.functions.avro import from_avro, typed
-from tailrace.functions.frames import FRAME_LENGTH, frame_schema_id
 from tailrace.operators.decoding import rejected_messages
-from tailrace.operators.schemas import merge_schemas
+from tailrace.operators.schemas import conform, merge_schemas
 from tailrace.sinks.commits import Commit
 from tailrace.sinks.warehouse import Table, Warehouse
 from tailrace.sources.registry import RegisteredSchema
@@ -30,21 +29,19 @@ def table_schema(schemas: Iterable[RegisteredSchema]) -> T.StructType:
 
 
 def land_records(
-    messages: DataFrame,
-    schemas: list[RegisteredSchema],
+    parts: Sequence[tuple[DataFrame, RegisteredSchema]],
     table: Table,
     commit: Commit,
     transform: Callable[[DataFrame], DataFrame] | None = None,
-    keep: Sequence[str] = (),
     by_day: Column | None = None,
 ) -> None:
-    """Append readable messages to a table: their ``keep`` columns, then one column per field."""
-    texts = {entry.schema_id: entry.schema_json for entry in schemas}
+    """Append rows with a ``record`` of some schema: their other columns, then its fields."""
+    frames, schemas = zip(*parts)
     columns = table_schema(schemas)
-    schema_id = frame_schema_id("record_value")
-    decoded = from_avro("record_value", schema_id, texts, typed(columns), (FRAME_LENGTH,))
-    flat = messages.select(*keep, decoded.alias("decoded")).select(*keep, "decoded.record.*")
-    rows = flat.to(T.StructType([*(messages.schema[name] for name in keep), *columns]))
+    others = [field for field in frames[0].schema if field.name not in ("record", *columns.names)]
+    flat = (rows.select(*rows.drop("record").columns, "record.*") for rows in frames)
+    wanted = T.StructType([*others, *columns])
+    rows = reduce(DataFrame.union, (conform(rows, wanted) for rows in flat))
     rows = rows.transform(transform) if transform else rows
     if by_day is None:
         table.append(rows, commit)

@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tailrace.deployment import ROUTE_FIELD
 from tailrace.functions.naming import silver_topic_name, source_table_name, target_table_name
-from tailrace.functions.text import lookup
+from tailrace.functions.text import lookup, quote_text
 from tailrace.operators.silver import (
     ImageKind,
     SilverLayout,
+    decode_images,
     extract_images,
+    image_of,
     image_schema,
     silver_schema,
     to_silver_messages,
@@ -133,12 +136,12 @@ class SilverFlow:
         self, target: MessageLog, checkpoint: str, interval: str = "5 seconds"
     ) -> StreamingQuery | None:
         """Publish each after image to its silver topic in the target log."""
-        handle = partial(self._handle, writes=partial(self._topic_writes, target), for_tables=False)
+        handle = partial(self._handle, extract_images, partial(self._topic_writes, target))
         return self._start(handle, checkpoint, interval)
 
     def start_tables(self, checkpoint: str, interval: str = "60 seconds") -> StreamingQuery | None:
         """Append each after image to its source table's history table, with no topic in between."""
-        handle = partial(self._handle, writes=self._table_writes, for_tables=True)
+        handle = partial(self._handle, decode_images, self._table_writes)
         return self._start(handle, checkpoint, interval)
 
     def _start(self, handle: Callable, checkpoint: str, interval: str) -> StreamingQuery | None:
@@ -158,11 +161,10 @@ class SilverFlow:
             if owners.setdefault(route.target_table, task) is not task:
                 raise ValueError(f"several source tasks would write to {route.target_table}")
 
-    def _handle(self, batch: DataFrame, commit: Commit, writes: Writes, for_tables: bool) -> None:
+    def _handle(self, extract: Callable, writes: Writes, batch: DataFrame, commit: Commit) -> None:
         self.registry.refresh()
         layouts, written, rejected = {}, Counter(), Counter()
-        extracted = extract_images(batch, self.registry, for_tables)
-        with cached(extracted, ["topic", "reason"]) as images:
+        with cached(extract(batch, self.registry)) as images:
             # At most two rows per configured topic and registered schema, and one per reason.
             census = images.groupBy(*ImageKind._fields, "reason").count().collect()
             for *fields, reason, count in sorted(census, key=lambda row: row.schema_id or 0):
@@ -200,8 +202,11 @@ class SilverFlow:
         return [partial(self._land, images, own, table, commit) for table, own in by_table.items()]
 
     def _land(self, images: DataFrame, layouts: Layouts, table: str, commit: Commit) -> None:
-        topics = sorted({kind.topic for kind in layouts})
-        messages = to_silver_messages(images.where(F.col("topic").isin(topics)), layouts)
-        schemas = [layout.schema for layout in layouts.values()]
-        transform = self.settings.task_of(topics[0]).transform
-        land_records(messages, schemas, self.warehouse.table(table), commit, transform)
+        def records(topic: str, schema_id: int, wrapped: bool) -> DataFrame:
+            own = f"topic = {quote_text(topic)} AND schema_id = {schema_id} AND wrapped = {wrapped}"
+            route = f"{quote_text(table)} AS {ROUTE_FIELD}"
+            return images.where(own).selectExpr(route, f"{image_of(schema_id, wrapped)} AS record")
+
+        parts = [(records(*kind), layout.schema) for kind, layout in layouts.items()]
+        transform = self.settings.task_of(next(iter(layouts)).topic).transform
+        land_records(parts, self.warehouse.table(table), commit, transform)

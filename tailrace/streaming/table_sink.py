@@ -9,12 +9,12 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tailrace.avro.schema import spark_type
 from tailrace.deployment import ROUTE_FIELD
-from tailrace.functions.avro import typed
-from tailrace.operators.decoding import decode, with_oversized_set_aside
+from tailrace.functions.text import quote_name, quote_text
+from tailrace.operators.decoding import decode_by_schema, record_of, with_oversized_set_aside
 from tailrace.operators.routing import Routing
 from tailrace.session import collect_bounded, run_concurrently
 from tailrace.sinks.commits import Commit
@@ -81,21 +81,34 @@ class TableSink:
 
     def _routed(self, messages: DataFrame) -> DataFrame:
         """Give each message either a ``target`` and its ``schema_id``, or a ``reason``."""
-        route = F.col("record")[self.route_field]
-        tables = F.when(F.isnull("reason"), self.routing.tables(route, F.col("topic")))
-        route_only = typed(T.StructType().add(self.route_field, "string"))
+        values = messages.where("record_value IS NOT NULL")
+        decoded, types = decode_by_schema(values, self.registry, spark_type)
+        routes = [
+            F.expr(f"string({record_of(schema_id)}.{quote_name(name)})")
+            for schema_id, fields in types.items()
+            for name in fields.names
+            if name.lower() == self.route_field.lower()
+        ]
+        tables = F.when(F.isnull("reason"), self.routing.tables(F.col("route"), F.col("topic")))
         verdict = {
             "reason": F.expr("IF(target IS NULL, nvl(reason, 'refused_route'), NULL)"),
             "schema_id": F.expr("IF(target IS NULL, NULL, schema_id)"),
         }
-        values = messages.where("record_value IS NOT NULL")
-        decoded = decode(values, self.registry, route_only, for_tables=True)
-        routed = with_oversized_set_aside(decoded).withColumn("target", F.explode_outer(tables))
-        return routed.withColumns(verdict).drop("record")
+        if "record_value" not in self.keep:
+            verdict["record_value"] = F.expr("IF(target IS NULL, record_value, NULL)")
+        return (
+            with_oversized_set_aside(decoded)
+            .withColumn("route", F.coalesce(*routes, F.lit(None).cast("string")))
+            .withColumn("target", F.explode_outer(tables))
+            .withColumns(verdict)
+        )
 
     def _land(
         self, routed: DataFrame, name: str, schemas: list[RegisteredSchema], commit: Commit
     ) -> None:
-        records = routed.where(F.col("target") == name)
-        table = self.warehouse.table(name)
-        land_records(records, schemas, table, commit, self.transform, self.keep, self.by_day)
+        def records(schema_id: int) -> DataFrame:
+            own = routed.where(f"target = {quote_text(name)} AND schema_id = {schema_id}")
+            return own.selectExpr(*self.keep, f"{record_of(schema_id)} AS record")
+
+        parts = [(records(schema.schema_id), schema) for schema in schemas]
+        land_records(parts, self.warehouse.table(name), commit, self.transform, self.by_day)

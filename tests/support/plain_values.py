@@ -36,6 +36,10 @@ def in_calendar(epoch_micros: int) -> int | None:
     return epoch_micros if instant(epoch_micros) else None
 
 
+def in_timestamp(epoch_micros: int) -> int | None:
+    return epoch_micros if -(2**63) <= epoch_micros < 2**63 else None
+
+
 def displayed(node, value):
     """Turn a decoded Avro value into what its readable JSON holds."""
     if value is None:

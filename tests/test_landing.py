@@ -10,7 +10,14 @@ from tailrace.plans import capture, curation, events, silver_sql, topics
 from tailrace.streaming import deployed, unify
 from tests.support import plain_avro
 from tests.support.compare import assert_same_rows, canonical_json, micros, rows_of
-from tests.support.plain_values import displayed, exact_text, in_calendar, instant, probed
+from tests.support.plain_values import (
+    displayed,
+    exact_text,
+    in_calendar,
+    in_timestamp,
+    instant,
+    probed,
+)
 
 RAW_TOPICS = [f"raw-{table}" for table in PERMIT_TABLES]
 
@@ -283,7 +290,7 @@ def test_probed_quotes_are_typed(spark, tables):
         if message.topic == "nbe.fx.rates":
             header, quote = probed(schema, message.value)
             values = (
-                quote["asOf"] * 1000, quote["pair"], quote["rate"]
+                in_timestamp(quote["asOf"] * 1000), quote["pair"], quote["rate"]
             ) if quote else [None] * 3
             expected.append((*message.position, header, *values))
     assert_same_rows(topics.avro_probe_decode(spark, tables.folder), expected)
