@@ -109,13 +109,13 @@ def text_features(texts: pa.Array) -> Hashes:
     rows = np.flatnonzero(words.sizes)
     top_share = np.maximum.reduceat(word_share, np.searchsorted(word_row, rows))
     variety = np.bincount(word_row)[rows] / words.sizes[rows]
-    length = _halvings(words.sizes[rows] ** -0.5)
-    # The first hundred features stand for variety, by itself and by length, and for the top share.
-    repetition = _halvings(variety), 8 + _halvings(top_share), 16 + 8 * length + _halvings(variety)
+    repeats_previous = ~(changes(words.values) | changes(owners(words.sizes)))
+    stutter = np.add.reduceat(repeats_previous, words.offsets[rows]) / words.sizes[rows]
+    repetition = _magnitude(variety), 4 + _magnitude(top_share), 8 + _magnitude(stutter)
     cells = np.concatenate(
         [
             word_row << FEATURE_BITS | word,
-            shape_row << FEATURE_BITS | shape ^ _halvings(shape_share),
+            shape_row << FEATURE_BITS | shape ^ _magnitude(shape_share),
             *(rows << FEATURE_BITS | feature for feature in repetition),
         ]
     )
@@ -164,8 +164,9 @@ def _distinct(tokens: Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return row, cells & FEATURES - 1, counts / tokens.sizes[row]
 
 
-def _halvings(shares: np.ndarray) -> np.ndarray:
-    return np.minimum(-np.log2(shares), 7).astype(np.int64)
+def _magnitude(shares: np.ndarray) -> np.ndarray:
+    """Grade shares from 0 to 3. Finer steps would each be seen too rarely to be learned."""
+    return np.searchsorted([1 / 64, 1 / 16, 1 / 4], shares)
 
 
 def _row_sums(rows: Hashes, weights: np.ndarray) -> np.ndarray:
