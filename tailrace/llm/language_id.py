@@ -168,7 +168,8 @@ def _draw_windows(labelled: DataFrame, totals: dict[str, int], quota: int) -> pa
     drawn = F.filter(numbers, lambda number: chance("seed", number) < F.col("share"))
     window = F.substring("text", F.col("number") * WINDOW_BYTES + 1, WINDOW_BYTES).alias("window")
     sample = rows.select("lang", "text", F.explode(drawn).alias("number")).select("lang", window)
-    return sample.toArrow().sort_by([("lang", "ascending"), ("window", "ascending")])
+    # Copies of a text are drawn together, and must not swell the sample.
+    return sample.distinct().toArrow().sort_by([("lang", "ascending"), ("window", "ascending")])
 
 
 def _some_shortened(windows: np.ndarray, random: np.random.Generator) -> np.ndarray:

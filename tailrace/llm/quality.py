@@ -129,9 +129,9 @@ def fit_quality_model(
 ) -> QualityModel:
     """Fit a model to ``doc_id, text`` and integer ratings ``doc_id, grade``; higher is better.
 
-    Ratings with a null or without a document are ignored, and each of several ratings of one
-    document counts. With a single grade every text gets that one; with no rating at all the model
-    has no reason to reject a text, and gives each the grade that is asked for.
+    Ratings with a null or without a document are ignored, repeated rows count once, and each of
+    a document's different ratings counts. With a single grade every text gets that one; with no
+    rating at all there is no reason to reject a text, and each gets the grade that is asked for.
     """
 
     def featurize(texts: pa.Array) -> tuple:
@@ -145,7 +145,7 @@ def fit_quality_model(
     rated = materialize(rated.select("doc_id", "grade", features.alias("features")))
     entries = rated.selectExpr("sum(size(features) + 1)").first()[0] or 0
     sample = rated.where(chance("doc_id", "grade") * entries < settings.max_entries)
-    return _fit(sample.select("grade", "features").toArrow(), settings)
+    return _fit(sample.distinct().select("grade", "features").toArrow(), settings)
 
 
 def _word_shapes(texts: Texts) -> Hashes:
