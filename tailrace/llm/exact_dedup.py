@@ -62,10 +62,10 @@ class ExactDeduplicator:
         """Enter new files every ``interval``, or with ``DRAIN`` those that are there now."""
         docs = file_stream(self._spark).schema(INPUT_SCHEMA).parquet(self._source)
         rows = self._digested(docs).withColumn("file", F.col("locator.file"))
+        arrival = "struct(now() AS batch_time, locator AS first_locator, doc_id AS first_id)"
         # The groups by file tell each batch which files it is made of.
         state = rows.groupingSets([["digest"], ["file"]], "digest", "file").agg(
-            F.count("*").alias("copies"),
-            F.first(F.expr("struct(doc_id AS first_id, locator AS first_locator)")).alias("first"),
+            F.count("*").alias("copies"), F.min(F.expr(arrival)).alias("first")
         )
         return start_updates(state, self._enter, str(self._folder / "checkpoint"), interval)
 
