@@ -14,9 +14,9 @@ from pyspark.sql.streaming.state import GroupState
 
 from tailrace.functions.times import from_epoch_days
 from tailrace.sinks.commits import Commit
-from tailrace.sinks.keyed import KeyedTable
 from tailrace.sinks.warehouse import Warehouse
 from tailrace.streaming.runner import QueryChain, start_in_two_steps
+from tailrace.streaming.state_tables import KeyedTable
 
 # The code that runs in tasks travels with them, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

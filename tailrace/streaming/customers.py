@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from tailrace.operators.customer_lines import customer_changes
 from tailrace.sinks.commits import Commit
-from tailrace.sinks.keyed import KeyedTable
 from tailrace.sinks.warehouse import Warehouse
 from tailrace.sources.bronze import stream_lines, with_line_order
 from tailrace.streaming.runner import DRAIN, QueryChain, start_in_two_steps
+from tailrace.streaming.state_tables import KeyedTable
 
 
 class CurrentCustomers:

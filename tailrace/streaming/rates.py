@@ -17,10 +17,10 @@ from tailrace.operators.days import TouchedDays
 from tailrace.operators.groups import latest_per_key
 from tailrace.operators.quotes import usable_quotes, with_quote_in_force
 from tailrace.sinks.commits import Commit, commit_by_day, read_days
-from tailrace.sinks.keyed import KeyedTable
 from tailrace.sinks.warehouse import Warehouse
 from tailrace.sources.tables import stream_table
 from tailrace.streaming.runner import DRAIN, QueryChain, start_in_two_steps
+from tailrace.streaming.state_tables import KeyedTable
 
 DOLLAR_PAIR = "USD/ETB"
 

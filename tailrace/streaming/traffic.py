@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tailrace.functions.times import utc_date
 from tailrace.operators.days import TouchedDays
 from tailrace.sinks.commits import Commit
-from tailrace.sinks.keyed import KeyedTable
 from tailrace.sinks.warehouse import Warehouse
 from tailrace.sources.tables import LOG_SCHEMA, stream_table
 from tailrace.streaming.runner import DRAIN, start_batches
+from tailrace.streaming.state_tables import KeyedTable
 
 
 class Throughput:

@@ -19,7 +19,6 @@ from tailrace.operators.events import FEEDS, Feed, common_event_by_topic, unify,
 from tailrace.operators.schemas import merge_schemas
 from tailrace.session import run_concurrently
 from tailrace.sinks.commits import Commit, commit_rows
-from tailrace.sinks.keyed import KeyedTable
 from tailrace.sinks.landing import quarantine
 from tailrace.sinks.warehouse import Warehouse
 from tailrace.sources.logs import POSITION, FileLog, MessageLog, Subscription
@@ -34,6 +33,7 @@ from tailrace.streaming.runner import (
     start_batches,
     start_consumer,
 )
+from tailrace.streaming.state_tables import KeyedTable
 
 EVENT_SCHEMA = """
     sourceSystem string, eventType string, eventTime timestamp, key string, payload string,

@@ -19,7 +19,6 @@ from tailrace.plans.compaction import compact_archive
 from tailrace.plans.curation import curate_archive
 from tailrace.plans.database_capture import CaptureSettings, DatabaseCapture
 from tailrace.plans.events import read_feed_events
-from tailrace.sinks.keyed import StateTable
 from tailrace.sinks.landing import QUARANTINE_TABLE
 from tailrace.sinks.warehouse import Table, Warehouse
 from tailrace.sources.logs import FileLog, Subscription
@@ -30,6 +29,7 @@ from tailrace.streaming.archive import ArchiveSettings, read_archive, start_arch
 from tailrace.streaming.customers import CurrentCustomers
 from tailrace.streaming.runner import DRAIN, BatchReport
 from tailrace.streaming.silver import SilverFlow, SilverSettings, SourceTask
+from tailrace.streaming.state_tables import StateTable
 from tailrace.streaming.table_sink import TableSink
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.deliveries import deliver, replay

@@ -14,7 +14,6 @@ from tailrace.plans.compaction import compact_table
 from tailrace.session import default_settings
 from tailrace.sinks.bronze import write_dated_json
 from tailrace.sinks.commits import Commit
-from tailrace.sinks.keyed import KeyedTable
 from tailrace.sinks.user_catalog import UserCatalog
 from tailrace.sinks.warehouse import Warehouse
 from tailrace.sources import bronze
@@ -22,6 +21,7 @@ from tailrace.sources.logs import FileLog, Subscription, topic_list
 from tailrace.sources.registry import SchemaRegistry
 from tailrace.sources.tables import stream_files
 from tailrace.streaming.runner import DRAIN
+from tailrace.streaming.state_tables import KeyedTable
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.deliveries import replay
 
