@@ -6,16 +6,18 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
+from tailrace.files import StoragePath
 from tailrace.session import new_run_folder
+from tailrace.sinks.commits import Commit, commit_rows
 from tailrace.sources.tables import stream_files
 
 
 def deliver(rows: DataFrame, delivery: str, count: int) -> Iterator[str]:
     """Yield a folder once the rows whose ``delivery`` is 0 are in it, then 1, and so on."""
-    folder = new_run_folder(rows.sparkSession)
+    folder = StoragePath(rows.sparkSession, new_run_folder(rows.sparkSession))
     for number in range(count):
-        rows.where(f"{delivery} = {number}").write.parquet(f"{folder}/{number}")
-        yield folder
+        commit_rows(rows.where(f"{delivery} = {number}"), folder, Commit("delivery", number))
+        yield str(folder)
 
 
 def replay(rows: DataFrame, delivery: str, count: int) -> Iterator[DataFrame]:

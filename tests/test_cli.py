@@ -111,3 +111,11 @@ def test_a_schema_is_looked_up_within_its_group(run):
     for command in ("peek --group pg1 --topic", "decodable --groups pg1 --only-topics"):
         with pytest.raises(LookupError, match="nbe.fx.rates-value is not in group pg1"):
             run(f"{command} nbe.fx.rates {LOG} {REGISTRY}")
+
+
+def test_erasing_again_erases_nothing(run):
+    topic = "pg1.nbe_mock.customers"
+    run(f"typed-tables {LOG} {REGISTRY} {DRAINED} --topics {topic} --approved yes")
+    erase = f"erase {LOG} {REGISTRY} --topic {topic} --key customer_id --table silver.customers"
+    assert "rows=0" not in run(erase + " --warehouse {out}")
+    assert "rows=0" in run(erase + " --warehouse {out}")

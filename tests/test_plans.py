@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tailrace.plans import (
     accounts,
@@ -16,6 +17,7 @@ from tailrace.plans import (
     topics,
     transactions,
 )
+from tailrace.streaming import deployed
 
 
 def plan_of(spark, tables, job) -> str:
@@ -92,6 +94,14 @@ def test_ordered_scans_run_on_slices_and_pair_no_rows(spark, awkward_tables, job
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("job", [deployed.cdc_to_typed_tables, deployed.route_by_patterns_stream])
+def test_typed_sinks_decode_each_batch_once(spark, sample_tables, monkeypatch, job):
+    calls, arrow_udf = [], F.arrow_udf
+    monkeypatch.setattr(F, "arrow_udf", lambda *given: calls.append(given) or arrow_udf(*given))
+    job(spark, sample_tables.folder)
+    assert len(calls) == 1
+
+
 def test_each_feed_is_probed_in_a_scan_of_its_own_topic(spark, sample_tables):
     plan = plan_of(spark, sample_tables, inspection.probe_unknown_framing)
     assert plan.count("FileScan") == len(set(re.findall(r"EqualTo\(topic,[\w.]+", plan))) == 5

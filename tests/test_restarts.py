@@ -373,6 +373,26 @@ def test_state_survives_a_crash_in_every_batch(
     assert_same_rows(stored.select(*expected.column_names), expected)
 
 
+def test_running_balance_totals_look_up_only_a_batchs_accounts(spark, warehouse):
+    changes = spark.range(301).selectExpr(
+        "id % 300 AS account_id",
+        "id AS log_offset",
+        "struct(id AS lsn) AS source",
+        "struct(1 branch_id, 'ETB' currency, string(id < 300) status, 2.5 balance) AS after",
+    )
+    job, streams = account_state.BalanceTotals(warehouse), replay(changes, "log_offset DIV 300", 2)
+    chain = job.start(next(streams), warehouse.checkpoint("job"), "100 milliseconds")
+    try:
+        chain.processAllAvailable()
+        next(streams)
+        chain.processAllAvailable()
+    finally:
+        chain.stop()
+    *_, last = (batch for batch in chain.queries[-1].recentProgress if batch.numInputRows)
+    assert [state.numRowsUpdated for state in last.stateOperators] == [2, 1]
+    assert_same_rows(job.totals.read().select("status", "accounts"), [("true", 299), ("false", 1)])
+
+
 def test_permits_are_valued_alike_whichever_side_arrives_first(spark, awkward_tables, warehouse):
     permits, quotes = (
         read_table(spark, awkward_tables.folder, n) for n in ("trade_permits", "fx_rates")
