@@ -124,11 +124,15 @@ class LanguageModel:
 
 
 def cut_windows(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Cover each text by windows, the last filled up with spaces. Return them and their texts."""
+    """Cover each text by windows, the last filled up with spaces. Return them and their texts.
+
+    A-Z are lower-cased, so that text in capitals looks like any other.
+    """
     counts = np.maximum(-((WINDOW_BYTES - texts.sizes) // WINDOW_STEP) + 1, 1) * (texts.sizes > 0)
     owner = owners(counts)
     starts = texts.offsets[owner] + ranges(0, counts) * WINDOW_STEP
-    windows = sliding_window_view(np.pad(texts.data, (0, WINDOW_BYTES)), WINDOW_BYTES)[starts]
+    lowered = np.frombuffer(texts.data.tobytes().lower() + bytes(WINDOW_BYTES), np.uint8)
+    windows = sliding_window_view(lowered, WINDOW_BYTES)[starts]
     windows[np.arange(WINDOW_BYTES) >= (texts.offsets[owner + 1] - starts)[:, None]] = ord(" ")
     return windows, owner
 

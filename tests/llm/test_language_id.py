@@ -42,8 +42,9 @@ def test_gradients_match_differences():
 def test_every_run_of_five_bytes_lies_in_a_window_of_its_own_text(size):
     text = random.Random(size).randbytes(size).replace(b"\0", b"x")
     windows, owner = cut_windows(Texts.of(pa.array([b"", text, b"\0" * 9])))
+    runs = [text[at : at + 5].lower() for at in range(size - 4)]
     own = [window.tobytes() for window in windows[owner == 1]]
-    assert all(any(text[at : at + 5] in window for window in own) for at in range(size - 4))
+    assert all(any(run in window for window in own) for run in runs)
     assert 0 not in owner and b"\0" not in b"".join(own)
 
 
