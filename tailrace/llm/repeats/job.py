@@ -47,7 +47,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 
     pieces = _with_contexts(_pieces_with_shared_leads(texts, min_bytes), texts, min_bytes)
     forwards = _sort_in_buckets(pieces, min_bytes, Bucket.mirrored_open_pieces)
-    backwards = _sort_in_buckets(forwards, min_bytes, Bucket.open_windows)
+    backwards = _sort_in_buckets(_merged(forwards), min_bytes, Bucket.open_windows)
     found = _compare_across_boundaries(backwards).groupBy("doc")
     found = found.agg(F.sort_array(F.collect_set("span")).alias("found"))
 
@@ -116,6 +116,12 @@ def _sort_in_buckets(
     return ordered.mapInArrow(sort_buckets, rows.schema.toNullable())
 
 
+def _merged(rows: DataFrame) -> DataFrame:
+    """Merge equal rows. Sampling the next splitters reads this shuffle, and need not sort."""
+    groups = rows.groupBy(*rows.drop("copies").columns)
+    return groups.agg(F.sum("copies").alias("copies")).select(*rows.columns)
+
+
 def _compare_across_boundaries(rows: DataFrame) -> DataFrame:
     """Return ``doc, span`` for all spans, and for the open windows that another bucket holds too.
 
