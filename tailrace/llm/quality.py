@@ -8,7 +8,6 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -179,12 +178,14 @@ def _fit(sample: pa.Table, settings: TrainingSettings) -> QualityModel:
     if len(grades) < 2:
         return QualityModel(grades, np.empty(0), np.empty(0, np.int64), np.empty(0))
     features, scales = _feature_scales(sample["features"], level, settings.min_evidence)
-    rows, cuts = _restricted(sample, features), len(grades) - 1
+    batches, cuts = _restricted(sample, features), len(grades) - 1
+    batch_ends = np.cumsum([len(rows.sizes) for rows in batches])
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         gaps, scaled = parameters[:cuts], parameters[cuts:]
         bounds = np.concatenate([[-np.inf], _thresholds(gaps), [np.inf]])
-        score, width = _row_sums(rows, scaled * scales), np.diff(bounds)[level]
+        weights, width = scaled * scales, np.diff(bounds)[level]
+        score = np.concatenate([_row_sums(rows, weights) for rows in batches])
         below, above = bounds[level] - score, score - bounds[level + 1]
         loss = np.logaddexp(0, [below, above]).sum() - np.log(-np.expm1(-width)).sum()
 
@@ -193,8 +194,10 @@ def _fit(sample: pa.Table, settings: TrainingSettings) -> QualityModel:
         by_bound = np.bincount(level, by_below - by_width)[1:]
         by_bound -= np.bincount(level, by_above - by_width)[:-1]
         by_gap = np.cumsum(by_bound[::-1])[::-1] * np.append(1, sigmoid(gaps[1:]))
-        by_score = np.repeat(by_above - by_below, rows.sizes)
-        by_weight = np.bincount(rows.values, by_score, len(features))
+        by_weight = sum(
+            np.bincount(rows.values, np.repeat(by_score, rows.sizes), len(features))
+            for rows, by_score in zip(batches, np.split(by_above - by_below, batch_ends))
+        )
         gradient = np.append(by_gap, by_weight * scales + settings.penalty * scaled)
         return loss + settings.penalty / 2 * scaled @ scaled, gradient
 
@@ -216,27 +219,26 @@ def _feature_scales(
     the grades, much as in Wang and Manning (2012). A few telling words then outweigh thousands of
     incidental ones.
     """
-    features, rated = pc.unique(pc.list_flatten(column)).sort(), np.bincount(level)
-    seen = np.zeros((len(rated), len(features)), np.float32)
-    for number, counts in enumerate(seen):
-        found, times = pc.value_counts(pc.list_flatten(column.filter(level == number))).flatten()
-        counts[np.searchsorted(features, found)] = times
-    recurring = seen.sum(axis=0) > 1
-    features, seen = features.to_numpy()[recurring], seen[:, recurring]
+    rated = np.bincount(level)
+    seen = np.zeros((len(rated), FEATURES), np.min_scalar_type(len(level)))
+    for own_level, row in zip(level, column):
+        seen[own_level, row.values.to_numpy()] += 1
+    features = np.flatnonzero(seen.sum(axis=0, dtype=seen.dtype) > 1)
+    seen = seen[:, features].astype(np.float32)
     expected = np.outer(rated / rated.sum(), seen.sum(axis=0))
     evidence = (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
     chosen = evidence >= min_evidence
     return features[chosen], (evidence / (seen.sum(axis=0) + SIGHTINGS_FOR_HALF_SCALE))[chosen]
 
 
-def _restricted(sample: pa.Table, features: np.ndarray) -> Hashes:
+def _restricted(sample: pa.Table, features: np.ndarray) -> list[Hashes]:
     """Keep the chosen features of each row, numbered by their place among them."""
     number = np.full(FEATURES, -1, np.int32)
     number[features] = np.arange(len(features))
-    values, sizes = [], []
+    batches = []
     for batch in sample.to_batches(ROWS_PER_BATCH):
         numbers = number[batch["features"].flatten().to_numpy()]
         row = batch["features"].value_parent_indices().to_numpy()
-        values.append(numbers[numbers >= 0])
-        sizes.append(np.bincount(row[numbers >= 0], minlength=len(batch)))
-    return Hashes(np.concatenate(values), offsets_of(np.concatenate(sizes)))
+        sizes = np.bincount(row[numbers >= 0], minlength=len(batch))
+        batches.append(Hashes(numbers[numbers >= 0], offsets_of(sizes)))
+    return batches
