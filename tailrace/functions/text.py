@@ -46,6 +46,11 @@ def lookup(key: Column | str, table: Mapping) -> Column:
     return F.try_element_at(F.create_map(*literals), key)
 
 
+def apply_sql(function: str, argument: Column) -> Column:
+    """Apply a SQL lambda, such as ``x -> x + x``, to a column that is evaluated only once."""
+    return F.call_function("transform", F.array(argument), F.expr(function))[0]
+
+
 def quote_name(name: str) -> str:
     """Quote a column, table or namespace name for SQL."""
     return "`" + name.replace("`", "``") + "`"
