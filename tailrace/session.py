@@ -33,6 +33,9 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Each stream has a session of its own. Let them share compiled code and Python workers.
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.ui.enabled", "false")
         .config(map=dict(conf or {}))
     )
