@@ -34,8 +34,9 @@ def asof_join(
     # States have no _event, and nulls sort first, so a state precedes the events of its instant.
     timed_events = events.withColumns({"_time": event_time, "_event": F.col(event_id)})
     order = ["_time", "_event"]
+    # Without a filter, Parquet files are counted from their footers alone.
     positions = timed_events.select(*key, *order).unionByName(
-        timed_states.select(*key, "_time"), allowMissingColumns=True
+        states.select(*key, state_time.alias("_time")), allowMissingColumns=True
     )
     one_per_instant = timed_states.groupBy(*key, "_time").agg(
         F.max_by(F.struct(*values), F.struct(*state_order)).alias("_state")

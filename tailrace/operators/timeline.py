@@ -3,7 +3,8 @@
 ``Window.partitionBy(key)`` sorts all rows of a key in one task. A ``Timeline`` samples the rows,
 cuts the history of each hot key into slices of ordinary size, and partitions windows by key and
 slice. What a slice inherits from the slices around it comes from a small aggregate over the hot
-keys alone. The cuts affect only how work is spread: results equal those of the plain window.
+keys, which reads the window's own shuffle files. The cuts affect only how work is spread: results
+equal those of the plain window.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tailrace.functions.text import quote_name
 from tailrace.session import shuffle_partitions
 
 SLICE = "_slice"
@@ -111,9 +113,14 @@ class Timeline:
         self._cuts = _sample_cuts(rows.selectExpr(self._position))
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """Add a column for each named scan. Scanning the result again needs no new shuffle."""
+        """Add a column for each named scan. Scanning the result again needs no new shuffle.
+
+        The rows are computed and shuffled once. Select the needed columns first: Catalyst cannot
+        prune them afterwards.
+        """
         if SLICE not in rows.columns:
             rows = self._sliced(rows)
+            rows = _shuffled_once(rows, SLICE, *self._key) if self._cuts else rows
         in_slice = Window.partitionBy(SLICE, *self._key).orderBy(*self._order)
         scanned = rows.withColumns({name: scan.within(in_slice) for name, scan in scans.items()})
         if not self._cuts:
@@ -158,6 +165,17 @@ class Timeline:
         return searched.withColumn(SLICE, number).drop("_position", "_passed")
 
 
+def _shuffled_once(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition rows so that all branches of a plan read the same shuffle files.
+
+    Spark reuses only identical shuffles, and Catalyst would push each branch's own filters and
+    choice of columns into this one. It can push neither through a non-deterministic filter that
+    names every column. This one is decided by its first term, which is always true.
+    """
+    terms = ["spark_partition_id() >= 0", *(f"{quote_name(c)} IS NULL" for c in rows.columns)]
+    return rows.repartition(*key).where(" OR ".join(terms))
+
+
 def _sample_cuts(positions: DataFrame) -> list[tuple]:
     """Cut each key after every ``SAMPLES_PER_SLICE`` of its rows in a sample of bounded size."""
     total = positions.count()

@@ -109,6 +109,21 @@ def test_sliced_scans_equal_plain_windows(skewed):
     assert_same_rows(scanned.drop(SLICE), expected)
 
 
+def test_repeated_scans_compute_their_input_once(spark, skewed):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    timeline = Timeline(skewed, ["key"], ["time", "number"])
+    first = timeline.scan(skewed.mapInArrow(count_rows, skewed.schema), known=last_known("value"))
+    second = timeline.scan(first.where("known > 0"), total=running_sum("number"))
+    assert second.select("key", "total").collect()
+    assert computed.value == 4000
+
+
 def test_no_slice_holds_much_of_a_hot_key(skewed):
     scanned = Timeline(skewed, ["key"], ["time", "number"]).scan(skewed, total=running_sum("value"))
     assert scanned.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < 4000 / 8

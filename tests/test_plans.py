@@ -94,6 +94,22 @@ def test_ordered_scans_run_on_slices_and_pair_no_rows(spark, awkward_tables, job
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    ("job", "tables_read"),
+    [
+        (accounts.change_chain_breaks, 1),
+        (log_health.offset_gap_audit, 1),
+        (transactions.txn_account_state_join, 2),
+        (transactions.txn_rolling_activity, 1),
+    ],
+)
+def test_slice_summaries_reuse_the_shuffled_rows(spark, sample_tables, job, tables_read):
+    result = job(spark, sample_tables.folder)
+    result.collect()
+    final = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+    assert "ReusedExchange" in final and final.count("FileScan") == tables_read
+
+
 @pytest.mark.parametrize("job", [deployed.cdc_to_typed_tables, deployed.route_by_patterns_stream])
 def test_typed_sinks_decode_each_batch_once(spark, sample_tables, monkeypatch, job):
     calls, arrow_udf = [], F.arrow_udf
