@@ -59,10 +59,13 @@ def train_failure_model(txns: DataFrame, model_path: str) -> None:
     All transactions count, but they are read only once: those with equal features become one
     weighted row, and the optimizer iterates over these. Codes are hashed, so the model's size is
     fixed and a code first seen later needs no care.
+
+    The base rate has Jeffreys' prior, half a failure and half a success. With nothing to learn from
+    every probability is 0.5, and an outcome that was never seen is unlikely but not impossible.
     """
-    weighted = materialize(failure_features(txns).groupBy("failed", *FAILURE_FEATURES).count())
-    if weighted.isEmpty():
-        raise ValueError("there are no transactions to learn from")
+    prior = txns.sparkSession.range(2).selectExpr("double(id) AS failed", "0.5D AS count")
+    seen = failure_features(txns).groupBy("failed", *FAILURE_FEATURES).count()
+    weighted = materialize(seen.unionByName(prior.coalesce(1), allowMissingColumns=True))
     hasher = FeatureHasher(
         inputCols=list(FAILURE_FEATURES), outputCol="features", numFeatures=1 << 14
     )

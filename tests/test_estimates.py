@@ -108,6 +108,19 @@ def test_later_outcomes_and_unseen_codes_do_not_disturb_the_model(
     assert all(0 <= probability <= 1 for _, probability in scores[0])
 
 
+@pytest.mark.parametrize(
+    ("learned_from", "lowest", "highest"), [("false", 0.499, 0.501), ("status = 'POSTED'", 0, 0.05)]
+)
+def test_a_model_that_saw_no_failure_still_scores(
+    spark, sample_tables, tmp_path, learned_from, lowest, highest
+):
+    txns = spark.read.parquet(f"{sample_tables.folder}/bank_txns.parquet")
+    models.train_failure_model(txns.where(learned_from), str(tmp_path / "model"))
+    scores = rows_of(models.score_failures(txns, str(tmp_path / "model")))
+    assert len(scores) == txns.count()
+    assert all(lowest < probability < highest for *_, probability in scores)
+
+
 def test_segments_are_tight_clusters_of_the_stated_features(spark, tables):
     accounts = defaultdict(list)
     for txn in tables.rows("bank_txns"):
