@@ -110,7 +110,11 @@ def collect_bounded(rows: DataFrame, default_limit: int, what: str) -> list[Row]
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = 500_000) -> DataFrame:
-    """Prepare narrow rows for a join: broadcast if there are at most ``limit``, else shuffled."""
+    """Prepare narrow rows for a join: broadcast if there are at most ``limit``, else shuffled.
+
+    The setting ``spark.tailrace.limit.broadcastRows`` replaces the limit. Results are the same.
+    """
+    limit = limit_of(rows.sparkSession, "broadcastRows", limit)
     head = rows.limit(limit + 1).toArrow()
     if head.num_rows > limit:
         return rows
