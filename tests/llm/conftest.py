@@ -13,3 +13,17 @@ def corpus_dir(test_data) -> str:
 def stored(corpus_dir):
     """Return a reader of the sample corpus's tables as plain rows."""
     return lambda table: pq.read_table(f"{corpus_dir}/{table}.parquet").to_pylist()
+
+
+@pytest.fixture
+def without_broadcasts(spark, uncoalesced):
+    """Join by shuffling, as on a corpus whose join sides are too large to broadcast."""
+    settings = {
+        "spark.tailrace.limit.broadcastRows": "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

@@ -52,6 +52,14 @@ def test_texts_with_one_digest_are_told_apart_by_their_bytes(arrive):
     assert_same_rows(decided(deduplicator), [*expected, (5, 5, 1, True)])
 
 
+def test_too_many_hits_to_broadcast_give_the_same_groups(arrive, without_broadcasts):
+    arrive([(n, f"text {n % 3}") for n in range(30)])
+    deduplicator = arrive([(30, "TEXT 0"), (31, None), (32, ""), (33, "alone")])
+    groups = [[*range(0, 31, 3)], [*range(1, 30, 3)], [*range(2, 30, 3)], [31, 32], [33]]
+    expected = [(n, ids[-1], len(ids), n == ids[-1]) for ids in groups for n in ids]
+    assert_same_rows(decided(deduplicator), expected)
+
+
 def test_state_is_kept_in_rocksdb(spark, corpus_dir, tmp_path):
     query = ExactDeduplicator(spark, f"{corpus_dir}/documents.parquet", str(tmp_path)).start(DRAIN)
     query.awaitTermination()

@@ -124,6 +124,13 @@ def test_dropping_keeps_all_columns_and_accepts_an_empty_table(spark):
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_too_many_candidates_to_broadcast_give_the_same_groups(spark, without_broadcasts):
+    rows = [(n, " ".join(edited(words(n % 5, 150), n, n % 7))) for n in range(60)] + [(60, None)]
+    expected = [row for row, (*_, kept) in zip(rows, brute_force(rows, 5)) if kept]
+    assert 6 < len(expected) < len(rows)
+    assert_same_rows(drop_near_duplicates(documents(spark, rows)), expected)
+
+
 def test_stored_documents(spark, corpus_dir, stored):
     expected = brute_force([(row["doc_id"], row["text"]) for row in stored("documents")], 4)
     assert_same_rows(near_duplicate_groups(spark, corpus_dir), expected)
