@@ -181,7 +181,8 @@ def _sample_cuts(positions: DataFrame) -> list[tuple]:
     total = positions.count()
     slices = SLICES_PER_PARTITION * shuffle_partitions(positions.sparkSession)
     wanted = SAMPLES_PER_SLICE * min(max(slices, total // ROWS_PER_SLICE), MAX_CUTS)
-    sampled = positions.sample(min(1.0, wanted / max(total, 1)), seed=0).collect()
+    # PySpark ignores a named seed unless the fraction is named too.
+    sampled = positions.sample(fraction=min(1.0, wanted / max(total, 1)), seed=0).collect()
     sample = [tuple(position) for (position,) in sampled]
     sample.sort(key=lambda position: [(value is not None, value) for value in position])
     cuts = []

@@ -124,6 +124,12 @@ def test_repeated_scans_compute_their_input_once(spark, skewed):
     assert computed.value == 4000
 
 
+def test_the_same_rows_get_the_same_slices(skewed):
+    first, second = (Timeline(skewed, ["key"], ["time", "number"]) for _ in range(2))
+    total = running_sum("value")
+    assert_same_rows(first.scan(skewed, total=total), second.scan(skewed, total=total))
+
+
 def test_no_slice_holds_much_of_a_hot_key(skewed):
     scanned = Timeline(skewed, ["key"], ["time", "number"]).scan(skewed, total=running_sum("value"))
     assert scanned.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < 4000 / 8

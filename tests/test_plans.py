@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tailrace.operators import timeline
 from tailrace.plans import (
     accounts,
     agencies,
@@ -103,7 +104,11 @@ def test_ordered_scans_run_on_slices_and_pair_no_rows(spark, awkward_tables, job
         (transactions.txn_rolling_activity, 1),
     ],
 )
-def test_slice_summaries_reuse_the_shuffled_rows(spark, sample_tables, job, tables_read):
+def test_slice_summaries_reuse_the_shuffled_rows(
+    spark, sample_tables, monkeypatch, job, tables_read
+):
+    # With slices this small, each of the sample tables has keys that are cut.
+    monkeypatch.setattr(timeline, "ROWS_PER_SLICE", 20)
     result = job(spark, sample_tables.folder)
     result.collect()
     final = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
