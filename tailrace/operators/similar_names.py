@@ -93,7 +93,8 @@ def _blocks_by_third(names: DataFrame) -> DataFrame:
         .distinct()
     )
     sides = {"lefts": F.expr("double(is_left)"), "rights": F.expr("double(NOT is_left)")}
-    counted = with_group_totals(blocked, ["block"], ["name"], sums=sides)
+    # The optimizer sizes the totals by the names before explode, and would broadcast them.
+    counted = with_group_totals(blocked.hint("merge"), ["block"], ["name"], sums=sides)
     return counted.selectExpr(*blocked.columns, "lefts * rights AS pairs").where("pairs > 0")
 
 

@@ -74,6 +74,7 @@ def company_customer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     corporate = read_latest_extract(spark, data_dir).where("customer_type = 'CORPORATE'")
     customers = corporate.withColumn("name", tidy_name("full_name")).where("name != ''")
     pairs = similar_names(companies, customers.select("name"))
-    return pairs.join(customers, F.expr("right_name = name")).selectExpr(
+    # Names compress well, so a small file of customers can still be too large to broadcast.
+    return pairs.join(customers.hint("merge"), F.expr("right_name = name")).selectExpr(
         "left_name AS company", "customer_id", "name AS customer_name", "distance"
     )

@@ -11,6 +11,7 @@ from tailrace.operators.components import connected_components
 from tailrace.operators.page_rank import page_rank
 from tailrace.operators.similar_names import LONG_NAME, _pairs_in_blocks, similar_names
 from tailrace.plans import linkage
+from tailrace.session import materialize
 from tests.support.compare import assert_same_rows
 
 
@@ -109,6 +110,28 @@ def test_matching_finds_every_pair_within_two_edits(spark, tables):
     assert_same_rows(linkage.company_customer_matching(spark, tables.folder), expected)
 
 
+def test_matching_broadcasts_nothing_that_grows_with_the_names(spark, monkeypatch, tmp_path):
+    plans = []
+
+    def planned(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr("tailrace.operators.similar_names.materialize", planned)
+    # The company is made up for the test.
+    name, misspelt = "kalo minesu textiles plc", "kalo minesu textile plc"
+    spark.sql(f"SELECT '{misspelt}' AS company_name").write.parquet(
+        str(tmp_path / "trade_permits.parquet")
+    )
+    spark.sql(f"""
+        SELECT 7L AS customer_id, DATE '2025-01-01' AS extract_date, '{name}' AS full_name,
+            'CORPORATE' AS customer_type
+    """).write.parquet(str(tmp_path / "customer_extracts.parquet"))
+    matches = planned(linkage.company_customer_matching(spark, str(tmp_path)))
+    assert_same_rows(matches, [(misspelt, 7, name, 1)])
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("small_block", [1_000, 2])
 def test_no_similar_pair_is_missed_at_any_length(spark, monkeypatch, small_block):
     monkeypatch.setattr("tailrace.operators.similar_names.PAIRS_PER_SMALL_BLOCK", small_block)
