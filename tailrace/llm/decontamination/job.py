@@ -27,12 +27,10 @@ from tailrace.llm.decontamination.passages import (
 )
 from tailrace.llm.decontamination.search import ItemIndex
 from tailrace.llm.decontamination.settings import SearchSettings
-from tailrace.llm.sampling import chance
 from tailrace.llm.words import plain_words
 from tailrace.session import materialize
 
 LEAKS = "array<struct<item_id: bigint, cosine: double, lcs_share: double, answer_found: boolean>>"
-PASSAGES_PER_TASK = 5_000
 
 
 def find_contamination(
@@ -69,17 +67,14 @@ def _with_leaks(
     texts = docs.select(valid_text())
     frequencies, passages = _passage_frequencies(texts)
     idf = inverse_frequencies(frequencies, passages)
-    sampled = max(min(settings.sample_passages, passages), 1)
-    sample = texts.where(chance("text") * passages < sampled).distinct()
-    sample = materialize(sample.repartition(math.ceil(sampled / PASSAGES_PER_TASK)))
 
     docs = docs.withColumn(name, F.array().cast(LEAKS))
     for number, (block, items) in enumerate(_item_blocks(benchmark, settings)):
         words = plain_words(items["text"])
         vocabulary = Vocabulary(words.values, idf)
-        # The sample as a whole weighs as much as the benchmark, which the index has to tell apart.
-        weight = F.lit(len(Passages.of(words)) / sampled).alias("weight")
-        fitted_on = sample.select("text", weight).union(block.select("text", F.lit(1.0)))
+        # The corpus as a whole weighs as much as the benchmark, which the index has to tell apart.
+        weight = F.lit(len(Passages.of(words)) / max(passages, 1)).alias("weight")
+        fitted_on = texts.select("text", weight).union(block.select("text", F.lit(1.0)))
         basis = right_singular_vectors(fitted_on, vocabulary, settings)
         # Storing the rows between blocks keeps one index at a time in the executors' memory.
         docs = materialize(docs) if number else docs

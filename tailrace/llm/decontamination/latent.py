@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,15 @@ from pyspark.sql import DataFrame
 from tailrace.llm.batches import sum_over_tasks, text_portions
 from tailrace.llm.decontamination.passages import Passages, Vocabulary
 from tailrace.llm.decontamination.settings import SearchSettings
+from tailrace.llm.ragged import offsets_of, owners
 from tailrace.llm.words import plain_words
+from tailrace.session import materialize
 
-PASSAGES_PER_RUN = 4096
+PASSAGES_PER_RUN = 8192
+# Each task sends on a product as large as the basis, so it should have many runs to add up.
+RUNS_PER_TASK = 64
+# About this many rows of a thin matrix stay in the processor's cache while they are added up.
+ROWS_PER_SUM = 512
 
 
 def right_singular_vectors(
@@ -22,34 +29,79 @@ def right_singular_vectors(
     """Return the leading right singular vectors of the passages of ``text, weight`` rows.
 
     This is the subspace iteration of Halko, Martinsson and Tropp (2011). The matrix A, a row per
-    passage, exists only in pieces inside tasks. Each pass multiplies a thin matrix by AᵀA.
+    passage, is stored once in sparse pieces. Each pass multiplies a thin matrix by AᵀA. Their
+    Nyström step takes the vectors from the last product, which saves one more pass.
     """
+    matrix = materialize(_sparse_matrix(texts, vocabulary))
+    matrix = matrix.coalesce(max(math.ceil(matrix.count() / RUNS_PER_TASK), 1))
     width = min(settings.rank + settings.oversampling, len(vocabulary))
     product = np.random.default_rng(0).standard_normal((len(vocabulary), width))
-    for _ in range(settings.power_iterations + 1):
+    for _ in range(max(settings.power_iterations, 1)):
         basis = np.linalg.qr(product).Q.astype(np.float32)
-        product = _times_gram_matrix(texts, vocabulary, basis)
+        product = _times_gram_matrix(matrix, vocabulary, basis)
     squares, rotation = np.linalg.eigh(basis.T @ product)
-    leading = np.argsort(-squares)[: settings.rank]
-    return (basis @ rotation[:, leading]).astype(np.float32)
+    # Directions that no passage has hold only rounding errors, which must not be magnified.
+    squares = np.maximum(squares, 1e-6 * squares.max() or 1.0)
+    vectors = np.linalg.svd(product @ rotation / np.sqrt(squares), full_matrices=False).U
+    return vectors[:, : settings.rank].astype(np.float32)
 
 
-def _times_gram_matrix(texts: DataFrame, vocabulary: Vocabulary, basis: np.ndarray) -> np.ndarray:
-    weighted_basis = basis * vocabulary.weights[:, None]
+def _sparse_matrix(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Return a row for each run of passages, so that no pass has to split texts into words again.
 
-    def partial_product(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        product = np.zeros(weighted_basis.shape[::-1])
+    ``sizes`` counts the vocabulary's words in each stride, and ``columns`` lists them. ``scales``
+    has the weight over the squared norm of the passage that begins in a stride, or else 0.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_portions(batch["text"]):
                 weights = batch["weight"][rows].to_numpy()
                 passages = Passages.of(plain_words(batch["text"][rows]))
                 for run in passages.in_runs_of(PASSAGES_PER_RUN):
-                    scale = weights[run.owner] / run.norms(vocabulary.idf)
-                    projected = vocabulary.project(run, weighted_basis).T * scale
-                    columns = vocabulary.columns(run.words())
-                    passage, column = np.nonzero(columns)[0], columns[columns > 0].astype(np.intp)
-                    for total, values in zip(product, np.ascontiguousarray(projected)):
-                        total += np.bincount(column, values[passage], len(vocabulary))
-        return (product * vocabulary.weights).T
-
-    return sum_over_tasks(texts, partial_product, basis.size).reshape(basis.shape)
+                    columns = vocabulary.columns(run.strides)
+                    known = columns > 0
+                    scales = np.zeros(len(columns), np.float32)
+                    scales[run.first] = weights[run.owner] / run.norms(vocabulary.idf) ** 2
+                    parts = known.sum(axis=1, dtype=np.uint8), np.extract(known, columns), scales
+                    row = [[part.tobytes()] for part in parts]
+                    yield pa.record_batch(row, ["sizes", "columns", "scales"])
+
+    return texts.mapInArrow(encode, "sizes binary, columns binary, scales binary")
+
+
+def _times_gram_matrix(matrix: DataFrame, vocabulary: Vocabulary, basis: np.ndarray) -> np.ndarray:
+    weighted_basis = np.ascontiguousarray(basis * vocabulary.weights[:, None])
+    types = np.uint8, vocabulary.column_type, np.float32
+
+    def partial_product(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        product = np.zeros_like(weighted_basis)
+        for batch in batches:
+            for run in zip(*batch.columns):
+                sizes, columns, scales = map(np.frombuffer, (part.as_py() for part in run), types)
+                strides = np.zeros((len(sizes), product.shape[1]), np.float32)
+                for groups, sums in _row_sums(weighted_basis, columns, sizes):
+                    strides[groups] = sums
+                # A passage is a stride and the next one, and gives its projection back to both.
+                passages = strides[:-1] + strides[1:]
+                passages *= scales[:-1, None]
+                np.add(passages[:-1], passages[1:], out=strides[1:-1])
+                by_column = owners(sizes)[np.argsort(columns, kind="stable")]
+                for groups, sums in _row_sums(strides, by_column, np.bincount(columns)):
+                    product[groups] += sums
+        return product
+
+    product = sum_over_tasks(matrix, partial_product, basis.size).reshape(basis.shape)
+    return product * vocabulary.weights[:, None]
+
+
+def _row_sums(
+    table: np.ndarray, rows: np.ndarray, sizes: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Add up ``table[rows]`` in consecutive groups of ``sizes``. Yield groups with their sums."""
+    starts = offsets_of(sizes)
+    for size in np.unique(sizes[sizes > 0]).tolist():
+        groups, step = np.flatnonzero(sizes == size), max(ROWS_PER_SUM // size, 1)
+        members = rows[starts[groups] + np.arange(size)[:, None]]
+        for at in range(0, len(groups), step):
+            yield groups[at : at + step], table.take(members[:, at : at + step], axis=0).sum(axis=0)

@@ -103,6 +103,7 @@ class Vocabulary:
         self.idf = idf
         self._keys, first = np.unique(self._key(words), return_index=True)
         self.weights = np.append(np.float32(0), idf[frequency_slots(words[first])])
+        self.column_type = np.min_scalar_type(len(self))
         self._columns = None
 
     def __len__(self) -> int:
@@ -113,7 +114,7 @@ class Vocabulary:
 
     def columns(self, words: np.ndarray) -> np.ndarray:
         if self._columns is None:
-            self._columns = np.zeros(1 << TERM_BITS, np.min_scalar_type(len(self)))
+            self._columns = np.zeros(1 << TERM_BITS, self.column_type)
             self._columns[self._keys] = np.arange(1, len(self))
         return self._columns.take(self._key(words))
 

@@ -9,9 +9,8 @@ from dataclasses import dataclass
 class SearchSettings:
     """How the latent index is fitted, and what counts as a leak.
 
-    The index has ``rank`` dimensions. It is fitted on all benchmark passages and on a sample of
-    documents that holds about ``sample_passages`` passages; word frequencies and the search cover
-    the whole corpus. The benchmark is searched in blocks of about ``block_bytes`` of text.
+    The index has ``rank`` dimensions. It is fitted on all passages of the benchmark and of the
+    corpus. The benchmark is searched in blocks of about ``block_bytes`` of text.
 
     A pair of passages is a candidate from ``min_cosine`` on. It is a leak if a common subsequence
     holds ``min_share`` of the benchmark passage's TF-IDF weight, or ``min_share_with_answer`` of it
@@ -23,7 +22,6 @@ class SearchSettings:
     rank: int = 128
     oversampling: int = 16
     power_iterations: int = 2
-    sample_passages: int = 20_000
     block_bytes: int = 1 << 20
     min_cosine: float = 0.35
     min_share: float = 0.65

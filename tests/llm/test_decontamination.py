@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tailrace.llm.decontamination import SearchSettings, drop_contaminated, find_contamination
 from tailrace.llm.decontamination.latent import right_singular_vectors
 from tailrace.llm.decontamination.passages import Passages, Vocabulary, inverse_frequencies
-from tailrace.llm.decontamination.search import heaviest_common_subsequences
+from tailrace.llm.decontamination.search import ItemIndex, heaviest_common_subsequences
 from tailrace.llm.queries import benchmark_leaks
 from tailrace.llm.words import plain_words
 from tests.llm.support import by_id, documents, prose, words
@@ -44,6 +44,32 @@ def test_singular_vectors_match_a_dense_decomposition(spark):
     np.testing.assert_allclose(np.linalg.norm(matrix @ basis, axis=0), exact, rtol=1e-3)
 
 
+def test_the_index_decomposes_all_passages_of_a_large_corpus(spark, monkeypatch):
+    fitted = []
+
+    def recorded(block, vocabulary, basis, settings):
+        fitted.append((vocabulary, basis))
+        return ItemIndex(block, vocabulary, basis, settings)
+
+    def mean_gram_matrix(texts):
+        passages = Passages.of(plain_words(pa.array(texts)))
+        matrix = vocabulary.project(passages, np.diag(vocabulary.weights.astype(float)))
+        return matrix.T @ matrix / len(passages)
+
+    monkeypatch.setattr("tailrace.llm.decontamination.job.ItemIndex", recorded)
+    chooser, item = random.Random(2), words("item", 20)
+    topics = [chooser.sample(item, 3) + words(n, 9) for n in range(30)]
+    texts = [" ".join(chooser.choices(topic, k=20_000)) for topic in topics]
+    texts += [texts[0], " ".join(texts[1:6])]
+    benchmark = items(spark, [(1, " ".join(item), None)])
+    find_contamination(documents(spark, enumerate(texts)), benchmark, SearchSettings(rank=6))
+
+    ((vocabulary, basis),) = fitted
+    gram = mean_gram_matrix(texts) + mean_gram_matrix([" ".join(item)])
+    exact = np.linalg.eigvalsh(gram)[::-1][:6]
+    np.testing.assert_allclose(basis.T @ gram @ basis, np.diag(exact), atol=1e-5)
+
+
 def test_common_subsequences_match_the_recursive_definition():
     def heaviest(left, weights, right):
         if not left or not right:
