@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tailrace.llm.decontamination.latent import right_singular_vectors
 from tailrace.llm.tables import SCHEMAS
 from tailrace.session import materialize
-from tests.llm.support import by_id
+from tests.llm.support import by_id, documents, prose
 
 
 def test_each_stage_drops_its_own_cases(spark, corpus_dir, stored):
@@ -35,6 +36,26 @@ def test_each_stage_drops_its_own_cases(spark, corpus_dir, stored):
     assert all(row.round_trip and row.ids for row in docs.collect())
 
 
+def test_decontamination_learns_from_every_document(spark, monkeypatch, tmp_path):
+    fitted_on = []
+
+    def recorded(texts, vocabulary, settings):
+        fitted_on.extend(row.text for row in texts.collect())
+        return right_singular_vectors(texts, vocabulary, settings)
+
+    monkeypatch.setattr("tailrace.llm.decontamination.job.right_singular_vectors", recorded)
+    # The item and the documents are made up for the test.
+    item = prose("item", 30)
+    texts = [f"{prose('leak', 40)} {item}", *(prose(n, 16_000) for n in range(40))]
+    benchmark = spark.createDataFrame([(1, item)], SCHEMAS["benchmark"])
+    benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = documents(spark, enumerate(texts))
+    kept = corpus_pipeline.keep_uncontaminated(spark, docs, str(tmp_path))
+    assert sorted(by_id(kept)) == list(range(1, len(texts)))
+    assert len(fitted_on) == len(texts) + 1
+    assert set(fitted_on) == {item, *texts}
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_stage_accepts_an_empty_table(spark, corpus_dir, name):
     empty = spark.createDataFrame([], SCHEMAS["documents"])
