@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+import math
 import string
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.llm.batches import Texts, per_text, valid_text, with_fields
 from tailrace.llm.learning import minimize, sigmoid
-from tailrace.llm.ragged import changes, list_array, offsets_of, owners
+from tailrace.llm.ragged import changes, list_array, offsets_of, owners, portions
 from tailrace.llm.sampling import chance
 from tailrace.llm.words import Hashes, plain_words, split_words
-from tailrace.session import materialize
+from tailrace.session import broadcast_if_small, materialize
 
 FEATURE_BITS = 22
 FEATURES = 1 << FEATURE_BITS
-ROWS_PER_BATCH = 500
+ENTRIES_PER_RUN = 1 << 17
+ENTRIES_WORTH_A_TASK = 1 << 20
+# The tasks' gradients are added up in a tree, about this many in one place.
+GRADIENTS_PER_SUM = 16
 SIGHTINGS_FOR_HALF_SCALE = 20
 
 # A word's shape keeps its case and sentence marks, but not which letters, digits and signs it has.
@@ -38,15 +44,15 @@ _SHAPES = bytes.maketrans(
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The bounds of the training sample, and how it is fitted.
+    """How the model is fitted. By default it learns from every rated document.
 
-    At most ``max_documents`` rated documents are drawn, and fewer if they have more than about
-    ``max_entries`` features together. To get a weight, a feature needs ``min_evidence`` that it
-    depends on the grade, as a log-likelihood ratio.
+    To get a weight, a feature needs ``min_evidence`` that it depends on the grade, as a
+    log-likelihood ratio. For a trial, a caller may ask for at most ``max_documents`` rated
+    documents, or for as many as have about ``max_entries`` features together.
     """
 
-    max_documents: int = 20_000
-    max_entries: int = 6_000_000
+    max_documents: int | None = None
+    max_entries: int | None = None
     min_evidence: float = 3.0
     penalty: float = 0.01
     steps: int = 150
@@ -99,6 +105,26 @@ class QualityModel:
         return weights
 
 
+@dataclass(frozen=True)
+class _Examples:
+    """Stored ``grade, features`` rows, with the number of rows of each of the ascending grades."""
+
+    rows: DataFrame
+    grades: np.ndarray
+    counts: np.ndarray
+    entries: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> _Examples:
+        rows = materialize(rows)
+        totals = rows.groupBy("grade").agg(F.count("*"), F.sum(F.size("features") + 1))
+        grades, counts, entries = np.array(sorted(totals.collect()), np.int64).reshape(-1, 3).T
+        return cls(rows, grades, counts, int(entries.sum()))
+
+    def __len__(self) -> int:
+        return int(self.counts.sum())
+
+
 def text_features(texts: pa.Array) -> Hashes:
     """List each text's words, its word shapes by how common they are, and how repetitive it is."""
     words, shapes = plain_words(texts), _word_shapes(Texts.of(texts))
@@ -128,6 +154,9 @@ def fit_quality_model(
 ) -> QualityModel:
     """Fit a model to ``doc_id, text`` and integer ratings ``doc_id, grade``; higher is better.
 
+    Executors count the features of all rated documents, and sum the loss over them at every step.
+    Only totals of the size of the model are collected.
+
     Ratings with a null or without a document are ignored, repeated rows count once, and each of
     a document's different ratings counts. With a single grade every text gets that one; with no
     rating at all there is no reason to reject a text, and each gets the grade that is asked for.
@@ -138,13 +167,16 @@ def fit_quality_model(
         return (list_array(rows.offsets, rows.values),)
 
     ratings = ratings.select("doc_id", F.col("grade").cast("bigint")).dropna()
-    drawn = ratings.orderBy(F.xxhash64("doc_id"), "grade").limit(settings.max_documents)
+    if settings.max_documents is not None:
+        ratings = ratings.orderBy(F.xxhash64("doc_id"), "grade").limit(settings.max_documents)
     features = per_text(featurize, "features array<int>", valid_text())["features"]
-    rated = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    rated = materialize(rated.select("doc_id", "grade", features.alias("features")))
-    entries = rated.selectExpr("sum(size(features) + 1)").first()[0] or 0
-    sample = rated.where(chance("doc_id", "grade") * entries < settings.max_entries)
-    return _fit(sample.distinct().select("grade", "features").toArrow(), settings)
+    rated = docs.select("doc_id", "text").join(broadcast_if_small(ratings), "doc_id")
+    rated = rated.select("doc_id", "grade", features.alias("features"))
+    if settings.max_entries is not None:
+        rated = materialize(rated)
+        entries = rated.selectExpr("sum(size(features) + 1)").first()[0] or 0
+        rated = rated.where(chance("doc_id", "grade") * entries < settings.max_entries)
+    return _fit(_Examples.of(rated.distinct().select("grade", "features")), settings)
 
 
 def _word_shapes(texts: Texts) -> Hashes:
@@ -173,72 +205,107 @@ def _row_sums(rows: Hashes, weights: np.ndarray) -> np.ndarray:
     return np.add.reduceat(terms, rows.offsets[:-1]) * (rows.sizes > 0)
 
 
-def _fit(sample: pa.Table, settings: TrainingSettings) -> QualityModel:
-    grades, level = np.unique(sample["grade"].to_numpy(), return_inverse=True)
+def _fit(examples: _Examples, settings: TrainingSettings) -> QualityModel:
+    grades, cuts = examples.grades, len(examples.grades) - 1
     if len(grades) < 2:
         return QualityModel(grades, np.empty(0), np.empty(0, np.int64), np.empty(0))
-    features, scales = _feature_scales(sample["features"], level, settings.min_evidence)
-    batches, cuts = _restricted(sample, features), len(grades) - 1
-    batch_ends = np.cumsum([len(rows.sizes) for rows in batches])
+    features, scales = _feature_scales(examples, settings.min_evidence)
+    runs = _restricted(examples, features).persist(StorageLevel.MEMORY_AND_DISK)
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         gaps, scaled = parameters[:cuts], parameters[cuts:]
-        bounds = np.concatenate([[-np.inf], _thresholds(gaps), [np.inf]])
-        weights, width = scaled * scales, np.diff(bounds)[level]
-        score = np.concatenate([_row_sums(rows, weights) for rows in batches])
-        below, above = bounds[level] - score, score - bounds[level + 1]
-        loss = np.logaddexp(0, [below, above]).sum() - np.log(-np.expm1(-width)).sum()
-
-        by_below, by_above = sigmoid(below), sigmoid(above)
-        by_width = np.exp(-width) / np.expm1(-width)
-        by_bound = np.bincount(level, by_below - by_width)[1:]
-        by_bound -= np.bincount(level, by_above - by_width)[:-1]
+        sums = _summed_loss(runs, _thresholds(gaps), scaled * scales)
+        (loss,), by_bound, by_weight = np.split(sums, [1, 1 + cuts])
         by_gap = np.cumsum(by_bound[::-1])[::-1] * np.append(1, sigmoid(gaps[1:]))
-        by_weight = sum(
-            np.bincount(rows.values, np.repeat(by_score, rows.sizes), len(features))
-            for rows, by_score in zip(batches, np.split(by_above - by_below, batch_ends))
-        )
         gradient = np.append(by_gap, by_weight * scales + settings.penalty * scaled)
         return loss + settings.penalty / 2 * scaled @ scaled, gradient
 
-    best = minimize(objective, np.zeros(cuts + len(features)), settings.steps)
+    try:
+        best = minimize(objective, np.zeros(cuts + len(features)), settings.steps)
+    finally:
+        runs.unpersist()
     return QualityModel(grades, _thresholds(best[:cuts]), features, best[cuts:] * scales)
 
 
+def _summed_loss(runs: RDD, thresholds: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Add up what ``_loss`` returns in each task."""
+    model = runs.context.broadcast((thresholds, weights))
+    depth = max(math.ceil(math.log(runs.getNumPartitions(), GRADIENTS_PER_SUM)), 1)
+    try:
+        return runs.mapPartitions(lambda own: [_loss(own, *model.value)]).treeReduce(np.add, depth)
+    finally:
+        model.destroy()
+
+
+def _loss(runs: Iterable[tuple], thresholds: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Return the negative log-likelihood, then its slopes by the thresholds and by the weights."""
+    bounds, levels = np.concatenate([[-np.inf], thresholds, [np.inf]]), len(thresholds) + 1
+    loss, by_bound, by_weight = 0.0, np.zeros(len(thresholds)), np.zeros(len(weights))
+    for run in runs:
+        level, sizes, numbers = (np.frombuffer(part, np.int32).astype(np.intp) for part in run)
+        score = _row_sums(Hashes(numbers, offsets_of(sizes)), weights)
+        below, above = bounds[level] - score, score - bounds[level + 1]
+        width = np.diff(bounds)[level]
+        loss += np.logaddexp(0, [below, above]).sum() - np.log(-np.expm1(-width)).sum()
+
+        by_below, by_above = sigmoid(below), sigmoid(above)
+        by_width = np.exp(-width) / np.expm1(-width)
+        by_bound += np.bincount(level, by_below - by_width, levels)[1:]
+        by_bound -= np.bincount(level, by_above - by_width, levels)[:-1]
+        np.add.at(by_weight, numbers, np.repeat(by_above - by_below, sizes))
+    return np.concatenate([[loss], by_bound, by_weight])
+
+
 def _thresholds(gaps: np.ndarray) -> np.ndarray:
     """Read free numbers as a first threshold and positive steps, which keeps the order."""
     return np.cumsum(np.append(gaps[0], np.logaddexp(0, gaps[1:])))
 
 
-def _feature_scales(
-    column: pa.ChunkedArray, level: np.ndarray, min_evidence: float
-) -> tuple[np.ndarray, np.ndarray]:
+def _feature_scales(examples: _Examples, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
     """Choose the features that get a weight, and the scale of each one's prior.
 
     The scale is the evidence per sighting: it grows with how unevenly the feature is spread over
     the grades, much as in Wang and Manning (2012). A few telling words then outweigh thousands of
     incidental ones.
     """
-    rated = np.bincount(level)
-    seen = np.zeros((len(rated), FEATURES), np.min_scalar_type(len(level)))
-    for own_level, row in zip(level, column):
-        seen[own_level, row.values.to_numpy()] += 1
-    features = np.flatnonzero(seen.sum(axis=0, dtype=seen.dtype) > 1)
-    seen = seen[:, features].astype(np.float32)
-    expected = np.outer(rated / rated.sum(), seen.sum(axis=0))
-    evidence = (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
-    chosen = evidence >= min_evidence
-    return features[chosen], (evidence / (seen.sum(axis=0) + SIGHTINGS_FOR_HALF_SCALE))[chosen]
-
-
-def _restricted(sample: pa.Table, features: np.ndarray) -> list[Hashes]:
-    """Keep the chosen features of each row, numbered by their place among them."""
-    number = np.full(FEATURES, -1, np.int32)
-    number[features] = np.arange(len(features))
-    batches = []
-    for batch in sample.to_batches(ROWS_PER_BATCH):
-        numbers = number[batch["features"].flatten().to_numpy()]
-        row = batch["features"].value_parent_indices().to_numpy()
-        sizes = np.bincount(row[numbers >= 0], minlength=len(batch))
-        batches.append(Hashes(numbers[numbers >= 0], offsets_of(sizes)))
-    return batches
+    seen = [F.count_if(F.col("grade") == grade) for grade in examples.grades.tolist()]
+    shares, total = (examples.counts / len(examples)).tolist(), F.count("*")
+    evidence = sum(
+        own * F.log(F.greatest(own, F.lit(1)) / (share * total)) for own, share in zip(seen, shares)
+    )
+    chosen = (
+        examples.rows.select("grade", F.explode(F.array_distinct("features")).alias("feature"))
+        .groupBy("feature")
+        .agg(total.alias("seen"), evidence.alias("evidence"))
+        .where((F.col("seen") > 1) & (F.col("evidence") >= min_evidence))
+        .selectExpr("feature", f"evidence / (seen + {SIGHTINGS_FOR_HALF_SCALE}) AS scale")
+        .toArrow()
+        .sort_by("feature")
+    )
+    return chosen["feature"].to_numpy().astype(np.int64), chosen["scale"].to_numpy()
+
+
+def _restricted(examples: _Examples, features: np.ndarray) -> RDD:
+    """Keep the chosen features of each row, numbered by their place among them.
+
+    Rows are packed into runs of ``levels, sizes, numbers``. A level is a place among the grades.
+    """
+    grades = examples.grades
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = np.full(FEATURES, -1, np.int32)
+        number[features] = np.arange(len(features))
+        for batch in batches:
+            for rows in portions(batch["features"].value_lengths().to_numpy() + 1, ENTRIES_PER_RUN):
+                own = batch["features"][rows]
+                levels = np.searchsorted(grades, batch["grade"][rows].to_numpy())
+                numbers = number[own.flatten().to_numpy()]
+                row = owners(own.value_lengths().to_numpy())
+                sizes = np.bincount(row[numbers >= 0], minlength=len(own))
+                parts = levels, sizes, numbers[numbers >= 0]
+                run = [[part.astype(np.int32).tobytes()] for part in parts]
+                yield pa.record_batch(run, ["levels", "sizes", "numbers"])
+
+    cores = examples.rows.sparkSession.sparkContext.defaultParallelism
+    spread = examples.rows.coalesce(min(math.ceil(examples.entries / ENTRIES_WORTH_A_TASK), cores))
+    return spread.mapInArrow(pack, "levels binary, sizes binary, numbers binary").rdd

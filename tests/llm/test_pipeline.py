@@ -1,10 +1,12 @@
 """Each stage of the corpus pipeline drops what it should, and nothing else."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tailrace.llm.decontamination.latent import right_singular_vectors
+from tailrace.llm.quality import text_features
 from tailrace.llm.tables import SCHEMAS
 from tailrace.session import materialize
 from tests.llm.support import by_id, documents, prose
@@ -36,6 +38,19 @@ def test_each_stage_drops_its_own_cases(spark, corpus_dir, stored):
     assert all(row.round_trip and row.ids for row in docs.collect())
 
 
+def test_quality_filter_learns_from_every_label(spark, tmp_path):
+    # Made-up words with distinct hashes. Each has five labels; four would be too little evidence.
+    words = [f"word{n}" for n in range(6_100)]
+    words = [*dict(zip(map(tuple, text_features(pa.array(words)).rows()), words)).values()]
+    docs = documents(spark, ((n, words[n % 6_000]) for n in range(30_000)))
+    labels = spark.createDataFrame([(n, n % 2, 0) for n in range(30_000)], SCHEMAS["labels"])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    kept = by_id(corpus_pipeline.keep_clean(spark, docs, str(tmp_path)))
+    misjudged = len(kept.keys() ^ range(1, 30_000, 2))
+    assert misjudged == 0
+
+
 def test_decontamination_learns_from_every_document(spark, monkeypatch, tmp_path):
     fitted_on = []
 

@@ -66,6 +66,21 @@ def test_gradient_matches_differences_and_the_sample_is_bounded(spark, monkeypat
     assert 45 < sizes[0] <= 50 and 20 < sizes[1] < 80
 
 
+def test_model_depends_neither_on_the_tasks_nor_on_repeated_rows(
+    spark, without_broadcasts, monkeypatch
+):
+    docs, ratings = rated(spark, range(200))
+    docs, settings = docs.union(documents(spark, [(-1, None)])), TrainingSettings(steps=4)
+    expected = fit_quality_model(docs, ratings, settings)
+    for name in ("ENTRIES_PER_RUN", "ENTRIES_WORTH_A_TASK"):
+        monkeypatch.setattr(quality, name, 300)
+    monkeypatch.setattr(quality, "GRADIENTS_PER_SUM", 2)
+    spread = fit_quality_model(docs.union(docs.limit(50)), ratings.union(ratings), settings)
+    assert spread.features.tolist() == expected.features.tolist() != []
+    np.testing.assert_allclose(spread.thresholds, expected.thresholds, atol=1e-9)
+    np.testing.assert_allclose(spread.weights, expected.weights, atol=1e-9)
+
+
 def test_edge_cases(spark, model):
     long = graded_text(1, 5, 100_000)
     rows = [(1, None), (2, " \n"), (3, long), (3, long), (None, graded_text(2, 5))]
