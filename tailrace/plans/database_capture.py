@@ -97,8 +97,14 @@ class DatabaseCapture:
         included = filter_and_route(listed, self.settings.rules).collect()
         return [(tables[row.pos], row.routed_topic) for row in included]
 
+    def _read_copy(self, copy: str) -> DataFrame:
+        """Name the files in order, so that offsets don't depend on how the storage lists them."""
+        folder = StoragePath(self.log.spark, copy)
+        paths = [str(folder / name) for name in folder.names()] or [copy]
+        return self.log.spark.read.parquet(*paths)
+
     def _publish(self, run: _Run, table: SourceTable, topic: str) -> None:
-        rows, as_text = self.log.spark.read.parquet(run.copy), self.settings.decimals_as_text
+        rows, as_text = self._read_copy(run.copy), self.settings.decimals_as_text
         if run.earlier_copy is None:
             envelopes = snapshot_envelopes(rows, table, run.taken_ms, as_text)
         else:

@@ -305,6 +305,18 @@ def test_an_interrupted_capture_is_finished_before_the_next_one(spark, tmp_path,
     assert rows_of(published) == expected
 
 
+def test_snapshots_of_the_same_rows_get_the_same_offsets(spark, tmp_path):
+    def snapshot(folder):
+        log = FileLog.for_new_run(spark)
+        capture = DatabaseCapture(CaptureSettings("db", {"app.t": ["id"]}), log, str(folder))
+        capture.run({"app.t": spark.range(12, numPartitions=12)}.get)
+        return rows_of(log.read().orderBy("log_offset").select("log_offset", "record_key"))
+
+    first = snapshot(tmp_path / "first")
+    assert len(first) == 12
+    assert snapshot(tmp_path / "second") == first
+
+
 @pytest.mark.usefixtures("uncoalesced")
 def test_each_keys_changes_are_published_in_time_order(spark):
     copies = spark.range(600).where("id % 7 != 0").repartition(5).selectExpr(
