Join sessions without pandas frames for every account

Symptom: txn_sessions_stream used 7184 CPU seconds per input GB on 1.2 million transactions, 6032 of them in Python.
Evidence: The three applyInPandasWithState stages took 191 of 215 task seconds. A profile puts most of that in the pandas objects that PySpark builds for each account, not in joining the spans.
Fix: The same join now runs on plain rows with transformWithState, and keeps an account's sessions as JSON lists, because nested rows were slower for busy accounts. The job now needs protobuf and the RocksDB state store; an existing checkpoint rebuilds its state once from the rows handed over.
Effect: at 1 GB of input CPU 1300 -> 991 s, shuffle 0.78 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.77 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 5649 -> 3489 s, shuffle 4.64 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 4.61 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1606 -> 962 s, shuffle 0.67 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.72 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -97,9 +97,13 @@ class Warehouse:
             )
             self._namespaces.add(namespace)
 
-    def define_view(self, name: str, checkpoint: str, columns: str, query: str) -> None:
+    def define_view(
+        self, name: str, checkpoint: str, columns: str, query: str, variable: str | None = None
+    ) -> None:
         """Keep a view of a stream's state for all sessions. Its query calls that ``state``."""
         definition = {"checkpoint": checkpoint, "columns": columns, "query": query}
+        if variable:
+            definition["variable"] = variable
         versions = Versions(self.root / f"views/view-{name}")
         if versions.latest() != definition:
             versions.add(definition)
@@ -114,7 +118,10 @@ class Warehouse:
         query = f"SELECT inline(CAST(array() AS array<struct<{definition['columns']}>>))"
         if (checkpoint / "commits").names():
             state = self.sql_name(f"{name}_state_{zlib.crc32(str(checkpoint).encode()):08x}")
-            source = f"USING statestore OPTIONS (path {quote_text(str(checkpoint))})"
+            options = f"path {quote_text(str(checkpoint))}"
+            if "variable" in definition:
+                options += f", stateVarName {quote_text(definition['variable'])}"
+            source = f"USING statestore OPTIONS ({options})"
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {state} {source}")
             query = f"WITH state AS (SELECT * FROM {state}) {definition['query']}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS {query}")

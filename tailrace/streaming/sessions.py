@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Iterable, Iterator
-from decimal import Context
+from decimal import Context, Decimal
 from functools import partial
 
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.streaming.stateful_processor import ValueState
 
 from tailrace.functions.times import MICROS_PER_MINUTE, period_number
 from tailrace.sinks.commits import Commit
 from tailrace.sinks.warehouse import Warehouse
+from tailrace.streaming.keyed_state import STATE_VARIABLE, keyed_checkpoint, update_by_key
 from tailrace.streaming.runner import QueryChain, start_in_two_steps
 from tailrace.streaming.state_tables import StateTable
 
@@ -24,6 +25,11 @@ from tailrace.streaming.state_tables import StateTable
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SPANS = "spans array<struct<first bigint, last bigint, txns bigint, total_etb decimal(38,2)>>"
+# Python gets and stores spans as JSON, one list per field. Spark would convert nested rows value
+# by value, which is slow for an account with many sessions.
+_SPAN_LISTS = (
+    "first array<bigint>, last array<bigint>, txns array<bigint>, total_etb array<decimal(38,2)>"
+)
 
 
 class ActivitySessions:
@@ -41,9 +47,12 @@ class ActivitySessions:
             f"{namespace}.sessions",
             """account_id bigint, session_start timestamp, session_end timestamp, txns bigint,
                total_etb decimal(38,2)""",
-            """SELECT account_id, timestamp_micros(first) AS session_start,
-                      timestamp_micros(last) AS session_end, txns, total_etb
-               FROM (SELECT key.account_id, inline(value.groupState.spans) FROM state)""",
+            f"""SELECT account_id, timestamp_micros(first) AS session_start,
+                       timestamp_micros(last) AS session_end, txns, total_etb
+                FROM (SELECT key.account_id, from_json(value.spans, '{_SPAN_LISTS}') s FROM state)
+                LATERAL VIEW inline(arrays_zip(s.first, s.last, s.txns, s.total_etb)) spans
+                    AS first, last, txns, total_etb""",
+            STATE_VARIABLE,
         )
 
     def start(self, txns: DataFrame, checkpoint: str, interval: str = "60 seconds") -> QueryChain:
@@ -67,26 +76,29 @@ class ActivitySessions:
         return accounts.agg(F.collect_list("span").alias("spans"))
 
     def _keep(self, spans: DataFrame, checkpoint: str, interval: str) -> StreamingQuery:
-        joined = spans.groupBy("account_id").applyInPandasWithState(
-            partial(_join_spans, gap=self._gap), "account_id bigint", _SPANS, "update", "NoTimeout"
+        lists = spans.selectExpr(
+            "account_id",
+            "to_json(struct(spans.first, spans.last, spans.txns, spans.total_etb)) AS spans",
         )
-        return self.sessions.keep(joined, checkpoint, interval)
+        join = partial(_join_spans, gap=self._gap)
+        joined = update_by_key(lists, "account_id", join, "account_id bigint", "spans string")
+        return self.sessions.keep(joined, keyed_checkpoint(checkpoint), interval)
 
 
-def _join_spans(
-    _: tuple, batches: Iterable[pd.DataFrame], state: GroupState, *, gap: int
-) -> Iterator[pd.DataFrame]:
+def _join_spans(rows: Iterable[Row], state: ValueState, *, gap: int) -> Iterator[Row]:
     """Join an account's new spans and known sessions where they lie at most one gap apart."""
-    new = [tuple(span.values()) for rows in batches for spans in rows["spans"] for span in spans]
-    known = map(tuple, state.get[0]) if state.exists else ()
+    known, new = state.get() or (), (row.spans for row in rows)
+    parsed = (json.loads(text, parse_float=str) for text in (*known, *new))
+    spans = (span for lists in parsed for span in zip(*lists.values()))
     sessions, exact = [], Context(prec=38)
-    for first, last, txns, total in sorted([*known, *new]):
+    for first, last, txns, total in sorted(spans):
         if sessions and first - sessions[-1][1] <= gap:
             first, reached, earlier_txns, earlier_total = sessions.pop()
             last, txns = max(last, reached), txns + earlier_txns
-            total = exact.add(total, earlier_total)
+            total = str(exact.add(Decimal(total), Decimal(earlier_total)))
         sessions.append((first, last, txns, total))
-    state.update((sessions,))
+    lists = dict(zip(("first", "last", "txns", "total_etb"), zip(*sessions)))
+    state.update((json.dumps(lists),))
     return iter(())
 
 

@@ -21,11 +21,16 @@ from tailrace.streaming.runner import start_updates
 
 
 class StateTable:
-    """A view with these ``columns``. Its ``query`` reads the ``key`` and ``value`` of ``state``."""
+    """A view with these ``columns``. Its ``query`` reads the ``key`` and ``value`` of ``state``.
 
-    def __init__(self, warehouse: Warehouse, name: str, columns: str, query: str):
+    If a stateful processor keeps the state, ``variable`` is the name that it gave it.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, name: str, columns: str, query: str, variable: str | None = None
+    ):
         self._warehouse, self._name = warehouse, name
-        self._definition = {"columns": columns, "query": query}
+        self._definition = {"columns": columns, "query": query, "variable": variable}
 
     def keep(self, stateful: DataFrame, checkpoint: str, interval: str) -> StreamingQuery:
         """Run a stateful stream, and show its state. A new checkpoint starts the table afresh."""
