Update balance totals without pandas frames for every account

Symptom: balance_totals_stream used 12365 CPU seconds per input GB on 233,072 changes, 11176 of them in Python.
Evidence: The three applyInPandasWithState stages took 161 of about 173 task seconds, for one comparison per account and batch. PySpark builds input and state frames for each account, and the job built a third for its two output rows.
Fix: The same comparison and retraction now run on plain rows with transformWithState, and a batch still looks up only its own accounts. The job now needs protobuf and the RocksDB state store; an existing checkpoint rebuilds its state once from the rows handed over.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1512 -> 1306 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5506 -> 3386 s, shuffle 0.46 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1605 -> 1325 s, shuffle 0.08 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -5,16 +5,16 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterable, Iterator
 
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.streaming.stateful_processor import ValueState
 
 from tailrace.functions.times import from_epoch_days
 from tailrace.sinks.commits import Commit
 from tailrace.sinks.warehouse import Warehouse
+from tailrace.streaming.keyed_state import keyed_checkpoint, update_by_key
 from tailrace.streaming.runner import QueryChain, start_in_two_steps
 from tailrace.streaming.state_tables import KeyedTable
 
@@ -84,14 +84,15 @@ class BalanceTotals:
         return start_in_two_steps(needed, _last_changes, schema, self._count, checkpoint, interval)
 
     def _count(self, changes: DataFrame, checkpoint: str, interval: str) -> StreamingQuery:
-        signed = changes.groupBy("account_id").applyInPandasWithState(
-            _replace_image, "sign bigint, image string", _CHANGE, "append", "NoTimeout"
+        flat = changes.select("account_id", "change.*")
+        signed = update_by_key(
+            flat, "account_id", _replace_image, "sign bigint, image string", _CHANGE
         )
         image = F.from_json("image", f"{_GROUP}, balance decimal(18,2)").alias("image")
         contributions = signed.where("image != ''").select("sign", image).selectExpr(
             "image.*", "sign AS accounts", "int(sign) * nvl(image.balance, 0) AS total_balance"
         )
-        return self.totals.follow(contributions, checkpoint, interval)
+        return self.totals.follow(contributions, keyed_checkpoint(checkpoint), interval)
 
 
 def _last_changes(changes: DataFrame, _: Commit) -> DataFrame:
@@ -101,15 +102,15 @@ def _last_changes(changes: DataFrame, _: Commit) -> DataFrame:
     return last.withColumn("change", F.col("change").withField("image", as_json))
 
 
-def _replace_image(
-    _: tuple, batches: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
+def _replace_image(rows: Iterable[Row], state: ValueState) -> Iterator[Row]:
     """Retract an account's counted image and add the new one, if a change is newer."""
-    newest = max(tuple(change.values()) for rows in batches for change in rows["change"])
-    counted = state.getOption
+    newest = max(row[1:] for row in rows)
+    counted = state.get()
     if counted is None or newest > counted:
         state.update(newest)
-        yield pd.DataFrame({"sign": [-1, 1], "image": [counted[-1] if counted else "", newest[-1]]})
+        if counted:
+            yield Row(sign=-1, image=counted[-1])
+        yield Row(sign=1, image=newest[-1])
 
 
 def _as_rows(changes: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tailrace.functions.times import MICROS_PER_MINUTE
 from tailrace.sinks.warehouse import Warehouse
+from tailrace.streaming.account_state import BalanceTotals
 from tailrace.streaming.runner import DRAIN
 from tailrace.streaming.sessions import ActivitySessions
 from tests.support.compare import assert_same_rows
@@ -28,6 +29,13 @@ def txn_batches(spark, rows, count):
     return replay(txns, "batch", count)
 
 
+def change_batches(spark, rows, count):
+    columns = """batch int, account_id bigint, lsn bigint, log_offset bigint,
+        after struct<branch_id int, currency string, status string, balance decimal(18,2)>"""
+    changes = spark.createDataFrame(rows, columns).withColumn("source", F.struct("lsn"))
+    return replay(changes, "batch", count)
+
+
 def test_sessions_update_only_a_batchs_accounts_and_build_no_frames(spark, warehouse, capsys):
     rows = [(number // 50, number % 50, 0, Decimal(1)) for number in range(51)]
     job = ActivitySessions(warehouse)
@@ -80,3 +88,47 @@ def test_sessions_rebuild_a_state_that_another_operator_kept(spark, warehouse):
     drain(Earlier(warehouse), next(streams), warehouse)
     drain(job, next(streams), warehouse)
     assert_same_rows(job.sessions.read(), [(1, 0, GAP, 2, 3)])
+
+
+def test_balance_totals_build_no_frames(spark, warehouse, capsys):
+    (stream,) = change_batches(spark, [(0, 1, 1, 1, (1, "ETB", "open", Decimal(1)))], 1)
+    drain(BalanceTotals(warehouse), stream, warehouse).explain()
+    plan = capsys.readouterr().out
+    assert "Pandas" not in plan and plan.count("Exchange") == 2
+
+
+def test_balance_totals_of_late_repeated_and_null_values(spark, warehouse):
+    usual, nulls, odd = (1, "ETB", "open"), (None, None, None), (1, "", ' "ክፍት"\\\n')
+    one, far = Decimal(1), 2**62
+    rows = [
+        *[(batch, 1, 5, 1, (*usual, LARGEST)) for batch in (1, 1, 2)],
+        (1, None, far, 3, (*usual, LARGEST)),
+        (2, None, far + 1, 2, (*odd, one)),
+        (1, 2, -1, 4, (*nulls, None)),
+        (2, 2, None, 5, (*usual, one)),
+        (1, 3, 9, 6, None),
+        (2, 3, 8, 7, (*usual, one)),
+        (1, 4, None, 8, (2, "USD", "open", one)),
+        (2, 4, None, 9, None),
+    ]
+    after_each_batch = [
+        [],
+        [(*usual, 2, 2 * LARGEST), (*nulls, 1, 0), (2, "USD", "open", 1, one)],
+        [(*usual, 1, LARGEST), (*nulls, 1, 0), (*odd, 1, one)],
+    ]
+    job = BalanceTotals(warehouse)
+    for stream, expected in zip(change_batches(spark, rows, 3), after_each_batch):
+        drain(job, stream, warehouse)
+        assert_same_rows(job.totals.read(), expected)
+
+
+def test_balance_totals_rebuild_a_state_that_another_operator_kept(spark, warehouse):
+    class Earlier(BalanceTotals):
+        def _count(self, changes, checkpoint, interval):
+            return self.totals.keep(changes.groupBy("account_id").count(), checkpoint, interval)
+
+    rows = [(number, number, 1, number, (1, "ETB", "open", Decimal(2))) for number in range(2)]
+    job, streams = BalanceTotals(warehouse), change_batches(spark, rows, 2)
+    drain(Earlier(warehouse), next(streams), warehouse)
+    drain(job, next(streams), warehouse)
+    assert_same_rows(job.totals.read(), [(1, "ETB", "open", 2, 4)])
